@@ -1,0 +1,89 @@
+"""A Parquet table partitioned by day, for state that each load looks up only a few days of."""
+
+from collections import Counter
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from fleetmotion.filesystem import SharedPath
+from fleetmotion.functions.clock import DAY_US, floor_div
+from fleetmotion.sinks.snapshots import Snapshot, SnapshotLog
+from fleetmotion.workspace import empty_frame
+
+# Days this far apart share a partition, so wild clocks cannot make the partitions unbounded.
+DAY_SLOTS = 1_024
+# A day that has been appended to this often is rewritten as one folder.
+FOLDERS_PER_DAY = 32
+
+
+class DailyTable:
+    """The table at ``path``, partitioned by the UTC day of the SQL expression ``time_us``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, time_us: str):
+        self.log = SnapshotLog(spark, path)
+        self.day = F.zeroifnull(F.pmod(floor_div(F.expr(time_us), DAY_US), F.lit(DAY_SLOTS)))
+        self._spark = spark
+        self._schema = schema
+        self._time = time_us
+
+    def days_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that ``rows`` fall in; at most ``DAY_SLOTS`` numbers."""
+        return set(rows.agg(F.collect_set(self.day)).first()[0])
+
+    def scan(self, folders: Sequence[str], days: Collection[int] | None = None) -> DataFrame:
+        """The rows of ``folders``, or of those among them that belong to ``days``."""
+        paths = [self.log.locate(f) for f in folders if days is None or _day_of(f) in days]
+        if not paths:
+            return empty_frame(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+
+    def read_around(self, rows: DataFrame, margin_us: int = 0) -> DataFrame:
+        """At least the stored rows that lie within ``margin_us`` of ``rows`` on the same day.
+
+        Only the days of ``rows`` are opened, and their range of times is pushed into the scan.
+        """
+        time = F.expr(self._time)
+        spans = rows.groupBy(self.day).agg(F.min(time), F.max(time)).collect()
+        ranges = [f"{self._time} BETWEEN {a - margin_us} AND {b + margin_us}" for _, a, b in spans]
+        stored = self.scan(self.log.current().folders, {day for day, _, _ in spans})
+        return stored.where(" OR ".join(ranges) or "false")
+
+    def stage(self, rows: DataFrame, order: Sequence[str]) -> list[str]:
+        """Write ``rows`` in ``order`` to one new folder per day, without committing them."""
+        folder = self.log.new_folder()
+        (
+            rows.select(*self._schema.names, self.day.alias("day"))
+            .hint("rebalance", "day")
+            .sortWithinPartitions("day", *order)
+            .write.partitionBy("day")
+            .parquet(self.log.locate(folder))
+        )
+        names = SharedPath(self._spark, self.log.locate(folder)).child_names()
+        return [f"{folder}/{name}" for name in names if name.startswith("day=")]
+
+    def append(self, rows: DataFrame, load_no: int) -> None:
+        """Add a load's rows, unless that load has been added before."""
+        base = self.log.current()
+        if base.has_load(load_no):
+            return
+        sizes = Counter(map(_day_of, base.folders))
+        crowded = {day for day, size in sizes.items() if size >= FOLDERS_PER_DAY}
+        rows = rows.select(*self._schema.names).union(self.scan(base.folders, crowded))
+        written = self.stage(rows, [self._time])
+        notes = {"load_no": load_no, "written": written}
+        self.log.commit(base, [*folders_without(base, crowded), *written], notes)
+
+    def last_written(self) -> DataFrame:
+        """The rows that the last ``append`` wrote: its own, and those of any day it rewrote."""
+        return self.scan(self.log.current().notes.get("written", []))
+
+
+def folders_without(snapshot: Snapshot, days: Collection[int]) -> list[str]:
+    """The folders of a snapshot that do not belong to ``days``."""
+    return [folder for folder in snapshot.folders if _day_of(folder) not in days]
+
+
+def _day_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
