@@ -9,7 +9,8 @@ from fleetmotion.functions.values import ColumnOrName, as_column
 
 SECOND_US = 1_000_000
 MINUTE_US = 60 * SECOND_US
-DAY_SECONDS = 86_400
+HOUR_SECONDS = 3_600
+DAY_SECONDS = 24 * HOUR_SECONDS
 DAY_US = DAY_SECONDS * SECOND_US
 
 # Loggers sample at 20 Hz; a step half as long again means that a sample was lost.

@@ -1,52 +1,60 @@
-"""Fields of CSV lines, for files whose columns must be bound by each file's own header."""
+"""Fields of CSV lines, for files whose columns must be bound by each file's own header.
+
+All functions take the name of a text column.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetmotion.functions.values import ColumnOrName, as_column, finite
-
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _INTEGER = r"^[+-]?+[0-9]++\z"
 _DECIMAL = r"^[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
 
-def split_fields(line: ColumnOrName) -> Column:
+def _unquoted(field: str) -> str:
+    return f"""IF(startswith({field}, '"') AND endswith({field}, '"'),
+                  replace(substring({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+
+
+def _fields(line: str) -> str:
+    return f"""IF(contains({line}, '"'), regexp_extract_all({line} || ',', r'({_QUOTED}|[^,]*+),'),
+                  split({line}, ','))"""
+
+
+def split_fields(line: str) -> Column:
     """The fields of a line, still in their quotes. Only lines with quotes pay for the pattern."""
-    line = as_column(line)
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    return F.expr(_fields(line))
 
 
-def unquote(field: ColumnOrName) -> Column:
+def unquote(field: str) -> Column:
     """The text of a field, without enclosing quotes and with doubled quotes undone."""
-    field = as_column(field)
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+    return F.expr(_unquoted(field))
+
+
+def field_texts(line: str) -> Column:
+    """The texts of all fields of a line. This is not compiled, so it suits headers best."""
+    return F.expr(f"transform({_fields(line)}, field -> {_unquoted('field')})")
 
 
-def quote(text: ColumnOrName) -> Column:
+def quote(text: str) -> Column:
     """Text as a field: quoted only if it holds a comma or a quote, and empty for null."""
-    text = as_column(text)
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    needs_quotes = text.contains(",") | text.contains('"')
-    return F.when(needs_quotes, quoted).otherwise(F.coalesce(text, F.lit("")))
+    return F.expr(f"""IF(contains({text}, ',') OR contains({text}, '"'),
+                         '"' || replace({text}, '"', '""') || '"', coalesce({text}, ''))""")
 
 
-def to_text(text: ColumnOrName) -> Column:
+def to_text(text: str) -> Column:
     """The text, untrimmed; null if it is empty."""
-    return F.nullif(text, F.lit(""))
+    return F.expr(f"IF({text} = '', NULL, {text})")
 
 
-def to_integer(text: ColumnOrName) -> Column:
+def to_integer(text: str) -> Column:
     """The 64-bit integer that the text spells, else null."""
-    text = as_column(text)
-    return F.when(text.rlike(_INTEGER), text.try_cast("long"))
+    return F.expr(f"IF({text} RLIKE r'{_INTEGER}', try_cast({text} AS BIGINT), NULL)")
 
 
-def to_number(text: ColumnOrName) -> Column:
-    """The finite decimal number that the text spells, else null.
+def to_number(text: str) -> Column:
+    """The decimal number that the text spells, else null; one beyond a double is infinite.
 
     A bare cast would also accept ``NaN``, ``1f`` and hexadecimal, which here are all junk.
     """
-    text = as_column(text)
-    return finite(F.when(text.rlike(_DECIMAL), text.try_cast("double")))
+    return F.expr(f"IF({text} RLIKE r'{_DECIMAL}', try_cast({text} AS DOUBLE), NULL)")

@@ -1,7 +1,5 @@
 """Arithmetic on sensor values that never raises, whether ANSI mode is on or off."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,9 +10,9 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def finite(value: ColumnOrName) -> Column:
-    """The value, with NaN and the infinities turned into null."""
-    return F.when(F.abs(value) < math.inf, as_column(value))
+def finite(name: str) -> Column:
+    """A column's value, with NaN and the infinities turned into null."""
+    return F.expr(f"IF(abs({name}) < double('inf'), {name}, NULL)")
 
 
 def flag(condition: Column) -> Column:
@@ -22,15 +20,13 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
-def rate_of_change(
-    value: ColumnOrName, last_value: ColumnOrName, time: ColumnOrName, last_time: ColumnOrName
-) -> Column:
-    """Change per unit of time since the previous value.
+def rate_of_change(value: str, last_value: str, time: str, last_time: str) -> Column:
+    """Change per unit of time since the previous value, from the names of four columns.
 
     It is 0 without a previous value or time, and otherwise null for a null value or equal times.
     """
-    rate = F.try_divide(F.try_subtract(value, last_value), F.try_subtract(time, last_time))
-    return F.when(F.isnull(last_value) | F.isnull(last_time), 0.0).otherwise(rate)
+    return F.expr(f"""IF({last_value} IS NULL OR {last_time} IS NULL, 0D,
+                         try_divide({value} - {last_value}, try_subtract({time}, {last_time})))""")
 
 
 def deviation_or_zero(value: ColumnOrName) -> Column:
@@ -38,7 +34,7 @@ def deviation_or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(F.stddev_samp(value), F.lit(0.0))
 
 
-def median_of(values: ColumnOrName) -> Column:
-    """The median of a sorted array without nulls; null for an empty one."""
-    size = F.size(values)
-    return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
+def median_of(name: str) -> Column:
+    """The median of a column of sorted arrays without nulls; null for an empty array."""
+    lower, upper = f"(size({name}) - 1) >> 1", f"size({name}) >> 1"
+    return F.expr(f"(get({name}, {lower}) + get({name}, {upper})) / 2")

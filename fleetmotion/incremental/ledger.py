@@ -12,15 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType
 
+from fleetmotion.functions.clock import DAY_SECONDS
 from fleetmotion.incremental.moments import Moments
-from fleetmotion.operators.buckets import (
-    SERIES_SECONDS,
-    added_totals,
-    bucket_totals,
-    with_epoch_second,
-    with_means,
-)
-from fleetmotion.operators.timeline import CHUNK, lags
+from fleetmotion.operators.buckets import added_totals, bucket_totals, with_epoch_second, with_means
+from fleetmotion.operators.timeline import CHUNK, Timeline, lags
 from fleetmotion.schemas import (
     ACCELERATIONS,
     BUCKET_KEY,
@@ -52,6 +47,7 @@ PROFILE_SCHEMA = schema_of(
     (["mean", "stddev", "min_value", "max_value"], DoubleType()),
 )
 
+_DAYS = Timeline(SERIES, "second", DAY_SECONDS)
 _CARRIED = ("second", *ACCELERATIONS)
 
 
@@ -126,12 +122,12 @@ def _merge_days(stored: DataFrame, arrived: DataFrame, load_no: int) -> DataFram
         stored.select(*TOTALS_SCHEMA.names, F.lit(False).alias("fresh"))
     )
     merged = (
-        SERIES_SECONDS.chunked(with_epoch_second(both))
+        _DAYS.chunked(with_epoch_second(both))
         .repartition(CHUNK, *SERIES)
         .groupBy(CHUNK, *BUCKET_KEY, "second")
         .agg(*added_totals(), F.max("fresh").alias("fresh"))
     )
-    in_day = SERIES_SECONDS.in_chunk
+    in_day = _DAYS.in_chunk
     first, last = F.lag("second").over(in_day).isNull(), F.lead("second").over(in_day).isNull()
     revised = F.col("fresh") | F.lag("fresh").over(in_day)
     return with_means(merged).withColumns(

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmotion.functions.clock import DAY_SECONDS, MINUTE_US, epoch_second, second_start
+from fleetmotion.functions.clock import HOUR_SECONDS, MINUTE_US, epoch_second, second_start
 from fleetmotion.functions.values import finite
 from fleetmotion.operators.timeline import Timeline
 from fleetmotion.schemas import BUCKET_KEY, BUCKET_SCHEMA, CHANNELS, RECORDING, SECOND, SERIES, TIME
 
-SERIES_SECONDS = Timeline(SERIES, "second", DAY_SECONDS)
-RECORDING_SECONDS = Timeline((RECORDING,), "second", 3_600)
+SERIES_SECONDS = Timeline(SERIES, "second", HOUR_SECONDS)
+RECORDING_SECONDS = Timeline((RECORDING,), "second", HOUR_SECONDS)
 RECORDING_SAMPLES = Timeline((RECORDING,), TIME, MINUTE_US)
 
 
@@ -61,7 +61,7 @@ def added_totals(channels: Sequence[str] = CHANNELS) -> list[Column]:
 
 def with_means(totals: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
     """Add each channel's mean, under its own name, to rows of totals."""
-    return totals.withColumns({c: F.try_divide(f"sum_{c}", f"n_{c}") for c in channels})
+    return totals.withColumns({c: F.expr(f"try_divide(sum_{c}, n_{c})") for c in channels})
 
 
 def bucket_totals(readings: DataFrame, *more_keys: str) -> DataFrame:

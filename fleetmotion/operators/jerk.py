@@ -1,8 +1,9 @@
 """Jerk of raw readings: the change of acceleration per microsecond along a series."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,18 +88,27 @@ def overall_peaks(peaks: DataFrame) -> DataFrame:
 
 
 def sharpest_jerks(jerks: DataFrame, places: int) -> DataFrame:
-    """The ``places`` greatest signed jerks per axis; ties go to the lowest series, then time."""
-    ranking = [F.desc("jerk"), *SERIES, TIME]
-    tops = [
-        jerks.select(F.lit(axis).alias("axis"), *SERIES, TIME, F.col(f"jerk_{axis}").alias("jerk"))
+    """The ``places`` greatest signed jerks per axis; ties go to the lowest series, then time.
+
+    A sort with a limit per axis would compute all jerks three times. One pass instead keeps the
+    rows that are among the best of their batch on any axis, and only those are ranked.
+    """
+
+    def contenders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.stack([batch[axis].fill_null(-np.inf).to_numpy() for axis in AXES])
+            last_place = max(batch.num_rows - places, 0)
+            bars = np.partition(values, last_place)[:, [last_place]]
+            yield batch.filter((values >= bars).any(axis=0))
+
+    axes = jerks.select(*SERIES, TIME, *JERKS).toDF(*SERIES, TIME, *AXES)
+    ranking = Window.partitionBy("axis").orderBy(F.desc("jerk"), *SERIES, TIME)
+    return (
+        by_axis(axes.mapInArrow(contenders, axes.schema), [*SERIES, TIME], "jerk")
         .where(F.isnotnull("jerk"))
-        .orderBy(*ranking)
-        .limit(places)
-        for axis in AXES
-    ]
-    place = F.row_number().over(Window.partitionBy("axis").orderBy(*ranking))
-    return reduce(DataFrame.unionByName, tops).select(
-        "axis", place.alias("place"), *SERIES, TIME, second_text(TIME).alias("timestamp"), "jerk"
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= places)
+        .select("axis", "place", *SERIES, TIME, second_text(TIME).alias("timestamp"), "jerk")
     )
 
 

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from fleetmotion.operators.joins import join_on
 
-MIN_SLICE_ROWS = 8_192
-SLICES_PER_TASK = 8
+MIN_SLICE_ROWS = 2_048
+# Random cuts make uneven slices; this many per task even out.
+SLICES_PER_TASK = 64
 # Bounds the sample that is collected and broadcast, to a few tens of megabytes.
 MAX_CUTS = 250_000
 COPIES_PER_BUNDLE = 1_000_000

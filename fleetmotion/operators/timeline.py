@@ -101,7 +101,7 @@ class Timeline:
 
         The input already carries ``CHUNK``. Neither the keys nor the columns may be null.
         """
-        group = [CHUNK, *self.keys]
+        group, chunked = [CHUNK, *self.keys], self._joinable(chunked)
         earlier = self.across_chunks.rowsBetween(Window.unboundedPreceding, -1)
         offsets = (
             chunked.groupBy(*group)
@@ -124,7 +124,7 @@ class Timeline:
         group = [CHUNK, *self.keys]
         jumps = F.abs(F.col(column) - F.lag(column).over(self.in_chunk)) > max_jump
         local = (
-            self.chunked(rows)
+            self._joinable(self.chunked(rows))
             .withColumns({"_index": F.row_number().over(self.in_chunk) - 1, "_jumps": jumps})
             .withColumn("_start", F.expr("max(IF(_jumps, _index, NULL))").over(self.so_far_in_chunk))
         )
@@ -147,6 +147,10 @@ class Timeline:
             .select(*rows.columns, "stretch", F.expr("_offset + _index - stretch AS position"))
         )
 
+    def _joinable(self, chunked: DataFrame) -> DataFrame:
+        """State the null checks that a join would add to one side, so that both share one scan."""
+        return chunked.where(" AND ".join(f"{name} IS NOT NULL" for name in (CHUNK, *self.keys)))
+
 
 def lags(carry: Sequence[str], window: WindowSpec) -> dict[str, Column]:
     """``last_<column>`` for each of ``carry``, over ``window``."""

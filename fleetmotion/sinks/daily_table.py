@@ -25,7 +25,7 @@ class DailyTable:
         self.log = SnapshotLog(spark, path)
         self.day = F.zeroifnull(F.pmod(floor_div(F.expr(time_us), DAY_US), F.lit(DAY_SLOTS)))
         self._spark = spark
-        self._schema = schema
+        self._schema = schema.toNullable()
         self._time = time_us
 
     def days_of(self, rows: DataFrame) -> set[int]:
@@ -54,7 +54,8 @@ class DailyTable:
         """Write ``rows`` in ``order`` to one new folder per day, without committing them."""
         folder = self.log.new_folder()
         (
-            rows.select(*self._schema.names, self.day.alias("day"))
+            rows.to(self._schema)
+            .withColumn("day", self.day)
             .hint("rebalance", "day")
             .sortWithinPartitions("day", *order)
             .write.partitionBy("day")
@@ -70,7 +71,7 @@ class DailyTable:
             return
         sizes = Counter(map(_day_of, base.folders))
         crowded = {day for day, size in sizes.items() if size >= FOLDERS_PER_DAY}
-        rows = rows.select(*self._schema.names).union(self.scan(base.folders, crowded))
+        rows = rows.to(self._schema).union(self.scan(base.folders, crowded))
         written = self.stage(rows, [self._time])
         notes = {"load_no": load_no, "written": written}
         self.log.commit(base, [*folders_without(base, crowded), *written], notes)

@@ -27,7 +27,7 @@ class FileTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = ()
     ):
-        self.schema = schema
+        self.schema = schema.toNullable()
         self._spark = spark
         self._keys = list(keys)
         self._log = SnapshotLog(spark, path)
@@ -46,13 +46,13 @@ class FileTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. ``replace(read())`` folds all layers into one."""
         base = self._log.current()
-        self._log.commit(base, [self._write(rows.select(*self.schema.names))], {})
+        self._log.commit(base, [self._write(rows.to(self.schema))], {})
 
     def append(self, rows: DataFrame, load_no: int) -> None:
         """Add a load's rows, unless that load has been added before."""
         base = self._log.current()
         if not base.has_load(load_no):
-            self._add_layer(base, rows.select(*self.schema.names), {"load_no": load_no})
+            self._add_layer(base, rows.to(self.schema), {"load_no": load_no})
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Let ``rows`` take the place of all stored rows that share a key with them.
@@ -61,7 +61,7 @@ class FileTable:
         """
         if not self._keys:
             raise ValueError("only a table with keys can be upserted")
-        layer = rows.select(*self.schema.names)
+        layer = rows.to(self.schema)
         if deleted is not None:
             markers = deleted.select(*self._keys, F.lit(True).alias("_deleted"))
             layer = layer.unionByName(markers, allowMissingColumns=True)
@@ -96,11 +96,11 @@ class FileTable:
             DataFrame.union,
             [self._scan(name).withColumn("_layer", F.lit(age)) for age, name in enumerate(newer)],
         )
-        newest = changes.groupBy(*self._keys).agg(F.max("_layer").alias("_layer"))
-        if len(newer) > 1:
-            changes = join_on(changes, newest, [*self._keys, "_layer"], "semi")
         # The oldest layer is the bulk of the table, and is not shuffled while the changes are few.
-        untouched = join_on(self._scan(oldest), newest, self._keys, "anti")
+        untouched = join_on(self._scan(oldest), self._scan(*newer), self._keys, "anti")
+        if len(newer) > 1:
+            newest = changes.groupBy(*self._keys).agg(F.max("_layer").alias("_layer"))
+            changes = join_on(changes, newest, [*self._keys, "_layer"])
         return untouched.union(changes.drop("_layer"))
 
 

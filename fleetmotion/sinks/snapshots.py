@@ -43,6 +43,7 @@ class SnapshotLog:
     def __init__(self, spark: SparkSession, path: str, retained: int = RETAINED_VERSIONS):
         self._spark = spark
         self._path = SharedPath(spark, path).qualified
+        self._versions = self._shared("_versions")
         self._retained = retained
         self._own_folders: set[str] = set()
         self._own_commits: deque[Snapshot] = deque()
@@ -59,9 +60,11 @@ class SnapshotLog:
 
     def current(self) -> Snapshot:
         """The newest version; version 0, without data, if nothing was ever committed."""
-        newest = self._shared("_versions").last_match("*.json")
+        newest = self._versions.last_match("*.json")
         if newest is None:
             return Snapshot()
+        if self._own_commits and newest.endswith(self._version_file(self._own_commits[-1])):
+            return self._own_commits[-1]
         return Snapshot(**json.loads(SharedPath(self._spark, newest).read_text()))
 
     def commit(self, base: Snapshot, folders: Sequence[str], notes: dict[str, Any]) -> None:

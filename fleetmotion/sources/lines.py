@@ -8,11 +8,11 @@ Every frame here has the columns ``file_path`` (relative to the folder), ``event
 ``line_no`` and ``line``. Blank lines are skipped, and the header itself is line 0.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetmotion.filesystem import SharedPath
-from fleetmotion.functions.csv_fields import split_fields, unquote
+from fleetmotion.functions.csv_fields import field_texts
 from fleetmotion.functions.file_names import event_type_from_path, relative_path
 from fleetmotion.schemas import STANDARD_HEADER
 from fleetmotion.workspace import materialise
@@ -47,22 +47,17 @@ def read_lines(
     return lines.unionByName(number_lines(large, materialise(index_blocks(large, root))))
 
 
-def _describe_files(rows: DataFrame, root: str, header_line: Column) -> DataFrame:
-    """Add ``FILE_COLUMNS`` from ``url`` and the header, once per file rather than per line."""
-    standard = F.lit(list(STANDARD_HEADER))
-    named = rows.withColumns(
-        {
-            "file_path": relative_path("url", root),
-            "header": F.transform(split_fields(header_line), unquote),
-        }
-    )
-    return named.withColumns(
+def _describe_files(rows: DataFrame, root: str) -> DataFrame:
+    """Add ``FILE_COLUMNS`` from ``url`` and ``header_line``, once per file rather than per line."""
+    names = [f"'{name}'" for name in STANDARD_HEADER]
+    positions = [f"int(array_position(header, {name})) - 1" for name in names]
+    return rows.withColumns(
+        {"file_path": relative_path("url", root), "header": field_texts("header_line")}
+    ).withColumns(
         {
             "event_type": event_type_from_path("file_path"),
-            "positions": F.transform(
-                standard, lambda name: (F.array_position("header", name) - 1).cast("int")
-            ),
-            "is_standard": F.col("header") == standard,
+            "positions": F.expr(f"array({', '.join(positions)})"),
+            "is_standard": F.expr(f"header = array({', '.join(names)})"),
         }
     )
 
@@ -71,10 +66,11 @@ def _lines_of_whole_files(files: DataFrame, root: str) -> DataFrame:
     texts = files.selectExpr(
         "_metadata.file_path AS url",
         r"array_remove(split(replace(string(content) || '\n', '\r\n', '\n'), '\n'), '') AS lines",
+        "get(lines, 0) AS header_line",
     )
     # A plain posexplode would make Spark split every file a second time to skip the blank ones.
     return (
-        _describe_files(texts, root, F.get("lines", 0))
+        _describe_files(texts, root)
         .select(*FILE_COLUMNS, F.posexplode_outer("lines").alias("line_no", "line"))
         .where(F.isnotnull("line_no"))
         .withColumn("line_no", F.col("line_no").cast("long"))
@@ -113,7 +109,7 @@ def index_blocks(lines: DataFrame, root: str) -> DataFrame:
             }
         )
     )
-    described = _describe_files(blocks, root, F.col("header_line"))
+    described = _describe_files(blocks, root)
     return described.select("url", "block", "first_serial", "lines_before", *FILE_COLUMNS)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmotion.functions.csv_fields import split_fields, to_integer, to_number, to_text, unquote
+from fleetmotion.operators.buckets import with_finite
 from fleetmotion.schemas import CHANNELS, STANDARD_HEADER, TIME
 from fleetmotion.sources.lines import read_lines
 from fleetmotion.sources.listing import list_recordings
@@ -32,7 +33,7 @@ def with_field_texts(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The data lines with ``FIELDS`` typed. A field that is absent, empty or junk is null."""
     typed = {name: convert(name) for name, convert in FIELDS.items()}
-    return with_field_texts(lines.where("line_no > 0")).withColumns(typed)
+    return with_finite(with_field_texts(lines.where("line_no > 0")).withColumns(typed))
 
 
 def read_recordings(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType
 
 from fleetmotion.functions.csv_fields import to_integer, to_number, to_text
+from fleetmotion.operators.buckets import with_finite
 from fleetmotion.schemas import CHANNELS, SERIES, TIME, UNIFIED_SCHEMA, schema_of
 
 # Quotes are escaped by doubling, and spaces belong to the text.
@@ -22,17 +23,14 @@ def load_unified(reader: DataFrameReader | DataStreamReader, path: str) -> DataF
     Fields are read as text and typed afterwards, by the same strict rules as recordings.
     """
     as_text = schema_of((UNIFIED_SCHEMA.names, StringType()))
-    return (
-        reader.schema(as_text)
-        .options(**CSV_DIALECT)
-        .csv(path)
-        .select(
-            to_integer("c0").try_cast("int").alias("c0"),
-            *[to_text(name).alias(name) for name in SERIES],
-            to_integer("timestamp").alias(TIME),
-            *[to_number(name).alias(name) for name in CHANNELS],
-        )
+    fields = reader.schema(as_text).options(**CSV_DIALECT).csv(path)
+    typed = fields.select(
+        to_integer("c0").try_cast("int").alias("c0"),
+        *[to_text(name).alias(name) for name in SERIES],
+        to_integer("timestamp").alias(TIME),
+        *[to_number(name).alias(name) for name in CHANNELS],
     )
+    return with_finite(typed)
 
 
 def read_unified(spark: SparkSession, path: str) -> DataFrame:

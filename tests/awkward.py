@@ -77,6 +77,7 @@ def awkward_readings() -> list[dict]:
         *drive(16, MIDNIGHT + 3 * DAY_US, 5, accel_y=-0.0, accel_z=-1.0, label="upside down"),
         *drive(17, MIDNIGHT + 4 * DAY_US, 4, step_us=MINUTE_US, label="slow"),
         *drive(18, MIDNIGHT + 4 * DAY_US + 4 * MINUTE_US + 1, 9, step_us=SECOND_US, label="slow"),
+        *drive(19, SLICE - 4 * SECOND_US, 50, event_type="harsh_corner"),
     ]
     for place, label in enumerate(ODD_LABELS):
         rows += drive(20 + place, SLICE + 10 * SECOND_US, 45, label=label)

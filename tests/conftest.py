@@ -17,6 +17,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # A zone whose clocks change in February 2019, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        # Inputs are tiny, so the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("fleetmotion-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
