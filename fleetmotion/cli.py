@@ -5,7 +5,6 @@ environment variable FLEETMOTION_DB_PASSWORD.
 """
 
 import argparse
-import inspect
 import logging
 import os
 import shlex
@@ -21,7 +20,6 @@ from fleetmotion.session import build_session
 from fleetmotion.sinks import csv_files
 from fleetmotion.sinks.classified import ClassifiedStore
 from fleetmotion.sinks.database import Database
-from fleetmotion.sinks.file_table import publish
 from fleetmotion.sources.recordings import audit_headers, read_recordings
 from fleetmotion.sources.unified import read_unified
 from fleetmotion.streaming.classification import ClassificationStream
@@ -63,10 +61,11 @@ def quarantine(spark: SparkSession, args: Arguments) -> DataFrame:
     return bad.groupBy("reason").count()
 
 
-def export(spark: SparkSession, args: Arguments) -> None:
+def export(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge the recordings that a manifest lists into one unified CSV data set."""
     manifest = spark.read.parquet(args.manifest)
-    print(csv_files.export_unified(spark, args.folder, manifest, args.target))
+    folder = csv_files.export_unified(spark, args.folder, manifest, args.target)
+    return spark.sql("SELECT :folder AS exported_to", {"folder": folder})
 
 
 def stream(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -115,13 +114,14 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable, **positional: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        purpose = command.__doc__
+        sub = commands.add_parser(command.__name__, help=purpose, description=purpose)
         sub.set_defaults(command=command)
         for name, meaning in positional.items():
             sub.add_argument(name, help=meaning)
         sub.add_argument("--app-name", default="fleetmotion", help="name of the Spark application")
         sub.add_argument("--rows", type=int, default=2_000, help="most rows to print")
-        sub.add_argument("--save", metavar="PATH", help="also store the whole result as a table")
+        sub.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
         return sub
 
     recordings, target = "folder tree of CSV recordings", "folder to write to"
@@ -149,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
 
     running = add(run)
     running.formatter_class = argparse.RawDescriptionHelpFormatter
-    running.epilog = "\n".join(f"{name}\n    {inspect.getdoc(plan)}" for name, plan in PLANS.items())
+    running.epilog = "\n".join(f"{name}\n    {plan.__doc__}" for name, plan in PLANS.items())
     running.add_argument("plan", choices=PLANS, metavar="PLAN", help="one of the plans below")
     running.add_argument("data_dir", help="folder of Parquet tables")
     return parser
@@ -160,5 +160,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("fleetmotion").setLevel(logging.INFO)
     result = args.command(SparkSession.getActiveSession() or build_session(args.app_name), args)
-    if result is not None:
-        (publish(result, args.save) if args.save else result).show(args.rows, truncate=False)
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(args.rows, truncate=False)

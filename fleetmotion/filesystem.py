@@ -30,6 +30,12 @@ class SharedPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def make_empty_folder(self) -> None:
+        """Create the folder, or make sure that it holds nothing that could be overwritten."""
+        self.make_folder()
+        if self._fs.listStatusIterator(self._path).hasNext():
+            raise FileExistsError(f"{self.qualified} is not empty")
+
     def child_names(self) -> list[str]:
         return [child.getPath().getName() for child in self._fs.listStatus(self._path)]
 

@@ -38,3 +38,12 @@ def median_of(name: str) -> Column:
     """The median of a column of sorted arrays without nulls; null for an empty array."""
     lower, upper = f"(size({name}) - 1) >> 1", f"size({name}) >> 1"
     return F.expr(f"(get({name}, {lower}) + get({name}, {upper})) / 2")
+
+
+def computed_once(value: Column) -> Column:
+    """``value``, shielded from later filters.
+
+    Spark pushes a filter below a projection by pasting in the expressions that it uses, however
+    costly they are. It cannot push one below the generator that produces its column.
+    """
+    return F.explode(F.array(value))

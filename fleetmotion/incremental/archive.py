@@ -34,18 +34,15 @@ class RecordingArchive:
 
     def store(self, readings: DataFrame, recordings: DataFrame) -> None:
         """Start over from uploaded readings. Those of unlisted recordings stay, without a name."""
-        latest = latest_uploads(recordings)
-        verdicts = recordings.select(RECORDING, "file_name").join(
-            latest.select(RECORDING, F.lit(True).alias("is_latest")), RECORDING, "left"
-        )
-        self._readings.replace(
-            readings.join(verdicts, RECORDING, "left")
-            .where("is_latest OR file_name IS NULL")
-            .withColumn("origin", F.lit("archive"))
-        )
-        self._deliveries.replace(
-            latest.selectExpr("*", "uploaded_at AS delivered_at", "string(NULL) AS file_path")
-        )
+        latest = latest_uploads(recordings).selectExpr(RECORDING, "uploaded_at AS delivered_at")
+        with materialised(recordings.join(latest, RECORDING, "left")) as uploads:
+            self._readings.replace(
+                readings.join(uploads, RECORDING, "left")
+                .where("delivered_at IS NOT NULL OR file_name IS NULL")
+                .withColumn("origin", F.lit("archive"))
+            )
+            delivered = uploads.where("delivered_at IS NOT NULL")
+            self._deliveries.replace(delivered.withColumn("file_path", F.expr("string(NULL)")))
 
     def merge(self, folder: str, arrivals: DataFrame | None = None) -> None:
         """Take in the recordings of ``folder`` that are newer than the stored one of their name.

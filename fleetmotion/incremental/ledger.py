@@ -73,7 +73,8 @@ class BucketLedger:
             merged = _merge_days(table.scan(base.folders, days), arrived, load_no)
             # In this order, Parquet statistics let revised_buckets skip most of each file.
             staged = table.stage(merged, order=["on_border", "gyro_yaw"])
-        summaries = with_means(table.scan(staged)).groupBy(table.day).agg(*map(Moments.of, CHANNELS))
+        means = with_means(table.scan(staged))
+        summaries = means.groupBy(table.day).agg(*map(Moments.of, CHANNELS))
         moments = base.notes.get("moments", {}) | {
             str(day): channels for day, *channels in summaries.collect()
         }
@@ -95,7 +96,7 @@ class BucketLedger:
         return self._spark.createDataFrame(columns, PROFILE_SCHEMA).coalesce(1)
 
     def revised_buckets(self, also: Column) -> DataFrame:
-        """The buckets whose means or predecessor the last load changed, and those matching ``also``.
+        """The buckets that match ``also``, or whose means or predecessor the last load changed.
 
         They come with their means, ``second``, ``last_second`` and ``last_accel_*``.
         """

@@ -34,7 +34,9 @@ class Discriminant:
         return odds / odds.sum(axis=1, keepdims=True)
 
 
-def fit_discriminant(examples: DataFrame, label: str, shrinkage: float = 0.5) -> Discriminant | None:
+def fit_discriminant(
+    examples: DataFrame, label: str, shrinkage: float = 0.5
+) -> Discriminant | None:
     """Fit to the array column ``features``; None without examples.
 
     ``shrinkage`` pulls the correlations between features towards 0.

@@ -46,10 +46,13 @@ def recording_features(readings: DataFrame) -> DataFrame:
     signals = (
         second_statistics(readings)
         .groupBy(RECORDING)
-        .agg(F.max("second").alias("last_second"), F.array(*map(F.expr, features)).alias("features"))
+        .agg(
+            F.max("second").alias("last_second"), F.array(*map(F.expr, features)).alias("features")
+        )
     )
     types = readings.select(RECORDING, "event_type").distinct()
-    return signals.join(types.groupBy(RECORDING).agg(F.min("event_type").alias("event_type")), RECORDING)
+    least_types = types.groupBy(RECORDING).agg(F.min("event_type").alias("event_type"))
+    return signals.join(least_types, RECORDING)
 
 
 def second_features(seconds: DataFrame) -> tuple[DataFrame, list[str]]:

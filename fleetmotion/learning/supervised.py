@@ -85,7 +85,7 @@ def detect_manoeuvres(readings: DataFrame, held_out_from: datetime) -> DataFrame
     share, *means = seconds.where(is_training).agg(*map(F.avg, ["manoeuvre", *names])).first()
     score = F.lit(UNDECIDED if share is None else share)
     if share not in (None, 0, 1):
-        filled = seconds.fillna({name: mean or 0.0 for name, mean in zip(names, means, strict=True)})
+        filled = seconds.fillna({c: mean or 0.0 for c, mean in zip(names, means, strict=True)})
         seconds = filled.withColumn("features", array_to_vector(F.array(*names)))
         learner = LogisticRegression(labelCol="manoeuvre", regParam=1e-3, maxIter=25, tol=1e-4)
         seconds = learner.fit(seconds.where(is_training)).transform(seconds)

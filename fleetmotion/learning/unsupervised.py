@@ -24,11 +24,17 @@ def _complete(buckets: DataFrame) -> DataFrame:
 def cluster_regimes(buckets: DataFrame, regimes: int = 8, seed: int = 0) -> DataFrame:
     """Assign each bucket that has all six means to a k-means cluster of the standardised means."""
     complete = _complete(buckets)
-    scales = [f"array(avg({c}), IF(min({c}) < max({c}), 1 / stddev_samp({c}), 0))" for c in CHANNELS]
+    scales = [
+        f"array(avg({name}), IF(min({name}) < max({name}), 1 / stddev_samp({name}), 0))"
+        for name in CHANNELS
+    ]
     standards = complete.agg(*map(F.expr, scales)).first()
     if not any(scale for _, scale in standards):
         return complete.select(*BUCKET_KEY, F.lit(0).alias("regime"))
-    scores = [(F.col(c) - mean) * scale for c, (mean, scale) in zip(CHANNELS, standards, strict=True)]
+    scores = [
+        (F.col(name) - mean) * scale
+        for name, (mean, scale) in zip(CHANNELS, standards, strict=True)
+    ]
     points = complete.select(*BUCKET_KEY, array_to_vector(F.array(*scores)).alias("features"))
     learner = KMeans(k=regimes, seed=seed, maxIter=30, tol=0.02, predictionCol="regime")
     return learner.fit(points).transform(points).drop("features")
@@ -67,7 +73,8 @@ def score_anomalies(buckets: DataFrame, min_buckets: int = 30) -> DataFrame:
         for row in range(len(CHANNELS))
     ]
     score = " + ".join(f"pow({value}, 2)" for value in whitened)
-    return join_on(complete, fits, ["event_type"], "left").selectExpr(*BUCKET_KEY, f"{score} AS score")
+    fitted = join_on(complete, fits, ["event_type"], "left")
+    return fitted.selectExpr(*BUCKET_KEY, f"{score} AS score")
 
 
 def _whitening(lower_covariance: np.ndarray) -> np.ndarray | None:

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from fleetmotion.functions.clock import HOUR_SECONDS, MINUTE_US, epoch_second, second_start
 from fleetmotion.functions.values import finite
 from fleetmotion.operators.timeline import Timeline
-from fleetmotion.schemas import BUCKET_KEY, BUCKET_SCHEMA, CHANNELS, RECORDING, SECOND, SERIES, TIME
+from fleetmotion.schemas import (
+    BUCKET_KEY,
+    BUCKET_SCHEMA,
+    CHANNELS,
+    RECORDING,
+    SECOND,
+    SERIES,
+    TIME,
+    total_fields,
+)
 
 SERIES_SECONDS = Timeline(SERIES, "second", HOUR_SECONDS)
 RECORDING_SECONDS = Timeline((RECORDING,), "second", HOUR_SECONDS)
@@ -42,21 +51,17 @@ def bucket_means(readings: DataFrame, channels: Sequence[str] = CHANNELS) -> Dat
     )
 
 
-def total_names(channels: Sequence[str] = CHANNELS) -> list[str]:
-    """The columns of *totals*: counts and sums, which unlike means can be added up later."""
-    return ["n_readings", *(f"n_{name}" for name in channels), *(f"sum_{name}" for name in channels)]
-
-
 def channel_totals(channels: Sequence[str] = CHANNELS) -> list[Column]:
     """Aggregates: the totals of raw readings, over each channel's finite values."""
     values = [finite(name) for name in channels]
     totals = [F.count("*"), *map(F.count, values), *map(F.sum, values)]
-    return [total.alias(name) for total, name in zip(totals, total_names(channels), strict=True)]
+    names = total_fields(channels).names
+    return [total.alias(name) for total, name in zip(totals, names, strict=True)]
 
 
 def added_totals(channels: Sequence[str] = CHANNELS) -> list[Column]:
     """Aggregates: the totals of several totals."""
-    return [F.expr(f"sum({name}) AS {name}") for name in total_names(channels)]
+    return [F.expr(f"sum({name}) AS {name}") for name in total_fields(channels).names]
 
 
 def with_means(totals: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:

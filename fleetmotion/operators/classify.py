@@ -20,7 +20,7 @@ def turn_threshold(buckets: DataFrame) -> DataFrame:
 
 
 def with_previous_bucket(buckets: DataFrame) -> DataFrame:
-    """Add ``second`` and, from the series' previous bucket, ``last_second`` and ``last_accel_*``."""
+    """Add ``second``, and the previous bucket's ``last_second`` and ``last_accel_*``."""
     carry = ["second", *(name for name in ACCELERATIONS if name in buckets.columns)]
     return SERIES_SECONDS.with_previous(with_epoch_second(buckets), carry)
 

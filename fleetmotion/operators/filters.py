@@ -6,14 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetmotion.functions.clock import MINUTE_US, SECOND_US, second_start
+from fleetmotion.functions.clock import SECOND_US, second_start
 from fleetmotion.functions.values import median_of
 from fleetmotion.operators.buckets import (
     RECORDING_SAMPLES,
     channel_totals,
     instant_means,
     timed,
-    total_names,
     with_means,
 )
 from fleetmotion.operators.classify import (
@@ -34,6 +33,7 @@ from fleetmotion.schemas import (
     SECOND,
     SERIES,
     TIME,
+    total_fields,
 )
 from fleetmotion.workspace import materialise
 
@@ -64,10 +64,10 @@ def lowpass_buckets(
     A sliding frame would add up its rows anew for every row. The difference of two running sums
     costs the same per row however dense the series is.
     """
-    timeline = Timeline(SERIES, TIME, max(MINUTE_US, reach_us))
+    timeline = Timeline(SERIES, TIME, max(40 * reach_us, SECOND_US))
     through = timeline.in_chunk.rangeBetween(Window.unboundedPreceding, reach_us)
     before = timeline.in_chunk.rangeBetween(Window.unboundedPreceding, -reach_us - 1)
-    totals = total_names(channels)[1:]
+    totals = [name for name in total_fields(channels).names if name != "n_readings"]
     instants = timed(readings).groupBy(*SERIES, TIME).agg(*channel_totals(channels))
     nearby = timeline.with_halo(instants, reach_us, reach_us).withColumns(
         {c: F.sum(c).over(through) - F.zeroifnull(F.sum(c).over(before)) for c in totals}

@@ -67,7 +67,7 @@ def integrate(readings: DataFrame, longest_step_us: int = SECOND_US) -> DataFram
 def resample(
     readings: DataFrame, grid_us: int = NOMINAL_STEP_US, longest_step_us: int = SECOND_US
 ) -> DataFrame:
-    """Put recordings on one clock, interpolating linearly across steps up to ``longest_step_us``."""
+    """Put recordings on one clock, interpolating across steps of up to ``longest_step_us``."""
     # A sample supplies the grid times after its predecessor, or only its own without one.
     ticks = {
         "first_tick": floor_div(F.expr(f"{TIME} - coalesce(step_us, 1)"), grid_us) + 1,

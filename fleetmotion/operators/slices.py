@@ -14,14 +14,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetmotion.functions.values import computed_once
 from fleetmotion.operators.joins import join_on
+from fleetmotion.operators.timeline import lags
 
 MIN_SLICE_ROWS = 2_048
 # Random cuts make uneven slices; this many per task even out.
 SLICES_PER_TASK = 64
 # Bounds the sample that is collected and broadcast, to a few tens of megabytes.
 MAX_CUTS = 250_000
-COPIES_PER_BUNDLE = 1_000_000
+COPIES_PER_BUNDLE = 100_000
 
 
 def with_predecessor(
@@ -32,7 +34,8 @@ def with_predecessor(
 ) -> DataFrame:
     """Add ``last_<column>`` for each of ``carry``: its value in the group's previous row.
 
-    Each group of ``keys`` is ordered by all other columns, left to right, nulls first.
+    Each group of ``keys`` is ordered by all other columns, left to right, nulls first. ``rows`` is
+    counted and sampled at once, so it should be cheap to scan and must not change afterwards.
     """
     spark = rows.sparkSession
     order = [name for name in rows.columns if name not in keys]
@@ -40,57 +43,58 @@ def with_predecessor(
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(total // min_slice_rows, tasks * SLICES_PER_TASK, MAX_CUTS)
     if not wanted:
-        return _lag(rows, keys, order, carry)
+        return rows.withColumns(lags(carry, Window.partitionBy(*keys).orderBy(*order)))
 
     sample = (
         rows.sample(wanted / total, seed=0)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-        .withColumns({"_size": F.size("_cuts"), "_distinct": F.size(F.array_distinct("_cuts"))})
+        .agg(
+            F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts"),
+            F.count("*").alias("_drawn"),
+        )
+        .withColumn("_distinct", F.size("_cuts").cast("long"))
         .toArrow()
     )
     cuts = spark.createDataFrame(sample).select(*keys, "_cuts")
-    most_cuts = max(sample["_size"].to_pylist(), default=0)
-    if sample["_size"].equals(sample["_distinct"]):
-        return _lag_by_slice(rows, keys, order, carry, cuts, most_cuts)
-
-    # A row that was drawn twice probably has a great many copies, which no cut can separate.
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    firsts = _lag_by_slice(counted.drop("_copies"), keys, order, carry, cuts, most_cuts)
-    repeats = _further_copies(counted, tasks).withColumns({f"last_{c}": F.col(c) for c in carry})
-    return firsts.unionByName(repeats)
-
-
-def _lag(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]
-) -> DataFrame:
-    window = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumns({f"last_{name}": F.lag(name).over(window) for name in carry})
-
-
-def _lag_by_slice(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    carry: Sequence[str],
-    cuts: DataFrame,
-    most_cuts: int,
+    cut_rows = cuts.selectExpr(*keys, "posexplode(_cuts) AS (_slice, _cut)").select(
+        *keys, "_cut.*", "_slice"
+    )
+    located = _locate(rows, keys, order, cuts, max(sample["_distinct"].to_pylist(), default=0))
+
+    def link(members: DataFrame) -> DataFrame:
+        openers = cut_rows.withColumns({"_slice": F.col("_slice") + 1, "_opener": F.lit(True)})
+        return (
+            members.unionByName(openers, allowMissingColumns=True)
+            .withColumns(lags(carry, Window.partitionBy(*keys, "_slice").orderBy(*order)))
+            .where("_opener IS NULL")
+            .drop("_slice", "_is_cut", "_opener")
+        )
+
+    if sample["_drawn"].equals(sample["_distinct"]):
+        return link(located)
+
+    # A row that was drawn twice probably has a great many copies, which no cut can separate. So
+    # only one copy of each cut is sorted; the others are counted, and follow a copy of themselves.
+    firsts = located.where("NOT _is_cut").drop("_is_cut").unionByName(cut_rows)
+    copies = located.where("_is_cut").groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    repeats = _further_copies(copies, tasks).withColumns({f"last_{c}": F.col(c) for c in carry})
+    return link(firsts).unionByName(repeats)
+
+
+def _locate(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
 ) -> DataFrame:
+    """Add ``_slice``, the number of the group's cuts that sort before the row, and ``_is_cut``."""
     located = join_on(rows, F.broadcast(cuts), keys, "left").withColumns(
         {"_place": F.struct(*order), "_slice": F.lit(0)}
     )
-    # Binary search: a row's slice is the number of its group's cuts that sort before it.
+    # A binary search, unrolled so that it is compiled.
     for power in reversed(range(most_cuts.bit_length())):
         step = 1 << power
         advanced = f"IF(get(_cuts, _slice + {step - 1}) < _place, _slice + {step}, _slice)"
         located = located.withColumn("_slice", F.expr(advanced))
-
-    members = located.select(*rows.columns, "_slice", F.lit(False).alias("_opener"))
-    openers = cuts.select(*keys, F.posexplode("_cuts").alias("_index", "_cut")).select(
-        *keys, "_cut.*", (F.col("_index") + 1).alias("_slice"), F.lit(True).alias("_opener")
-    )
-    linked = _lag(members.unionByName(openers), [*keys, "_slice"], order, carry)
-    return linked.where("NOT _opener").drop("_slice", "_opener")
+    is_cut = computed_once(F.expr("get(_cuts, _slice) <=> _place"))
+    return located.select(*rows.columns, "_slice", is_cut.alias("_is_cut"))
 
 
 def _further_copies(counted: DataFrame, tasks: int) -> DataFrame:

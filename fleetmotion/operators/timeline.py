@@ -123,10 +123,11 @@ class Timeline:
         """
         group = [CHUNK, *self.keys]
         jumps = F.abs(F.col(column) - F.lag(column).over(self.in_chunk)) > max_jump
+        latest_jump = F.expr("max(IF(_jumps, _index, NULL))")
         local = (
             self._joinable(self.chunked(rows))
             .withColumns({"_index": F.row_number().over(self.in_chunk) - 1, "_jumps": jumps})
-            .withColumn("_start", F.expr("max(IF(_jumps, _index, NULL))").over(self.so_far_in_chunk))
+            .withColumn("_start", latest_jump.over(self.so_far_in_chunk))
         )
         summaries = local.groupBy(*group).agg(
             F.count("*").alias("_rows"),

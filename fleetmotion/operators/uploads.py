@@ -3,6 +3,7 @@
 Both grow with the archive, so no join here forces a broadcast; Spark decides by their real size.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from fleetmotion.functions.clock import epoch_micros
 from fleetmotion.functions.file_names import event_type_from_path
-from fleetmotion.schemas import RECORDING
+from fleetmotion.operators.buckets import added_totals, bucket_totals
+from fleetmotion.schemas import BUCKET_KEY, CHANNELS, RECORDING
+from fleetmotion.workspace import materialise
 
 
 def with_upload_time(readings: DataFrame, recordings: DataFrame) -> DataFrame:
@@ -23,6 +26,23 @@ def uploaded_before(moment: datetime) -> Column:
     return F.coalesce(F.unix_micros("uploaded_at") < epoch_micros(moment), F.lit(False))
 
 
+def totals_split_at(
+    readings: DataFrame,
+    recordings: DataFrame,
+    moment: datetime,
+    channels: Sequence[str] = CHANNELS,
+) -> DataFrame:
+    """Bucket totals, apart for the readings uploaded before ``moment`` (``early``) and the rest.
+
+    The readings are read once, and reduced before they meet the upload listing.
+    """
+    return materialise(
+        with_upload_time(bucket_totals(readings, RECORDING), recordings)
+        .groupBy(*BUCKET_KEY, uploaded_before(moment).alias("early"))
+        .agg(*added_totals(channels))
+    )
+
+
 def latest_uploads(recordings: DataFrame) -> DataFrame:
     """The last upload of each file name; ties go to the greatest recording id."""
     latest = F.max(F.struct("uploaded_at", RECORDING)).alias("latest")

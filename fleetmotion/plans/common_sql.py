@@ -37,8 +37,9 @@ CLASSIFIED_COLUMNS = each("@", CLASSIFIED_SCHEMA.names)
 STORABLE = "length(event_type) <= 255 AND length(label) <= 50"
 IN_SLICE = """timestamp_us BETWEEN epoch_us(TIMESTAMP '2019-02-14 16:52:00')
                                AND epoch_us(TIMESTAMP '2019-02-14 16:53:00')"""
-IN_FIRST_LOAD = """recording_id IN (SELECT recording_id FROM recordings
-                                    WHERE epoch_us(uploaded_at) < epoch_us(TIMESTAMP '2019-02-15'))"""
+IN_FIRST_LOAD = """recording_id IN (
+    SELECT recording_id FROM recordings
+    WHERE epoch_us(uploaded_at) < epoch_us(TIMESTAMP '2019-02-15'))"""
 STATISTICS = """count(value) AS n, avg(value) AS mean, stddev_samp(value) AS stddev,
                 min(value) AS min_value, max(value) AS max_value"""
 FLAG_COUNTS = """count(*) FILTER (is_accelerating = 1) AS n_accelerating,
@@ -54,7 +55,7 @@ SAMPLES = f"""(
 
 
 def long_form(source: str, name: str, columns: Iterable[str], prefix: str = "") -> str:
-    """Each row once per column, with the column's label as ``name`` and its content as ``value``."""
+    """Each row once per column, with its label as ``name`` and its content as ``value``."""
     return f"""(
         SELECT *, unnest([{each("'@'", columns)}]) AS {name},
                   unnest([{each(f'{prefix}@', columns)}]) AS value

@@ -30,7 +30,8 @@ def _means_and_peaks(source: str) -> str:
     FROM axes WHERE value IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY axis
-        ORDER BY value DESC, event_type NULLS FIRST, label NULLS FIRST, timestamp_us NULLS FIRST) = 1
+        ORDER BY value DESC, event_type NULLS FIRST, label NULLS FIRST, timestamp_us NULLS FIRST
+    ) = 1
     """
 
 
@@ -53,7 +54,8 @@ EXPLORE_UNIFIED_CSV = f"""
 
 DISCOVER_RECORDINGS = f"""
     SELECT file_path, file_name, {name_type('file_name')} AS event_type,
-           try_cast(regexp_extract(file_name, '_([0-9]{{1,18}})[.]csv$', 1) AS BIGINT) AS name_stamp,
+           try_cast(regexp_extract(file_name, '_([0-9]{{1,18}})[.]csv$', 1) AS BIGINT)
+               AS name_stamp,
            strlen(csv_text) AS size_bytes
     FROM {csv_files('landing_files')} WHERE file_path LIKE '%.csv'
 """
@@ -78,7 +80,8 @@ AUDIT_RECORDING_HEADERS = f"""
     FROM (SELECT *,
                  list_filter({list(STANDARD_HEADER[1:])},
                              lambda n: NOT list_contains(coalesce(header, []), n)) AS missing,
-                 list_filter(header, lambda n: NOT list_contains({list(STANDARD_HEADER)}, n)) AS extra
+                 list_filter(header,
+                             lambda n: NOT list_contains({list(STANDARD_HEADER)}, n)) AS extra
           FROM {csv_files('landing_files')} WHERE file_path LIKE '%.csv')
 """
 
@@ -94,7 +97,8 @@ REPAIR_RECORDING_LAYOUTS = f"""
                AS new_text
     FROM ({AUDIT_RECORDING_HEADERS})
     LEFT JOIN (SELECT file_path,
-                      string_agg(concat_ws(',', {each(_REWRITTEN_FIELD, STANDARD_HEADER)}) || chr(10),
+                      string_agg(concat_ws(',', {each(_REWRITTEN_FIELD, STANDARD_HEADER)})
+                                     || chr(10),
                                  '' ORDER BY line_no) AS body
                FROM {data_lines('landing_files')} GROUP BY file_path) USING (file_path)
 """

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmotion.operators import buckets, classify, manoeuvres, thresholds
 from fleetmotion.operators.profiles import profile
-from fleetmotion.operators.uploads import uploaded_before, with_upload_time
 from fleetmotion.schemas import ROTATIONS
 from fleetmotion.sinks.file_table import publish
 from fleetmotion.sources.archive import read_readings, read_uploads
@@ -84,5 +83,5 @@ def late_upload_revisions(
     spark: SparkSession, data_dir: str, published_at: datetime = FIRST_LOAD_END
 ) -> DataFrame:
     """The seconds, already published at some moment, that later uploads changed."""
-    readings = with_upload_time(read_readings(spark, data_dir), read_uploads(spark, data_dir))
-    return manoeuvres.revisions(readings, uploaded_before(published_at))
+    readings = read_readings(spark, data_dir)
+    return manoeuvres.revisions(readings, read_uploads(spark, data_dir), published_at)

@@ -65,7 +65,8 @@ MANOEUVRE_EPISODES = f"""
         FROM {classified()})
     SELECT event_type, label, kind, min(date_timestamp) AS start_second,
            max(date_timestamp) AS end_second, count(*) AS n_seconds
-    FROM (SELECT *, sec - row_number() OVER (PARTITION BY event_type, label, kind ORDER BY sec) AS run
+    FROM (SELECT *,
+                 sec - row_number() OVER (PARTITION BY event_type, label, kind ORDER BY sec) AS run
           FROM kinds WHERE is_set = 1)
     GROUP BY event_type, label, kind, run
 """

@@ -8,6 +8,7 @@ from fleetmotion.operators import overlaps, quality, sessions, uploads
 from fleetmotion.schemas import CHANNELS, RECORDING, TIME
 from fleetmotion.sinks.constraints import violations_per_upload
 from fleetmotion.sources.archive import read_manifest, read_readings, read_table, read_uploads
+from fleetmotion.workspace import materialise
 
 
 def recording_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def check_sink_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_from_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived readings with the event type that the manifest gives their file."""
     names = read_uploads(spark, data_dir).select(RECORDING, "file_name")
-    types = names.join(read_manifest(spark, data_dir), "file_name")
+    types = materialise(names.join(read_manifest(spark, data_dir), "file_name"))
     return uploads.retag(read_readings(spark, data_dir), types, RECORDING).select(
         RECORDING, "file_name", "event_type", "old_event_type", "label", TIME, *CHANNELS
     )

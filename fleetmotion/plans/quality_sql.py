@@ -47,7 +47,8 @@ STUCK_SENSOR_RUNS = f"""
            count(*) AS n_samples, value AS stuck_value
     FROM (SELECT *,
                  row_number() OVER (PARTITION BY recording_id, channel ORDER BY timestamp_us)
-                 - row_number() OVER (PARTITION BY recording_id, channel, value ORDER BY timestamp_us)
+                 - row_number()
+                     OVER (PARTITION BY recording_id, channel, value ORDER BY timestamp_us)
                      AS run
           FROM {long_form(SAMPLES, 'channel', CHANNELS)})
     WHERE value IS NOT NULL GROUP BY recording_id, channel, value, run HAVING count(*) >= 20
@@ -73,7 +74,8 @@ DEDUPE_READINGS = f"""
 """
 
 _UPLOAD_BUCKETS = f"""(
-    SELECT DISTINCT recording_id, {SECOND_START} AS date_timestamp, event_type, label FROM readings)"""
+    SELECT DISTINCT recording_id, {SECOND_START} AS date_timestamp, event_type, label
+    FROM readings)"""
 
 OVERLAPPING_RECORDINGS = f"""
     WITH present AS (
@@ -93,7 +95,8 @@ ACTIVITY_SESSIONS = """
                       OVER (PARTITION BY event_type, label ORDER BY timestamp_us) > 60000000, true)
                       AS opens
         FROM readings WHERE timestamp_us IS NOT NULL)
-    SELECT event_type, label, session_no, min(timestamp_us) AS start_us, max(timestamp_us) AS end_us,
+    SELECT event_type, label, session_no,
+           min(timestamp_us) AS start_us, max(timestamp_us) AS end_us,
            count(*) AS n_readings, count(DISTINCT recording_id) AS n_recordings
     FROM (SELECT *, count(*) FILTER (opens)
                         OVER (PARTITION BY event_type, label ORDER BY timestamp_us) AS session_no

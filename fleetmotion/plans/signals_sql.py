@@ -20,7 +20,8 @@ LOWPASS_CLASSIFY = f"""
            if(gyro_yaw <= -threshold, 1, 0) AS is_turning_left,
            if(gyro_yaw >= threshold, 1, 0) AS is_turning_right
     FROM (SELECT *, coalesce(stddev_samp(gyro_yaw) OVER (), 0) AS threshold,
-                 accel_x - lag(accel_x) OVER (PARTITION BY event_type, label ORDER BY date_timestamp)
+                 accel_x - lag(accel_x)
+                     OVER (PARTITION BY event_type, label ORDER BY date_timestamp)
                      AS change
           FROM {buckets(_LOWPASSED)})
 """
@@ -32,7 +33,8 @@ DESPIKE_READINGS = f"""
                       ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)
 """
 
-_INTERPOLATED = "if(grid_us = timestamp_us, @, @ + (last_@ - @) * (timestamp_us - grid_us) / step_us)"
+_INTERPOLATED = """
+    if(grid_us = timestamp_us, @, @ + (last_@ - @) * (timestamp_us - grid_us) / step_us)"""
 
 RESAMPLE_UNIFORM = f"""
     SELECT recording_id, grid_us, {each(_INTERPOLATED + ' AS @', CHANNELS)}
@@ -73,8 +75,8 @@ VIBRATION_SPECTRUM = f"""
         FROM instants),
     placed AS (
         SELECT *, row_number()
-                      OVER (PARTITION BY recording_id, event_type, stretch ORDER BY timestamp_us) - 1
-                      AS i
+                  OVER (PARTITION BY recording_id, event_type, stretch ORDER BY timestamp_us) - 1
+                  AS i
         FROM stretches),
     frames AS (
         SELECT event_type, bin,

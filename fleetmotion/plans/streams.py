@@ -61,7 +61,8 @@ def stream_checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "stream")
     schema = extended(CLASSIFIED_SCHEMA, n_readings=LongType())
     stream = ClassificationStream(spark, folder, ClassifiedStore.open(spark, folder, schema=schema))
-    return stream.backfill(Replay.scattered(read_readings(spark, data_dir), stream.columns, loads=2))
+    halves = Replay.scattered(read_readings(spark, data_dir), stream.columns, loads=2)
+    return stream.backfill(halves)
 
 
 def rebuild_classified_table(

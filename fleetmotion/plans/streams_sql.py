@@ -60,7 +60,8 @@ STREAM_BATCH_PROFILE = f"""
     SELECT channel, {STATISTICS} FROM {long_form(buckets(), 'channel', CHANNELS)} GROUP BY channel
 """
 
-_DISTINCT = f"(SELECT DISTINCT event_type, label, timestamp_us, {CHANNEL_LIST} FROM {TIMED_READINGS})"
+_DISTINCT = f"""(
+    SELECT DISTINCT event_type, label, timestamp_us, {CHANNEL_LIST} FROM {TIMED_READINGS})"""
 
 STREAM_DEDUPE_READINGS = f"SELECT * FROM {buckets(_DISTINCT)}"
 

@@ -18,7 +18,8 @@ SINK_UPSERT = f"""
         SELECT *, 1 AS load_no
         FROM {classified(f'(SELECT * FROM {FINITE_READINGS} WHERE {IN_FIRST_LOAD})')}
         UNION ALL
-        SELECT *, 2 FROM {classified(f'(SELECT * FROM {FINITE_READINGS} WHERE NOT {IN_FIRST_LOAD})')})
+        SELECT *, 2
+        FROM {classified(f'(SELECT * FROM {FINITE_READINGS} WHERE NOT {IN_FIRST_LOAD})')})
     SELECT {CLASSIFIED_COLUMNS}, load_no FROM loads WHERE {STORABLE}
     QUALIFY load_no = max(load_no) OVER (PARTITION BY date_timestamp, event_type, label)
 """

@@ -56,6 +56,12 @@ def extended(schema: StructType, **columns: DataType) -> StructType:
     return StructType([*schema.fields, *(StructField(*column) for column in columns.items())])
 
 
+def total_fields(channels: Sequence[str] = CHANNELS) -> StructType:
+    """The columns of *totals*: counts and sums, which unlike means can be added up later."""
+    counts = ["n_readings", *(f"n_{name}" for name in channels)]
+    return schema_of((counts, LongType()), ([f"sum_{name}" for name in channels], DoubleType()))
+
+
 READING_SCHEMA = schema_of((SERIES, StringType()), ([TIME], LongType()), (CHANNELS, DoubleType()))
 
 UNIFIED_SCHEMA = schema_of(
@@ -72,12 +78,7 @@ BUCKET_SCHEMA = schema_of(
     (["n_readings"], LongType()),
 )
 
-TOTALS_SCHEMA = schema_of(
-    ([SECOND], TimestampType()),
-    (SERIES, StringType()),
-    (["n_readings", *(f"n_{name}" for name in CHANNELS)], LongType()),
-    ([f"sum_{name}" for name in CHANNELS], DoubleType()),
-)
+TOTALS_SCHEMA = StructType([*(BUCKET_SCHEMA[key] for key in BUCKET_KEY), *total_fields()])
 
 CLASSIFIED_SCHEMA = schema_of(
     ([SECOND], TimestampType()),

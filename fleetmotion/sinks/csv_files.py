@@ -67,7 +67,7 @@ def quarantine_lines(spark: SparkSession, folder: str, target: str) -> tuple[Dat
 
 
 def repair_layouts(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Fill ``target`` with the recordings of ``folder`` in the standard layout.
+    """Fill the new folder ``target`` with the recordings of ``folder`` in the standard layout.
 
     Returns each recording's ``action``: ``kept`` files are copied, ``rewritten`` ones get their
     columns put in order, and ``refused`` ones lack a column and are left out.
@@ -75,7 +75,7 @@ def repair_layouts(spark: SparkSession, folder: str, target: str) -> DataFrame:
     source, destination = (SharedPath(spark, path).qualified for path in (folder, target))
     if f"{destination}/".startswith(f"{source}/") or source.startswith(f"{destination}/"):
         raise ValueError("the source and the target folder must not contain each other")
-    SharedPath(spark, destination).make_folder()
+    SharedPath(spark, destination).make_empty_folder()
     action = "CASE status WHEN 'standard' THEN 'kept' WHEN 'drifted' THEN 'rewritten' END"
     actions = materialise(
         audit_headers(spark, source).selectExpr("file_path", f"nvl({action}, 'refused') AS action")

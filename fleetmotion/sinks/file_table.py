@@ -41,7 +41,7 @@ class FileTable:
 
     def reset(self) -> None:
         """Make the table empty, whether or not it exists."""
-        self._log.commit(self._log.current(), [], {})
+        self.replace(empty_frame(self._spark, self.schema))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. ``replace(read())`` folds all layers into one."""

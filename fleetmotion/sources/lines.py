@@ -43,7 +43,9 @@ def read_lines(
     lines = _lines_of_whole_files(files.where(is_small), root)
     if files.where(~is_small).isEmpty():
         return lines
-    large = block_lines(spark.read.options(**options).text(root, lineSep="\n").where(~is_small))
+    # Stored, because a second scan could be split differently once executors have come or gone.
+    text = spark.read.options(**options).text(root, lineSep="\n").where(~is_small)
+    large = materialise(with_serial(block_lines(text)))
     return lines.unionByName(number_lines(large, materialise(index_blocks(large, root))))
 
 
@@ -86,17 +88,16 @@ def block_lines(text: DataFrame) -> DataFrame:
     ).where("line <> ''")
 
 
-def _with_serial(lines: DataFrame) -> DataFrame:
-    """A file scan always yields the same rows in the same order, so these numbers repeat too."""
+def with_serial(lines: DataFrame) -> DataFrame:
+    """Add ``serial``, which rises by one from line to line of a block, in a retried task too."""
     return lines.withColumn("serial", F.monotonically_increasing_id())
 
 
 def index_blocks(lines: DataFrame, root: str) -> DataFrame:
-    """One row per block of ``block_lines``: its file's description and the lines before it."""
+    """One row per block of ``with_serial``: its file's description and the lines before it."""
     in_file = Window.partitionBy("url").orderBy("block")
     blocks = (
-        _with_serial(lines)
-        .groupBy(F.xxhash64("url"), "block", "url")
+        lines.groupBy(F.xxhash64("url"), "block", "url")
         .agg(
             F.count("*").alias("n_lines"),
             F.min("serial").alias("first_serial"),
@@ -114,9 +115,6 @@ def index_blocks(lines: DataFrame, root: str) -> DataFrame:
 
 
 def number_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Join ``block_lines`` with their index. No join key holds more than one block's lines."""
-    return (
-        _with_serial(lines)
-        .join(blocks, ["url", "block"])
-        .selectExpr(*FILE_COLUMNS, "lines_before + serial - first_serial AS line_no", "line")
-    )
+    """Join lines with ``index_blocks`` of them. No join key holds more than one block's lines."""
+    line_no = "lines_before + serial - first_serial AS line_no"
+    return lines.join(blocks, ["url", "block"]).selectExpr(*FILE_COLUMNS, line_no, "line")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmotion.functions.csv_fields import split_fields, to_integer, to_number, to_text, unquote
+from fleetmotion.functions.values import computed_once
 from fleetmotion.operators.buckets import with_finite
 from fleetmotion.schemas import CHANNELS, STANDARD_HEADER, TIME
 from fleetmotion.sources.lines import read_lines
@@ -24,8 +25,7 @@ REQUIRED_NAMES = STANDARD_HEADER[1:]
 
 def with_field_texts(lines: DataFrame) -> DataFrame:
     """Add ``fields`` and the text of each of ``FIELDS``, bound by the file's own header."""
-    # The one-element explode keeps later filters from being rewritten to split the line again.
-    split = lines.withColumn("fields", F.explode(F.array(split_fields("line"))))
+    split = lines.withColumn("fields", computed_once(split_fields("line")))
     raw = {name: F.expr(f"get(fields, positions[{place}])") for place, name in enumerate(FIELDS)}
     return split.withColumns(raw).withColumns({name: unquote(name) for name in FIELDS})
 

@@ -13,12 +13,14 @@ from fleetmotion.workspace import scratch_folder
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``csv_text`` to its ``file_path`` below ``folder``, from the executors.
+    """Have tasks write each row's ``csv_text`` to its ``file_path`` below a new ``folder``.
 
     Where the file system allows it, files get their ``modified_at``, which sets their order of
     arrival in a stream.
     """
-    target = SharedPath(files.sparkSession, folder).qualified
+    shared = SharedPath(files.sparkSession, folder)
+    shared.make_empty_folder()
+    target = shared.qualified
 
     def write(batches: Iterator[pa.RecordBatch]) -> None:
         system, root = open_in_task(target)

@@ -4,25 +4,21 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, LongType, StringType, StructType, TimestampType
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
 from fleetmotion.filesystem import SharedPath
 from fleetmotion.functions.clock import MINUTE_US, SECOND_US, second_start
 from fleetmotion.functions.values import finite
-from fleetmotion.operators.buckets import (
-    bucket_means,
-    channel_totals,
-    timed,
-    total_names,
-    with_means,
-)
+from fleetmotion.operators.buckets import bucket_means, channel_totals, timed, with_means
 from fleetmotion.operators.sessions import activity_cells, combined_extent, with_session_no
-from fleetmotion.schemas import BUCKET_KEY, BUCKET_SCHEMA, SECOND, TIME, TOTALS_SCHEMA, schema_of
+from fleetmotion.schemas import BUCKET_KEY, BUCKET_SCHEMA, SECOND, TIME, schema_of, total_fields
 from fleetmotion.sinks.file_table import FileTable
 from fleetmotion.streaming.job import DRAIN, Pace, StreamJob
 from fleetmotion.workspace import empty_frame
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 ROUGHNESS_SCHEMA = schema_of(
     (["event_type"], StringType()),
     (["period_start"], TimestampType()),
@@ -37,12 +33,35 @@ SESSION_SCHEMA = schema_of(
 )
 
 
+def _start_stateful(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query with state-store settings of its own, where the session has chosen none.
+
+    State is kept off the heap, and gets one partition per core: unlike a batch shuffle it is never
+    coalesced, so Spark's default of 200 suits neither a laptop nor a large cluster.
+    """
+    store = "spark.sql.streaming.stateStore"
+    defaults = {
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        f"{store}.providerClass": _ROCKSDB,
+        f"{store}.rocksdb.changelogCheckpointing.enabled": True,
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        return writer.start()
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def _upsert_changes(
     aggregated: DataFrame, table: FileTable, pace: Pace, checkpoint: str
 ) -> StreamingQuery:
     """Write only the groups that a trigger changed. Replaying an upsert is harmless."""
     writer = pace.writer(aggregated, checkpoint).outputMode("update")
-    return writer.foreachBatch(lambda changed, _: table.upsert(changed)).start()
+    upserting = writer.foreachBatch(lambda changed, _: table.upsert(changed))
+    return _start_stateful(aggregated.sparkSession, upserting)
 
 
 class BucketMeansStream(StreamJob):
@@ -108,7 +127,7 @@ class SessionStream(StreamJob):
         yaw = F.max(F.abs(finite("gyro_yaw"))).alias("max_abs_yaw")
         cells = activity_cells(readings, ["event_type"], self._gap_us, yaw)
         writer = pace.writer(cells, self.checkpoint).outputMode("complete")
-        return writer.foreachBatch(self._publish).start()
+        return _start_stateful(self.spark, writer.foreachBatch(self._publish))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -150,8 +169,9 @@ class BoundedLatenessStream(StreamJob):
             .groupBy(*BUCKET_KEY)
             .agg(*channel_totals())
         )
-        # The state holds the totals in the order in which they are written; open_buckets needs that.
-        return pace.writer(with_means(totals), self.checkpoint).start(self._final, "parquet")
+        # open_buckets relies on the state holding the totals in the order that they are written.
+        writer = pace.writer(with_means(totals), self.checkpoint).format("parquet")
+        return _start_stateful(self.spark, writer.option("path", self._final))
 
     def start_set_aside(self, readings: DataFrame, pace: Pace) -> StreamingQuery:
         writer = pace.writer(readings.where(~self._on_time()), f"{self.checkpoint}_set_aside")
@@ -172,10 +192,9 @@ class BoundedLatenessStream(StreamJob):
         """The buckets that can still change, read from the stream's state."""
         if not SharedPath(self.spark, f"{self.checkpoint}/commits").last_match("[0-9]*"):
             return empty_frame(self.spark, BUCKET_SCHEMA)
-        layout = StructType([TOTALS_SCHEMA[name] for name in total_names()])
         state = self.spark.read.format("statestore").load(self.checkpoint)
-        totals = state.withColumn("value", F.col("value").cast(layout)).select("key.*", "value.*")
-        return with_means(totals).select(*BUCKET_SCHEMA.names)
+        named = state.withColumn("value", F.col("value").cast(total_fields()))
+        return with_means(named.select("key.*", "value.*")).select(*BUCKET_SCHEMA.names)
 
     def set_aside(self) -> DataFrame:
         return self.spark.read.parquet(self._set_aside)

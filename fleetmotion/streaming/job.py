@@ -76,7 +76,7 @@ class BatchwiseJob(StreamJob):
 
     @abstractmethod
     def absorb(self, readings: DataFrame, batch_no: int) -> None:
-        """Take in one trigger. After a failure the last one comes again, and must not count twice."""
+        """Take in one trigger. After a failure the last comes again, and must not count twice."""
 
     def start(self, readings: DataFrame, pace: Pace) -> StreamingQuery:
         # Spark prunes no columns across foreachBatch.

@@ -10,7 +10,13 @@ from fleetmotion.filesystem import SharedPath
 from fleetmotion.functions.file_names import file_name
 from fleetmotion.schemas import CHANNELS, TIME, schema_of
 from fleetmotion.sinks.file_table import FileTable
-from fleetmotion.sources.lines import block_lines, folder_options, index_blocks, number_lines
+from fleetmotion.sources.lines import (
+    block_lines,
+    folder_options,
+    index_blocks,
+    number_lines,
+    with_serial,
+)
 from fleetmotion.sources.recordings import parse_lines
 from fleetmotion.streaming.job import Pace
 from fleetmotion.workspace import materialised
@@ -44,7 +50,8 @@ class LandingWatcher:
         """Watch ``landing``. After a restart, ``consume`` may see its last batch number again."""
         root = SharedPath(self._spark, landing).qualified
 
-        def on_trigger(lines: DataFrame, batch_no: int) -> None:
+        def on_trigger(batch: DataFrame, batch_no: int) -> None:
+            lines = with_serial(batch)
             with materialised(index_blocks(lines, root)) as blocks:
                 self.refused.append(blocks.where("NOT is_standard AND lines_before = 0"), batch_no)
                 consume(parse_lines(number_lines(lines, blocks.where("is_standard"))), batch_no)

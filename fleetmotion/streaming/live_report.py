@@ -15,7 +15,7 @@ from fleetmotion.operators.buckets import (
 )
 from fleetmotion.operators.jerk import with_jerk
 from fleetmotion.operators.joins import join_on
-from fleetmotion.schemas import ACCELERATIONS, JERKS, SERIES, TIME, schema_of
+from fleetmotion.schemas import ACCELERATIONS, JERKS, SERIES, TIME, schema_of, total_fields
 from fleetmotion.sinks.daily_table import DailyTable
 from fleetmotion.sinks.file_table import FileTable
 from fleetmotion.streaming.job import BatchwiseJob
@@ -27,11 +27,12 @@ _MINUTE_KEY = (*SERIES, "minute", "timeless_in")
 
 HISTORY_SCHEMA = StructType([*schema_of((SERIES, StringType())), *_POINT])
 
-MINUTE_SCHEMA = schema_of(
-    (SERIES, StringType()),
-    (["minute", "timeless_in", "n_readings", *(f"n_{c}" for c in ACCELERATIONS)], LongType()),
-    ([*(f"sum_{name}" for name in ACCELERATIONS), *_PEAKS], DoubleType()),
-    (["first", "last"], _POINT),
+MINUTE_SCHEMA = StructType(
+    [
+        *schema_of((SERIES, StringType()), (["minute", "timeless_in"], LongType())),
+        *total_fields(ACCELERATIONS),
+        *schema_of((_PEAKS, DoubleType()), (["first", "last"], _POINT)),
+    ]
 )
 
 REPORT_SCHEMA = schema_of(

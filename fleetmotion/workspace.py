@@ -62,13 +62,3 @@ def _written_to(rows: DataFrame, folder: str) -> DataFrame:
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows of ``schema``, in a form that the optimiser removes from joins and unions."""
     return spark.createDataFrame([], schema).limit(0)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in the cache for the actions inside the block."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -29,11 +29,14 @@ MIDNIGHT = epoch_micros(datetime(2019, 2, 15, tzinfo=UTC))
 CLOCK_CHANGE = epoch_micros(datetime(2019, 2, 17, 1, 30, tzinfo=UTC))
 HOUR_US = 60 * MINUTE_US
 
-ODD_LABELS = ["1", "1 ", " 1", "", None, "10", "2", 'so "soft", wet', "試験", "\U0001f69a" * 50, "x" * 51]
+ODD_LABELS = ["1", "1 ", " 1", "", None, "10", "2", 'so "soft", wet', "試験"]
+ODD_LABELS += ["\U0001f69a" * 50, "x" * 51]
 UNIFIED_HEADER = ("", "event_type", "label", "timestamp", *CHANNELS)
 
 
-def drive(seed: int, start_us: int, count: int, step_us: int = 50_000, **fixed: object) -> list[dict]:
+def drive(
+    seed: int, start_us: int, count: int, step_us: int = 50_000, **fixed: object
+) -> list[dict]:
     """A noisy recording whose values are binary fractions, so that their sums are exact."""
     noise = random.Random(seed)
     rows = []

@@ -86,5 +86,6 @@ def assert_same_rows(actual: object, expected: object, tolerance: float = 1e-15)
     left, right = (sorted(rows_of(side), key=_sort_key) for side in (actual, expected))
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
     for got, wanted in zip(left, right, strict=True):
-        same = got == wanted or all(_close(a, b, tolerance) for a, b in zip(got, wanted, strict=True))
+        pairs = zip(got, wanted, strict=True)
+        same = got == wanted or all(_close(a, b, tolerance) for a, b in pairs)
         assert same, f"\n   got {got}\nwanted {wanted}"

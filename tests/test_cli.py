@@ -44,7 +44,8 @@ def test_export_then_explore(cli, spark, landing, tmp_path):
     manifest = spark.sql("SELECT 'soft_stop_1.csv' AS file_name, 'gentle' AS event_type")
     manifest.write.parquet(str(tmp_path / "manifest"))
     cli("export", landing, tmp_path / "manifest", tmp_path / "export")
-    rows = cli("explore", tmp_path / "export", "--start", "1970-01-01", "--end", "1970-01-01T00:00:01")
+    first_second = ["--start", "1970-01-01", "--end", "1970-01-01T00:00:01"]
+    rows = cli("explore", tmp_path / "export", *first_second)
     assert [row[2] for row in rows if row[0] == "slice"] == ["gentle"] * 21 * 3
 
 

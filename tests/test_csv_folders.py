@@ -15,7 +15,7 @@ from fleetmotion.sources.recordings import audit_headers, read_recordings
 from fleetmotion.sources.unified import read_unified
 from fleetmotion.sources.unpack import unpack_files, unpacked_folder
 from tests.awkward import FILES, csv_text, drive
-from tests.support import assert_same_rows, rows_of, write_files
+from tests.support import assert_same_rows, write_files
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +33,8 @@ def test_labels_equal_those_that_pythons_csv_module_reads(spark, landing):
     for name, text in contents(landing).items():
         header, *lines = [row for row in csv.reader(text.decode().splitlines()) if row] or [[]]
         if name.endswith(".csv"):
-            expected += [(name, dict(zip(header, line, strict=False)).get("label") or None) for line in lines]
+            records = [dict(zip(header, line, strict=False)) for line in lines]
+            expected += [(name, record.get("label") or None) for record in records]
     assert_same_rows(read_recordings(spark, landing).select("file_path", "label"), expected)
 
 
@@ -51,11 +52,13 @@ def test_subfolders_are_optional_and_unfinished_uploads_ignored(spark, tmp_path)
     folder = write_files(tmp_path / "in box", dict.fromkeys(names, text))
     for recursive, expected in ((True, names[:2]), (False, names[:1])):
         for read in (list_recordings, read_recordings):
-            assert sorted(row.file_path for row in read(spark, folder, recursive).collect()) == [*expected]
+            found = read(spark, folder, recursive).select("file_path")
+            assert_same_rows(found, [(name,) for name in expected])
 
 
 def test_report_is_ordered_and_leaves_views_behind(spark, landing):
-    means = reports.batch_report(read_recordings(spark, landing)).where("section = 'mean'").collect()
+    report = reports.batch_report(read_recordings(spark, landing))
+    means = [row for row in report.collect() if row.section == "mean"]
     keys = [(row.event_type, row.label or "") for row in means]
     assert keys == sorted(keys)
     sizes = [spark.table(view).count() for view in (reports.READINGS_VIEW, reports.JERK_VIEW)]
@@ -68,7 +71,8 @@ def test_repair_keeps_the_readings_and_is_idempotent(spark, landing, tmp_path):
     assert contents(landing) == before
     expected = read_recordings(spark, landing).join(usable, "file_path", "semi")
     assert_same_rows(read_recordings(spark, once), expected)
-    assert {row.action for row in csv_files.repair_layouts(spark, once, twice).collect()} == {"kept"}
+    again = csv_files.repair_layouts(spark, once, twice)
+    assert {row.action for row in again.collect()} == {"kept"}
     assert contents(twice) == contents(once)
 
 
@@ -90,7 +94,7 @@ def test_a_second_export_replaces_the_first(spark, landing, tmp_path):
         manifest = spark.createDataFrame(pa.table({"file_name": [name], "event_type": [name]}))
         csv_files.export_unified(spark, landing, manifest, str(tmp_path))
     export = read_unified(spark, csv_files.current_export(spark, str(tmp_path)))
-    assert sorted(rows_of(export.select("c0", "event_type"))) == [(n, "run_3.csv") for n in range(9)]
+    assert_same_rows(export.select("c0", "event_type"), [(n, "run_3.csv") for n in range(9)])
 
 
 def test_unpacking_cannot_escape_its_folder(spark, tmp_path):

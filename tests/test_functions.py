@@ -47,7 +47,8 @@ CASES = {
 @pytest.mark.parametrize("function", CASES, ids=lambda function: function.__name__)
 def test_function_values(spark, function):
     inputs = spark.createDataFrame(pa.table({"value": list(CASES[function])}))
-    assert [row[0] for row in rows_of(inputs.select(function("value")))] == [*CASES[function].values()]
+    results = [row[0] for row in rows_of(inputs.select(function("value")))]
+    assert results == list(CASES[function].values())
 
 
 @pytest.mark.parametrize(

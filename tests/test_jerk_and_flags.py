@@ -9,7 +9,8 @@ from tests.support import reading, readings_frame, rows_of
 
 def jerks_of(spark, *points):
     readings = readings_frame(spark, [reading(t, accel_x=x) for t, x in points])
-    return [row.jerk_x for row in jerk.with_jerk(readings).orderBy("timestamp_us", "accel_x").collect()]
+    jerks = jerk.with_jerk(readings).orderBy("timestamp_us", "accel_x")
+    return [row.jerk_x for row in jerks.collect()]
 
 
 def classified(spark, rows, threshold=None):
@@ -36,7 +37,8 @@ def test_peak_is_signed_and_ties_go_to_the_lowest_series_and_time(spark):
     rows = [reading(t, accel_x=x, label=label) for label in "21" for t, x in enumerate(values)]
     jerks = jerk.with_jerk(readings_frame(spark, rows))
     top = jerk.sharpest_jerks(jerks, 3).where("axis = 'x'").orderBy("place")
-    assert rows_of(top.select("label", "timestamp_us", "jerk")) == [("1", 1, 1), ("1", 3, 1), ("2", 1, 1)]
+    ranked = rows_of(top.select("label", "timestamp_us", "jerk"))
+    assert ranked == [("1", 1, 1), ("1", 3, 1), ("2", 1, 1)]
     peak = jerk.overall_peaks(jerk.series_peaks(jerks)).where("axis = 'x'").first()
     assert (peak.label, peak.timestamp_us) == ("1", 1)
 
@@ -49,12 +51,14 @@ def test_first_reading_is_the_peak_of_a_falling_series(spark):
 
 def test_slice_is_ordered_and_reaches_back_for_its_predecessor(spark):
     rows = [reading(t, accel_x=float(t * t)) for t in (12, 0, 11, 2, 10)]
-    assert [row.jerk_x for row in jerk.jerk_slice(readings_frame(spark, rows), 10, 11).collect()] == [12, 21]
+    in_range = jerk.jerk_slice(readings_frame(spark, rows), 10, 11)
+    assert [row.jerk_x for row in in_range.collect()] == [12, 21]
 
 
 def test_means_are_ordered_as_text_with_nulls_first(spark):
     readings = readings_frame(spark, [reading(0, label=label) for label in ("2", None, "10")])
-    assert [row.label for row in profiles.mean_acceleration(readings).collect()] == [None, "10", "2"]
+    means = profiles.mean_acceleration(readings).collect()
+    assert [row.label for row in means] == [None, "10", "2"]
 
 
 def test_bucket_jerk_is_per_second_across_any_gap(spark):
@@ -71,7 +75,8 @@ def test_bucket_jerk_is_per_second_across_any_gap(spark):
 def test_yaw_exactly_at_the_threshold_is_a_turn(spark):
     yaws = [-0.25, 0.125, 0.25, None]
     rows = classified(spark, [reading(n * SECOND_US, gyro_yaw=y) for n, y in enumerate(yaws)], 0.25)
-    assert [(r.is_turning_left, r.is_turning_right) for r in rows] == [(1, 0), (0, 0), (0, 1), (0, 0)]
+    turns = [(row.is_turning_left, row.is_turning_right) for row in rows]
+    assert turns == [(1, 0), (0, 0), (0, 1), (0, 0)]
 
 
 def test_a_lone_bucket_without_yaw_turns_both_ways(spark):

@@ -26,7 +26,8 @@ def held_out(result, target: str) -> pd.DataFrame:
 
 def area_under_curve(truth: pd.Series, score: pd.Series) -> float:
     positives, negatives = (truth == 1).sum(), (truth == 0).sum()
-    return (score.rank()[truth == 1].sum() - positives * (positives + 1) / 2) / positives / negatives
+    pairs_in_order = score.rank()[truth == 1].sum() - positives * (positives + 1) / 2
+    return pairs_in_order / (positives * negatives)
 
 
 def complete_buckets(data_dir: str) -> dict[tuple, tuple]:
@@ -84,7 +85,8 @@ def test_no_row_is_lost_to_nulls_or_junk(spark, data_dirs, plan, keys):
 @DATA
 def test_regimes_are_tight_clusters(spark, data_dirs, data):
     means = complete_buckets(data_dirs[data])
-    regimes = {row[:3]: row[3] for row in rows_of(models.cluster_motion_regimes(spark, data_dirs[data]))}
+    clustered = models.cluster_motion_regimes(spark, data_dirs[data])
+    regimes = {row[:3]: row[3] for row in rows_of(clustered)}
     assert regimes.keys() == means.keys()
     assert set(regimes.values()) <= set(range(8))
     points = np.array(list(means.values()))
@@ -125,9 +127,10 @@ def test_hidden_states_recover_a_known_drive_without_flicker(spark):
     while len(truth) < 900:
         truth += [noise.choice(list(hidden_states.FIRST_GUESS))] * noise.randint(5, 12)
     for second, state in enumerate(truth):
-        push, turn = (0.1 * mean + noise.gauss(0, 0.045) for mean in hidden_states.FIRST_GUESS[state])
+        push, turn = (noise.gauss(0.1 * mean, 0.045) for mean in hidden_states.FIRST_GUESS[state])
         glitch = {0: {"gyro_yaw": 0.6}, 1: {"accel_x": None}}.get(second % 97, {})
-        rows.append(reading(second * SECOND_US, **{"accel_x": 0.3 + push, "gyro_yaw": turn} | glitch))
+        sensed = {"accel_x": 0.3 + push, "gyro_yaw": turn} | glitch
+        rows.append(reading(second * SECOND_US, **sensed))
     chunks = hidden_states.observation_chunks(readings_frame(spark, rows))
     decoded = hidden_states.decode_states(chunks, hidden_states.fit_states(chunks))
     states = [row.state for row in decoded.orderBy("date_timestamp").collect()]

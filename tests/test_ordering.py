@@ -51,7 +51,8 @@ def test_predecessor_equals_a_whole_group_lag(spark, monkeypatch, copies):
     frame = spark.createDataFrame(pa.Table.from_pylist(rows))
     window = Window.partitionBy("key").orderBy("t", "v")
     expected = frame.select("*", F.lag("t").over(window), F.lag("v").over(window))
-    assert_same_rows(slices.with_predecessor(frame, ["key"], ["t", "v"], min_slice_rows=8), expected)
+    actual = slices.with_predecessor(frame, ["key"], ["t", "v"], min_slice_rows=8)
+    assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("time", ["id", "bigint(NULL)"], ids=["one long series", "no times at all"])
@@ -76,7 +77,8 @@ def test_neighbours_cross_chunks_and_gaps(points, timeline, before, after):
 def test_halo_holds_everything_within_reach(points, timeline):
     nearby = F.sum("t").over(timeline.in_chunk.rangeBetween(-3, 2))
     actual = own_rows(timeline.with_halo(points, 3, 2).withColumn("sum", nearby)).drop(CHUNK)
-    assert_same_rows(actual, points.withColumn("sum", F.sum("t").over(whole_timeline().rangeBetween(-3, 2))))
+    expected = points.withColumn("sum", F.sum("t").over(whole_timeline().rangeBetween(-3, 2)))
+    assert_same_rows(actual, expected)
 
 
 def test_halo_wider_than_a_chunk_is_refused(points, timeline):
@@ -127,4 +129,5 @@ def test_medians_are_exact_on_both_paths(spark, max_rows_per_task):
     rows = [{"key": key, "v": value} for key, values in groups.items() for value in values]
     actual = group_medians(spark.createDataFrame(rows), "key", ["v"], max_rows_per_task)
     known = {key: [v for v in values if v is not None] for key, values in groups.items()}
-    assert dict(rows_of(actual)) == {k: statistics.median(v) if v else None for k, v in known.items()}
+    expected = {key: statistics.median(values) if values else None for key, values in known.items()}
+    assert dict(rows_of(actual)) == expected

@@ -40,7 +40,8 @@ def results(request, spark, data_dirs) -> Iterator[dict[tuple[str, str], Future]
     def run(data: str, name: str) -> pa.Table:
         return PLANS[name](spark, data_dirs[data]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = [test.callspec.params for test in tests]
     with ThreadPoolExecutor(max_workers=4) as pool:
         yield {(case["data"], case["name"]): pool.submit(run, **case) for case in selected}
         pool.shutdown(cancel_futures=True)

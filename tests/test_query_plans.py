@@ -60,7 +60,8 @@ def test_any_number_of_files_and_layouts_is_one_scan_without_a_shuffle(spark, da
 
 
 def test_scratch_lies_in_the_shared_folder(spark):
-    assert scratch_folder(spark, "test").startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/")
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert scratch_folder(spark, "test").startswith(f"file:{shared}/")
 
 
 def test_a_cluster_never_falls_back_to_local_scratch():

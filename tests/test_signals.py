@@ -12,8 +12,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fleetmotion.functions.clock import SECOND_US, epoch_micros
-from fleetmotion.operators import alerts, filters, kinematics, overlaps, segments, shapes, thresholds
-from fleetmotion.operators.buckets import bucket_means
+from fleetmotion.operators import (
+    alerts,
+    filters,
+    kinematics,
+    overlaps,
+    segments,
+    shapes,
+    thresholds,
+)
 from fleetmotion.plans import quality_sql, signals
 from fleetmotion.plans.common_sql import SECOND, TIMED_READINGS
 from fleetmotion.sources.archive import read_readings, read_uploads
@@ -58,7 +65,8 @@ def warping_cost(values: list[float], pattern: tuple[float, ...]) -> float:
     def cost(i: int, j: int) -> float:
         if i < 0 or j < 0:
             return 0.0 if i == j else math.inf
-        return (values[i] - pattern[j]) ** 2 + min(cost(i - 1, j), cost(i, j - 1), cost(i - 1, j - 1))
+        cheapest = min(cost(i - 1, j), cost(i, j - 1), cost(i - 1, j - 1))
+        return (values[i] - pattern[j]) ** 2 + cheapest
 
     return cost(len(values) - 1, len(pattern) - 1)
 
@@ -68,7 +76,8 @@ def test_pattern_search_equals_brute_force(spark, data_dirs, data):
     best = []
     for recording, yaw in second_means(data_dirs[data], "gyro_yaw").items():
         windows = {start: [yaw.get(start + offset) for offset in range(5)] for start in yaw}
-        costs = {s: warping_cost(w, signals.RIGHT_TURN) for s, w in windows.items() if None not in w}
+        whole = {start: values for start, values in windows.items() if None not in values}
+        costs = {start: warping_cost(values, signals.RIGHT_TURN) for start, values in whole.items()}
         if costs:
             best.append(min((round(cost, 12), recording, s, cost) for s, cost in costs.items()))
     expected = [(place, *row[1:]) for place, row in enumerate(sorted(best)[:100], start=1)]
@@ -102,7 +111,8 @@ def test_partitioning_stays_quick_on_a_long_steady_signal():
 @DATA
 def test_segments_cover_every_second_at_the_least_cost(spark, data_dirs, data):
     means, parts = second_means(data_dirs[data], "accel_x"), defaultdict(list)
-    for recording, start, end, n, mean in sorted(rows_of(signals.segment_recordings(spark, data_dirs[data]))):
+    found = signals.segment_recordings(spark, data_dirs[data])
+    for recording, start, end, n, mean in sorted(rows_of(found)):
         span = range(epoch_micros(start) // SECOND_US, epoch_micros(end) // SECOND_US + 1)
         part = [value for second, value in means[recording].items() if second in span]
         assert (n, mean) == (len(part), pytest.approx(np.mean(part)))
@@ -143,7 +153,8 @@ def test_clipping_in_passes_equals_clipping_in_tasks(spark, max_passes, passes):
 
 def test_overlaps_are_the_same_when_crowded_seconds_are_spread(spark, data_dirs):
     data = data_dirs["awkward"]
-    spread = overlaps.overlapping_recordings(read_readings(spark, data), read_uploads(spark, data), 1)
+    readings, uploads = read_readings(spark, data), read_uploads(spark, data)
+    spread = overlaps.overlapping_recordings(readings, uploads, starts_per_lane=1)
     assert_same_rows(spread, run_sql(data, quality_sql.OVERLAPPING_RECORDINGS))
 
 
@@ -165,16 +176,19 @@ def test_attitude_follows_a_rocking_sensor_through_noise(spark, mounted_roll):
     fused = kinematics.fuse_attitude(readings_frame(spark, rows))
     settled = fused.where(f"timestamp_us > {575 * SECOND_US}")
     for row in settled.collect():
-        assert math.remainder(row.roll - truth[row.timestamp_us], math.tau) == pytest.approx(0, abs=0.02)
+        assert abs(math.remainder(row.roll - truth[row.timestamp_us], math.tau)) < 0.02
         assert row.pitch == pytest.approx(pitch, abs=0.02)
-    assert settled.groupBy().avg("linear_x", "linear_y", "linear_z").first() == pytest.approx((0, 0, 0), abs=0.01)
+    leftover = settled.groupBy().avg("linear_x", "linear_y", "linear_z").first()
+    assert leftover == pytest.approx((0, 0, 0), abs=0.01)
 
 
 def test_only_real_braking_is_flagged_once_gravity_is_removed(spark):
     rows = [
-        reading(step * 50_000, accel_x=0.28 - 0.4 * (step >= 400), accel_z=0.96) for step in range(440)
+        reading(step * 50_000, accel_x=0.28 - 0.4 * (step >= 400), accel_z=0.96)
+        for step in range(440)
     ]
-    seconds = kinematics.classify_without_gravity(kinematics.fuse_attitude(readings_frame(spark, rows)))
+    fused = kinematics.fuse_attitude(readings_frame(spark, rows))
+    seconds = kinematics.classify_without_gravity(fused)
     flags = seconds.orderBy("date_timestamp").select("is_accelerating", "is_breaking")
     assert rows_of(flags) == [(0, 0)] * 20 + [(0, 1)] * 2
 

@@ -40,7 +40,8 @@ def test_daily_and_all_time_channel_quantiles(spark, data_dirs, data):
 
 def test_bucket_counts(spark, data_dirs, data):
     sql = f"""SELECT if(grouping(event_type) = 0, 'event_type', 'all'), event_type, count(*),
-                     count(DISTINCT (event_type, label, {SECOND})), count(DISTINCT (event_type, label))
+                     count(DISTINCT (event_type, label, {SECOND})),
+                     count(DISTINCT (event_type, label))
               FROM {TIMED_READINGS} GROUP BY ROLLUP (event_type)"""
     exact = {row[:2]: row[2:] for row in rows_of(run_sql(data_dirs[data], sql))}
     found = {r[:2]: r[2:] for r in rows_of(overview.approx_bucket_counts(spark, data_dirs[data]))}

@@ -1,4 +1,4 @@
-"""Streams across stops, replays and late files. Their final results are compared with SQL elsewhere."""
+"""Streams across stops, replayed triggers and late files."""
 
 import os
 import time
@@ -74,7 +74,8 @@ def test_a_running_stream_takes_late_files_and_reports_drifted_ones(spark, tmp_p
         query.processAllAvailable()
     finally:
         query.stop()
-    expected = classify_readings(read_recordings(spark, landing).where("file_path NOT LIKE '%3.csv'"))
+    standard = read_recordings(spark, landing).where("file_path <> 'late/stop_3.csv'")
+    expected = classify_readings(standard)
     assert_same_rows(stream.read(), expected.where("label IS NOT NULL"))
     assert_same_rows(stream.store.rejected.read(), expected.where("label IS NULL"))
     assert rows_of(stream.refused_files()) == [("late/stop_3.csv", ["seq", *STANDARD_HEADER])]
@@ -114,7 +115,7 @@ def test_every_trigger_reports_a_profile_of_all_buckets_so_far(spark, tmp_path):
     assert_same_rows(profiles.select("batch_no", "n", "max_value"), [(0, 1, 1.0), (1, 2, 2.0)])
 
 
-def test_bounded_lateness_accounts_for_every_reading_and_frees_its_state(spark, data_dirs, tmp_path):
+def test_bounded_lateness_loses_no_reading_and_frees_its_state(spark, data_dirs, tmp_path):
     data, job = data_dirs["sf0.01"], BoundedLatenessStream(spark, str(tmp_path))
     readings = read_readings(spark, data)
     buckets = job.backfill(Replay.in_upload_order(readings, read_uploads(spark, data), job.columns))

@@ -84,7 +84,8 @@ def test_database_ignores_the_copies_of_a_retried_task(spark):
 def test_database_settings_come_from_the_session(spark):
     session = spark.newSession()
     # The login is made up for the test.
-    for name, value in {"url": "jdbc:postgresql://db/fleet", "table": "a.b", "password": "pw"}.items():
+    settings = {"url": "jdbc:postgresql://db/fleet", "table": "a.b", "password": "pw"}
+    for name, value in settings.items():
         session.conf.set(f"spark.fleetmotion.jdbc.{name}", value)
     database = Database.from_session(session)
     assert database == Database("jdbc:postgresql://db/fleet", "a.b", {"password": "pw"})
