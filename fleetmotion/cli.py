@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmotion.functions.clock import epoch_micros
 from fleetmotion.operators import reports
 from fleetmotion.plans.catalog import PLANS
-from fleetmotion.session import build_session
+from fleetmotion.session import build_session, tuned_for_small_files
 from fleetmotion.sinks import csv_files
 from fleetmotion.sinks.classified import ClassifiedStore
 from fleetmotion.sinks.database import Database
@@ -88,6 +88,11 @@ def count(spark: SparkSession, args: Arguments) -> DataFrame:
     return _classification(spark, args).store.counts()
 
 
+def refused(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the files that the stream did not read because of their header."""
+    return _classification(spark, args).refused_files()
+
+
 def run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a plan over a data folder."""
     return PLANS[args.plan](spark, args.data_dir)
@@ -141,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--files-per-trigger", type=int, default=Pace.files_per_trigger)
     streaming.add_argument("--drain", action="store_true", help="stop when the backlog is done")
     streaming.add_argument("--threshold", type=float, help="fixed yaw threshold for turns")
-    for sub in (streaming, add(reset), add(count)):
+    for sub in (streaming, add(reset), add(count), add(refused)):
         sub.add_argument("--state", required=True, help="shared folder for progress and tables")
         sub.add_argument("--jdbc-url", help="keep the classified table in this database")
         sub.add_argument("--jdbc-table", default=Database.table)
@@ -159,8 +164,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("fleetmotion").setLevel(logging.INFO)
-    result = args.command(SparkSession.getActiveSession() or build_session(args.app_name), args)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(args.rows, truncate=False)
+    spark = SparkSession.getActiveSession() or build_session(args.app_name)
+    with tuned_for_small_files(spark):
+        result = args.command(spark, args)
+        if args.save:
+            result.write.parquet(args.save)
+        else:
+            result.show(args.rows, truncate=False)

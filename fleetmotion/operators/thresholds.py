@@ -16,7 +16,7 @@ from fleetmotion.workspace import materialise
 # Keeps rounding error from clipping values that are all equal.
 CLIP_SLACK = 1e-12
 # An event type with more buckets than this is never gathered in one task.
-MAX_VALUES_PER_TASK = 200_000
+MAX_VALUES_PER_TASK = 1_000_000
 
 _CLIPPED = "n_kept long, n_rounds int, centre double, threshold double"
 

@@ -14,22 +14,23 @@ from fleetmotion.sources.archive import read_manifest
 from fleetmotion.sources.listing import list_recordings
 from fleetmotion.sources.recordings import audit_headers, read_recordings
 from fleetmotion.sources.unified import read_unified
-from fleetmotion.sources.unpack import unpacked_folder
+from fleetmotion.sources.unpack import unpacked, unpacked_folder
 from fleetmotion.workspace import scratch_folder
 
 
 def batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From CSV recordings to each series' mean acceleration and the greatest jerk per axis."""
-    landing = unpacked_folder(spark, data_dir, "landing_files")
-    return reports.batch_report(read_recordings(spark, landing))
+    with unpacked(spark, data_dir, "landing_files") as landing:
+        return reports.batch_report(read_recordings(spark, landing))
 
 
 def explore_unified_csv(
     spark: SparkSession, data_dir: str, start: datetime = SLICE_START, end: datetime = SLICE_END
 ) -> DataFrame:
     """From unified CSV files to means, jerk statistics, peaks, a jerk slice and the time span."""
-    readings = read_unified(spark, unpacked_folder(spark, data_dir, "unified_files"))
-    return reports.exploration_report(readings, epoch_micros(start), epoch_micros(end))
+    with unpacked(spark, data_dir, "unified_files") as folder:
+        readings = read_unified(spark, folder)
+        return reports.exploration_report(readings, epoch_micros(start), epoch_micros(end))
 
 
 def discover_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +41,9 @@ def discover_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recordings of any header layout, loaded into one typed table that names each row's file."""
-    readings = read_recordings(spark, unpacked_folder(spark, data_dir, "landing_files"))
-    return publish(readings.withColumnRenamed(TIME, "timestamp"), scratch_folder(spark, "scan"))
+    with unpacked(spark, data_dir, "landing_files") as landing:
+        readings = read_recordings(spark, landing).withColumnRenamed(TIME, "timestamp")
+        return publish(readings, scratch_folder(spark, "scan"))
 
 
 def scan_unified_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,23 +59,23 @@ def audit_recording_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_recording_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring recordings into the layout that the stream reads; shows the text of rewritten files."""
-    landing = unpacked_folder(spark, data_dir, "landing_files")
     repaired = scratch_folder(spark, "repaired")
-    actions = csv_files.repair_layouts(spark, landing, repaired)
+    with unpacked(spark, data_dir, "landing_files") as landing:
+        actions = csv_files.repair_layouts(spark, landing, repaired)
     texts = csv_files.with_file_text(actions.where("action = 'rewritten'"), repaired, "new_text")
     return texts.unionByName(actions.where("action <> 'rewritten'"), allowMissingColumns=True)
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lines that obey the recording schema; shows the others, each with its reason."""
-    landing = unpacked_folder(spark, data_dir, "landing_files")
-    _, quarantined = csv_files.quarantine_lines(spark, landing, scratch_folder(spark, "checked"))
-    return quarantined
+    with unpacked(spark, data_dir, "landing_files") as landing:
+        _, bad = csv_files.quarantine_lines(spark, landing, scratch_folder(spark, "checked"))
+    return bad
 
 
 def export_unified_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the recordings that the manifest lists into one CSV data set, and read it back."""
-    landing = unpacked_folder(spark, data_dir, "landing_files")
     target = scratch_folder(spark, "export")
-    export = csv_files.export_unified(spark, landing, read_manifest(spark, data_dir), target)
+    with unpacked(spark, data_dir, "landing_files") as landing:
+        export = csv_files.export_unified(spark, landing, read_manifest(spark, data_dir), target)
     return read_unified(spark, export).withColumnRenamed(TIME, "timestamp")

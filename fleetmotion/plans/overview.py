@@ -9,7 +9,7 @@ from fleetmotion.operators import profiles, sketches
 from fleetmotion.operators.buckets import with_finite
 from fleetmotion.plans.jerk import SLICE_END, SLICE_START
 from fleetmotion.schemas import CHANNELS, SERIES, TIME
-from fleetmotion.sinks.file_table import publish
+from fleetmotion.sinks.file_table import FileTable
 from fleetmotion.sources.archive import read_readings
 from fleetmotion.workspace import scratch_folder
 
@@ -63,4 +63,6 @@ def approx_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_channel_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of every channel per day and for all time, from stored daily sketches."""
     daily = sketches.daily_sketches(read_readings(spark, data_dir))
-    return sketches.sketch_quantiles(publish(daily, scratch_folder(spark, "sketches")))
+    table = FileTable(spark, scratch_folder(spark, "days"), daily.schema, ["utc_day", "channel"])
+    table.upsert(daily)
+    return sketches.sketch_quantiles(table.read())

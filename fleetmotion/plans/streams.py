@@ -1,11 +1,12 @@
 """The streaming jobs, run over the whole archive in several triggers until it is drained."""
 
 import math
+from collections.abc import Callable
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
 from fleetmotion.operators.uploads import uploaded_before, with_upload_time
@@ -13,8 +14,8 @@ from fleetmotion.plans.motion import FIRST_LOAD_END
 from fleetmotion.schemas import CLASSIFIED_SCHEMA, extended
 from fleetmotion.sinks.classified import ClassifiedStore
 from fleetmotion.sources.archive import read_manifest, read_readings, read_table, read_uploads
-from fleetmotion.sources.replay import DEFAULT_LOADS, Replay
-from fleetmotion.sources.unpack import unpacked_folder
+from fleetmotion.sources.replay import Replay
+from fleetmotion.sources.unpack import unpacked
 from fleetmotion.streaming.aggregates import (
     BoundedLatenessStream,
     BucketMeansStream,
@@ -30,29 +31,32 @@ from fleetmotion.streaming.monitors import AlertStream, ProfileStream
 from fleetmotion.workspace import materialise, scratch_folder
 
 
-def _backlog(spark: SparkSession, data_dir: str, table: str) -> tuple[str, Pace]:
-    """A file table as a folder, and a pace that drains it in a few triggers."""
-    files = read_table(spark, data_dir, table).count()
-    pace = Pace(files_per_trigger=max(1, math.ceil(files / DEFAULT_LOADS)), drain=True)
-    return unpacked_folder(spark, data_dir, table), pace
+def _drain(
+    spark: SparkSession, data_dir: str, table: str, watch: Callable[[str, Pace], StreamingQuery]
+) -> None:
+    """Let ``watch`` take in a file table in two triggers, so that the second revises the first."""
+    half = math.ceil(read_table(spark, data_dir, table).count() / 2)
+    with unpacked(spark, data_dir, table) as folder:
+        watch(folder, Pace(files_per_trigger=max(half, 1), drain=True)).awaitTermination()
 
 
 def _backfill(spark: SparkSession, data_dir: str, kind: type[StreamJob]) -> DataFrame:
     job = kind(spark, scratch_folder(spark, "stream"))
-    return job.backfill(Replay.scattered(read_readings(spark, data_dir), job.columns))
+    with Replay.scattered(read_readings(spark, data_dir), job.columns) as replay:
+        return job.backfill(replay)
 
 
 def stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the landing folder and keep the keyed table of classified seconds current."""
     stream = ClassificationStream(spark, scratch_folder(spark, "stream"))
-    stream.watch_recordings(*_backlog(spark, data_dir, "landing_files")).awaitTermination()
+    _drain(spark, data_dir, "landing_files", stream.watch_recordings)
     return stream.read()
 
 
 def stream_classify_unified(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same for a folder of unified CSV files, where the event type is a column."""
     stream = ClassificationStream(spark, scratch_folder(spark, "stream"))
-    stream.watch_unified(*_backlog(spark, data_dir, "unified_files")).awaitTermination()
+    _drain(spark, data_dir, "unified_files", stream.watch_unified)
     return stream.read()
 
 
@@ -61,8 +65,8 @@ def stream_checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "stream")
     schema = extended(CLASSIFIED_SCHEMA, n_readings=LongType())
     stream = ClassificationStream(spark, folder, ClassifiedStore.open(spark, folder, schema=schema))
-    halves = Replay.scattered(read_readings(spark, data_dir), stream.columns, loads=2)
-    return stream.backfill(halves)
+    with Replay.scattered(read_readings(spark, data_dir), stream.columns, loads=2) as halves:
+        return stream.backfill(halves)
 
 
 def rebuild_classified_table(
@@ -72,24 +76,24 @@ def rebuild_classified_table(
     readings = with_upload_time(read_readings(spark, data_dir), read_uploads(spark, data_dir))
     stream = ClassificationStream(spark, scratch_folder(spark, "stream"))
     load_no = F.when(uploaded_before(first_load_end), 0).otherwise(1)
-    replay = Replay(readings, stream.columns, load_no, loads=2)
 
     def stored_counts(stage: str) -> DataFrame:
         return materialise(stream.store.counts().select(F.lit(stage).alias("stage"), "*"))
 
-    replay.deliver_next()
-    stream.run(replay.stream())
-    loaded = stored_counts("loaded")
-    stream.reset()
-    emptied = stored_counts("reset")
-    stream.backfill(replay)
-    return reduce(DataFrame.union, [loaded, emptied, stored_counts("rebuilt")])
+    with Replay(readings, stream.columns, load_no, loads=2) as replay:
+        replay.deliver_next()
+        stream.run(replay.stream())
+        loaded = stored_counts("loaded")
+        stream.reset()
+        emptied = stored_counts("reset")
+        stream.backfill(replay)
+    return loaded.union(emptied).union(stored_counts("rebuilt"))
 
 
 def stream_ingest_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append arriving recordings to a typed table exactly once, tagged with file and type."""
     ingest = RecordingIngest(spark, scratch_folder(spark, "stream"), read_manifest(spark, data_dir))
-    ingest.watch(*_backlog(spark, data_dir, "landing_files")).awaitTermination()
+    _drain(spark, data_dir, "landing_files", ingest.watch)
     return ingest.read()
 
 
@@ -102,7 +106,8 @@ def stream_bounded_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-second means that are final after a day; later readings are set aside."""
     job = BoundedLatenessStream(spark, scratch_folder(spark, "stream"))
     readings, uploads = read_readings(spark, data_dir), read_uploads(spark, data_dir)
-    return job.backfill(Replay.in_upload_order(readings, uploads, job.columns))
+    with Replay.in_upload_order(readings, uploads, job.columns) as replay:
+        return job.backfill(replay)
 
 
 def stream_batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Spark settings that suit these jobs. No result depends on any of them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on any of these.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Recordings are small files; the default of 4 MB per file would leave tasks nearly empty.
+    # Readings compress so well that the default of 4 MB is too coarse a smallest task.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -25,3 +25,30 @@ def build_session(
     """Start or join a session. ``settings`` override the defaults above."""
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Within the block, apply those of ``settings`` that the session has left at their default."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a block that reads many recordings.
+
+    By default Spark gives every new file of a stream a listing task of its own, and counts each
+    file as at least 4 MB when it fills scan tasks, which leaves them nearly empty.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * cores,
+        "spark.sql.files.openCostInBytes": 256 * 1024,
+    }
+    return unless_set(spark, settings)

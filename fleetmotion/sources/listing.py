@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,6 @@ from pyspark.sql import functions as F
 from fleetmotion.filesystem import SharedPath, open_in_task
 from fleetmotion.functions.file_names import event_type_from_path, file_name, name_stamp
 
-_ENTRY = "file_path string, is_folder boolean, size_bytes long, modified_us long"
-
 
 def list_recordings(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
     """One row per ``*.csv`` file: its relative path, what its name says, its size and its time.
@@ -21,11 +20,12 @@ def list_recordings(spark: SparkSession, folder: str, recursive: bool = True) ->
     those sources, names that start with ``.`` or ``_`` are unfinished uploads and do not count.
     """
     root = SharedPath(spark, folder).qualified
-    entries = _entries(spark.sql("SELECT '' AS file_path"), root, recursive=False)
+    top = spark.sql("SELECT '' file_path, true is_folder, 0L size_bytes, 0L modified_us")
+    entries = _open_folders(top, root, recursive=False)
     if recursive:
-        top = entries.repartition(spark.sparkContext.defaultParallelism, "file_path")
-        entries = entries.unionByName(_entries(top.where("is_folder"), root, recursive=True))
-    return entries.where(~F.col("is_folder") & F.col("file_path").endswith(".csv")).select(
+        shared = entries.repartition(spark.sparkContext.defaultParallelism, "file_path")
+        entries = _open_folders(shared, root, recursive=True)
+    return entries.where("NOT is_folder AND endswith(file_path, '.csv')").select(
         "file_path",
         file_name("file_path").alias("file_name"),
         event_type_from_path("file_path").alias("event_type"),
@@ -35,22 +35,23 @@ def list_recordings(spark: SparkSession, folder: str, recursive: bool = True) ->
     )
 
 
-def _entries(folders: DataFrame, root: str, recursive: bool) -> DataFrame:
-    """The visible contents of ``folders``, whose ``file_path`` is relative to ``root``."""
+def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
+    """Replace the folders among ``entries``, which lie below ``root``, by their contents."""
 
-    def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def open_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = open_in_task(root)
         for batch in batches:
-            for folder in batch["file_path"].to_pylist():
+            yield batch.filter(pc.invert(batch["is_folder"]))
+            for folder in batch["file_path"].filter(batch["is_folder"]).to_pylist():
                 selector = FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive)
-                if found := system.get_file_info(selector):
-                    yield pa.record_batch(
-                        {
-                            "file_path": [entry.path[len(base) + 1 :] for entry in found],
-                            "is_folder": [entry.type == FileType.Directory for entry in found],
-                            "size_bytes": [entry.size or 0 for entry in found],
-                            "modified_us": [(entry.mtime_ns or 0) // 1000 for entry in found],
-                        }
-                    )
-
-    return folders.mapInArrow(list_each, _ENTRY).where(~F.col("file_path").rlike("(^|/)[._]"))
+                found = system.get_file_info(selector)
+                columns = [
+                    [entry.path[len(base) + 1 :] for entry in found],
+                    [entry.type == FileType.Directory for entry in found],
+                    [entry.size or 0 for entry in found],
+                    [(entry.mtime_ns or 0) // 1000 for entry in found],
+                ]
+                yield pa.record_batch(columns, schema=batch.schema)
+
+    opened = entries.mapInArrow(open_each, entries.schema)
+    return opened.where("file_path NOT RLIKE '(^|/)[._]'")

@@ -50,6 +50,13 @@ class Replay:
         load_no = F.coalesce(*earliest_fit, F.lit(loads - 1))
         return cls(with_upload_time(readings, recordings), columns, load_no, loads)
 
+    def __enter__(self) -> "Replay":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        """Remove the staged copy, which is as large as the input."""
+        SharedPath(self._spark, self._folder).remove()
+
     @property
     def _inbox(self) -> str:
         return f"{self._folder}/inbox"

@@ -3,11 +3,13 @@
 import os
 import posixpath
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmotion.filesystem import SharedPath, for_each_partition, open_in_task, replacing
+from fleetmotion.session import tuned_for_small_files
 from fleetmotion.sources.archive import read_table
 from fleetmotion.workspace import scratch_folder
 
@@ -42,3 +44,14 @@ def unpacked_folder(spark: SparkSession, data_dir: str, table: str) -> str:
     folder = scratch_folder(spark, table)
     unpack_files(read_table(spark, data_dir, table), folder)
     return folder
+
+
+@contextmanager
+def unpacked(spark: SparkSession, data_dir: str, table: str) -> Iterator[str]:
+    """``unpacked_folder`` for a block that is done with the files when it ends."""
+    folder = unpacked_folder(spark, data_dir, table)
+    try:
+        with tuned_for_small_files(spark):
+            yield folder
+    finally:
+        SharedPath(spark, folder).remove()

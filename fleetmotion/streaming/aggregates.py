@@ -13,6 +13,7 @@ from fleetmotion.functions.values import finite
 from fleetmotion.operators.buckets import bucket_means, channel_totals, timed, with_means
 from fleetmotion.operators.sessions import activity_cells, combined_extent, with_session_no
 from fleetmotion.schemas import BUCKET_KEY, BUCKET_SCHEMA, SECOND, TIME, schema_of, total_fields
+from fleetmotion.session import unless_set
 from fleetmotion.sinks.file_table import FileTable
 from fleetmotion.streaming.job import DRAIN, Pace, StreamJob
 from fleetmotion.workspace import empty_frame
@@ -45,14 +46,8 @@ def _start_stateful(spark: SparkSession, writer: DataStreamWriter) -> StreamingQ
         f"{store}.providerClass": _ROCKSDB,
         f"{store}.rocksdb.changelogCheckpointing.enabled": True,
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+    with unless_set(spark, defaults):
         return writer.start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def _upsert_changes(

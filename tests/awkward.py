@@ -134,6 +134,7 @@ def _landing_files() -> list[tuple]:
         "retry/harsh_stop_1.csv": csv_text(drive(42, MIDNIGHT + 2_500_000, 50)).rstrip(),
         "a+b/calm stop+50%25_3.csv": "\n\r\n" + csv_text(labelled),
         "plain.csv": csv_text(drive(43, -SECOND_US, 30)),
+        "süd [1]/calm_süd#{a,b}?*_5.csv": csv_text(drive(52, SLICE, 30)),
         "quoted_0001.csv": '"","timestamp"' + csv_text(drive(44, SLICE, 30))[10:],
         "damaged_1234567890123456789.csv": f"{HEADER}\n{DAMAGED_LINES}",
         "extra_x.csv": csv_text(drive(45, SLICE, 30), ("seq", *STANDARD_HEADER)) + DAMAGED_LINES,
