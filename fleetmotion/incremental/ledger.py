@@ -118,13 +118,16 @@ class BucketLedger:
 
 
 def _merge_days(stored: DataFrame, arrived: DataFrame, load_no: int) -> DataFrame:
-    """Add new totals to whole stored days and link those anew, in a single shuffle."""
+    """Add new totals to whole stored days and link those anew.
+
+    One shuffle serves the aggregation and the window, and leaves each task few days to write.
+    """
     both = arrived.withColumn("fresh", F.lit(True)).unionByName(
         stored.select(*TOTALS_SCHEMA.names, F.lit(False).alias("fresh"))
     )
     merged = (
         _DAYS.chunked(with_epoch_second(both))
-        .repartition(CHUNK, *SERIES)
+        .repartitionByRange(CHUNK, *SERIES)
         .groupBy(CHUNK, *BUCKET_KEY, "second")
         .agg(*added_totals(), F.max("fresh").alias("fresh"))
     )

@@ -39,3 +39,6 @@ class Moments(NamedTuple):
     def deviation(self) -> float | None:
         """The sample standard deviation; undefined for fewer than two values."""
         return math.sqrt(self.squares / (self.n - 1)) if self.n > 1 else None
+
+    def __str__(self) -> str:
+        return f"n={self.n} mean={self.mean} stddev={self.deviation} min={self.low} max={self.high}"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetmotion.functions.clock import epoch_second
 from fleetmotion.operators.buckets import timed, with_finite
+from fleetmotion.operators.joins import with_group_values
 from fleetmotion.schemas import CHANNELS, RECORDING, ROTATIONS, TIME
 
 # About the sensors' noise; it keeps the logarithm of a still or stuck channel finite.
@@ -50,6 +51,7 @@ def recording_features(readings: DataFrame) -> DataFrame:
             F.max("second").alias("last_second"), F.array(*map(F.expr, features)).alias("features")
         )
     )
+    # A minimum of text would turn the hash aggregations above into sorts, so it is taken apart.
     types = readings.select(RECORDING, "event_type").distinct()
     least_types = types.groupBy(RECORDING).agg(F.min("event_type").alias("event_type"))
     return signals.join(least_types, RECORDING)
@@ -58,8 +60,8 @@ def recording_features(readings: DataFrame) -> DataFrame:
 def second_features(seconds: DataFrame) -> tuple[DataFrame, list[str]]:
     """``second_statistics`` set against their own recording's averages, and the feature columns."""
     measures = [f"{kind}_{name}" for kind in ("level", "shake") for name in CHANNELS]
-    usual = seconds.groupBy(RECORDING).agg(*[F.expr(f"avg({m}) AS usual_{m}") for m in measures])
+    usual = [F.expr(f"avg({name}) AS usual_{name}") for name in measures]
     derived = {f"swing_{c}": F.expr(_log(f"level_{c} - usual_level_{c}")) for c in CHANNELS}
     derived |= {f"size_{c}": F.expr(_log(f"level_{c}")) for c in ("accel_x", "gyro_yaw")}
     names = [*derived, *(f"{prefix}shake_{name}" for prefix in ("", "usual_") for name in CHANNELS)]
-    return seconds.join(usual, RECORDING).withColumns(derived), names
+    return with_group_values(seconds, RECORDING, *usual).withColumns(derived), names

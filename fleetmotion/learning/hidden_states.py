@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetmotion.learning.statistics import sum_statistics
 from fleetmotion.operators.buckets import recording_seconds
+from fleetmotion.operators.joins import with_group_values
 from fleetmotion.operators.timeline import CHUNK, OWN, Timeline
 from fleetmotion.schemas import RECORDING, SECOND
 from fleetmotion.workspace import materialise
@@ -131,9 +132,9 @@ def observation_chunks(readings: DataFrame) -> DataFrame:
     """
     seconds = materialise(recording_seconds(readings, OBSERVED))
     scales = seconds.agg(*[F.stddev_pop(name).alias(name) for name in OBSERVED]).first()
-    tilts = seconds.groupBy(RECORDING).agg(F.percentile_approx("accel_x", 0.5, 100).alias("tilt"))
+    tilt = F.percentile_approx("accel_x", 0.5, 100).alias("tilt")
     scaled = (
-        seconds.join(tilts, RECORDING)
+        with_group_values(seconds, RECORDING, tilt)
         .withColumn("accel_x", F.expr("accel_x - tilt"))
         .withColumns({name: F.col(name) / (scales[name] or 1.0) for name in OBSERVED})
     )

@@ -1,10 +1,12 @@
-"""Joins on keys that may be null."""
+"""Joins on keys that may be null or hot."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetmotion.workspace import materialise
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -16,3 +18,12 @@ def join_on(
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.equal_null(key, other) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def with_group_values(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Add ``aggregates`` of each row's group, like a window over ``key`` but without gathering it.
+
+    The aggregates are stored first. Spark then broadcasts them if they are small, and otherwise
+    can split a hot key's side of the join, which it cannot do straight after an aggregation.
+    """
+    return join_on(rows, materialise(rows.groupBy(key).agg(*aggregates)), [key])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetmotion.functions.clock import epoch_second
 from fleetmotion.operators.buckets import RECORDING_SECONDS, recording_seconds, timed, with_finite
+from fleetmotion.operators.joins import with_group_values
 from fleetmotion.operators.timeline import own_rows
 from fleetmotion.schemas import RECORDING, TIME
 from fleetmotion.workspace import materialise
@@ -89,7 +90,7 @@ def discover_motifs(readings: DataFrame, length: int = 5, min_recordings: int =
     the same spelling form a motif: a grouping takes the place of comparing all windows. Motifs are
     ranked by their number of recordings, and come with their mean shape and strongest example.
     """
-    centred = materialise(_centred_signals(readings))
+    centred = _centred_signals(readings)
     scales = centred.agg(*[F.stddev_pop(name).alias(name) for name in MOTIF_SIGNALS]).first()
     scores = {
         name: [f"({name}_{offset} / {scales[name] or 1.0!r}D)" for offset in range(length)]
@@ -130,13 +131,13 @@ def _spelling(name: str, scores: Sequence[str]) -> Column:
 
 def _centred_signals(readings: DataFrame) -> DataFrame:
     """``MOTIF_SIGNALS`` for the seconds that have them all, less their recording's mean."""
-    seconds = (
+    seconds = materialise(
         with_finite(timed(readings))
         .groupBy(RECORDING, epoch_second(TIME).alias("second"))
         .agg(*[F.expr(f"{signal} AS {name}") for name, signal in MOTIF_SIGNALS.items()])
         .dropna(subset=list(MOTIF_SIGNALS))
     )
-    levels = seconds.groupBy(RECORDING).agg(*[F.avg(c).alias(f"level_{c}") for c in MOTIF_SIGNALS])
-    return seconds.join(levels, RECORDING).selectExpr(
+    levels = [F.avg(name).alias(f"level_{name}") for name in MOTIF_SIGNALS]
+    return with_group_values(seconds, RECORDING, *levels).selectExpr(
         RECORDING, "second", *(f"{name} - level_{name} AS {name}" for name in MOTIF_SIGNALS)
     )

@@ -51,7 +51,8 @@ def latest_uploads(recordings: DataFrame) -> DataFrame:
 
 def superseded_uploads(recordings: DataFrame) -> DataFrame:
     """The ids of the uploads whose file was sent again later."""
-    return recordings.join(latest_uploads(recordings), RECORDING, "anti").select(RECORDING)
+    superseded = recordings.join(latest_uploads(recordings), RECORDING, "anti")
+    return materialise(superseded.select(RECORDING))
 
 
 def retag(rows: DataFrame, manifest: DataFrame, key: str = "file_name") -> DataFrame:

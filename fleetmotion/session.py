@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # One hot key costs more than the extra shuffle that splitting it can take.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Readings compress so well that the default of 4 MB is too coarse a smallest task.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
     # Recording a Python call site for every column expression makes wide plans slow to build.

@@ -51,12 +51,14 @@ class DailyTable:
         return stored.where(" OR ".join(ranges) or "false")
 
     def stage(self, rows: DataFrame, order: Sequence[str]) -> list[str]:
-        """Write ``rows`` in ``order`` to one new folder per day, without committing them."""
+        """Write ``rows`` in ``order`` to one new folder per day, without committing them.
+
+        Each task writes a file for every day that it holds, so ``rows`` should be grouped by day.
+        """
         folder = self.log.new_folder()
         (
             rows.to(self._schema)
             .withColumn("day", self.day)
-            .hint("rebalance", "day")
             .sortWithinPartitions("day", *order)
             .write.partitionBy("day")
             .parquet(self.log.locate(folder))
@@ -72,7 +74,8 @@ class DailyTable:
         sizes = Counter(map(_day_of, base.folders))
         crowded = {day for day, size in sizes.items() if size >= FOLDERS_PER_DAY}
         rows = rows.to(self._schema).union(self.scan(base.folders, crowded))
-        written = self.stage(rows, [self._time])
+        by_day = rows.withColumn("day", self.day).hint("rebalance", "day")
+        written = self.stage(by_day, [self._time])
         notes = {"load_no": load_no, "written": written}
         self.log.commit(base, [*folders_without(base, crowded), *written], notes)
 

@@ -74,6 +74,7 @@ class ClassificationStream(StreamJob):
 
         def on_trigger(readings: DataFrame, batch_no: int) -> None:
             classifier.apply(readings, batch_no)
-            log.info("trigger %d, bucket means so far: %s", batch_no, classifier.ledger.moments())
+            for channel, moments in classifier.ledger.moments().items():
+                log.info("after trigger %d, %s per second: %s", batch_no, channel, moments)
 
         return on_trigger
