@@ -1,4 +1,8 @@
-"""Epoch time arithmetic. Everything is UTC, whatever the time zone of the session or machine."""
+"""Epoch time arithmetic. Everything is UTC, whatever the time zone of the session or machine.
+
+A broken clock can report any 64-bit number. Where a result would lie outside that range it is null,
+so that one such reading cannot fail a job.
+"""
 
 from datetime import UTC, datetime, timedelta
 
@@ -45,8 +49,13 @@ def second_start(micros: ColumnOrName) -> Column:
     return period_start(micros, SECOND_US)
 
 
+def from_epoch_second(second: ColumnOrName) -> Column:
+    """An epoch second as a timestamp."""
+    return F.timestamp_micros(F.try_multiply(second, F.lit(SECOND_US)))
+
+
 def second_text(micros: ColumnOrName) -> Column:
     """A microsecond time as ``yyyy-MM-dd HH:mm:ss.000``; the fraction is cut off."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    second = F.timestamp_add("SECOND", epoch_second(micros), epoch)
+    second = F.timestamp_add("SECOND", F.unix_seconds(second_start(micros)), epoch)
     return F.concat(second.cast("string"), F.lit(".000"))

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetmotion.functions.clock import from_epoch_second
 from fleetmotion.learning.statistics import sum_statistics
 from fleetmotion.operators.buckets import recording_seconds
 from fleetmotion.operators.joins import with_group_values
@@ -167,4 +168,4 @@ def decode_states(chunks: DataFrame, model: StateModel) -> DataFrame:
             yield pa.record_batch(columns, [RECORDING, "second", "state"]).filter(data.own)
 
     decoded = chunks.mapInArrow(decode, f"{RECORDING} long, second long, state string")
-    return decoded.select(RECORDING, F.timestamp_seconds("second").alias(SECOND), "state")
+    return decoded.select(RECORDING, from_epoch_second("second").alias(SECOND), "state")

@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetmotion.functions.clock import SECOND_US, epoch_micros
+from fleetmotion.functions.clock import SECOND_US, epoch_micros, from_epoch_second
 from fleetmotion.functions.values import finite
 from fleetmotion.learning.discriminant import fit_discriminant
 from fleetmotion.learning.features import recording_features, second_features, second_statistics
@@ -75,7 +75,7 @@ def detect_manoeuvres(readings: DataFrame, held_out_from: datetime) -> DataFrame
     seconds = materialise(
         seconds.select(
             RECORDING,
-            F.timestamp_seconds("second").alias(SECOND),
+            from_epoch_second("second").alias(SECOND),
             _is_held_out("second", held_out_from).alias("held_out"),
             "manoeuvre",
             *[finite(name).alias(name) for name in names],

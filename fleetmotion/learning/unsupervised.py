@@ -1,5 +1,7 @@
 """Finding structure in the bucket means without labels: regimes and anomalies."""
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
@@ -25,16 +27,17 @@ def cluster_regimes(buckets: DataFrame, regimes: int = 8, seed: int = 0) -> Data
     """Assign each bucket that has all six means to a k-means cluster of the standardised means."""
     complete = _complete(buckets)
     scales = [
-        f"array(avg({name}), IF(min({name}) < max({name}), 1 / stddev_samp({name}), 0))"
+        f"array(avg({name}), IF(min({name}) < max({name}), try_divide(1, stddev_samp({name})), 0))"
         for name in CHANNELS
     ]
     standards = complete.agg(*map(F.expr, scales)).first()
-    if not any(scale for _, scale in standards):
-        return complete.select(*BUCKET_KEY, F.lit(0).alias("regime"))
     scores = [
         (F.col(name) - mean) * scale
         for name, (mean, scale) in zip(CHANNELS, standards, strict=True)
+        if scale and math.isfinite(mean * scale)
     ]
+    if not scores:
+        return complete.select(*BUCKET_KEY, F.lit(0).alias("regime"))
     points = complete.select(*BUCKET_KEY, array_to_vector(F.array(*scores)).alias("features"))
     learner = KMeans(k=regimes, seed=seed, maxIter=30, tol=0.02, predictionCol="regime")
     return learner.fit(points).transform(points).drop("features")

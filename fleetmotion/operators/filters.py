@@ -22,7 +22,7 @@ from fleetmotion.operators.classify import (
     turn_flags,
     with_previous_bucket,
 )
-from fleetmotion.operators.timeline import OWN, Timeline, own_rows
+from fleetmotion.operators.timeline import CHUNK, OFFSET, Timeline, own_rows
 from fleetmotion.schemas import (
     ACCELERATIONS,
     AXES,
@@ -65,8 +65,9 @@ def lowpass_buckets(
     costs the same per row however dense the series is.
     """
     timeline = Timeline(SERIES, TIME, max(40 * reach_us, SECOND_US))
-    through = timeline.in_chunk.rangeBetween(Window.unboundedPreceding, reach_us)
-    before = timeline.in_chunk.rangeBetween(Window.unboundedPreceding, -reach_us - 1)
+    by_offset = Window.partitionBy(CHUNK, *SERIES).orderBy(OFFSET)
+    through = by_offset.rangeBetween(Window.unboundedPreceding, reach_us)
+    before = by_offset.rangeBetween(Window.unboundedPreceding, -reach_us - 1)
     totals = [name for name in total_fields(channels).names if name != "n_readings"]
     instants = timed(readings).groupBy(*SERIES, TIME).agg(*channel_totals(channels))
     nearby = timeline.with_halo(instants, reach_us, reach_us).withColumns(
@@ -115,9 +116,8 @@ class FadingMemory:
 
     def total(self, term: Column) -> Column:
         """The faded sum of ``term`` over all rows up to the current one."""
-        width = self.timeline.width
-        from_middle = f"pmod({TIME}, {width}) - IF({OWN}, 0, {width}) - {width // 2}"
-        growth = F.expr(f"exp(({from_middle}) / {self.time_constant_us})")
+        middle = self.timeline.width // 2
+        growth = F.expr(f"exp(({OFFSET} - {middle}) / {self.time_constant_us})")
         return F.sum(term * growth).over(self.timeline.so_far_in_chunk) / growth
 
 

@@ -70,7 +70,7 @@ def resample(
     """Put recordings on one clock, interpolating across steps of up to ``longest_step_us``."""
     # A sample supplies the grid times after its predecessor, or only its own without one.
     ticks = {
-        "first_tick": floor_div(F.expr(f"{TIME} - coalesce(step_us, 1)"), grid_us) + 1,
+        "first_tick": floor_div(F.expr(f"try_subtract({TIME}, coalesce(step_us, 1))"), grid_us) + 1,
         "last_tick": floor_div(TIME, grid_us),
     }
     share = f"((grid_us - last_{TIME}) / step_us)"

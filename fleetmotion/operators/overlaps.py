@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmotion.functions.clock import MINUTE_US, epoch_second, floor_div
+from fleetmotion.functions.clock import MINUTE_US, epoch_second, floor_div, from_epoch_second
 from fleetmotion.operators.buckets import timed
 from fleetmotion.operators.joins import join_on
 from fleetmotion.schemas import RECORDING, SERIES, TIME
@@ -47,8 +47,8 @@ def overlapping_recordings(
         )
         .agg(
             F.sum("shared").alias("n_shared"),
-            F.expr("timestamp_seconds(min(second)) AS first_second"),
-            F.expr("timestamp_seconds(max(second + shared - 1)) AS last_second"),
+            from_epoch_second(F.min("second")).alias("first_second"),
+            from_epoch_second(F.expr("max(second + shared - 1)")).alias("last_second"),
         )
     )
     named = pairs

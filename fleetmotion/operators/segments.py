@@ -2,11 +2,13 @@
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetmotion.functions.clock import from_epoch_second
 from fleetmotion.operators.buckets import RECORDING_SECONDS, recording_seconds
 from fleetmotion.schemas import RECORDING
 
@@ -22,28 +24,46 @@ def steady_phases(readings: DataFrame, penalty: float = 0.005) -> DataFrame:
 
     @F.pandas_udf("array<int>")
     def borders(stretches: pd.Series) -> pd.Series:
-        return stretches.map(lambda values: optimal_borders(values.tolist(), penalty))
+        return stretches.map(lambda values: optimal_borders((values - values[0]).tolist(), penalty))
 
     seconds = recording_seconds(readings, ["accel_x"]).where(F.isnotnull("accel_x"))
     segments = """
         transform(sequence(1, size(borders) - 1),
                   i -> slice(points, borders[i - 1] + 1, borders[i] - borders[i - 1]))"""
+    total = F.aggregate("segment.accel_x", F.lit(0.0), lambda so_far, value: so_far + value)
     return (
         RECORDING_SECONDS.with_stretches(seconds, "accel_x", math.sqrt(6 * penalty))
         .groupBy(RECORDING, "stretch")
         .agg(F.sort_array(F.collect_list(F.struct("second", "accel_x"))).alias("points"))
         .withColumn("borders", borders("points.accel_x"))
         .selectExpr(RECORDING, f"explode({segments}) AS segment")
-        .selectExpr(
+        .select(
             RECORDING,
-            "timestamp_seconds(element_at(segment, 1).second) AS start_second",
-            "timestamp_seconds(element_at(segment, -1).second) AS end_second",
-            "bigint(size(segment)) AS n_seconds",
-            "aggregate(segment.accel_x, 0D, (sum, x) -> sum + x) / size(segment) AS mean_accel_x",
+            from_epoch_second(F.array_min("segment.second")).alias("start_second"),
+            from_epoch_second(F.array_max("segment.second")).alias("end_second"),
+            F.size("segment").cast("long").alias("n_seconds"),
+            (total / F.size("segment")).alias("mean_accel_x"),
         )
     )
 
 
+class _Candidate(NamedTuple):
+    """A start for the last segment; the cheapest one for means from ``low`` to ``high``."""
+
+    cost: float
+    start: int
+    low: float
+    high: float
+    mean: float = 0.0
+    length: int = 0
+
+    def extended(self, value: float) -> "_Candidate":
+        cost, start, low, high, mean, length = self
+        step = (value - mean) / (length + 1)
+        cost += (value - mean) * step * length
+        return _Candidate(cost, start, low, high, mean + step, length + 1)
+
+
 def optimal_borders(values: Sequence[float], penalty: float) -> list[int]:
     """Positions from 0 to ``len(values)`` that cut the values into segments of least total cost.
 
@@ -51,18 +71,13 @@ def optimal_borders(values: Sequence[float], penalty: float) -> list[int]:
     last segment is kept only for the range of segment means at which it is still the cheapest.
     Few survive, so the time is close to linear, even for a signal that never changes.
     """
-    # Each piece: a range of means, and the start that wins there with its cost, mean and length.
-    pieces = [(-math.inf, math.inf, 0, penalty, 0.0, 0)]
+    candidates = [_Candidate(penalty, 0, -math.inf, math.inf)]
     best_start = []
     for end, value in enumerate(values, start=1):
-        pieces = [
-            (low, high, start, cost + (value - mean) ** 2 * n / (n + 1),
-             mean + (value - mean) / (n + 1), n + 1)
-            for low, high, start, cost, mean, n in pieces
-        ]
-        least, winner = min((piece[3], piece[2]) for piece in pieces)
-        best_start.append(winner)
-        pieces = _offer_new_start(pieces, end, least + penalty)
+        candidates = [candidate.extended(value) for candidate in candidates]
+        best = min(candidates)
+        best_start.append(best.start)
+        candidates = _offer_new_start(candidates, end, best.cost + penalty)
 
     borders = [len(values)]
     while borders[-1]:
@@ -70,18 +85,18 @@ def optimal_borders(values: Sequence[float], penalty: float) -> list[int]:
     return borders[::-1]
 
 
-def _offer_new_start(pieces: list[tuple], position: int, price: float) -> list[tuple]:
-    """Shrink each piece to the means at which it costs less than ``price``; the rest start anew."""
+def _offer_new_start(candidates: list[_Candidate], position: int, price: float) -> list[_Candidate]:
+    """Leave each candidate the means at which it beats ``price``; ``position`` gets the rest."""
     result, covered = [], -math.inf
-    for low, high, start, cost, mean, n in pieces:
+    for cost, start, low, high, mean, length in candidates:
         if cost >= price:
             continue
-        radius = math.sqrt((price - cost) / n)
+        radius = math.sqrt((price - cost) / length)
         low, high = max(low, mean - radius), min(high, mean + radius)
         if low <= high:
             if covered < low:
-                result.append((covered, low, position, price, 0.0, 0))
-            result.append((low, high, start, cost, mean, n))
+                result.append(_Candidate(price, position, covered, low))
+            result.append(_Candidate(cost, start, low, high, mean, length))
             covered = high
-    result.append((covered, math.inf, position, price, 0.0, 0))
+    result.append(_Candidate(price, position, covered, math.inf))
     return result

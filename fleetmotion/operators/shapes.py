@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetmotion.functions.clock import epoch_second
+from fleetmotion.functions.clock import epoch_second, from_epoch_second
 from fleetmotion.operators.buckets import RECORDING_SECONDS, recording_seconds, timed, with_finite
 from fleetmotion.operators.joins import with_group_values
 from fleetmotion.operators.timeline import own_rows
@@ -74,7 +74,7 @@ def search_pattern(
         .select(
             F.row_number().over(Window.orderBy(*ranking)).alias("place"),
             RECORDING,
-            F.timestamp_seconds("best.second").alias("start_second"),
+            from_epoch_second("best.second").alias("start_second"),
             "best.distance",
         )
     )
@@ -117,7 +117,7 @@ def discover_motifs(readings: DataFrame, length: int = 5, min_recordings: int =
             F.count("*").alias("n_occurrences"),
             *shapes,
             example[RECORDING].alias("example_recording_id"),
-            F.timestamp_seconds(example["second"]).alias("example_start"),
+            from_epoch_second(example["second"]).alias("example_start"),
         )
         .where(F.col("n_recordings") >= min_recordings)
         .orderBy(F.desc("n_recordings"), F.desc("n_occurrences"), "motif")

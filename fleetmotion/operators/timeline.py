@@ -20,6 +20,7 @@ from fleetmotion.functions.clock import floor_div
 
 CHUNK = "_chunk"
 OWN = "_own"
+OFFSET = "_time_in_chunk"
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,7 @@ class Timeline:
         """Give each chunk the rows up to ``before`` its start and ``after`` its end as well.
 
         ``OWN`` is false for these borrowed rows; ``own_rows`` drops them after the window.
+        ``OFFSET`` is the time since the chunk's start, on which arithmetic cannot overflow.
         """
         if max(before, after) > self.width:
             raise ValueError("a halo cannot be wider than a chunk")
@@ -62,7 +64,13 @@ class Timeline:
         return (
             self.chunked(rows)
             .withColumn("_shift", F.explode(F.sequence(first, last)))
-            .withColumns({CHUNK: F.expr(f"{CHUNK} + _shift"), OWN: F.expr("_shift = 0")})
+            .withColumns(
+                {
+                    CHUNK: F.expr(f"{CHUNK} + _shift"),
+                    OWN: F.expr("_shift = 0"),
+                    OFFSET: offset - F.expr(f"_shift * {self.width}L"),
+                }
+            )
             .drop("_shift")
         )
 
@@ -160,4 +168,4 @@ def lags(carry: Sequence[str], window: WindowSpec) -> dict[str, Column]:
 
 def own_rows(rows: DataFrame) -> DataFrame:
     """Drop the rows that ``Timeline.with_halo`` borrowed."""
-    return rows.where(OWN).drop(OWN)
+    return rows.where(OWN).drop(OWN, OFFSET)

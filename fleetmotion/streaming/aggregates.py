@@ -8,9 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
 from fleetmotion.filesystem import SharedPath
-from fleetmotion.functions.clock import MINUTE_US, SECOND_US, second_start
+from fleetmotion.functions.clock import DAY_US, MINUTE_US, SECOND_US, second_start
 from fleetmotion.functions.values import finite
-from fleetmotion.operators.buckets import bucket_means, channel_totals, timed, with_means
+from fleetmotion.operators.buckets import bucket_means, channel_totals, with_means
 from fleetmotion.operators.sessions import activity_cells, combined_extent, with_session_no
 from fleetmotion.schemas import BUCKET_KEY, BUCKET_SCHEMA, SECOND, TIME, schema_of, total_fields
 from fleetmotion.session import unless_set
@@ -19,6 +19,8 @@ from fleetmotion.streaming.job import DRAIN, Pace, StreamJob
 from fleetmotion.workspace import empty_frame
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Some 292,000 years from 1970, a period's start or end no longer fits in a timestamp.
+_LAST_WINDOW_US = 2**63 - DAY_US
 
 ROUGHNESS_SCHEMA = schema_of(
     (["event_type"], StringType()),
@@ -88,7 +90,7 @@ class RoughnessStream(StreamJob):
 
     def start(self, readings: DataFrame, pace: Pace) -> StreamingQuery:
         spread = (
-            timed(readings)
+            readings.where(F.col(TIME).between(-_LAST_WINDOW_US, _LAST_WINDOW_US))
             .where(finite("accel_z").isNotNull())
             .groupBy("event_type", self._periods)
             .agg(

@@ -194,5 +194,16 @@ def write_awkward_tables(folder: Path) -> str:
     return _write(folder, contents)
 
 
+def write_extreme_tables(folder: Path) -> str:
+    """An ordinary drive, among the greatest and least numbers that the columns can hold."""
+    rows = drive(1, SLICE, 200) + drive(2, SLICE, 60, label="1")
+    for number in (2**63 - 1, 2**63 - 2, -(2**63), 1 - 2**63, SLICE * 1_000):
+        rows.append(reading(number, recording_id=number))
+        rows.append(rows[0] | {"timestamp_us": number, "row_index": number, "accel_x": -1.0})
+    for second, value in enumerate([1.7e308, -1.7e308, 1e200, 5e-324, 1.0]):
+        rows.append(reading(SLICE + second * SECOND_US, **dict.fromkeys(CHANNELS, value)))
+    return _write(folder, {"readings": rows, "recordings": _uploads()})
+
+
 def write_empty_tables(folder: Path) -> str:
     return _write(folder, {})

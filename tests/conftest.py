@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from fleetmotion.session import build_session
-from tests.awkward import write_awkward_tables, write_empty_tables
+from tests.awkward import write_awkward_tables, write_empty_tables, write_extreme_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,10 +29,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Data folders by name: the sample archives, one full of corner cases, and one without rows."""
+    """Data folders by name: the sample archives, and three that the tests build."""
     root = Path(os.environ["TEST_DATA_DIR"])
     return {
         **{name: str(root / name) for name in ("sf0.001", "sf0.01", "sf0.1")},
         "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
+        "extreme": write_extreme_tables(tmp_path_factory.mktemp("extreme")),
         "empty": write_empty_tables(tmp_path_factory.mktemp("empty")),
     }

@@ -22,6 +22,21 @@ DIFFER_WHEN_EMPTY = {
     "flag_shares": 0,
 }
 
+PRONE_TO_OVERFLOW = (
+    "activity_span",
+    "peak_jerk_by_series",
+    "sampling_faults",
+    "lowpass_classify",
+    "resample_uniform",
+    "segment_recordings",
+    "overlapping_recordings",
+    "sink_database_append",
+    "stream_sliding_roughness",
+    "cluster_motion_regimes",
+    "learn_manoeuvre_detector",
+    "learn_hidden_motion_states",
+)
+
 
 def sql_of(name: str) -> str | None:
     module = f"{PLANS[name].__module__}_sql"
@@ -68,3 +83,8 @@ def test_plan_copes_with_empty_tables(results, data_dirs, data, name):
         assert_same_rows(actual, run_sql(data_dirs[data], sql_of(name)))
     else:
         assert actual.num_rows == (name == "approx_bucket_counts")
+
+
+@pytest.mark.parametrize(("data", "name"), [("extreme", name) for name in PRONE_TO_OVERFLOW])
+def test_plan_survives_extreme_numbers(results, data, name):
+    assert results[data, name].result().num_rows > 0
