@@ -1,6 +1,6 @@
 """Descriptive statistics and simple selections of readings."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,25 +48,40 @@ def preview(readings: DataFrame, size: int = 10) -> DataFrame:
 def profile(
     rows: DataFrame, columns: Sequence[str], name: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Count, mean, deviation, minimum and maximum of each column, in one pass.
+    """Count, mean, deviation, minimum and maximum of numeric columns, in one pass.
 
-    There is one row per group of ``by`` and column, whose name goes in ``name``. If any column
-    holds text, ``min_text`` and ``max_text`` are added for its extremes.
+    There is one row per group of ``by`` and column, whose name goes in ``name``.
     """
-    kinds = dict(rows.dtypes)
-    summaries = [_summary(column, name, kinds[column] == "string") for column in columns]
-    result = rows.groupBy(*by).agg(F.array(*summaries).alias("_all")).select(*by, F.inline("_all"))
-    has_text = any(kinds[column] == "string" for column in columns)
-    return result if has_text else result.drop("min_text", "max_text")
-
-
-def _summary(column: str, name: str, is_text: bool) -> Column:
-    number, text = ("NULL", column) if is_text else (column, "NULL")
-    return F.expr(f"""
-        struct('{column}' AS {name}, count({column}) AS n,
-               avg(double({number})) AS mean, stddev_samp(double({number})) AS stddev,
-               double(min({number})) AS min_value, double(max({number})) AS max_value,
-               string(min({text})) AS min_text, string(max({text})) AS max_text)""")
+    statistics = {
+        "n": "count",
+        "mean": "avg",
+        "stddev": "stddev_samp",
+        "min_value": "min",
+        "max_value": "max",
+    }
+    numbers = rows.selectExpr(*by, *(f"double({column}) AS {column}" for column in columns))
+    return _row_per_column(numbers, columns, statistics, name, by)
+
+
+def profile_text(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """Count and extremes of text columns. Kept apart, as text would slow ``profile`` down."""
+    statistics = {"n": "count", "min_text": "min", "max_text": "max"}
+    return _row_per_column(rows, columns, statistics, name, by=())
+
+
+def _row_per_column(
+    rows: DataFrame,
+    columns: Sequence[str],
+    statistics: Mapping[str, str],
+    name: str,
+    by: Sequence[str],
+) -> DataFrame:
+    def summary(column: str) -> Column:
+        fields = [f"{function}({column}) AS {alias}" for alias, function in statistics.items()]
+        return F.expr(f"struct('{column}' AS {name}, {', '.join(fields)})")
+
+    summaries = F.array(*map(summary, columns)).alias("summaries")
+    return rows.groupBy(*by).agg(summaries).select(*by, F.inline("summaries"))
 
 
 def channel_correlations(readings: DataFrame) -> DataFrame:

@@ -31,14 +31,16 @@ def mean_spectrum(readings: DataFrame, channel: str = "accel_z", frame: int = 40
         .select(RECORDING, F.struct("event_type").alias("kind"), TIME, channel)
     )
     timeline = Timeline((RECORDING, "kind"), TIME, MINUTE_US)
+    slots = [f"sum(IF(slot = {slot}, {channel}, 0))" for slot in range(frame)]
     frames = (
         timeline.with_stretches(instants, TIME, LONGEST_STEP_US)
+        .withColumn("slot", F.col("position") % frame)
         .groupBy(RECORDING, "kind", "stretch", F.expr(f"position DIV {frame}"))
-        .agg(F.sort_array(F.collect_list(F.struct("position", channel))).alias("samples"))
-        .where(F.size("samples") == frame)
+        .agg(F.count("*").alias("n"), F.expr(f"array({', '.join(slots)}) AS samples"))
+        .where(F.col("n") == frame)
     )
     return (
-        frames.select("kind.event_type", powers(f"samples.{channel}").alias("powers"))
+        frames.select("kind.event_type", powers("samples").alias("powers"))
         .select("event_type", F.posexplode_outer("powers").alias("index", "power"))
         .groupBy("event_type", F.expr("index + 1 AS bin"))
         .agg(F.count("*").alias("n_frames"), F.avg("power").alias("mean_power"))

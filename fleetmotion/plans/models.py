@@ -25,7 +25,7 @@ def score_anomalous_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_driving_style(
     spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
 ) -> DataFrame:
-    """Each recording's chance of harsh driving, judged by its signal alone."""
+    """Each recording's chance of harsh driving, from its signal alone."""
     return supervised.score_driving_style(read_readings(spark, data_dir), held_out_from)
 
 

@@ -27,7 +27,9 @@ def activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation and extremes of every column."""
     readings = with_finite(read_readings(spark, data_dir))
-    return profiles.profile(readings, [*SERIES, TIME, *CHANNELS], "column_name")
+    numbers = profiles.profile(readings, [TIME, *CHANNELS], "column_name")
+    texts = profiles.profile_text(readings, SERIES, "column_name")
+    return numbers.unionByName(texts, allowMissingColumns=True)
 
 
 def filter_event_type(

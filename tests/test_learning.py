@@ -1,4 +1,4 @@
-"""Learned models, judged on held-out data or against a direct computation."""
+"""Learned models, measured on held-out data or against a direct computation."""
 
 import random
 from datetime import datetime
