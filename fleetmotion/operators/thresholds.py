@@ -55,6 +55,8 @@ def clipped_thresholds(
     Sharp turns inflate a plain standard deviation; what survives the clipping is straight
     driving. Small types are finished inside one task, large ones by one aggregation per pass.
     """
+    if deviations < 1:
+        raise ValueError("clipping at less than one deviation could remove every value")
     yaws = buckets.where(F.isnotnull("gyro_yaw")).select("event_type", "gyro_yaw")
     sizes = materialise(yaws.groupBy("event_type").agg(F.count("*").alias("n_start")))
     fits = F.col("n_start") <= max_values_per_task

@@ -81,6 +81,13 @@ def test_repair_refuses_to_write_into_its_source(spark, landing):
         csv_files.repair_layouts(spark, landing, f"{landing}/repaired")
 
 
+def test_repair_never_replaces_existing_files(spark, landing, tmp_path):
+    target = write_files(tmp_path, {"plain.csv": "keep me"})
+    with pytest.raises(FileExistsError):
+        csv_files.repair_layouts(spark, landing, target)
+    assert contents(target) == {"plain.csv": b"keep me"}
+
+
 def test_good_and_quarantined_lines_add_up(spark, landing, tmp_path):
     good, bad = csv_files.quarantine_lines(spark, landing, str(tmp_path))
     counts = good.select("file_path").union(bad.select("file_path")).groupBy("file_path").count()

@@ -151,6 +151,11 @@ def test_clipping_in_passes_equals_clipping_in_tasks(spark, max_passes, passes):
     assert_same_rows(mixed, in_tasks, 1e-12)
 
 
+def test_clipping_that_could_remove_everything_is_refused(spark):
+    with pytest.raises(ValueError, match="one deviation"):
+        thresholds.clipped_thresholds(readings_frame(spark, [reading(0)]), deviations=0.5)
+
+
 def test_overlaps_are_the_same_when_crowded_seconds_are_spread(spark, data_dirs):
     data = data_dirs["awkward"]
     readings, uploads = read_readings(spark, data), read_uploads(spark, data)
