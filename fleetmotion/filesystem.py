@@ -2,14 +2,27 @@
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from urllib.parse import quote
 
 from pyarrow import NativeFile, RecordBatch
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
+# Hadoop's S3 settings, after "fs.s3a.", and what PyArrow calls them.
+_S3_OPTIONS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "assumed.role.arn": "role_arn",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
+_S3_SSL = "connection.ssl.enabled"
+_S3_SETTINGS = rf"^fs\.s3a\.(bucket\..+\.)?({'|'.join([*_S3_OPTIONS, _S3_SSL])})$"
+
 
 class SharedPath:
     """A path handled through the session's Hadoop configuration. Not usable inside tasks."""
@@ -74,14 +87,41 @@ class SharedPath:
         self._fs.deleteOnExit(self._path)
 
 
-def open_in_task(qualified: str) -> tuple[arrow_fs.FileSystem, str]:
-    """The file system and plain path behind ``SharedPath.qualified``, for use inside tasks."""
-    scheme, _, rest = qualified.partition(":")
-    if scheme == "file":
-        return arrow_fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    if scheme in ("s3a", "s3n"):
-        scheme = "s3"
-    return arrow_fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
+@dataclass(frozen=True)
+class TaskStorage:
+    """The session's storage settings, in a form that travels to tasks and opens files there."""
+
+    settings: Mapping[str, str] = field(repr=False)
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> "TaskStorage":
+        hadoop = spark._jsc.hadoopConfiguration()
+        given = spark._jsc.sc().conf().getAllWithPrefix("spark.hadoop.")
+        names = {*(pair._1() for pair in given), *hadoop.getValByRegex(_S3_SETTINGS)}
+        return cls({name: hadoop.get(name) for name in names})
+
+    def open(self, qualified: str) -> tuple[arrow_fs.FileSystem, str]:
+        """The file system and plain path behind ``SharedPath.qualified``."""
+        scheme, _, rest = qualified.partition(":")
+        if scheme == "file":
+            return arrow_fs.LocalFileSystem(), "/" + rest.lstrip("/")
+        authority, _, path = rest.removeprefix("//").partition("/")
+        if scheme in ("s3", "s3a", "s3n"):
+            return arrow_fs.S3FileSystem(**self.s3_options(authority)), f"{authority}/{path}"
+        if scheme in ("hdfs", "viewfs"):
+            name_node, extra = f"{scheme}://{authority}", dict(self.settings)
+            return arrow_fs.HadoopFileSystem(name_node, 0, extra_conf=extra), f"/{path}"
+        return arrow_fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
+
+    def s3_options(self, bucket: str) -> dict[str, str]:
+        """PyArrow's options for a bucket, whose own settings override the general ones."""
+
+        def setting(name: str) -> str | None:
+            general = self.settings.get(f"fs.s3a.{name}")
+            return self.settings.get(f"fs.s3a.bucket.{bucket}.{name}", general)
+
+        options = {option: setting(name) for name, option in _S3_OPTIONS.items() if setting(name)}
+        return options | {"scheme": "http" if setting(_S3_SSL) == "false" else "https"}
 
 
 @contextmanager

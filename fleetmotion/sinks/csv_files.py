@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmotion.filesystem import SharedPath, for_each_partition, open_in_task, replacing
+from fleetmotion.filesystem import SharedPath, TaskStorage, for_each_partition, replacing
 from fleetmotion.functions.csv_fields import quote
 from fleetmotion.functions.file_names import file_name
 from fleetmotion.operators.uploads import retag
@@ -93,10 +93,11 @@ def repair_layouts(spark: SparkSession, folder: str, target: str) -> DataFrame:
 def with_file_text(files: DataFrame, folder: str, name: str) -> DataFrame:
     """Add the whole text of each row's ``file_path`` below ``folder``, as column ``name``."""
     location = SharedPath(files.sparkSession, folder).qualified
+    storage = TaskStorage.of(files.sparkSession)
 
     @F.arrow_udf("string")
     def text_of(paths: pa.Array) -> pa.Array:
-        system, root = open_in_task(location)
+        system, root = storage.open(location)
         texts = []
         for path in paths.to_pylist():
             with system.open_input_file(f"{root}/{path}") as stream:
@@ -107,8 +108,10 @@ def with_file_text(files: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def _copy_files(files: DataFrame, source: str, destination: str) -> None:
+    storage = TaskStorage.of(files.sparkSession)
+
     def copy(batches: Iterator[pa.RecordBatch]) -> None:
-        (here, origin), (there, root) = open_in_task(source), open_in_task(destination)
+        (here, origin), (there, root) = storage.open(source), storage.open(destination)
         for batch in batches:
             for path in batch["file_path"].to_pylist():
                 with (
@@ -123,9 +126,10 @@ def _copy_files(files: DataFrame, source: str, destination: str) -> None:
 
 def _write_files(lines: DataFrame, destination: str) -> None:
     """Stream sorted lines into their files; no file is ever held in memory."""
+    storage = TaskStorage.of(lines.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> None:
-        system, root = open_in_task(destination)
+        system, root = storage.open(destination)
         rows = (
             row
             for batch in batches

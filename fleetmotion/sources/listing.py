@@ -8,7 +8,7 @@ from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmotion.filesystem import SharedPath, open_in_task
+from fleetmotion.filesystem import SharedPath, TaskStorage
 from fleetmotion.functions.file_names import event_type_from_path, file_name, name_stamp
 
 
@@ -37,9 +37,10 @@ def list_recordings(spark: SparkSession, folder: str, recursive: bool = True) ->
 
 def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
     """Replace the folders among ``entries``, which lie below ``root``, by their contents."""
+    storage = TaskStorage.of(entries.sparkSession)
 
     def open_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = open_in_task(root)
+        system, base = storage.open(root)
         for batch in batches:
             yield batch.filter(pc.invert(batch["is_folder"]))
             for folder in batch["file_path"].filter(batch["is_folder"]).to_pylist():

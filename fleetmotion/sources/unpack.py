@@ -8,7 +8,7 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmotion.filesystem import SharedPath, for_each_partition, open_in_task, replacing
+from fleetmotion.filesystem import SharedPath, TaskStorage, for_each_partition, replacing
 from fleetmotion.session import tuned_for_small_files
 from fleetmotion.sources.archive import read_table
 from fleetmotion.workspace import scratch_folder
@@ -22,10 +22,10 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     """
     shared = SharedPath(files.sparkSession, folder)
     shared.make_empty_folder()
-    target = shared.qualified
+    target, storage = shared.qualified, TaskStorage.of(files.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> None:
-        system, root = open_in_task(target)
+        system, root = storage.open(target)
         for batch in batches:
             for name, modified, text in zip(*batch.columns, strict=True):
                 path = posixpath.normpath(f"{root}/{name.as_py()}")
