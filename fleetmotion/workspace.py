@@ -2,14 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetmotion.filesystem import SharedPath
 
+# Inside ``distil``, this removes the scratch folders made there.
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -17,17 +21,22 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetmotion-"))
+    own_root = SharedPath(spark, f"file:{tempfile.mkdtemp(prefix='fleetmotion-')}")
+    own_root.remove_on_exit()
+    context.setCheckpointDir(own_root.qualified)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts until the application ends."""
+    """A new, empty shared folder that lasts until the application, or ``distil``, ends."""
     folder = _new_path(spark, purpose)
     folder.make_folder()
-    folder.remove_on_exit()
+    if (cleanup := _cleanup.get()) is None:
+        folder.remove_on_exit()
+    else:
+        cleanup.callback(folder.remove)
     return folder.qualified
 
 
@@ -50,6 +59,32 @@ def materialised(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+def distil(compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialise(compute())``, after which the scratch folders that it took are removed."""
+    with ExitStack() as cleanup:
+        outer = _cleanup.set(cleanup)
+        try:
+            rows = compute()
+        finally:
+            _cleanup.reset(outer)
+        return materialise(rows)
+
+
+class Relay:
+    """A scratch table that every pass of a loop replaces, so that only the latest takes space."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may be computed from the previous table, and remove that one."""
+        previous, self._folder = self._folder, scratch_folder(rows.sparkSession, "stage")
+        stored = _written_to(rows, self._folder)
+        if previous:
+            SharedPath(rows.sparkSession, previous).remove()
+        return stored
+
+
 def _new_path(spark: SparkSession, purpose: str) -> SharedPath:
     return SharedPath(spark, f"{shared_root(spark)}/fleetmotion-{purpose}-{uuid.uuid4().hex}")
 
