@@ -52,9 +52,9 @@ class IncrementalClassifier:
         self._published.commit(published, [], {"load_no": load_no, "threshold": threshold})
 
 
-def _yaw_between(old: float, new: float) -> Column:
-    """Whether a bucket's turn flags can differ under the two thresholds."""
+def _yaw_between(old: float, new: float) -> Column | None:
+    """Whether a bucket's turn flags can differ under the two thresholds; None if none can."""
     if old == new:
-        return F.lit(False)
+        return None
     low, high = sorted((old, new))
     return F.col("gyro_yaw").between(low, high) | F.col("gyro_yaw").between(-high, -low)

@@ -1,8 +1,9 @@
 """The running totals of every bucket seen so far.
 
 Recordings arrive days late, so no bucket can ever be forgotten. That state is too large to keep in
-a stream's state store and emit again on every trigger. The ledger keeps it in a table instead, and
-a load rewrites only the days that it has readings for.
+a stream's state store and emit again on every trigger. The ledger keeps it in a table instead, in
+chunks of one series and ten minutes. A load appends a new version of just the chunks that it has
+readings for, so what it writes does not grow with the other series.
 """
 
 from functools import reduce
@@ -12,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType
 
-from fleetmotion.functions.clock import DAY_SECONDS
-from fleetmotion.incremental.moments import Moments
+from fleetmotion.functions.clock import DAY_US, MINUTE_US
+from fleetmotion.incremental.moments import MOMENTS_TYPE, Moments
 from fleetmotion.operators.buckets import added_totals, bucket_totals, with_epoch_second, with_means
-from fleetmotion.operators.timeline import CHUNK, Timeline, lags
+from fleetmotion.operators.joins import join_on
+from fleetmotion.operators.timeline import lags
 from fleetmotion.schemas import (
     ACCELERATIONS,
     BUCKET_KEY,
@@ -27,18 +29,20 @@ from fleetmotion.schemas import (
     extended,
     schema_of,
 )
-from fleetmotion.sinks.daily_table import DailyTable, folders_without
-from fleetmotion.workspace import materialised
+from fleetmotion.sinks.history import CELL, History
+from fleetmotion.workspace import materialise, passing_scratch
 
-# "last_*" point to the previous bucket of the same day. "on_border" marks a series' first and last
-# bucket of a day, which is all that linking across days needs. "revised_in" is a load number.
+# "last_*" point to the previous bucket of the same chunk. "on_border" marks a chunk's first and
+# last bucket, which is all that linking across chunks needs. The first, which "opens" it, also has
+# the "moments" of its bucket means. "revised" marks what the chunk's "load_no" changed.
 LEDGER_SCHEMA = extended(
     TOTALS_SCHEMA,
     gyro_yaw=DoubleType(),
     last_second=LongType(),
     **dict.fromkeys(LAST_ACCELERATIONS, DoubleType()),
-    on_border=BooleanType(),
-    revised_in=LongType(),
+    **dict.fromkeys(("on_border", "opens", "revised"), BooleanType()),
+    load_no=LongType(),
+    moments=schema_of((CHANNELS, MOMENTS_TYPE)),
 )
 
 PROFILE_SCHEMA = schema_of(
@@ -47,45 +51,38 @@ PROFILE_SCHEMA = schema_of(
     (["mean", "stddev", "min_value", "max_value"], DoubleType()),
 )
 
-_DAYS = Timeline(SERIES, "second", DAY_SECONDS)
+_CHUNK = (CELL, *SERIES)
 _CARRIED = ("second", *ACCELERATIONS)
 
 
 class BucketLedger:
-    """The ledger at ``path``. Each version also notes the moments of every day's bucket means."""
+    """The ledger at ``path``. Each version also notes the moments of every period's buckets."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._table = DailyTable(spark, path, LEDGER_SCHEMA, f"unix_micros({SECOND})")
+        # In this order, Parquet statistics let revised_buckets skip most of each file.
+        order = ["on_border", F.floor(F.log2(F.abs("gyro_yaw")))]
+        time, chunk, period = F.unix_micros(SECOND), 10 * MINUTE_US, 16 * DAY_US
+        self.history = History(spark, path, LEDGER_SCHEMA, time, chunk, period, order, _newest)
 
     @property
     def last_load(self) -> int | None:
-        return self._table.log.current().notes.get("load_no")
+        return self.history.log.current().notes.get("load_no")
 
     def add(self, readings: DataFrame, load_no: int) -> None:
         """Count a load's readings in, unless that load has been counted before."""
-        table = self._table
-        base = table.log.current()
-        if base.has_load(load_no):
+        if self.history.log.current().has_load(load_no):
             return
-        with materialised(bucket_totals(readings)) as arrived:
-            days = table.days_of(arrived)
-            merged = _merge_days(table.scan(base.folders, days), arrived, load_no)
-            # In this order, Parquet statistics let revised_buckets skip most of each file.
-            staged = table.stage(merged, order=["on_border", "gyro_yaw"])
-        means = with_means(table.scan(staged))
-        summaries = means.groupBy(table.day).agg(*map(Moments.of, CHANNELS))
-        moments = base.notes.get("moments", {}) | {
-            str(day): channels for day, *channels in summaries.collect()
-        }
-        notes = {"load_no": load_no, "moments": moments}
-        table.log.commit(base, [*folders_without(base, days), *staged], notes)
+        with passing_scratch():
+            arrived = materialise(self.history.with_cell(bucket_totals(readings)))
+            merged = _merge_chunks(self.history.look_up(arrived), arrived, load_no)
+            self.history.append(merged, load_no, self._moments_by_period)
 
     def moments(self) -> dict[str, Moments]:
         """The moments of each channel over all bucket means."""
-        days = self._table.log.current().notes.get("moments", {}).values()
+        periods = self.history.log.current().notes.get("moments", {}).values()
         return {
-            name: reduce(Moments.merge, (Moments(*day[place]) for day in days), Moments())
+            name: reduce(Moments.merge, (Moments(*period[place]) for period in periods), Moments())
             for place, name in enumerate(CHANNELS)
         }
 
@@ -95,49 +92,69 @@ class BucketLedger:
         columns = pa.table(list(map(list, zip(*rows, strict=True))), PROFILE_SCHEMA.names)
         return self._spark.createDataFrame(columns, PROFILE_SCHEMA).coalesce(1)
 
-    def revised_buckets(self, also: Column) -> DataFrame:
+    def revised_buckets(self, also: Column | None) -> DataFrame:
         """The buckets that match ``also``, or whose means or predecessor the last load changed.
 
-        They come with their means, ``second``, ``last_second`` and ``last_accel_*``.
+        They come with their means, ``second``, ``last_second`` and ``last_accel_*``. Only the
+        series that have such a bucket are linked across their chunks.
         """
-        snapshot = self._table.log.current()
-        stored = self._table.scan(snapshot.folders)
-        revised = F.col("revised_in") == snapshot.notes.get("load_no")
-        inner = stored.where(F.isnotnull("last_second") & (revised | also))
+        stored = self.history.scan(self.history.log.current().folders).drop("moments")
+        revised = F.col("revised") & (F.col("load_no") == self.last_load)
+        wanted = revised if also is None else revised | also
+        borders = join_on(stored.where("on_border"), stored.where(wanted), SERIES, "semi")
+        inner = stored.where(wanted & ~F.col("opens"))
+        if also is not None:
+            heads = borders.where("opens").select(*[F.col(c).alias(f"_{c}") for c in (*_CHUNK, "load_no")])
+            newer = [*(F.equal_null(c, f"_{c}") for c in _CHUNK), F.expr("load_no < _load_no")]
+            inner = inner.join(heads, newer, "anti")
 
         in_series = Window.partitionBy(*SERIES).orderBy(SECOND)
-        wanted = F.isnull("last_second") & (revised | also | F.lag(revised).over(in_series))
         openers = (
-            with_epoch_second(with_means(stored.where("on_border")))
-            .withColumn("wanted", wanted)
+            with_epoch_second(with_means(_newest(borders.repartition(*SERIES))))
+            .withColumn("wanted", F.col("opens") & (wanted | F.lag(revised).over(in_series)))
             .withColumns(lags(_CARRIED, in_series))
             .where("wanted")
             .drop("wanted")
         )
         return with_epoch_second(with_means(inner)).unionByName(openers)
 
+    def _moments_by_period(self, changed: DataFrame) -> dict[str, dict]:
+        """Pool one row per chunk of the periods that changed; the others keep their moments."""
+        chunks = _newest(changed.where("opens")).select(CELL, "moments.*")
+        pooled = chunks.groupBy(self.history.period).agg(*map(Moments.pooled, CHANNELS)).collect()
+        earlier = self.history.log.current().notes.get("moments", {})
+        return {"moments": earlier | {str(period): channels for period, *channels in pooled}}
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    """The rows of each chunk's latest version, and those that belong to no version yet."""
+    latest = F.max("load_no").over(Window.partitionBy(*_CHUNK))
+    outdated = F.coalesce(F.col("load_no") < latest, F.lit(False))
+    return rows.withColumn("outdated", outdated).where("NOT outdated").drop("outdated")
 
-def _merge_days(stored: DataFrame, arrived: DataFrame, load_no: int) -> DataFrame:
-    """Add new totals to whole stored days and link those anew.
 
-    One shuffle serves the aggregation and the window, and leaves each task few days to write.
+def _merge_chunks(stored: DataFrame, arrived: DataFrame, load_no: int) -> DataFrame:
+    """Add new totals to whole stored chunks and link those anew.
+
+    One shuffle serves the aggregation and the windows, and clusters the rows for writing.
     """
-    both = arrived.withColumn("fresh", F.lit(True)).unionByName(
-        stored.select(*TOTALS_SCHEMA.names, F.lit(False).alias("fresh"))
-    )
+    known = stored.select(*arrived.columns, "load_no")
+    both = arrived.unionByName(known, allowMissingColumns=True).repartitionByRange(CELL)
     merged = (
-        _DAYS.chunked(with_epoch_second(both))
-        .repartitionByRange(CHUNK, *SERIES)
-        .groupBy(CHUNK, *BUCKET_KEY, "second")
-        .agg(*added_totals(), F.max("fresh").alias("fresh"))
+        _newest(both)
+        .groupBy(CELL, *BUCKET_KEY)
+        .agg(*added_totals(), F.bool_or(F.isnull("load_no")).alias("fresh"))
     )
-    in_day = _DAYS.in_chunk
-    first, last = F.lag("second").over(in_day).isNull(), F.lead("second").over(in_day).isNull()
-    revised = F.col("fresh") | F.lag("fresh").over(in_day)
-    return with_means(merged).withColumns(
+    in_chunk = Window.partitionBy(*_CHUNK).orderBy(SECOND)
+    before, after = F.lag("fresh").over(in_chunk), F.lead("fresh").over(in_chunk)
+    moments = F.struct(*[Moments.over(name, _CHUNK) for name in CHANNELS])
+    return with_epoch_second(with_means(merged)).withColumns(
         {
-            **lags(_CARRIED, in_day),
-            "on_border": first | last,
-            "revised_in": F.when(revised, F.lit(load_no).cast("long")),
+            **lags(_CARRIED, in_chunk),
+            "on_border": before.isNull() | after.isNull(),
+            "opens": before.isNull(),
+            "revised": F.col("fresh") | before,
+            "load_no": F.lit(load_no).cast("long"),
+            "moments": F.when(before.isNull(), moments),
         }
     )

@@ -1,10 +1,16 @@
 """Summary statistics that can be merged, so that old data need not be read again."""
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType
+
+from fleetmotion.schemas import schema_of
+
+MOMENTS_TYPE = schema_of((["n"], LongType()), (["mean", "squares", "low", "high"], DoubleType()))
 
 
 class Moments(NamedTuple):
@@ -17,10 +23,28 @@ class Moments(NamedTuple):
     high: float | None = None
 
     @staticmethod
-    def of(name: str) -> Column:
-        """Aggregate: a struct with the fields of this class, for the column ``name``."""
-        fields = f"count({name}), avg({name}), var_pop({name}) * count({name})"
-        return F.expr(f"struct({fields}, min({name}), max({name})) AS {name}")
+    def over(name: str, keys: Sequence[str]) -> Column:
+        """A struct with the fields of this class, for column ``name`` in each group of ``keys``."""
+        n, mean, variance, low, high = (
+            f"{function}({name}) OVER (PARTITION BY {', '.join(keys)})"
+            for function in ("count", "avg", "var_pop", "min", "max")
+        )
+        return F.expr(f"""struct({n} AS n, {mean} AS mean, {variance} * {n} AS squares,
+                                 {low} AS low, {high} AS high) AS {name}""")
+
+    @staticmethod
+    def pooled(name: str) -> Column:
+        """Aggregate: ``merge`` over a column of such structs.
+
+        The squares between groups come from covariances, which unlike sums of squared means do not
+        cancel when the means are large and close together.
+        """
+        n, mean = f"nullif({name}.n, 0)", f"{name}.mean"
+        centre = f"sum({n} * {mean}) / sum({n})"
+        between = f"covar_pop({n} * {mean}, {mean}) - {centre} * covar_pop({n}, {mean})"
+        squares = f"sum({name}.squares) + count({mean}) * greatest({between}, 0)"
+        extremes = f"min({name}.low), max({name}.high)"
+        return F.expr(f"struct(sum({name}.n), {centre}, {squares}, {extremes}) AS {name}")
 
     def merge(self, other: "Moments") -> "Moments":
         """The moments of both sets of values together (Chan, Golub and LeVeque, 1979)."""

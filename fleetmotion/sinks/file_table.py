@@ -32,12 +32,15 @@ class FileTable:
         self._keys = list(keys)
         self._log = SnapshotLog(spark, path)
 
-    def read(self) -> DataFrame:
-        """The current rows; none if the table was never written."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows; none if the table was never written.
+
+        ``matching`` has some of the key columns, and selects rows before the layers are combined.
+        """
         folders = self._log.current().folders
         if not folders:
             return empty_frame(self._spark, self.schema)
-        return self._combine(folders).where("_deleted IS NULL").drop("_deleted")
+        return self._combine(folders, matching).where("_deleted IS NULL").drop("_deleted")
 
     def reset(self) -> None:
         """Make the table empty, whether or not it exists."""
@@ -83,21 +86,23 @@ class FileTable:
             carry //= LAYERS_PER_MERGE
         self._log.commit(base, folders, {**base.notes, **notes, "changes": changes})
 
-    def _scan(self, *folders: str) -> DataFrame:
-        reader = self._spark.read.schema(extended(self.schema, _deleted=BooleanType()))
-        return reader.parquet(*map(self._log.locate, folders))
-
-    def _combine(self, folders: Sequence[str]) -> DataFrame:
+    def _combine(self, folders: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
         """The rows and deletion markers of ``folders`` that no later one of them overrides."""
+
+        def scan(*names: str) -> DataFrame:
+            reader = self._spark.read.schema(extended(self.schema, _deleted=BooleanType()))
+            rows = reader.parquet(*map(self._log.locate, names))
+            return rows if matching is None else join_on(rows, matching, matching.columns, "semi")
+
         if not self._keys or len(folders) == 1:
-            return self._scan(*folders)
+            return scan(*folders)
         oldest, *newer = folders
         changes = reduce(
             DataFrame.union,
-            [self._scan(name).withColumn("_layer", F.lit(age)) for age, name in enumerate(newer)],
+            [scan(name).withColumn("_layer", F.lit(age)) for age, name in enumerate(newer)],
         )
         # The oldest layer is the bulk of the table, and is not shuffled while the changes are few.
-        untouched = join_on(self._scan(oldest), self._scan(*newer), self._keys, "anti")
+        untouched = join_on(scan(oldest), scan(*newer), self._keys, "anti")
         if len(newer) > 1:
             newest = changes.groupBy(*self._keys).agg(F.max("_layer").alias("_layer"))
             changes = join_on(changes, newest, [*self._keys, "_layer"])

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from fleetmotion.functions.clock import MINUTE_US
 from fleetmotion.operators.buckets import bucket_totals, means_from_totals, timed, with_finite
 from fleetmotion.schemas import READING_SCHEMA, TIME, TOTALS_SCHEMA, extended
-from fleetmotion.sinks.daily_table import DailyTable
 from fleetmotion.sinks.file_table import FileTable
+from fleetmotion.sinks.history import CELL, History
 from fleetmotion.streaming.job import BatchwiseJob
 
 
@@ -15,27 +16,28 @@ class DedupedMeansStream(BatchwiseJob):
     """Remembers all distinct readings in a table, and counts only those it has not seen.
 
     ``dropDuplicates`` would keep the whole history in the state store and send all copies of a
-    reading to one task. The table is looked up by time, and copies collapse before the shuffle.
+    reading to one task. Here a trigger looks up only the minutes of the series that it has readings
+    for, and copies collapse before the shuffle.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = extended(READING_SCHEMA, batch_no=LongType())
-        self._seen = DailyTable(spark, f"{folder}/seen", schema, TIME)
+        self._seen = History(spark, f"{folder}/seen", schema, F.col(TIME), MINUTE_US)
         self._totals = FileTable(spark, f"{folder}/totals", TOTALS_SCHEMA)
 
     def absorb(self, readings: DataFrame, batch_no: int) -> None:
-        arrived = with_finite(timed(readings)).select(
-            *READING_SCHEMA.names, F.lit(batch_no).cast("long").alias("batch_no")
+        arrived = self._seen.with_cell(with_finite(timed(readings))).select(
+            *READING_SCHEMA.names, CELL, F.lit(batch_no).cast("long").alias("batch_no")
         )
-        first_sightings = (
-            arrived.union(self._seen.read_around(arrived))
-            .groupBy(*READING_SCHEMA.names)
+        new = (
+            arrived.unionByName(self._seen.look_up(arrived))
+            .groupBy(CELL, *READING_SCHEMA.names)
             .agg(F.min("batch_no").alias("batch_no"))
+            .where(F.col("batch_no") == batch_no)
         )
-        is_new = F.col("batch_no") == batch_no
-        self._seen.append(first_sightings.where(is_new), batch_no)
-        self._totals.append(bucket_totals(self._seen.last_written().where(is_new)), batch_no)
+        self._seen.append(self._seen.clustered(new), batch_no)
+        self._totals.append(bucket_totals(self._seen.last_written()), batch_no)
 
     def read(self) -> DataFrame:
         return means_from_totals(self._totals.read())

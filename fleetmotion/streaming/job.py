@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from fleetmotion.schemas import READING_SCHEMA
 from fleetmotion.sources.replay import Replay
+from fleetmotion.workspace import passing_scratch
 
 
 @dataclass(frozen=True)
@@ -79,6 +80,10 @@ class BatchwiseJob(StreamJob):
         """Take in one trigger. After a failure the last comes again, and must not count twice."""
 
     def start(self, readings: DataFrame, pace: Pace) -> StreamingQuery:
+        def on_trigger(batch: DataFrame, batch_no: int) -> None:
+            with passing_scratch():
+                self.absorb(batch, batch_no)
+
         # Spark prunes no columns across foreachBatch.
         needed = readings.select(*self.columns)
-        return pace.writer(needed, self.checkpoint).foreachBatch(self.absorb).start()
+        return pace.writer(needed, self.checkpoint).foreachBatch(on_trigger).start()

@@ -14,10 +14,9 @@ from fleetmotion.operators.buckets import (
     with_means,
 )
 from fleetmotion.operators.jerk import with_jerk
-from fleetmotion.operators.joins import join_on
 from fleetmotion.schemas import ACCELERATIONS, JERKS, SERIES, TIME, schema_of, total_fields
-from fleetmotion.sinks.daily_table import DailyTable
 from fleetmotion.sinks.file_table import FileTable
+from fleetmotion.sinks.history import History
 from fleetmotion.streaming.job import BatchwiseJob
 from fleetmotion.workspace import materialised
 
@@ -47,39 +46,34 @@ class LiveReportStream(BatchwiseJob):
 
     A late reading can lower a peak, so a running maximum will not do. Each series is summarised
     per minute instead. A trigger recomputes only the minutes that it has readings for, from the
-    stored history, and the report is drawn from the summaries.
+    stored history, and redraws the report's rows for those series from their summaries.
     """
 
     columns = HISTORY_SCHEMA.names
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._history = DailyTable(spark, f"{folder}/history", HISTORY_SCHEMA, TIME)
+        self._history = History(spark, f"{folder}/history", HISTORY_SCHEMA, F.col(TIME), MINUTE_US)
         self._minutes = FileTable(spark, f"{folder}/minutes", MINUTE_SCHEMA, _MINUTE_KEY)
-        self._report = FileTable(spark, f"{folder}/report", REPORT_SCHEMA)
+        self._report = FileTable(spark, f"{folder}/report", REPORT_SCHEMA, SERIES)
 
     def absorb(self, readings: DataFrame, batch_no: int) -> None:
-        arrived = _with_minute(with_finite(readings.select(*HISTORY_SCHEMA.names), ACCELERATIONS))
-        self._history.append(timed(arrived), batch_no)
-        nearby = _with_minute(self._history.read_around(timed(arrived), MINUTE_US))
-        touched = arrived.select(*SERIES, "minute").distinct()
+        history = self._history
+        arrived = history.with_cell(with_finite(readings.select(*self.columns), ACCELERATIONS))
+        history.append(history.clustered(timed(arrived)), batch_no)
         # Timeless readings change no jerk, so each batch's are summarised once and not stored.
-        affected = join_on(nearby, touched, touched.columns, "semi").unionByName(
-            arrived.where(F.isnull(TIME))
-        )
-        with materialised(affected) as rows:
+        timeless = arrived.where(F.isnull(TIME))
+        affected = history.look_up(history.last_written()).unionByName(timeless)
+        with materialised(affected.withColumn("minute", floor_div(TIME, MINUTE_US))) as rows:
             timeless_in = F.when(F.isnull("minute"), F.lit(batch_no).cast("long"))
             self._minutes.upsert(_summarise_minutes(rows).withColumn("timeless_in", timeless_in))
-        self._report.replace(_report(self._minutes.read()))
+            with materialised(rows.select(*SERIES).distinct()) as touched:
+                self._report.upsert(_report(self._minutes.read(matching=touched)))
 
     def read(self) -> DataFrame:
         return self._report.read()
 
 
-def _with_minute(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("minute", floor_div(TIME, MINUTE_US))
-
-
 def _summarise_minutes(readings: DataFrame) -> DataFrame:
     point = F.struct(*_POINT.names)
     return (

@@ -4,14 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetmotion.filesystem import SharedPath
 
-# Inside ``distil``, this removes the scratch folders made there.
+# Inside ``passing_scratch``, this removes the scratch folders made there.
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -30,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts until the application, or ``distil``, ends."""
+    """A new, empty shared folder that lasts until the application or ``passing_scratch`` ends."""
     folder = _new_path(spark, purpose)
     folder.make_folder()
     if (cleanup := _cleanup.get()) is None:
@@ -59,15 +59,19 @@ def materialised(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def passing_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block, when it ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def distil(compute: Callable[[], DataFrame]) -> DataFrame:
     """``materialise(compute())``, after which the scratch folders that it took are removed."""
-    with ExitStack() as cleanup:
-        outer = _cleanup.set(cleanup)
-        try:
-            rows = compute()
-        finally:
-            _cleanup.reset(outer)
-        return materialise(rows)
+    outside = copy_context()
+    with passing_scratch():
+        return outside.run(materialise, compute())
 
 
 class Relay:

@@ -1,6 +1,11 @@
 """Tables kept current load by load must equal a computation over everything, and do less work."""
 
+import random
+from functools import reduce
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from fleetmotion.functions.clock import DAY_US, SECOND_US
 from fleetmotion.incremental.archive import RecordingArchive
@@ -9,6 +14,7 @@ from fleetmotion.incremental.retraction import RetractableMeans
 from fleetmotion.operators.classify import classify_readings
 from fleetmotion.plans import tables_sql
 from fleetmotion.schemas import CLASSIFIED_SCHEMA
+from fleetmotion.sinks import history
 from fleetmotion.sources.archive import read_readings, read_uploads
 from fleetmotion.sources.unpack import unpacked_folder
 from tests.support import assert_same_rows, reading, readings_frame, rows_of, run_sql
@@ -44,7 +50,32 @@ def test_a_late_reading_revises_only_its_bucket_and_the_successor(spark, tmp_pat
         resumed.apply(load, load_no)
     assert table.last_seconds == [3, 5, 2 * day, 5 * day]
     assert_same_rows(table.rows.values(), classify_readings(first.union(late), 0.5))
-    assert len(list(tmp_path.glob("ledger/data-*/day=5"))) == 1
+    assert resumed.ledger.history.last_written().count() == 6
+
+
+@pytest.mark.parametrize("other_series", [2, 20])
+def test_what_a_late_load_writes_does_not_grow_with_other_series(spark, tmp_path, other_series):
+    fleet = [reading(s * SECOND_US, label=str(n)) for n in range(other_series + 1) for s in range(30)]
+    table = RecordedTable()
+    classifier = IncrementalClassifier(spark, str(tmp_path), table.upsert, 0.5)
+    classifier.apply(readings_frame(spark, fleet), 0)
+    earlier = set(tmp_path.rglob("*.parquet"))
+    classifier.apply(readings_frame(spark, [reading(10 * SECOND_US, label="0")]), 1)
+    written = set(tmp_path.rglob("*.parquet")) - earlier
+    assert sum(pq.read_metadata(path).num_rows for path in written) == 30
+    assert table.last_seconds == [10, 11]
+
+
+def test_many_versions_of_the_same_chunks_equal_one_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "FOLDERS_PER_MERGE", 2)
+    noise, times = random.Random(3), [0, 1, 2, 598, 599, 600, 601, 1_300, 10**7]
+    loads = [{s: noise.randint(-9, 9) * 0.5**n for s in noise.sample(times, 4)} for n in range(6)]
+    table = RecordedTable()
+    classifier = IncrementalClassifier(spark, str(tmp_path), table.upsert)
+    for load_no, load in enumerate(loads):
+        classifier.apply(seconds(spark, load), load_no)
+    everything = reduce(DataFrame.union, [seconds(spark, load) for load in loads])
+    assert_same_rows(table.rows.values(), classify_readings(everything))
 
 
 def test_a_moved_threshold_revises_only_the_flags_that_it_passes(spark, tmp_path):
