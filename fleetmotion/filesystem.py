@@ -11,6 +11,9 @@ from pyarrow import NativeFile, RecordBatch
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
+# The ending of a file that a task is still writing.
+DRAFT_SUFFIX = ".fleetmotion-draft"
+
 # Hadoop's S3 settings, after "fs.s3a.", and what PyArrow calls them.
 _S3_OPTIONS = {
     "access.key": "access_key",
@@ -40,6 +43,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.getFileStatus(self._path).isDirectory()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -128,7 +134,7 @@ class TaskStorage:
 def replacing(system: arrow_fs.FileSystem, path: str) -> Iterator[NativeFile]:
     """Write a file from a task, so that it appears whole even if the task is lost or runs twice."""
     folder = posixpath.dirname(path)
-    draft = f"{folder}/.{uuid.uuid4().hex}"
+    draft = f"{folder}/.{uuid.uuid4().hex}{DRAFT_SUFFIX}"
     system.create_dir(folder)
     with system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
         yield stream

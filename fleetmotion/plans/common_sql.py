@@ -109,7 +109,8 @@ def csv_files(table: str) -> str:
     return f"""(
         SELECT *, {_fields('lines[1]')} AS header, header = {list(STANDARD_HEADER)} AS is_standard
         FROM (SELECT *, string_split(file_path, '/')[-1] AS file_name,
-                     list_filter(regexp_split_to_array(csv_text || chr(10), '\\r?\\n'),
+                     if(csv_text[1] = chr(65279), csv_text[2:], csv_text) AS unmarked,
+                     list_filter(regexp_split_to_array(unmarked || chr(10), '\\r?\\n'),
                                  lambda l: l <> '') AS lines
               FROM {table}))"""
 
@@ -145,7 +146,7 @@ LANDED_LINES = f"""(
 LANDED_READINGS = f"(SELECT * FROM {LANDED_LINES} WHERE file_path LIKE '%.csv')"
 
 UNIFIED_READINGS = f"""(
-    SELECT try_cast({_integer('fields[1]')} AS INTEGER) AS c0, nullif(fields[2], '') AS event_type,
+    SELECT {_integer('fields[1]')} AS c0, nullif(fields[2], '') AS event_type,
            nullif(fields[3], '') AS label, {_integer('fields[4]')} AS timestamp_us,
            {', '.join(f"{_number(f'fields[{i}]')} AS {c}" for i, c in enumerate(CHANNELS, 5))}
     FROM {data_lines('unified_files')})"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmotion.functions.clock import epoch_micros
 from fleetmotion.operators import reports
 from fleetmotion.plans.jerk import SLICE_END, SLICE_START
-from fleetmotion.schemas import TIME
+from fleetmotion.schemas import TIME, UNIFIED_SCHEMA
 from fleetmotion.sinks import csv_files
 from fleetmotion.sinks.file_table import publish
 from fleetmotion.sources.archive import read_manifest
@@ -78,4 +78,4 @@ def export_unified_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     target = scratch_folder(spark, "export")
     with unpacked(spark, data_dir, "landing_files") as landing:
         export = csv_files.export_unified(spark, landing, read_manifest(spark, data_dir), target)
-    return read_unified(spark, export).withColumnRenamed(TIME, "timestamp")
+    return read_unified(spark, export).withColumnRenamed(TIME, "timestamp").to(UNIFIED_SCHEMA)

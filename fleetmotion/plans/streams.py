@@ -34,10 +34,11 @@ from fleetmotion.workspace import materialise, scratch_folder
 def _drain(
     spark: SparkSession, data_dir: str, table: str, watch: Callable[[str, Pace], StreamingQuery]
 ) -> None:
-    """Let ``watch`` take in a file table in two triggers, so that the second revises the first."""
+    """Let ``watch`` take in a file table at the usual pace, but in at least two triggers."""
     half = math.ceil(read_table(spark, data_dir, table).count() / 2)
+    pace = Pace(files_per_trigger=min(max(half, 1), Pace.files_per_trigger), drain=True)
     with unpacked(spark, data_dir, table) as folder:
-        watch(folder, Pace(files_per_trigger=max(half, 1), drain=True)).awaitTermination()
+        watch(folder, pace).awaitTermination()
 
 
 def _backfill(spark: SparkSession, data_dir: str, kind: type[StreamJob]) -> DataFrame:

@@ -6,14 +6,16 @@ from operator import itemgetter
 from shutil import copyfileobj
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from fleetmotion.filesystem import SharedPath, TaskStorage, for_each_partition, replacing
 from fleetmotion.functions.csv_fields import quote
 from fleetmotion.functions.file_names import file_name
 from fleetmotion.operators.uploads import retag
-from fleetmotion.schemas import STANDARD_HEADER, TIME, UNIFIED_SCHEMA
+from fleetmotion.schemas import STANDARD_HEADER, TIME, UNIFIED_SCHEMA, extended
 from fleetmotion.sinks.file_table import publish
 from fleetmotion.sinks.snapshots import SnapshotLog
 from fleetmotion.sources.lines import read_lines
@@ -25,16 +27,25 @@ from fleetmotion.sources.recordings import (
     with_fault,
     with_field_texts,
 )
-from fleetmotion.sources.unified import CSV_DIALECT
 from fleetmotion.workspace import materialise
 
+# Quotes are escaped by doubling, and spaces belong to the text.
+CSV_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# A task hands on whole file texts once it holds this many bytes of them.
+TEXT_BATCH_BYTES = 16 * 1024 * 1024
+
 
 def export_unified(spark: SparkSession, folder: str, manifest: DataFrame, target: str) -> str:
     """Merge the files that ``manifest`` lists, whatever their extension, into one CSV data set.
 
     Each run writes a new version below ``target`` that replaces the last. Returns its folder.
     """
-    parsed = parse_lines(read_lines(spark, folder, pattern="*"))
+    parsed = parse_lines(read_lines(spark, folder, suffix=""))
     rows = retag(parsed.withColumn("file_name", file_name("file_path")), manifest)
     unified = rows.withColumns({"c0": F.expr("int(line_no - 1)"), "timestamp": F.col(TIME)})
     log = SnapshotLog(spark, target)
@@ -95,16 +106,19 @@ def with_file_text(files: DataFrame, folder: str, name: str) -> DataFrame:
     location = SharedPath(files.sparkSession, folder).qualified
     storage = TaskStorage.of(files.sparkSession)
 
-    @F.arrow_udf("string")
-    def text_of(paths: pa.Array) -> pa.Array:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = storage.open(location)
-        texts = []
-        for path in paths.to_pylist():
-            with system.open_input_file(f"{root}/{path}") as stream:
-                texts.append(stream.read())
-        return pa.array(texts, pa.string())
+        for batch in batches:
+            texts, held = [], 0
+            for end, path in enumerate(batch["file_path"].to_pylist(), start=1):
+                with system.open_input_file(f"{root}/{path}") as stream:
+                    texts.append(stream.read())
+                if (held := held + len(texts[-1])) >= TEXT_BATCH_BYTES or end == len(batch):
+                    rows = batch[end - len(texts) : end]
+                    yield rows.append_column(name, pa.array(texts, pa.string()))
+                    texts, held = [], 0
 
-    return files.withColumn(name, text_of("file_path"))
+    return files.mapInArrow(read, extended(files.schema, **{name: StringType()}))
 
 
 def _copy_files(files: DataFrame, source: str, destination: str) -> None:
@@ -130,14 +144,19 @@ def _write_files(lines: DataFrame, destination: str) -> None:
 
     def write(batches: Iterator[pa.RecordBatch]) -> None:
         system, root = storage.open(destination)
-        rows = (
-            row
-            for batch in batches
-            for row in zip(batch["file_path"].to_pylist(), batch["line"].to_pylist(), strict=True)
-        )
-        for path, group in groupby(rows, itemgetter(0)):
+        stretches = (stretch for batch in batches for stretch in _text_by_file(batch))
+        for path, group in groupby(stretches, itemgetter(0)):
             with replacing(system, f"{root}/{path}") as stream:
-                stream.writelines(f"{line}\n".encode() for _, line in group)
+                stream.writelines(text for _, text in group)
+
+    ended = lines.select("file_path", "line_no", F.concat("line", F.lit("\n")).alias("line"))
+    by_file = ended.repartition("file_path").sortWithinPartitions("file_path", "line_no")
+    for_each_partition(by_file, write)
+
 
-    by_file = lines.select("file_path", "line_no", "line").repartition("file_path")
-    for_each_partition(by_file.sortWithinPartitions("file_path", "line_no"), write)
+def _text_by_file(lines: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
+    """Each run of lines of one file as a single buffer."""
+    runs = pc.run_end_encode(lines["file_path"])
+    grouped = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], lines["line"])
+    texts = pc.binary_join(grouped, pa.scalar("", lines["line"].type))
+    return zip(runs.values.to_pylist(), (text.as_buffer() for text in texts), strict=True)

@@ -5,17 +5,18 @@ would be read shifted. Reading lines instead lets one scan serve any number of l
 
 Every frame here has the columns ``file_path`` (relative to the folder), ``event_type``, ``header``
 (the names), ``positions`` (where each standard name stands in it, or -1), ``is_standard``,
-``line_no`` and ``line``. Blank lines are skipped, and the header itself is line 0.
+``line_no`` and ``line``. Lines end in LF or CRLF. A leading byte-order mark and empty lines are
+skipped, and the header itself is line 0.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetmotion.filesystem import SharedPath
 from fleetmotion.functions.csv_fields import field_texts
 from fleetmotion.functions.file_names import event_type_from_path, relative_path
 from fleetmotion.schemas import STANDARD_HEADER
-from fleetmotion.workspace import materialise
+from fleetmotion.sources.tree import FileTree, needs_mirror
+from fleetmotion.workspace import materialise, scratch_folder
 
 # A file of up to this size is read as one value; a larger one is split among tasks.
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
@@ -23,30 +24,34 @@ WHOLE_FILE_BYTES = 8 * 1024 * 1024
 FILE_COLUMNS = ("file_path", "event_type", "header", "positions", "is_standard")
 
 
-def folder_options(pattern: str, recursive: bool = True) -> dict[str, str]:
-    """Reader options that select the files whose names match a glob ``pattern``."""
-    return {"pathGlobFilter": pattern, "recursiveFileLookup": str(recursive).lower()}
-
-
 def read_lines(
     spark: SparkSession,
     folder: str,
-    pattern: str = "*.csv",
+    suffix: str = ".csv",
     recursive: bool = True,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """The lines of the files below ``folder``. Small files, the usual case, need no shuffle."""
-    root = SharedPath(spark, folder).qualified
-    options = folder_options(pattern, recursive)
-    files = spark.read.format("binaryFile").options(**options).load(root)
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    lines = _lines_of_whole_files(files.where(is_small), root)
-    if files.where(~is_small).isEmpty():
+    """The lines of the files below ``folder`` whose names end in ``suffix``.
+
+    Small files with ordinary names, the usual case, take one scan and no shuffle.
+    """
+    tree = FileTree(spark, folder, suffix, recursive)
+    is_large = F.col("size_bytes") > whole_file_bytes
+    unusual = tree.files().where(is_large | needs_mirror(F.col("file_path")))
+    if any_unusual := not unusual.isEmpty():
+        tree.mirror_to(scratch_folder(spark, "mirror"), unusual)
+    is_small = F.col("file_size") <= whole_file_bytes
+    contents = tree.scan(lambda: spark.read.format("binaryFile"))
+    lines = of_whole_files(contents.where(is_small), tree.root)
+    if not any_unusual or unusual.where(is_large).isEmpty():
         return lines
-    # Stored, because a second scan could be split differently once executors have come or gone.
-    text = spark.read.options(**options).text(root, lineSep="\n").where(~is_small)
-    large = materialise(with_serial(block_lines(text)))
-    return lines.unionByName(number_lines(large, materialise(index_blocks(large, root))))
+    text = tree.scan(lambda: text_reader(spark))
+    return lines.unionByName(of_split_files(text.where(~is_small), tree.root))
+
+
+def text_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that splits files among tasks. It drops a byte-order mark by itself."""
+    return spark.read.format("text").option("lineSep", "\n")
 
 
 def _describe_files(rows: DataFrame, root: str) -> DataFrame:
@@ -64,10 +69,12 @@ def _describe_files(rows: DataFrame, root: str) -> DataFrame:
     )
 
 
-def _lines_of_whole_files(files: DataFrame, root: str) -> DataFrame:
+def of_whole_files(files: DataFrame, root: str) -> DataFrame:
+    """The lines of files that are given by their ``url`` and whole ``content``."""
+    text = "string(IF(substring(content, 1, 3) = X'EFBBBF', substring(content, 4), content))"
     texts = files.selectExpr(
-        "_metadata.file_path AS url",
-        r"array_remove(split(replace(string(content) || '\n', '\r\n', '\n'), '\n'), '') AS lines",
+        "url",
+        rf"array_remove(split(replace({text} || '\n', '\r\n', '\n'), '\n'), '') AS lines",
         "get(lines, 0) AS header_line",
     )
     # A plain posexplode would make Spark split every file a second time to skip the blank ones.
@@ -79,22 +86,19 @@ def _lines_of_whole_files(files: DataFrame, root: str) -> DataFrame:
     )
 
 
-def block_lines(text: DataFrame) -> DataFrame:
-    """The non-blank lines of a text scan, with their file's ``url`` and their ``block`` in it."""
-    return text.selectExpr(
-        "_metadata.file_path AS url",
-        "_metadata.file_block_start AS block",
-        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-    ).where("line <> ''")
-
-
-def with_serial(lines: DataFrame) -> DataFrame:
-    """Add ``serial``, which rises by one from line to line of a block, in a retried task too."""
-    return lines.withColumn("serial", F.monotonically_increasing_id())
+def of_split_files(text: DataFrame, root: str) -> DataFrame:
+    """The lines of a ``FileTree`` scan by ``text_reader``. No join key holds more than a block."""
+    line = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"
+    filled = text.selectExpr("url", "block", line).where("line <> ''")
+    # Stored, because a second scan could be split differently once executors have come or gone.
+    lines = materialise(filled.withColumn("serial", F.monotonically_increasing_id()))
+    numbered = lines.join(materialise(_index_blocks(lines, root)), ["url", "block"])
+    line_no = "lines_before + serial - first_serial AS line_no"
+    return numbered.selectExpr(*FILE_COLUMNS, line_no, "line")
 
 
-def index_blocks(lines: DataFrame, root: str) -> DataFrame:
-    """One row per block of ``with_serial``: its file's description and the lines before it."""
+def _index_blocks(lines: DataFrame, root: str) -> DataFrame:
+    """One row per block: its file's description and the number of lines before it."""
     in_file = Window.partitionBy("url").orderBy("block")
     blocks = (
         lines.groupBy(F.xxhash64("url"), "block", "url")
@@ -112,9 +116,3 @@ def index_blocks(lines: DataFrame, root: str) -> DataFrame:
     )
     described = _describe_files(blocks, root)
     return described.select("url", "block", "first_serial", "lines_before", *FILE_COLUMNS)
-
-
-def number_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Join lines with ``index_blocks`` of them. No join key holds more than one block's lines."""
-    line_no = "lines_before + serial - first_serial AS line_no"
-    return lines.join(blocks, ["url", "block"]).selectExpr(*FILE_COLUMNS, line_no, "line")

@@ -1,58 +1,95 @@
-"""Listing the recordings in a folder tree."""
+"""Listing the files of a folder tree, whatever they are called.
 
+Spark's file sources pass over empty files and over names that start with ``.`` or ``_``, which all
+matter here. So tasks list the tree. Each follows subfolders until its budget is spent, and the
+folders that remain are dealt out again, so a small tree takes one pass and a large one fans out.
+"""
+
+from collections import deque
 from collections.abc import Iterator
+from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetmotion.filesystem import SharedPath, TaskStorage
+from fleetmotion.filesystem import DRAFT_SUFFIX, SharedPath, TaskStorage
 from fleetmotion.functions.file_names import event_type_from_path, file_name, name_stamp
+from fleetmotion.workspace import materialise
+
+# A task stops descending after this many entries. Opening a folder counts as a hundred.
+ENTRIES_PER_TASK = 10_000
+_FOLDER_COST = 100
+
+_ENTRIES = pa.schema(
+    {
+        "file_path": pa.string(),
+        "is_folder": pa.bool_(),
+        "size_bytes": pa.int64(),
+        "modified_at": pa.timestamp("us", "UTC"),
+    }
+)
+
+
+def list_files(
+    spark: SparkSession, folder: str, recursive: bool = True, budget: int = ENTRIES_PER_TASK
+) -> DataFrame:
+    """One row per file: its ``file_path`` below the folder, ``size_bytes`` and ``modified_at``."""
+    root, storage = SharedPath(spark, folder).qualified, TaskStorage.of(spark)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = storage.open(root)
+        spent = 0
+        for given in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            pending = deque([FileInfo(f"{base}/{given}".rstrip("/"), FileType.Directory)])
+            while pending:
+                found = _without_by_products(system.get_file_info(FileSelector(pending.pop().path)))
+                yield from _rows([entry for entry in found if entry.is_file], base)
+                pending.extendleft(e for e in found if recursive and e.type == FileType.Directory)
+                if (spent := spent + _FOLDER_COST + len(found)) >= budget:
+                    break
+            yield from _rows(list(pending), base)
+
+    folders, passes = spark.sql("SELECT '' AS file_path"), []
+    while True:
+        passes.append(materialise(folders.mapInArrow(walk, from_arrow_schema(_ENTRIES))))
+        unopened = passes[-1].where("is_folder")
+        if unopened.isEmpty():
+            return reduce(DataFrame.union, passes).where("NOT is_folder").drop("is_folder")
+        folders = unopened.repartition(spark.sparkContext.defaultParallelism)
 
 
 def list_recordings(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
-    """One row per ``*.csv`` file: its relative path, what its name says, its size and its time.
-
-    Spark's file sources pass over empty files, which matter here: an empty upload still replaces
-    an earlier one. So tasks list the tree, each taking a share of the top-level subfolders. As in
-    those sources, names that start with ``.`` or ``_`` are unfinished uploads and do not count.
-    """
-    root = SharedPath(spark, folder).qualified
-    top = spark.sql("SELECT '' file_path, true is_folder, 0L size_bytes, 0L modified_us")
-    entries = _open_folders(top, root, recursive=False)
-    if recursive:
-        shared = entries.repartition(spark.sparkContext.defaultParallelism, "file_path")
-        entries = _open_folders(shared, root, recursive=True)
-    return entries.where("NOT is_folder AND endswith(file_path, '.csv')").select(
-        "file_path",
-        file_name("file_path").alias("file_name"),
-        event_type_from_path("file_path").alias("event_type"),
-        name_stamp("file_path").alias("name_stamp"),
-        "size_bytes",
-        F.timestamp_micros("modified_us").alias("modified_at"),
+    """One row per ``*.csv`` file: its relative path, what its name says, its size and its time."""
+    return (
+        list_files(spark, folder, recursive)
+        .where(F.col("file_path").endswith(".csv"))
+        .select(
+            "file_path",
+            file_name("file_path").alias("file_name"),
+            event_type_from_path("file_path").alias("event_type"),
+            name_stamp("file_path").alias("name_stamp"),
+            "size_bytes",
+            "modified_at",
+        )
     )
 
 
-def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
-    """Replace the folders among ``entries``, which lie below ``root``, by their contents."""
-    storage = TaskStorage.of(entries.sparkSession)
+def _without_by_products(entries: list[FileInfo]) -> list[FileInfo]:
+    """Leave out Hadoop's checksums of the other entries, and what a lost task of ours left."""
+    checksums = {f".{entry.base_name}.crc" for entry in entries}
+    return [e for e in entries if e.base_name not in checksums and not e.path.endswith(DRAFT_SUFFIX)]
 
-    def open_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = storage.open(root)
-        for batch in batches:
-            yield batch.filter(pc.invert(batch["is_folder"]))
-            for folder in batch["file_path"].filter(batch["is_folder"]).to_pylist():
-                selector = FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive)
-                found = system.get_file_info(selector)
-                columns = [
-                    [entry.path[len(base) + 1 :] for entry in found],
-                    [entry.type == FileType.Directory for entry in found],
-                    [entry.size or 0 for entry in found],
-                    [(entry.mtime_ns or 0) // 1000 for entry in found],
-                ]
-                yield pa.record_batch(columns, schema=batch.schema)
-
-    opened = entries.mapInArrow(open_each, entries.schema)
-    return opened.where("file_path NOT RLIKE '(^|/)[._]'")
+
+def _rows(entries: list[FileInfo], base: str) -> Iterator[pa.RecordBatch]:
+    for some in batched(entries, ENTRIES_PER_TASK):
+        columns = [
+            [entry.path[len(base) + 1 :] for entry in some],
+            [not entry.is_file for entry in some],
+            [entry.size or 0 for entry in some],
+            [(entry.mtime_ns or 0) // 1000 for entry in some],
+        ]
+        yield pa.record_batch(columns, schema=_ENTRIES)

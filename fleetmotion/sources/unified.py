@@ -1,38 +1,37 @@
 """Unified CSV files: ten columns by position, with the event type as one of them."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetmotion.functions.csv_fields import to_integer, to_number, to_text
+from fleetmotion.filesystem import SharedPath
+from fleetmotion.functions.csv_fields import split_fields, to_integer, to_number, to_text, unquote
+from fleetmotion.functions.values import computed_once
 from fleetmotion.operators.buckets import with_finite
-from fleetmotion.schemas import CHANNELS, SERIES, TIME, UNIFIED_SCHEMA, schema_of
-
-# Quotes are escaped by doubling, and spaces belong to the text.
-CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
+from fleetmotion.schemas import CHANNELS, SERIES, TIME
+from fleetmotion.sources.lines import read_lines
+
+# The column and the conversion for each field, in order. ``c0`` is the row counter.
+_FIELDS = {
+    "c0": to_integer,
+    **dict.fromkeys(SERIES, to_text),
+    TIME: to_integer,
+    **dict.fromkeys(CHANNELS, to_number),
 }
 
 
-def load_unified(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Readings with their row counter ``c0``, through a batch or a stream reader.
-
-    Fields are read as text and typed afterwards, by the same strict rules as recordings.
-    """
-    as_text = schema_of((UNIFIED_SCHEMA.names, StringType()))
-    fields = reader.schema(as_text).options(**CSV_DIALECT).csv(path)
-    typed = fields.select(
-        to_integer("c0").try_cast("int").alias("c0"),
-        *[to_text(name).alias(name) for name in SERIES],
-        to_integer("timestamp").alias(TIME),
-        *[to_number(name).alias(name) for name in CHANNELS],
-    )
-    return with_finite(typed)
+def parse_unified(lines: DataFrame) -> DataFrame:
+    """One reading per data line, cut and typed by the same rules as the lines of recordings."""
+    split = lines.where("line_no > 0").select(computed_once(split_fields("line")).alias("fields"))
+    raw = split.select(*[F.get("fields", at).alias(name) for at, name in enumerate(_FIELDS)])
+    texts = raw.withColumns({name: unquote(name) for name in _FIELDS})
+    return with_finite(texts.withColumns({name: typed(name) for name, typed in _FIELDS.items()}))
 
 
 def read_unified(spark: SparkSession, path: str) -> DataFrame:
-    """The readings in a unified CSV file, or in a folder of them."""
-    return load_unified(spark.read, path)
+    """The readings in a unified CSV file, or in all files of a folder."""
+    shared = SharedPath(spark, path)
+    if shared.is_folder():
+        return parse_unified(read_lines(spark, path, suffix=""))
+    folder, _, name = shared.qualified.rpartition("/")
+    lines = read_lines(spark, folder, suffix=name, recursive=False)
+    return parse_unified(lines.where(F.col("file_path") == name))

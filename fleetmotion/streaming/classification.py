@@ -9,7 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetmotion.incremental.classifier import IncrementalClassifier
 from fleetmotion.sinks.classified import ClassifiedStore
 from fleetmotion.sinks.snapshots import SnapshotLog
-from fleetmotion.sources.unified import load_unified
+from fleetmotion.sources.tree import FileTree
+from fleetmotion.sources.unified import parse_unified
+from fleetmotion.streaming.folders import watch_lines
 from fleetmotion.streaming.job import Pace, StreamJob
 from fleetmotion.streaming.landing import LandingWatcher
 
@@ -53,7 +55,12 @@ class ClassificationStream(StreamJob):
 
     def watch_unified(self, folder: str, pace: Pace) -> StreamingQuery:
         """Start on a folder of unified CSV files."""
-        return self.start(load_unified(pace.reader(self.spark), folder), pace)
+        classify = self._classifier()
+
+        def on_trigger(lines: DataFrame, batch_no: int) -> None:
+            classify(parse_unified(lines), batch_no)
+
+        return watch_lines(FileTree(self.spark, folder, ""), self._progress, pace, on_trigger)
 
     def read(self) -> DataFrame:
         return self.store.table.read()

@@ -6,20 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType
 
-from fleetmotion.filesystem import SharedPath
 from fleetmotion.functions.file_names import file_name
 from fleetmotion.schemas import CHANNELS, TIME, schema_of
 from fleetmotion.sinks.file_table import FileTable
-from fleetmotion.sources.lines import (
-    block_lines,
-    folder_options,
-    index_blocks,
-    number_lines,
-    with_serial,
-)
 from fleetmotion.sources.recordings import parse_lines
+from fleetmotion.sources.tree import FileTree
+from fleetmotion.streaming.folders import watch_lines
 from fleetmotion.streaming.job import Pace
-from fleetmotion.workspace import materialised
 
 REFUSED_SCHEMA = schema_of((["file_path"], StringType()), (["header"], ArrayType(StringType())))
 
@@ -42,22 +35,18 @@ class LandingWatcher:
     def __init__(self, spark: SparkSession, folder: str):
         self.refused = FileTable(spark, f"{folder}/refused_files", REFUSED_SCHEMA)
         self._spark = spark
-        self._checkpoint = f"{folder}/checkpoint"
+        self._folder = folder
 
     def start(
         self, landing: str, pace: Pace, consume: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Watch ``landing``. After a restart, ``consume`` may see its last batch number again."""
-        root = SharedPath(self._spark, landing).qualified
 
-        def on_trigger(batch: DataFrame, batch_no: int) -> None:
-            lines = with_serial(batch)
-            with materialised(index_blocks(lines, root)) as blocks:
-                self.refused.append(blocks.where("NOT is_standard AND lines_before = 0"), batch_no)
-                consume(parse_lines(number_lines(lines, blocks.where("is_standard"))), batch_no)
+        def on_trigger(lines: DataFrame, batch_no: int) -> None:
+            self.refused.append(lines.where("NOT is_standard AND line_no = 0"), batch_no)
+            consume(parse_lines(lines.where("is_standard")), batch_no)
 
-        text = pace.reader(self._spark).options(**folder_options("*.csv")).text(root, lineSep="\n")
-        return pace.writer(block_lines(text), self._checkpoint).foreachBatch(on_trigger).start()
+        return watch_lines(FileTree(self._spark, landing, ".csv"), self._folder, pace, on_trigger)
 
 
 class RecordingIngest:

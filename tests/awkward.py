@@ -31,6 +31,8 @@ HOUR_US = 60 * MINUTE_US
 
 ODD_LABELS = ["1", "1 ", " 1", "", None, "10", "2", 'so "soft", wet', "試験"]
 ODD_LABELS += ["\U0001f69a" * 50, "x" * 51]
+# Spark's own readers skip the first three and the last, and fail on the colon.
+UNUSUAL_PATHS = ("_1.csv", "_depot/a_2.csv", ".x_3.csv", "a 16:52_4.csv", f"_ü/{'n' * 240}_5.csv")
 UNIFIED_HEADER = ("", "event_type", "label", "timestamp", *CHANNELS)
 
 
@@ -149,6 +151,8 @@ def _landing_files() -> list[tuple]:
         "old/run_1.csv": csv_text(drive(49, SLICE + 9 * DAY_US, 9)),
         "backup_1.csv.bak": csv_text(drive(50, SLICE, 9)),
         "upper_1.CSV": csv_text(drive(51, SLICE, 9)),
+        "marked_1.csv": "\ufeff" + csv_text(drive(53, SLICE, 30, label="a\rb")) + "   \n",
+        **{path: csv_text(drive(60 + n, SLICE, 25)) for n, path in enumerate(UNUSUAL_PATHS)},
     }
     times = {"run_3.csv": MIDNIGHT - SECOND_US, "plain.csv": SLICE - 20 * DAY_US}
     return [
@@ -161,10 +165,13 @@ def _unified_files() -> list[tuple]:
     rows = awkward_readings()
     texts = [csv_text(rows[:700], UNIFIED_HEADER), "", ",".join(UNIFIED_HEADER)]
     texts += ["\n" + csv_text(rows[650:1_200], UNIFIED_HEADER, "\r\n") + DAMAGED_LINES]
-    return [(f"unified-{n}.csv", SLICE - n * 9 * DAY_US, text) for n, text in enumerate(texts)]
+    named = {f"unified-{n}.csv": text for n, text in enumerate(texts)}
+    for n, name in enumerate(["_export", ".export.csv", "export 16:52.csv"]):
+        named[name] = "\ufeff" + csv_text(drive(70 + n, SLICE, 25, label="a\rb"), UNIFIED_HEADER)
+    return [(name, SLICE - n * 9 * DAY_US, text) for n, (name, text) in enumerate(named.items())]
 
 
-def _write(folder: Path, contents: dict[str, list]) -> str:
+def write_tables(folder: Path, contents: dict[str, list]) -> str:
     for name, schema in TABLES.items():
         rows = [
             row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True))
@@ -183,6 +190,8 @@ def write_awkward_tables(folder: Path) -> str:
         "extra_x.csv": "Extra",
         "run_3.csv": "run",
         "never_sent_1.csv": "never_sent",
+        "marked_1.csv": "marked",
+        **{path.rpartition("/")[2]: "unusual" for path in UNUSUAL_PATHS},
     }
     contents = {
         "readings": awkward_readings(),
@@ -191,19 +200,28 @@ def write_awkward_tables(folder: Path) -> str:
         "landing_files": _landing_files(),
         "unified_files": _unified_files(),
     }
-    return _write(folder, contents)
+    return write_tables(folder, contents)
+
+
+def _tame_readings() -> list[dict]:
+    return drive(1, SLICE, 200) + drive(2, SLICE, 61, label="1")[::2] + drive(3, SLICE, 30, label="1")
+
+
+def write_tame_tables(folder: Path) -> str:
+    """Three ordinary drives."""
+    return write_tables(folder, {"readings": _tame_readings(), "recordings": _uploads()})
 
 
 def write_extreme_tables(folder: Path) -> str:
-    """An ordinary drive, among the greatest and least numbers that the columns can hold."""
-    rows = drive(1, SLICE, 200) + drive(2, SLICE, 60, label="1")
+    """The same drives, among the greatest and least numbers that the columns can hold."""
+    rows = _tame_readings()
     for number in (2**63 - 1, 2**63 - 2, -(2**63), 1 - 2**63, SLICE * 1_000):
         rows.append(reading(number, recording_id=number))
         rows.append(rows[0] | {"timestamp_us": number, "row_index": number, "accel_x": -1.0})
     for second, value in enumerate([1.7e308, -1.7e308, 1e200, 5e-324, 1.0]):
         rows.append(reading(SLICE + second * SECOND_US, **dict.fromkeys(CHANNELS, value)))
-    return _write(folder, {"readings": rows, "recordings": _uploads()})
+    return write_tables(folder, {"readings": rows, "recordings": _uploads()})
 
 
 def write_empty_tables(folder: Path) -> str:
-    return _write(folder, {})
+    return write_tables(folder, {})

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from fleetmotion.session import build_session
-from tests.awkward import write_awkward_tables, write_empty_tables, write_extreme_tables
+from tests import awkward
 
 
 @pytest.fixture(scope="session")
@@ -27,13 +27,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+class DataDirs(dict):
+    """Data folders by name. Any name that is not listed is a sample archive in TEST_DATA_DIR."""
+
+    def __missing__(self, name: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR does not name the folder of the sample archives")
+        return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Data folders by name: the sample archives, and three that the tests build."""
-    root = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        **{name: str(root / name) for name in ("sf0.001", "sf0.01", "sf0.1")},
-        "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
-        "extreme": write_extreme_tables(tmp_path_factory.mktemp("extreme")),
-        "empty": write_empty_tables(tmp_path_factory.mktemp("empty")),
-    }
+def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> DataDirs:
+    """Four data folders that the tests build, and the sample archives."""
+    return DataDirs(
+        awkward=awkward.write_awkward_tables(tmp_path_factory.mktemp("awkward")),
+        tame=awkward.write_tame_tables(tmp_path_factory.mktemp("tame")),
+        extreme=awkward.write_extreme_tables(tmp_path_factory.mktemp("extreme")),
+        empty=awkward.write_empty_tables(tmp_path_factory.mktemp("empty")),
+    )

@@ -1,21 +1,23 @@
 """Reading, repairing and exporting folders of CSV files. All damage in them is made up."""
 
 import csv
+import re
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
+from fleetmotion.filesystem import DRAFT_SUFFIX, TaskStorage
 from fleetmotion.operators import reports
 from fleetmotion.sinks import csv_files
 from fleetmotion.sources.lines import read_lines
-from fleetmotion.sources.listing import list_recordings
+from fleetmotion.sources.listing import list_files, list_recordings
 from fleetmotion.sources.recordings import audit_headers, read_recordings
 from fleetmotion.sources.unified import read_unified
 from fleetmotion.sources.unpack import unpack_files, unpacked_folder
-from tests.awkward import FILES, csv_text, drive
-from tests.support import assert_same_rows, write_files
+from tests.awkward import FILES, UNIFIED_HEADER, UNUSUAL_PATHS, csv_text, drive
+from tests.support import HEADER, assert_same_rows, write_files
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +33,10 @@ def contents(folder) -> dict[str, bytes]:
 def test_labels_equal_those_that_pythons_csv_module_reads(spark, landing):
     expected = []
     for name, text in contents(landing).items():
-        header, *lines = [row for row in csv.reader(text.decode().splitlines()) if row] or [[]]
+        # Python's module takes a lone CR for a line ending, so it sees a stand-in.
+        plain = re.sub("\r(?!\n)", "␍", text.decode("utf-8-sig"))
+        header, *lines = [row for row in csv.reader(plain.splitlines()) if row] or [[]]
+        lines = [[field.replace("␍", "\r") for field in line] for line in lines]
         if name.endswith(".csv"):
             records = [dict(zip(header, line, strict=False)) for line in lines]
             expected += [(name, record.get("label") or None) for record in records]
@@ -46,14 +51,77 @@ def test_files_split_among_tasks_read_like_whole_ones(spark, landing):
     assert_same_rows(split, read_lines(spark, landing))
 
 
-def test_subfolders_are_optional_and_unfinished_uploads_ignored(spark, tmp_path):
-    text = csv_text(drive(1, 0, 1))
-    names = ("a_1.csv", "deep/er/b_2.csv", ".c_3.csv", "_temporary/d_4.csv", "e_5.csv.bak")
-    folder = write_files(tmp_path / "in box", dict.fromkeys(names, text))
-    for recursive, expected in ((True, names[:2]), (False, names[:1])):
+def test_every_csv_name_counts_and_subfolders_are_optional(spark, tmp_path):
+    names = ("a_1.csv", "deep/er/b_2.csv", "c._COPYING_/d_3.csv", *UNUSUAL_PATHS)
+    files = dict.fromkeys([*names, "e_5.csv.bak", "_f.txt"], csv_text(drive(1, 0, 1)))
+    folder = write_files(tmp_path / "_in box", files)
+    for recursive in (True, False):
         for read in (list_recordings, read_recordings):
             found = read(spark, folder, recursive).select("file_path")
-            assert_same_rows(found, [(name,) for name in expected])
+            assert_same_rows(found, [(name,) for name in names if recursive or "/" not in name])
+
+
+def test_a_tree_under_one_top_folder_is_listed_by_several_tasks(spark, tmp_path):
+    names = [f"top/depot_{depot}/week_{week}/a_1.csv" for depot in range(6) for week in range(3)]
+    listed = list_files(spark, write_files(tmp_path, dict.fromkeys(names, "")), budget=150)
+    assert_same_rows(listed.select("file_path"), zip(names))
+    assert listed.selectExpr("input_file_name()").distinct().count() > 3
+
+
+def test_checksums_and_drafts_of_lost_tasks_are_not_data(spark, tmp_path):
+    names = ("a", ".b.crc", ".a.crc", f".c{DRAFT_SUFFIX}")
+    listed = list_files(spark, write_files(tmp_path, dict.fromkeys(names, "")))
+    assert_same_rows(listed.select("file_path"), zip(names[:2]))
+
+
+@pytest.mark.parametrize("whole_file_bytes", [10, 10_000])
+def test_a_byte_order_mark_is_dropped_at_any_size(spark, tmp_path, whole_file_bytes):
+    folder = write_files(tmp_path, {"a_1.csv": f"\ufeff{HEADER}\n\ufeff7\n"})
+    lines = read_lines(spark, folder, whole_file_bytes=whole_file_bytes)
+    assert_same_rows(lines.select("is_standard", "line"), [(True, HEADER), (True, "\ufeff7")])
+
+
+def test_unified_lines_follow_the_rules_of_recordings(spark, tmp_path):
+    text = ",".join(UNIFIED_HEADER) + "\n3000000000,stop,a\rb,5,1,2,3,4,5,6\n   \n\r\n"
+    folder = write_files(tmp_path, {"_one": text, "other_one": ""})
+    expected = [(3_000_000_000, "stop", "a\rb", 5, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0), (None,) * 10]
+    for path in (folder, f"{folder}/_one"):
+        assert_same_rows(read_unified(spark, path), expected)
+
+
+def test_a_lone_carriage_return_and_a_line_of_spaces_survive_the_export(spark, tmp_path):
+    files = {"a_1.csv": f"{HEADER}\n3000000000,5,1,2,3,4,5,6,a\rb\n   \n"}
+    manifest = spark.sql("SELECT 'a_1.csv' AS file_name, 'stop' AS event_type")
+    landing, target = write_files(tmp_path / "in", files), str(tmp_path / "out")
+    export = read_unified(spark, csv_files.export_unified(spark, landing, manifest, target))
+    expected = [(0, "stop", "a\rb", 5, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0), (1, "stop", *[None] * 8)]
+    assert_same_rows(export, expected)
+
+
+def test_file_texts_are_handed_on_in_batches_of_bounded_size(spark, tmp_path, monkeypatch):
+    files = {f"{n}.csv": str(n) * 60 for n in range(5)}
+    paths = pa.record_batch({"file_path": list(files)})
+    listed = spark.createDataFrame(pa.table(paths))
+    monkeypatch.setattr(csv_files, "TEXT_BATCH_BYTES", 100)
+    monkeypatch.setattr(listed, "mapInArrow", lambda read, _: list(read(iter([paths]))))
+    batches = csv_files.with_file_text(listed, write_files(tmp_path, files), "text")
+    assert [len(batch) for batch in batches] == [2, 2, 1]
+    assert_same_rows(pa.Table.from_batches(batches), files.items())
+
+
+def test_tasks_get_the_sessions_storage_settings(spark):
+    # The endpoints and the key are made up for the test.
+    settings = {"endpoint": "s3.example", "bucket.own.endpoint": "own.example", "secret.key": "k"}
+    hadoop = spark._jsc.hadoopConfiguration()
+    for name, value in settings.items():
+        hadoop.set(f"fs.s3a.{name}", value)
+    storage = TaskStorage.of(spark)
+    for name in settings:
+        hadoop.unset(f"fs.s3a.{name}")
+    general = {"secret_key": "k", "endpoint_override": "s3.example", "scheme": "https"}
+    assert storage.s3_options("other") == general
+    assert storage.s3_options("own") == general | {"endpoint_override": "own.example"}
+    assert "secret" not in repr(storage)
 
 
 def test_report_is_ordered_and_leaves_views_behind(spark, landing):
