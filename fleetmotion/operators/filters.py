@@ -61,18 +61,32 @@ def lowpass_buckets(
 ) -> DataFrame:
     """Bucket means after each reading is replaced by its series' mean within ``reach_us``.
 
-    A sliding frame would add up its rows anew for every row. The difference of two running sums
-    costs the same per row however dense the series is.
+    A sliding frame would add up its rows anew for every row, and the difference of two running sums
+    would let one spike spoil all later means. Instead, anchors are set one window apart. Each
+    window touches one, and is the sum of two running sums that lead away from that anchor.
     """
+    width = 2 * reach_us + 1
     timeline = Timeline(SERIES, TIME, max(40 * reach_us, SECOND_US))
-    by_offset = Window.partitionBy(CHUNK, *SERIES).orderBy(OFFSET)
-    through = by_offset.rangeBetween(Window.unboundedPreceding, reach_us)
-    before = by_offset.rangeBetween(Window.unboundedPreceding, -reach_us - 1)
-    totals = [name for name in total_fields(channels).names if name != "n_readings"]
     instants = timed(readings).groupBy(*SERIES, TIME).agg(*channel_totals(channels))
-    nearby = timeline.with_halo(instants, reach_us, reach_us).withColumns(
-        {c: F.sum(c).over(through) - F.zeroifnull(F.sum(c).over(before)) for c in totals}
+    past_anchor, lead = F.pmod(OFFSET, F.lit(width)), F.col("lead")
+    anchored = (
+        timeline.with_halo(instants, reach_us, reach_us)
+        .repartition(CHUNK, *SERIES)
+        .withColumn("lead", F.explode(F.array(past_anchor, past_anchor - width)))
+        .withColumn("anchor", F.col(OFFSET) - lead)
     )
+
+    def outwards(name: str, side: Column, order: Column) -> Column:
+        around = Window.partitionBy(CHUNK, *SERIES, "anchor").orderBy(order)
+        reached = around.rangeBetween(Window.unboundedPreceding, reach_us)
+        return F.zeroifnull(F.sum(F.when(side, F.col(name))).over(reached))
+
+    totals = {
+        name: outwards(name, lead < 0, lead.desc()) + outwards(name, lead >= 0, lead.asc())
+        for name in total_fields(channels).names
+        if name != "n_readings"
+    }
+    nearby = anchored.withColumns(totals).where(lead.between(-reach_us - 1, reach_us - 1))
     means = [
         F.expr(f"try_divide(sum(n_readings * {name}), sum(nvl2({name}, n_readings, 0))) AS {name}")
         for name in channels
