@@ -4,38 +4,49 @@ import importlib.util
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
+import duckdb
 import pyarrow as pa
 import pytest
 
 from fleetmotion.plans.catalog import PLANS
+from tests.awkward import SLICE
 from tests.support import assert_same_rows, run_sql
 
 # Raw jerk and spectral power are tiny, so they get no absolute tolerance to speak of.
 TINY_VALUES = ("jerk", "spectrum", "report", "explore")
 
-# Without input, these still list their statistics while a SQL GROUP BY does not, or vice versa.
+# Without input, these still list their statistics while a SQL GROUP BY does not.
 DIFFER_WHEN_EMPTY = {
     "profile_readings": 9,
     "profile_jerk": 3,
     "stream_batch_profile": 6,
     "explore_unified_csv": 17,
-    "flag_shares": 0,
 }
 
-PRONE_TO_OVERFLOW = (
-    "activity_span",
-    "peak_jerk_by_series",
-    "sampling_faults",
-    "lowpass_classify",
-    "resample_uniform",
-    "segment_recordings",
-    "overlapping_recordings",
-    "sink_database_append",
-    "stream_sliding_roughness",
-    "cluster_motion_regimes",
-    "learn_manoeuvre_detector",
-    "learn_hidden_motion_states",
-)
+_ORDINARY_RECORDING = f"recording_id = {2**40 + 2}"
+
+# For plans that are prone to overflow: the rows, or the columns of them, that extreme numbers in
+# other readings must leave as they are. Models learn from all rows, so only their keys are fixed.
+UNTOUCHED_BY_EXTREMES = {
+    "activity_span": ("count(*)", "n_readings >= 260"),
+    "peak_jerk_by_series": ("*", "label = '1'"),
+    "sampling_faults": ("*", _ORDINARY_RECORDING),
+    "lowpass_classify": (
+        "date_timestamp, label, accel_x, gyro_yaw",
+        f"label = '1' OR epoch_us(date_timestamp) BETWEEN {SLICE + 5_000_000} AND {SLICE + 10**7}",
+    ),
+    "resample_uniform": ("*", _ORDINARY_RECORDING),
+    "segment_recordings": ("*", _ORDINARY_RECORDING),
+    "overlapping_recordings": ("*", f"recording_a = {2**40 + 2}"),
+    "sink_database_append": ("* EXCLUDE (is_turning_left, is_turning_right)", "label = '1'"),
+    "stream_sliding_roughness": (
+        "*",
+        f"epoch_us(period_start) BETWEEN {SLICE + 5_000_000} AND {SLICE + 10**7}",
+    ),
+    "cluster_motion_regimes": ("date_timestamp, label", "label = '1'"),
+    "learn_manoeuvre_detector": ("date_timestamp, score BETWEEN 0 AND 1", _ORDINARY_RECORDING),
+    "learn_hidden_motion_states": ("date_timestamp, state IS NULL", _ORDINARY_RECORDING),
+}
 
 
 def sql_of(name: str) -> str | None:
@@ -57,6 +68,7 @@ def results(request, spark, data_dirs) -> Iterator[dict[tuple[str, str], Future]
 
     tests = [item for item in request.session.items if item.module is request.module]
     selected = [test.callspec.params for test in tests]
+    selected += [case | {"data": "tame"} for case in selected if case["data"] == "extreme"]
     with ThreadPoolExecutor(max_workers=4) as pool:
         yield {(case["data"], case["name"]): pool.submit(run, **case) for case in selected}
         pool.shutdown(cancel_futures=True)
@@ -85,6 +97,12 @@ def test_plan_copes_with_empty_tables(results, data_dirs, data, name):
         assert actual.num_rows == (name == "approx_bucket_counts")
 
 
-@pytest.mark.parametrize(("data", "name"), [("extreme", name) for name in PRONE_TO_OVERFLOW])
-def test_plan_survives_extreme_numbers(results, data, name):
-    assert results[data, name].result().num_rows > 0
+@pytest.mark.parametrize(("data", "name"), [("extreme", name) for name in UNTOUCHED_BY_EXTREMES])
+def test_extreme_numbers_leave_other_rows_as_they_are(results, data, name):
+    columns, condition = UNTOUCHED_BY_EXTREMES[name]
+    actual, expected = (
+        pa.table(duckdb.from_arrow(results[kind, name].result()).filter(condition).select(columns))
+        for kind in (data, "tame")
+    )
+    assert expected.num_rows > 0
+    assert_same_rows(actual, expected)
