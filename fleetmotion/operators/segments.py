@@ -2,8 +2,8 @@
 
 import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from fleetmotion.functions.clock import from_epoch_second
 from fleetmotion.operators.buckets import RECORDING_SECONDS, recording_seconds
 from fleetmotion.schemas import RECORDING
 
+_STEPS_PER_PRUNING = 32
+
 
 def steady_phases(readings: DataFrame, penalty: float = 0.005) -> DataFrame:
     """An optimal split of each recording's per-second ``accel_x``, at ``penalty`` per segment.
@@ -47,56 +49,39 @@ def steady_phases(readings: DataFrame, penalty: float = 0.005) -> DataFrame:
     )
 
 
-class _Candidate(NamedTuple):
-    """A start for the last segment; the cheapest one for means from ``low`` to ``high``."""
-
-    cost: float
-    start: int
-    low: float
-    high: float
-    mean: float = 0.0
-    length: int = 0
-
-    def extended(self, value: float) -> "_Candidate":
-        cost, start, low, high, mean, length = self
-        step = (value - mean) / (length + 1)
-        cost += (value - mean) * step * length
-        return _Candidate(cost, start, low, high, mean + step, length + 1)
-
-
 def optimal_borders(values: Sequence[float], penalty: float) -> list[int]:
     """Positions from 0 to ``len(values)`` that cut the values into segments of least total cost.
 
     Optimal partitioning with functional pruning (Maidstone et al., 2017): a possible start of the
-    last segment is kept only for the range of segment means at which it is still the cheapest.
-    Few survive, so the time is close to linear, even for a signal that never changes.
+    last segment is kept only while, for some mean of that segment, it beats every later start.
+    Each value costs one vectorised step over the starts that are left. On noisy signals those are
+    few. On a noise-free drift they are about as many as a segment is long, so the worst case is the
+    number of values times the length of the longest segment.
     """
-    candidates = [_Candidate(penalty, 0, -math.inf, math.inf)]
-    best_start = []
+    # One column per possible start; low and high bound the means at which it can still win.
+    candidates = np.empty((6, len(values) + 1))
+    candidates[:, 0] = penalty, 0, 0, 0, -math.inf, math.inf
+    alive, best_start = 1, []
     for end, value in enumerate(values, start=1):
-        candidates = [candidate.extended(value) for candidate in candidates]
-        best = min(candidates)
-        best_start.append(best.start)
-        candidates = _offer_new_start(candidates, end, best.cost + penalty)
+        cost, start, length, mean, low, high = candidates[:, :alive]
+        length += 1
+        gap = value - mean
+        mean += gap / length
+        cost += gap * (value - mean)
+        best = cost.argmin()
+        best_start.append(int(start[best]))
+        price = cost[best] + penalty
+        if end % _STEPS_PER_PRUNING == 0:
+            radius = np.sqrt(np.maximum(price - cost, 0) / length)
+            np.maximum(low, mean - radius, out=low)
+            np.minimum(high, mean + radius, out=high)
+            survivors = np.flatnonzero((cost < price) & (low <= high))
+            alive = len(survivors)
+            candidates[:, :alive] = candidates[:, survivors]
+        candidates[:, alive] = price, end, 0, 0, -math.inf, math.inf
+        alive += 1
 
     borders = [len(values)]
     while borders[-1]:
         borders.append(best_start[borders[-1] - 1])
     return borders[::-1]
-
-
-def _offer_new_start(candidates: list[_Candidate], position: int, price: float) -> list[_Candidate]:
-    """Leave each candidate the means at which it beats ``price``; ``position`` gets the rest."""
-    result, covered = [], -math.inf
-    for cost, start, low, high, mean, length in candidates:
-        if cost >= price:
-            continue
-        radius = math.sqrt((price - cost) / length)
-        low, high = max(low, mean - radius), min(high, mean + radius)
-        if low <= high:
-            if covered < low:
-                result.append(_Candidate(price, position, covered, low))
-            result.append(_Candidate(cost, start, low, high, mean, length))
-            covered = high
-    result.append(_Candidate(price, position, covered, math.inf))
-    return result

@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from collections import defaultdict
 from functools import cache
 from itertools import pairwise
@@ -43,14 +44,14 @@ def test_exponential_smoothing_equals_the_recursion(spark, data_dirs, data):
     sql = f"""SELECT event_type, label, timestamp_us, avg(accel_x), avg(accel_y), avg(accel_z)
               FROM {TIMED_READINGS} GROUP BY ALL ORDER BY timestamp_us"""
     state, expected = {}, []
-    for event_type, label, time, *values in rows_of(run_sql(data_dirs[data], sql)):
+    for event_type, label, now, *values in rows_of(run_sql(data_dirs[data], sql)):
         for axis, value in enumerate(values):
             if value is not None:
                 then, previous = state.get((event_type, label, axis), (-math.inf, 0.0))
-                weight = math.exp((then - time) / 250_000)
+                weight = math.exp((then - now) / 250_000)
                 values[axis] = weight * previous + (1 - weight) * value
-                state[event_type, label, axis] = time, values[axis]
-        expected.append((event_type, label, time, *values))
+                state[event_type, label, axis] = now, values[axis]
+        expected.append((event_type, label, now, *values))
     assert_same_rows(signals.exponential_smoothing(spark, data_dirs[data]), expected, 1e-12)
 
 
@@ -60,6 +61,18 @@ def test_smoothing_remembers_a_huge_spike_across_a_chunk_border(spark):
     assert last[0].smooth_x == pytest.approx(1e30 * math.exp(-60))
 
 
+@pytest.mark.parametrize("spike", [1e9, 3.4e38])
+def test_a_spike_moves_only_the_means_within_its_reach(spark, spike):
+    values = {n * 50_000: 0.1 + n / 2_000 for n in range(-100, 500)} | {2_000_000: spike}
+    seconds = defaultdict(list)
+    for now in values:
+        nearby = [value for then, value in values.items() if abs(then - now) <= 500_000]
+        seconds[now // SECOND_US].append(math.fsum(nearby) / len(nearby))
+    readings = readings_frame(spark, [reading(now, accel_x=x) for now, x in values.items()])
+    found = filters.lowpass_classify(readings).selectExpr("unix_seconds(date_timestamp)", "accel_x")
+    assert_same_rows(found, [(second, float(np.mean(means))) for second, means in seconds.items()])
+
+
 def warping_cost(values: list[float], pattern: tuple[float, ...]) -> float:
     @cache
     def cost(i: int, j: int) -> float:
@@ -108,6 +121,15 @@ def test_partitioning_stays_quick_on_a_long_steady_signal():
     assert segments.optimal_borders(values, 0.005) == [0, 30_000]
 
 
+def test_a_long_noise_free_drift_is_split_optimally_and_in_time():
+    values, started = np.arange(50_000) * 1e-7, time.process_time()
+    borders = segments.optimal_borders(values.tolist(), 0.005)
+    assert time.process_time() - started < 30
+    # On a straight line, the best split into any number of parts has equal lengths.
+    least = min(split_cost(np.array_split(values, parts), 0.005) for parts in range(1, 9))
+    assert split_cost(np.split(values, borders[1:-1]), 0.005) == pytest.approx(least, abs=1e-12)
+
+
 @DATA
 def test_segments_cover_every_second_at_the_least_cost(spark, data_dirs, data):
     means, parts = second_means(data_dirs[data], "accel_x"), defaultdict(list)
