@@ -4,6 +4,7 @@ It needs no iterations, only class means and one Gram matrix, and it copes with
 class. Spark ML has no such model.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmotion.learning.statistics import matrix_of, sum_statistics
+from fleetmotion.workspace import materialise
 
-# The size bound of the model. Free-text names rarer than this many others are not learned.
-MAX_CLASSES = 1_024
+# The most class scores that a task holds at once.
+_SCORES_AT_ONCE = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -27,21 +29,35 @@ class Discriminant:
     weights: np.ndarray
     offsets: np.ndarray
 
-    def chances(self, features: pa.Array) -> np.ndarray:
-        """One row per example, with the probability of each of ``classes``."""
-        scores = _centred(features, self.centre) @ self.weights + self.offsets
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+    def likeliest(self, features: pa.Array) -> pa.Array:
+        """The most probable class of each example."""
+        best = [chances.argmax(axis=1) for chances in self._chances(features)]
+        return pa.array(self.classes).take(np.concatenate(best))
+
+    def chance_of(self, features: pa.Array, chosen: np.ndarray) -> np.ndarray:
+        """Each example's probability of being in a class at which ``chosen`` is true."""
+        return np.concatenate([chances @ chosen for chances in self._chances(features)]).clip(0, 1)
+
+    def _chances(self, features: pa.Array) -> Iterator[np.ndarray]:
+        values = _centred(features, self.centre)
+        for some in np.array_split(values, 1 + len(values) * len(self.classes) // _SCORES_AT_ONCE):
+            scores = some @ self.weights + self.offsets
+            odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+            yield odds / odds.sum(axis=1, keepdims=True)
 
 
 def fit_discriminant(
-    examples: DataFrame, label: str, shrinkage: float = 0.5
+    examples: DataFrame, label: str, max_examples: int, shrinkage: float = 0.5
 ) -> Discriminant | None:
     """Fit to the array column ``features``; None without examples.
 
-    ``shrinkage`` pulls the correlations between features towards 0.
+    It learns from at most ``max_examples`` rows, drawn by a hash of their features, and every class
+    among them. That bounds the model's size. ``shrinkage`` pulls correlations towards 0.
     """
-    sizes = examples.groupBy(label).count().orderBy(F.desc("count"), label).take(MAX_CLASSES)
+    draw = F.shiftrightunsigned(F.xxhash64("features"), 11) / 2.0**53
+    drawn = examples.select(label, "features").where(draw * examples.count() <= 2 * max_examples)
+    examples = materialise(drawn.orderBy(draw, label).limit(max_examples))
+    sizes = examples.groupBy(label).count().orderBy(F.desc("count"), label).collect()
     if not sizes:
         return None
     classes, counts = [name for name, _ in sizes], np.array([count for _, count in sizes])
@@ -54,8 +70,7 @@ def fit_discriminant(
         np.add.at(sums, pc.index_in(batch[label], pa.array(classes)).to_numpy(), values)
         return np.vstack([sums, values.T @ values])
 
-    known = examples.where(F.col(label).isin(classes)).select(label, "features")
-    totals = sum_statistics(known, sums_and_gram, (len(classes) + len(centre), len(centre)))
+    totals = sum_statistics(examples, sums_and_gram, (len(classes) + len(centre), len(centre)))
     sums, gram = np.split(totals, [len(classes)])
     means = sums / counts[:, None]
     within = (gram - means.T @ sums) / max(counts.sum() - len(classes), 1)

@@ -1,9 +1,12 @@
 """A hidden Markov model of driving states, trained by Baum-Welch and decoded by Viterbi.
 
 Recordings are cut into chunks of a few minutes that overlap a little, so no task holds a whole
-recording. Every training pass is one Spark aggregation of expected counts over all chunks.
+recording. Every training pass is one Spark aggregation of expected counts over all chunks. The
+path near a chunk's border is decided without what lies beyond the overlap, so on a signal that stays
+ambiguous for that long it can differ from the best path through the whole recording.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +24,8 @@ from fleetmotion.operators.timeline import CHUNK, OWN, Timeline
 from fleetmotion.schemas import RECORDING, SECOND
 from fleetmotion.workspace import materialise
 
+log = logging.getLogger(__name__)
+
 OBSERVED = ("accel_x", "gyro_yaw")
 
 # Where each state starts out, in standard deviations of the observed channels.
@@ -146,14 +151,18 @@ def observation_chunks(readings: DataFrame) -> DataFrame:
     )
 
 
-def fit_states(chunks: DataFrame, max_passes: int = 8, tolerance: float = 0.02) -> StateModel:
-    """Train until no state's mean moves by more than ``tolerance`` deviations in a pass."""
+def fit_states(chunks: DataFrame, max_passes: int = 25, tolerance: float = 0.02) -> StateModel:
+    """Train until no state's mean moves by more than ``tolerance`` deviations in a pass.
+
+    If ``max_passes`` are not enough, that is logged and the last model is returned.
+    """
     model = StateModel.first_guess()
     shape = (len(FIRST_GUESS), 1 + len(FIRST_GUESS) + 3 * len(OBSERVED))
     for _ in range(max_passes):
         previous, model = model, model.updated(sum_statistics(chunks, model.expected_counts, shape))
         if np.abs(model.means - previous.means).max() < tolerance:
-            break
+            return model
+    log.warning("the hidden states had not settled after %d passes", max_passes)
     return model
 
 

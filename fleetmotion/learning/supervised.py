@@ -22,6 +22,8 @@ from fleetmotion.workspace import materialise
 
 # The score of a model that had nothing to learn from.
 UNDECIDED = 0.5
+# By default, the models of whole recordings learn from at most this many labelled ones.
+MAX_EXAMPLES = 200_000
 
 
 def _is_held_out(second: str, held_out_from: datetime) -> Column:
@@ -33,21 +35,25 @@ def _recordings(readings: DataFrame, held_out_from: datetime) -> DataFrame:
     return materialise(recording_features(readings).withColumn("held_out", held_out))
 
 
-def predict_event_types(readings: DataFrame, held_out_from: datetime) -> DataFrame:
-    """Each recording's own and its predicted event type."""
+def predict_event_types(
+    readings: DataFrame, held_out_from: datetime, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
+    """Each recording's own and its predicted event type, learned from ``max_examples`` at most."""
     recordings = _recordings(readings, held_out_from)
     training = recordings.where("NOT held_out AND event_type IS NOT NULL")
-    model = fit_discriminant(training, "event_type")
+    model = fit_discriminant(training, "event_type", max_examples)
 
     @F.arrow_udf("string")
     def likeliest(features: pa.Array) -> pa.Array:
-        return pa.array(model.classes).take(model.chances(features).argmax(axis=1))
+        return model.likeliest(features)
 
     predicted = likeliest("features") if model else F.lit(None).cast("string")
     return recordings.select(RECORDING, "held_out", "event_type", predicted.alias("predicted_type"))
 
 
-def score_driving_style(readings: DataFrame, held_out_from: datetime) -> DataFrame:
+def score_driving_style(
+    readings: DataFrame, held_out_from: datetime, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
     """Each recording's chance of harsh driving, beside what its event type says.
 
     A calm U-turn is livelier than a harsh lane change, so no single boundary separates the styles.
@@ -57,12 +63,13 @@ def score_driving_style(readings: DataFrame, held_out_from: datetime) -> DataFra
         CASE WHEN event_type RLIKE '(?i)^harsh' THEN 1
              WHEN event_type RLIKE '(?i)^calm' THEN 0 END""")
     recordings = _recordings(readings, held_out_from).withColumn("harsh", harsh)
-    model = fit_discriminant(recordings.where("NOT held_out AND harsh IS NOT NULL"), "event_type")
+    training = recordings.where("NOT held_out AND harsh IS NOT NULL")
+    model = fit_discriminant(training, "event_type", max_examples)
 
     @F.arrow_udf("double")
     def harsh_chance(features: pa.Array) -> pa.Array:
         is_harsh = np.array([name.lower().startswith("harsh") for name in model.classes])
-        return pa.array((model.chances(features) @ is_harsh).clip(0, 1))
+        return pa.array(model.chance_of(features, is_harsh))
 
     score = harsh_chance("features") if model else F.lit(UNDECIDED)
     return recordings.select(RECORDING, "held_out", "harsh", score.alias("score"))

@@ -5,12 +5,15 @@ from datetime import datetime
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fleetmotion.functions.clock import SECOND_US, epoch_micros
 from fleetmotion.learning import hidden_states, supervised, unsupervised
+from fleetmotion.learning.discriminant import fit_discriminant
 from fleetmotion.operators.buckets import bucket_means
+from fleetmotion.operators.timeline import Timeline
 from fleetmotion.plans import models
 from fleetmotion.plans.common_sql import SECOND_START, TIMED_READINGS, buckets
 from fleetmotion.schemas import CHANNELS
@@ -122,7 +125,7 @@ def test_constant_or_dependent_channels_get_no_anomaly_score(spark):
     assert totals == {"sound": pytest.approx(6 * 39), "constant": None, "twin": None}
 
 
-def test_hidden_states_recover_a_known_drive_without_flicker(spark):
+def test_hidden_states_recover_a_known_drive_without_flicker(spark, monkeypatch, caplog):
     noise, truth, rows = random.Random(8), [], []
     while len(truth) < 900:
         truth += [noise.choice(list(hidden_states.FIRST_GUESS))] * noise.randint(5, 12)
@@ -132,7 +135,23 @@ def test_hidden_states_recover_a_known_drive_without_flicker(spark):
         sensed = {"accel_x": 0.3 + push, "gyro_yaw": turn} | glitch
         rows.append(reading(second * SECOND_US, **sensed))
     chunks = hidden_states.observation_chunks(readings_frame(spark, rows))
-    decoded = hidden_states.decode_states(chunks, hidden_states.fit_states(chunks))
+    model = hidden_states.fit_states(chunks)
+    decoded = hidden_states.decode_states(chunks, model)
     states = [row.state for row in decoded.orderBy("date_timestamp").collect()]
     assert np.mean(np.array(states) == truth) > 0.95
     assert not any(a == c != b for a, b, c in zip(states, states[1:], states[2:], strict=False))
+
+    monkeypatch.setattr(hidden_states, "CHUNKS", Timeline(["recording_id"], "second", 10**6))
+    unchunked = hidden_states.observation_chunks(readings_frame(spark, rows))
+    assert_same_rows(decoded, hidden_states.decode_states(unchunked, model))
+    assert "settled" not in caplog.text
+    hidden_states.fit_states(chunks, max_passes=1, tolerance=0)
+    assert "not settled after 1 passes" in caplog.text
+
+
+def test_only_the_limit_on_examples_bounds_the_classes(spark):
+    examples = spark.range(1_500).selectExpr("string(id) AS kind", "array(double(id)) AS features")
+    model = fit_discriminant(examples, "kind", max_examples=1_500)
+    features = pa.array([[float(n)] for n in range(1_500)])
+    assert model.likeliest(features).to_pylist() == [str(n) for n in range(1_500)]
+    assert len(fit_discriminant(examples, "kind", max_examples=100).classes) == 100
