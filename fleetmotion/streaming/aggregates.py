@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
 from fleetmotion.filesystem import SharedPath
-from fleetmotion.functions.clock import DAY_US, MINUTE_US, SECOND_US, second_start
+from fleetmotion.functions.clock import MINUTE_US, SECOND_US, second_start
 from fleetmotion.functions.values import finite
 from fleetmotion.operators.buckets import bucket_means, channel_totals, with_means
 from fleetmotion.operators.sessions import activity_cells, combined_extent, with_session_no
@@ -19,8 +19,6 @@ from fleetmotion.streaming.job import DRAIN, Pace, StreamJob
 from fleetmotion.workspace import empty_frame
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# Some 292,000 years from 1970, a period's start or end no longer fits in a timestamp.
-_LAST_WINDOW_US = 2**63 - DAY_US
 
 ROUGHNESS_SCHEMA = schema_of(
     (["event_type"], StringType()),
@@ -76,29 +74,38 @@ class BucketMeansStream(StreamJob):
 
 
 class RoughnessStream(StreamJob):
-    """The spread of vertical acceleration per event type, over sliding periods."""
+    """The spread of vertical acceleration per event type, over sliding periods.
+
+    A broken clock can be so early that a period would start before the first 64-bit time, where
+    Spark's ``window`` fails. Such readings are counted once under a null ``period_start``.
+    """
 
     columns = ("event_type", TIME, "accel_z")
 
     def __init__(
-        self, spark: SparkSession, folder: str, period: str = "10 seconds", slide: str = "2 seconds"
+        self,
+        spark: SparkSession,
+        folder: str,
+        slide_us: int = 2 * SECOND_US,
+        slides_per_period: int = 5,
     ):
         super().__init__(spark, folder)
-        self._periods = F.window(F.timestamp_micros(TIME), period, slide)
+        into_slide = F.pmod(TIME, F.lit(slide_us))
+        starts = [F.try_subtract(TIME, into_slide + n * slide_us) for n in range(slides_per_period)]
+        self._period_starts = F.array_distinct(F.array(*map(F.timestamp_micros, starts)))
         keys = ["event_type", "period_start"]
         self._table = FileTable(spark, f"{folder}/roughness", ROUGHNESS_SCHEMA, keys)
 
     def start(self, readings: DataFrame, pace: Pace) -> StreamingQuery:
         spread = (
-            readings.where(F.col(TIME).between(-_LAST_WINDOW_US, _LAST_WINDOW_US))
-            .where(finite("accel_z").isNotNull())
-            .groupBy("event_type", self._periods)
+            readings.where(F.isnotnull(TIME) & finite("accel_z").isNotNull())
+            .withColumn("period_start", F.explode(self._period_starts))
+            .groupBy("event_type", "period_start")
             .agg(
                 F.count("*").alias("n"),
                 F.stddev_samp("accel_z").alias("roughness"),
                 (F.max("accel_z") - F.min("accel_z")).alias("peak_to_peak"),
             )
-            .withColumn("period_start", F.col("window.start"))
         )
         return _upsert_changes(spread, self._table, pace, self.checkpoint)
 

@@ -11,17 +11,23 @@ from fleetmotion.functions.clock import DAY_SECONDS, SECOND_US
 from fleetmotion.operators.classify import classify_readings
 from fleetmotion.plans import streams_sql, tables_sql
 from fleetmotion.schemas import STANDARD_HEADER
+from fleetmotion.sources import lines
 from fleetmotion.sources.archive import read_readings, read_uploads
 from fleetmotion.sources.recordings import read_recordings
 from fleetmotion.sources.replay import Replay
-from fleetmotion.streaming.aggregates import BoundedLatenessStream, BucketMeansStream
+from fleetmotion.streaming.aggregates import (
+    BoundedLatenessStream,
+    BucketMeansStream,
+    RoughnessStream,
+    SessionStream,
+)
 from fleetmotion.streaming.classification import ClassificationStream
 from fleetmotion.streaming.dedupe import DedupedMeansStream
 from fleetmotion.streaming.job import DRAIN, Pace
 from fleetmotion.streaming.landing import RecordingIngest
 from fleetmotion.streaming.live_report import LiveReportStream
 from fleetmotion.streaming.monitors import AlertStream, ProfileStream
-from tests.awkward import csv_text, drive
+from tests.awkward import UNIFIED_HEADER, UNUSUAL_PATHS, csv_text, drive
 from tests.support import assert_same_rows, reading, readings_frame, rows_of, run_sql, write_files
 
 
@@ -41,11 +47,19 @@ def forget_last_trigger(checkpoint: str) -> None:
         (DedupedMeansStream, streams_sql.STREAM_DEDUPE_READINGS),
         (LiveReportStream, streams_sql.STREAM_LIVE_REPORT),
         (AlertStream, streams_sql.STREAM_HARSH_BRAKING_ALERTS),
+        (BoundedLatenessStream, streams_sql.STREAM_BOUNDED_LATENESS),
+        (SessionStream, streams_sql.STREAM_ACTIVITY_SESSIONS),
+        (RoughnessStream, streams_sql.STREAM_SLIDING_ROUGHNESS),
+        (ProfileStream, streams_sql.STREAM_BATCH_PROFILE),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_an_unacknowledged_trigger_is_replayed_harmlessly(spark, data_dirs, tmp_path, kind, sql):
-    replay = Replay.scattered(read_readings(spark, data_dirs["awkward"]), kind.columns, loads=2)
+    readings, uploads = (read(spark, data_dirs["awkward"]) for read in (read_readings, read_uploads))
+    if kind is BoundedLatenessStream:
+        replay = Replay.in_upload_order(readings, uploads, kind.columns, loads=2)
+    else:
+        replay = Replay.scattered(readings, kind.columns, loads=2)
     while replay.deliver_next():
         crashed = kind(spark, str(tmp_path))
         crashed.run(replay.stream())
@@ -99,6 +113,63 @@ def test_ingest_takes_each_file_once_and_never_rereads_finished_ones(spark, tmp_
     assert_same_rows(counts, [("a", "listed", 3), ("b", None, 4), ("c", None, 5)])
 
 
+@pytest.mark.parametrize("whole_file_bytes", [300, 10_000])
+def test_unusual_files_are_taken_once_across_restarts(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(lines, "WHOLE_FILE_BYTES", whole_file_bytes)
+    manifest = spark.sql("SELECT '' AS file_name, '' AS event_type")
+    sizes = {path: n for n, path in enumerate([*UNUSUAL_PATHS, "plain [1].csv"], start=1)}
+    files = [(path, "\ufeff" + csv_text(drive(n, 0, n))) for path, n in sizes.items()]
+    for arrived in (files[:3], files[3:], []):
+        job = RecordingIngest(spark, str(tmp_path / "state"), manifest)
+        job.watch(write_files(tmp_path / "in", dict(arrived)), DRAIN).awaitTermination()
+        forget_last_trigger(str(tmp_path / "state/checkpoint"))
+    assert_same_rows(job.read().groupBy("file_path").agg({"row_index": "count"}), sizes.items())
+
+
+def test_a_running_stream_notices_a_file_with_an_unusual_name(spark, tmp_path):
+    job = RecordingIngest(spark, str(tmp_path / "state"), spark.sql("SELECT '' file_name, '' event_type"))
+    query = job.watch(write_files(tmp_path / "in", {}), Pace(interval="200 milliseconds"))
+    try:
+        write_files(tmp_path / "new", {"a_1.csv": csv_text(drive(1, 0, 3))})
+        (tmp_path / "new").rename(tmp_path / "in/_depot")
+        deadline = time.time() + 120
+        while job.read().isEmpty() and time.time() < deadline:
+            time.sleep(0.2)
+    finally:
+        query.stop()
+    assert_same_rows(job.read().select("file_path"), [("_depot/a_1.csv",)] * 3)
+
+
+def test_the_unified_stream_follows_the_line_rules_and_survives_a_replay(spark, tmp_path):
+    header = ",".join(UNIFIED_HEADER)
+    first = {"_1": f"{header}\n3000000000,stop,a\rb,5000000,1\n   \n"}
+    for files in (first, {"2.csv": f"{header}\n,stop,a\rb,5000001,2\n,stop,a\rb,3000000,0.5"}, {}):
+        stream = ClassificationStream(spark, str(tmp_path / "state"))
+        stream.watch_unified(write_files(tmp_path / "in", files), DRAIN).awaitTermination()
+        forget_last_trigger(stream.checkpoint)
+    found = stream.read().selectExpr("unix_seconds(date_timestamp)", "label", "accel_x", "jerk_x")
+    assert_same_rows(found, [(3, "a\rb", 0.5, 0.0), (5, "a\rb", 1.5, 0.5)])
+    assert stream.store.rejected.read().isEmpty()
+
+
+def test_roughness_loses_no_reading_at_the_ends_of_time(spark, tmp_path):
+    readings = readings_frame(spark, map(reading, [2**63 - 1, 11 * SECOND_US - 2**63, -(2**63)]))
+    job = RoughnessStream(spark, str(tmp_path))
+    periods = job.backfill(Replay.scattered(readings, job.columns, loads=1))
+    counted = periods.selectExpr("signum(unix_micros(period_start))", "n")
+    assert_same_rows(counted, [(1.0, 1)] * 5 + [(-1.0, 1)] * 5 + [(None, 1)])
+
+
+def test_the_live_report_redraws_only_the_series_of_a_trigger(spark, tmp_path):
+    report = LiveReportStream(spark, str(tmp_path))
+    report.absorb(readings_frame(spark, [reading(0, label=str(n)) for n in range(9)]), 0)
+    earlier = set(tmp_path.glob("*/data-*"))
+    report.absorb(readings_frame(spark, [reading(1, label="3")]), 1)
+    written = [spark.read.parquet(str(new)) for new in set(tmp_path.glob("*/data-*")) - earlier]
+    assert [rows_of(rows.select("label")) for rows in written] == [[("3",)]] * 3
+    assert report.read().count() == 9
+
+
 def test_a_late_reading_can_lower_the_live_peak(spark, tmp_path):
     report = LiveReportStream(spark, str(tmp_path))
     report.absorb(readings_frame(spark, [reading(0), reading(2, accel_x=8.0)]), 0)
