@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmotion.functions.values import median_of
-from fleetmotion.workspace import materialise
+from fleetmotion.workspace import Relay, distil, materialise
 
 # A group with more rows than this is never gathered in one task.
 MAX_ROWS_PER_TASK = 100_000
@@ -21,9 +21,9 @@ def group_medians(
     large = materialise(sizes.where(F.col("count") > max_rows_per_task).select(key))
     if large.isEmpty():
         return _by_sorting(rows, key, columns)
-    return _by_sorting(rows.join(large, key, "anti"), key, columns).unionByName(
-        large.join(_by_narrowing(rows.join(large, key), key, columns), key, "left")
-    )
+    narrowed = distil(lambda: _by_narrowing(rows.join(large, key), key, columns))
+    small = _by_sorting(rows.join(large, key, "anti"), key, columns)
+    return small.unionByName(large.join(narrowed, key, "left"))
 
 
 def _by_sorting(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -42,7 +42,8 @@ def _by_narrowing(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFram
         .groupBy(key, "name", "value")
         .agg(F.count("*").alias("weight"))
     )
-    targets = materialise(
+    latest = Relay()
+    targets = latest.replace(
         values.groupBy(key, "name")
         .agg(F.sum("weight").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
         .selectExpr("*", "posexplode(array((n + 1) DIV 2, n DIV 2 + 1)) AS (middle, rank)")
@@ -51,7 +52,7 @@ def _by_narrowing(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFram
     below = F.sum("weight").over(in_order) - F.col("weight")
     bin_no = F.width_bucket("value", "low", "high", HISTOGRAM_BINS)
     while True:
-        targets = materialise(
+        targets = latest.replace(
             values.join(targets, [key, "name"])
             .where("value BETWEEN low AND high")
             .groupBy(key, "name", "middle", "rank", bin_no)

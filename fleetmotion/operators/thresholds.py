@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetmotion.functions.values import deviation_or_zero
 from fleetmotion.operators.classify import fleet_threshold
 from fleetmotion.operators.joins import join_on
-from fleetmotion.workspace import materialise
+from fleetmotion.workspace import Relay, materialise
 
 # Keeps rounding error from clipping values that are all equal.
 CLIP_SLACK = 1e-12
@@ -105,8 +105,9 @@ def _clip_in_passes(
         }
     )
     reach = F.col("threshold") * deviations + CLIP_SLACK
+    latest = Relay()
     for _ in range(max_passes + 1):
-        kept = materialise(
+        kept = latest.replace(
             join_on(yaws, bounds, ["event_type"])
             .where("gyro_yaw BETWEEN low AND high")
             .groupBy("event_type", "n_start")
