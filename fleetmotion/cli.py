@@ -10,6 +10,7 @@ import os
 import shlex
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from fleetmotion.session import build_session, tuned_for_small_files
 from fleetmotion.sinks import csv_files
 from fleetmotion.sinks.classified import ClassifiedStore
 from fleetmotion.sinks.database import Database
+from fleetmotion.sinks.snapshots import obsolete_below
 from fleetmotion.sources.recordings import audit_headers, read_recordings
 from fleetmotion.sources.unified import read_unified
 from fleetmotion.streaming.classification import ClassificationStream
@@ -93,6 +95,11 @@ def refused(spark: SparkSession, args: Arguments) -> DataFrame:
     return _classification(spark, args).refused_files()
 
 
+def obsolete(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the data folders that earlier runs left behind and that can be deleted."""
+    return spark.createDataFrame(zip(obsolete_below(spark, args.state)), "folder string")
+
+
 def run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a plan over a data folder."""
     return PLANS[args.plan](spark, args.data_dir)
@@ -103,7 +110,8 @@ def _classification(
 ) -> ClassificationStream:
     database = None
     if args.jdbc_url:
-        login = {"user": args.jdbc_user, "password": os.environ.get("FLEETMOTION_DB_PASSWORD")}
+        password = os.environ.get("FLEETMOTION_DB_PASSWORD")
+        login = {"driver": args.jdbc_driver, "user": args.jdbc_user, "password": password}
         database = Database(args.jdbc_url, args.jdbc_table, {k: v for k, v in login.items() if v})
     store = ClassifiedStore.open(spark, args.state, database)
     return ClassificationStream(spark, args.state, store, threshold)
@@ -125,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
         for name, meaning in positional.items():
             sub.add_argument(name, help=meaning)
         sub.add_argument("--app-name", default="fleetmotion", help="name of the Spark application")
-        sub.add_argument("--rows", type=int, default=2_000, help="most rows to print")
+        sub.add_argument("--rows", type=int, help="most rows to print; by default all")
         sub.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
         return sub
 
@@ -151,6 +159,8 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--jdbc-url", help="keep the classified table in this database")
         sub.add_argument("--jdbc-table", default=Database.table)
         sub.add_argument("--jdbc-user")
+        sub.add_argument("--jdbc-driver", help="JDBC class, such as org.postgresql.Driver")
+    add(obsolete, state="the --state folder of a stream")
 
     running = add(run)
     running.formatter_class = argparse.RawDescriptionHelpFormatter
@@ -160,6 +170,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _print(result: DataFrame) -> None:
+    """Print every row as a table, holding one partition and aligning one page at a time."""
+    rows = chain([result.columns], result.toLocalIterator())
+    for page in batched(rows, 10_000):
+        cells = [["NULL" if value is None else str(value) for value in row] for row in page]
+        widths = [max(map(len, column)) for column in zip(*cells, strict=True)]
+        for row in cells:
+            print("", *map(str.ljust, row, widths), "", sep="|")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -170,4 +190,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         if args.save:
             result.write.parquet(args.save)
         else:
-            result.show(args.rows, truncate=False)
+            _print(result if args.rows is None else result.limit(args.rows))

@@ -9,7 +9,7 @@ one writer at a time.
 import json
 import uuid
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -77,6 +77,19 @@ class SnapshotLog:
         if len(self._own_commits) > self._retained + 1:
             self._expire(self._own_commits.popleft())
 
+    def obsolete_folders(self) -> list[str]:
+        """The full paths of data that only versions before the retained ones used.
+
+        A run frees only what it wrote itself, so these are for the owner of the table to delete.
+        Folders that no version names yet may belong to a running write, and are not listed.
+        """
+        names = sorted(name for name in self._versions.child_names() if name.endswith(".json"))
+        versions = [json.loads(self._shared(f"_versions/{name}").read_text()) for name in names]
+        oldest_kept = self.current().version - self._retained
+        named = {folder for version in versions for folder in version["folders"]}
+        kept = {f for v in versions if v["version"] >= oldest_kept for f in v["folders"]}
+        return [self.locate(name) for name in sorted(named - kept) if self._shared(name).exists()]
+
     def _expire(self, old: Snapshot) -> None:
         """Free what only ``old`` used, so far as this object wrote it; earlier runs' data stays."""
         in_use = set(self._own_commits[0].folders)
@@ -93,3 +106,13 @@ class SnapshotLog:
     @staticmethod
     def _version_file(snapshot: Snapshot) -> str:
         return f"_versions/{snapshot.version:012d}.json"
+
+
+def obsolete_below(spark: SparkSession, folder: str) -> Iterator[str]:
+    """``SnapshotLog.obsolete_folders`` of all tables below a job's ``folder``."""
+    for name in SharedPath(spark, folder).child_names():
+        if name == "_versions":
+            yield from SnapshotLog(spark, folder).obsolete_folders()
+        elif not name.startswith(("data-", "checkpoint", "mirror")):
+            if SharedPath(spark, f"{folder}/{name}").is_folder():
+                yield from obsolete_below(spark, f"{folder}/{name}")

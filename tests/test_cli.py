@@ -31,13 +31,22 @@ def test_report_and_sql(cli, landing):
     assert cli("sql", landing, "SELECT count(*) FROM sensor_jerk") == [["60"]]
 
 
+def test_report_prints_its_peaks_however_many_series_there_are(cli, tmp_path):
+    rows = [row | {"label": str(n)} for n, row in enumerate(drive(1, 0, 700))]
+    folder = write_files(tmp_path, {"stop_1.csv": csv_text(rows)})
+    assert [row[0] for row in cli("report", folder)] == ["mean"] * 2_100 + ["peak"] * 3
+    assert len(cli("report", folder, "--rows", 5)) == 5
+
+
 def test_stream_into_a_database_then_count_and_reset(cli, landing, tmp_path):
     settings = tmp_path / "fleet.args"
     url = f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true"
     settings.write_text(f"--state {tmp_path}/state  # progress\n--jdbc-url '{url}'\n")
     assert cli("stream", landing, "--drain", f"@{settings}")[0][0] == "3"
-    assert cli("count", f"@{settings}")[0][0] == "3"
+    named = ["--jdbc-driver", "org.apache.derby.jdbc.EmbeddedDriver"]
+    assert cli("count", f"@{settings}", *named)[0][0] == "3"
     assert cli("reset", f"@{settings}") == [["0"] * 5]
+    assert cli("obsolete", tmp_path / "state") == []
 
 
 def test_export_then_explore(cli, spark, landing, tmp_path):

@@ -1,21 +1,24 @@
 """File and database tables: atomic changes, upserts and clean-up."""
 
 import random
+from dataclasses import replace
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetmotion.functions.clock import DAY_US
-from fleetmotion.schemas import BUCKET_KEY, CLASSIFIED_SCHEMA
-from fleetmotion.sinks import daily_table, file_table
+from fleetmotion.functions.clock import DAY_US, MINUTE_US
+from fleetmotion.schemas import BUCKET_KEY, CLASSIFIED_SCHEMA, READING_SCHEMA, TIME
+from fleetmotion.sinks import file_table, history
 from fleetmotion.sinks.classified import ClassifiedStore
 from fleetmotion.sinks.database import Database, DatabaseTable, DuplicateKeyError
 from fleetmotion.sinks.file_table import FileTable, publish
 from fleetmotion.sinks.snapshots import SnapshotLog
-from tests.support import assert_same_rows, rows_of
+from fleetmotion.workspace import Relay, distil, materialise
+from tests.support import assert_same_rows, reading, readings_frame, rows_of
 
 SCHEMA = StructType([CLASSIFIED_SCHEMA[name] for name in (*BUCKET_KEY, "accel_x")])
 
@@ -94,6 +97,16 @@ def test_database_settings_come_from_the_session(spark):
         Database(database.url, "a; DROP TABLE b")
 
 
+def test_the_jdbc_class_can_be_named(spark):
+    database = Database.from_session(spark)
+    embedded = replace(database, properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    table = DatabaseTable(spark, embedded, SCHEMA)
+    table.append(labelled(spark, {"a": 1.0}))
+    assert stored(table) == {"a": 1.0}
+    with pytest.raises(Exception, match="ClassNotFoundException"):
+        DatabaseTable(spark, replace(database, properties={"driver": "no.such.Class"})).exists()
+
+
 def test_merging_layers_keeps_upserts_and_deletions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(file_table, "LAYERS_PER_MERGE", 2)
     noise, table = random.Random(9), FileTable(spark, str(tmp_path), SCHEMA, BUCKET_KEY)
@@ -145,11 +158,40 @@ def test_only_data_written_in_this_run_is_ever_removed(spark, tmp_path):
     assert {path.name for path in tmp_path.glob("data-*")} == {earlier_run, *own[-2:]}
 
 
-def test_daily_table_opens_only_the_days_asked_for(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(daily_table, "FOLDERS_PER_DAY", 2)
-    table = daily_table.DailyTable(spark, str(tmp_path), spark.range(0).schema, "id")
-    for load_no in range(4):
-        table.append(spark.range(load_no - DAY_US, 2 * DAY_US, DAY_US), load_no)
-    nearby = table.read_around(spark.range(DAY_US, DAY_US + 1), margin_us=2)
-    assert_same_rows(nearby, [(DAY_US + offset,) for offset in range(3)])
-    assert [name.split("/")[-2] for name in nearby.inputFiles()] == ["day=1"] * 2
+def test_what_earlier_runs_left_behind_is_listed(spark, tmp_path):
+    folders = []
+    for _ in range(50):
+        restarted = SnapshotLog(spark, str(tmp_path), retained=2)
+        folders.append(restarted.new_folder())
+        (tmp_path / folders[-1]).mkdir()
+        restarted.commit(restarted.current(), [folders[0], folders[-1]], {})
+    assert restarted.obsolete_folders() == sorted(map(restarted.locate, folders[1:-3]))
+
+
+@pytest.mark.parametrize("listed_cells", [0, 10])
+def test_history_finds_only_the_cells_asked_for(spark, tmp_path, monkeypatch, listed_cells):
+    monkeypatch.setattr(history, "FOLDERS_PER_MERGE", 2)
+    monkeypatch.setattr(history, "LISTED_CELLS", listed_cells)
+    table = history.History(spark, str(tmp_path), READING_SCHEMA, F.col(TIME), MINUTE_US)
+    starts = (-DAY_US, DAY_US, DAY_US + MINUTE_US, DAY_US + 2 * MINUTE_US)
+    for load_no in range(5):
+        rows = [reading(start + load_no, label=label) for start in starts for label in ("a", None)]
+        table.append(table.clustered(table.with_cell(readings_frame(spark, rows))), load_no)
+    asked = readings_frame(spark, [reading(start, label=None) for start in starts[1::2]])
+    found = table.look_up(table.with_cell(asked))
+    expected = [(None, start + offset) for start in starts[1::2] for offset in range(5)]
+    assert_same_rows(found.select("label", TIME), expected)
+    periods = [name.split("/")[-2] for name in found.inputFiles() if "period=" in name]
+    assert periods == ["period=1"] * 2
+
+
+def test_scratch_tables_of_earlier_passes_are_freed(spark):
+    def tables() -> set[Path]:
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*stage*"))
+
+    before, relay = tables(), Relay()
+    rows = spark.range(3)
+    for _ in range(3):
+        rows = relay.replace(rows)
+    rows = distil(lambda: materialise(materialise(rows)))
+    assert (rows.count(), len(tables() - before)) == (3, 2)
