@@ -8,6 +8,7 @@ Jaccard distance is a metric, so the join partitions a metric space:
    are replicated to it, and each cell becomes a region again. Spark does this for regions that are
    too large for a task, and the tasks carry on in the same way (see ``metric_space``).
 3. A large region that no pivots can cut, such as one family of near copies, is tiled over tasks.
+   Its core, which the triangle inequality already links, is not compared with itself.
 4. Tasks return a spanning forest and link counts, never the pairs, and those become components.
 """
 
@@ -21,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import ArrayType, BooleanType, LongType
 
 from fleetmotion.llm import metric_space
 from fleetmotion.llm.batches import slices
@@ -75,8 +76,8 @@ def jaccard_components(
     has no words links with nothing. Repeated rows are copies of each other. A null id is passed
     over in finding the smallest.
 
-    Counting compares every two members of a dense family. Without ``count_links`` there is no such
-    column, and members of a large region that link with its pivots are not compared again.
+    To count links, the members of a large family that lie outside its tight core must be compared
+    with all others. Without ``count_links`` there is no such column, and the core is much wider.
     ``keep`` names the input columns to return; by default all.
     """
     carried = Carried(docs, ["n_shingles", "component_id", *["n_links"] * count_links], keep)
@@ -134,7 +135,7 @@ def _row_key() -> Column:
 def _starting_regions(
     texts: DataFrame, sets: DataFrame, labels: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The members of all neighbourhoods of two or more sets. Only their shingles are ever stored."""
+    """The members of all neighbourhoods of two or more sets; only their shingles are stored."""
 
     @F.arrow_udf("array<long>")
     def shingles(texts: pa.Array) -> pa.Array:
@@ -152,9 +153,9 @@ def _starting_regions(
     )
     distinct_texts = texts.withColumn("text_key", _text_key()).dropDuplicates(["text_key"])
     stored = stage(
-        distinct_texts.join(placed, "text_key").select(
-            "set_id", "copies", "regions", weight.alias("weight"), shingles("text").alias("shingles")
-        )
+        distinct_texts.join(placed, "text_key")
+        .withColumns({"weight": weight, "shingles": shingles("text")})
+        .select("set_id", "copies", "regions", "weight", "shingles")
     )
     lower_labels = F.filter("regions.label", lambda other: other < F.col("label"))
     return (
@@ -167,71 +168,78 @@ def _starting_regions(
 def _links(members: DataFrame, similarity: Similarity, all_links: bool) -> DataFrame:
     """Split regions until each fits in a task, and join them. Every split sheds pairs."""
     fits = F.col("load") <= similarity.capacity
-    regions, hub_links = [], []
+    regions, core_links = [], []
     for depth in count():
         regions.append(members.where(fits))
         if members.where(~fits).count() == 0:
             break
-        placed = stage(_with_cells(members.where(~fits), similarity))
+        placed = stage(_with_cells(members.where(~fits), similarity, all_links))
         decided = placed.join(stage(_outlook(placed)), "region")
-        regions.append(_tiles(decided.where("NOT splits"), similarity.capacity, all_links))
-        hub_links.append(placed.where(F.isnotnull("hub")).select("set_id", "hub", F.lit(0)))
+        uncut = decided.where("NOT splits")
+        regions.append(_tiles(uncut, similarity.capacity))
+        linked = uncut.where("in_core AND core_is_linked")
+        core_links.append(linked.selectExpr("set_id", "core_root", "core_copies - copies"))
         members = _cells(decided.where("splits"), depth)
     joined = _join_regions(reduce(DataFrame.union, regions), similarity.ratio)
-    return reduce(DataFrame.union, hub_links, joined)
+    return reduce(DataFrame.union, core_links, joined)
 
 
-def _with_cells(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add each member's ``home``, the ``cells`` that it joins, and its ``hub``.
+def _with_cells(members: DataFrame, similarity: Similarity, all_links: bool) -> DataFrame:
+    """Add each member's ``home``, the ``cells`` that it joins, and the outcome of ``find_core``.
 
-    The hub stands for the largest connected group of pivot candidates, and is null for a member
-    that links with none of them.
+    A region is dealt into parts, and every part gets the same few candidates for pivots.
     """
     threshold = similarity.ratio
+    added = {"home": LongType(), "cells": ArrayType(LongType())}
+    added |= dict.fromkeys(("in_core", "core_is_linked"), BooleanType())
 
     def place(part: pa.Table, drawn: pa.Table) -> pa.Table:
-        drawn = drawn.sort_by("set_id")
-        sets, candidates = (Ragged.from_arrow(side["shingles"]) for side in (part, drawn))
-        home, joins = metric_space.voronoi_cells(sets, candidates, threshold)
+        own, candidates = _as_members(part), _as_members(drawn.sort_by("set_id"))
+        home, joins = metric_space.voronoi_cells(own.sets, candidates.sets, threshold)
         cells = Ragged(np.nonzero(joins)[1], offsets_of(joins.sum(axis=1)))
-        roots = np.arange(len(candidates))
-        metric_space.unite(roots, *metric_space.are_linked(candidates, candidates, threshold).nonzero())
-        hub = np.bincount(roots).argmax()
-        around_hub = candidates.take(np.flatnonzero(roots == hub))
-        reached = metric_space.are_linked(sets, around_hub, threshold).any(axis=1)
-        hubs = pa.array(np.full(len(sets), drawn["set_id"][hub].as_py()), mask=~reached)
-        columns = [*part.select(_MEMBER).columns, home, cells.to_arrow(), hubs]
-        return pa.table(columns, [*_MEMBER, "home", "cells", "hub"])
+        in_core, is_linked = metric_space.find_core(own, candidates, threshold, all_links)
+        columns = [home, cells.to_arrow(), in_core, np.full(len(home), is_linked)]
+        return pa.table([*part.select(_MEMBER).columns, *columns], [*_MEMBER, *added])
 
     draw = F.xxhash64("region", "set_id")
     n_parts = F.ceil(F.col("load") / similarity.capacity)
     pivots = (
         members.groupBy("region", "load", F.pmod(draw, F.lit(metric_space.PIVOTS)))
-        .agg(F.min_by(F.struct("set_id", "shingles"), draw).alias("pivot"))
-        .select(F.col("region").alias("of_region"), "pivot.*", _each_below(n_parts).alias("of_part"))
+        .agg(F.min_by(F.struct("set_id", "marks", "shingles"), draw).alias("pivot"))
+        .withColumn("of_part", _each_below(n_parts))
+        .selectExpr("region AS of_region", "of_part", "pivot.*")
     )
-    schema = extended(members.schema, home=LongType(), cells=ArrayType(LongType()), hub=LongType())
     return (
         members.withColumn("part", F.pmod(draw, n_parts))
         .groupBy("region", "part")
         .cogroup(pivots.groupBy("of_region", "of_part"))
-        .applyInArrow(place, schema)
+        .applyInArrow(place, extended(members.schema, **added))
     )
 
 
+def _as_members(rows: pa.Table) -> metric_space.Members:
+    return metric_space.Members(*(Ragged.from_arrow(rows[name]) for name in ("shingles", "marks")))
+
+
 def _outlook(placed: DataFrame) -> DataFrame:
-    """Per region: the load of each cell, the load without a hub, and whether the split pays."""
-    is_loose = F.isnull("hub") & (F.col("cell") == F.col("home"))
+    """Per region: the load of each cell, whether that split pays, and a summary of the core."""
+    once = "in_core AND cell = home"
     pairs_left = F.sum(F.pow(F.col("cell_load") / F.col("load"), 2))
     return (
         placed.withColumn("cell", F.explode("cells"))
         .groupBy("region", "load", "cell")
-        .agg(F.sum("weight").alias("cell_load"), F.sum(F.when(is_loose, F.col("weight"))).alias("loose"))
+        .agg(
+            F.sum("weight").alias("cell_load"),
+            F.expr(f"sum(IF({once}, weight, 0)) AS core_load"),
+            F.expr(f"sum(IF({once}, copies, 0)) AS core_copies"),
+            F.expr(f"min(IF({once}, set_id, NULL)) AS core_root"),
+        )
         .groupBy("region")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("cell", "cell_load"))).alias("cell_loads"),
-            F.zeroifnull(F.sum("loose")).alias("loose_load"),
             (pairs_left <= metric_space.SPLIT_GAIN).alias("splits"),
+            *[F.sum(name).alias(name) for name in ("core_load", "core_copies")],
+            F.min("core_root").alias("core_root"),
         )
     )
 
@@ -247,27 +255,25 @@ def _cells(members: DataFrame, depth: int) -> DataFrame:
     return members.withColumn("cell", F.explode("cells")).withColumns(changes).select(*_MEMBER)
 
 
-def _tiles(members: DataFrame, capacity: int, all_links: bool) -> DataFrame:
+def _tiles(members: DataFrame, capacity: int) -> DataFrame:
     """Deal a region into blocks, and make a region of every two blocks that must be compared.
 
-    Unless ``all_links`` are wanted, members with a hub are known to be connected. They get blocks
-    of their own, which meet only those of the loose members.
+    The core gets blocks of its own, which meet only those of the other members.
     """
-    is_loose = F.isnull("hub") | F.lit(all_links)
-    loose_load = F.col("load" if all_links else "loose_load")
-    n_loose, n_tied = (F.ceil(2 * load / capacity) for load in (loose_load, F.col("load") - loose_load))
-    draw, own, other = F.xxhash64("set_id"), F.col("own"), F.col("other")
-    block = F.when(is_loose, F.pmod(draw, n_loose)).otherwise(n_loose + F.pmod(draw, n_tied))
+    n_core = F.ceil(2 * F.col("core_load") / capacity)
+    n_outer = F.ceil(2 * (F.col("load") - F.col("core_load")) / capacity)
+    draw, in_core, own, other = F.xxhash64("set_id"), *map(F.col, ("in_core", "own", "other"))
+    block = F.when(in_core, n_outer + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_outer))
     changes = {
         "region": F.concat_ws(":", "region", F.least(own, other), F.greatest(own, other)),
         "marks": _marked(F.when(own < other, -1).when(own > other, -2)),
     }
-    tiles = (
+    return (
         members.withColumn("own", block)
-        .withColumn("other", _each_below(n_loose + F.when(is_loose, n_tied).otherwise(0)))
+        .withColumn("other", _each_below(n_outer + F.when(in_core, 0).otherwise(n_core)))
         .withColumns(changes)
+        .select(*_MEMBER)
     )
-    return tiles.select(*_MEMBER)
 
 
 def _each_below(limit: Column) -> Column:
@@ -276,22 +282,20 @@ def _each_below(limit: Column) -> Column:
 
 def _marked(mark: Column) -> Column:
     """``marks`` with one more, unless that is null."""
-    return F.when(F.isnull(mark), F.col("marks")).otherwise(F.array_append("marks", mark.cast("long")))
+    return F.array_compact(F.array_append("marks", mark.cast("long")))
 
 
 def _join_regions(members: DataFrame, threshold: Fraction) -> DataFrame:
     """``(set_id, root, n_links)`` for the linked members of each region."""
 
     def join(region: pa.Table) -> pa.Table:
-        sets, marks = Ragged.from_arrow(region["shingles"]), Ragged.from_arrow(region["marks"])
         ids, copies = region["set_id"].to_numpy(), region["copies"].to_numpy()
         roots, n_links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-        for left, right in metric_space.region_links(sets, marks, threshold):
+        for left, right in metric_space.region_links(*_as_members(region), threshold):
             np.add.at(n_links, left, copies[right])
             np.add.at(n_links, right, copies[left])
             metric_space.unite(roots, left, right)
-        linked = n_links > 0
-        return pa.table([ids[linked], ids[roots[linked]], n_links[linked]], ["set_id", "root", "n_links"])
+        return pa.table({"set_id": ids, "root": ids[roots], "n_links": n_links}).filter(n_links > 0)
 
     return members.groupBy("region").applyInArrow(join, "set_id long, root long, n_links long")
 

@@ -8,6 +8,7 @@ for that pair. So each link is found exactly once, however often its documents a
 from collections.abc import Iterator
 from fractions import Fraction
 from itertools import combinations_with_replacement, count
+from typing import NamedTuple
 
 import numpy as np
 
@@ -22,6 +23,13 @@ _BLOCK_MEMBERS = 512
 _MATRIX_CELLS = 1 << 21
 
 
+class Members(NamedTuple):
+    """The shingle sets and the marks of some members of a region."""
+
+    sets: Ragged
+    marks: Ragged
+
+
 def overlaps(left: Ragged, right: Ragged) -> np.ndarray:
     """The size of the intersection of each row of ``left`` with each row of ``right``."""
     shared = np.intersect1d(_distinct(left.values), _distinct(right.values), assume_unique=True)
@@ -86,6 +94,37 @@ def voronoi_cells(
     return home, in_window & (np.arange(len(pivots)) <= home[:, None])
 
 
+def find_core(
+    members: Members, sample: Members, threshold: Fraction, all_links: bool
+) -> tuple[np.ndarray, bool]:
+    """Members that need not be compared with each other, and whether that is because they link.
+
+    If most of a ``sample`` of the region has one mark, these are the members with that mark.
+    Otherwise the sample's largest connected group shows where the region is dense. To count
+    ``all_links``, the core is the unmarked members within half the radius of that group's consensus
+    set, any two of which link by the triangle inequality. For components it is enough that they are
+    connected, so the core is all members that link with the group.
+    """
+    if len(usual_marks := _held_by_most(sample.marks)):
+        return members.marks.where(members.marks.values == usual_marks[0]).sizes > 0, False
+    roots = np.arange(len(sample.sets))
+    unite(roots, *are_linked(sample.sets, sample.sets, threshold).nonzero())
+    group = sample.sets.take(np.flatnonzero(roots == np.bincount(roots).argmax()))
+    if not all_links:
+        return are_linked(members.sets, group, threshold).any(axis=1), True
+    shingles = _held_by_most(group)
+    consensus = Ragged(shingles, np.array([0, len(shingles)]))
+    is_close = are_linked(members.sets, consensus, (1 + threshold) / 2)[:, 0]
+    return is_close & (members.marks.sizes == 0), True
+
+
+def _held_by_most(rows: Ragged) -> np.ndarray:
+    """The values that more than half of the rows hold, the most frequent first."""
+    values, counts = np.unique(rows.values, return_counts=True)
+    order = np.argsort(-counts, kind="stable")
+    return values[order[2 * counts[order] > len(rows)]]
+
+
 def region_links(
     sets: Ragged, marks: Ragged, threshold: Fraction
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -92,6 +92,21 @@ def test_regions_beyond_the_capacity_equal_brute_force(spark, monkeypatch, count
     assert_same_rows(found.drop("text", "lang", "source", "n_chars"), expected)
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_the_core_of_a_huge_family_is_not_compared_with_itself(spark, monkeypatch, count_links):
+    tiled, tiles = [], jaccard_join._tiles
+
+    def counting_tiles(members, capacity):
+        tiled.append(tiles(members, capacity).count())
+        return tiles(members, capacity)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counting_tiles)
+    texts = [f"{prose(1, 150)} {n}" for n in range(3_000)] + [edited(prose(1, 150), 1, 2)]
+    found = jaccard_components(documents(spark, texts), Similarity(4, 0.85, 50_000), count_links, [])
+    assert_same_rows(found.drop("n_shingles"), [(0, 3_000)[: 1 + count_links]] * len(texts))
+    assert sum(tiled) < 2 * len(texts)
+
+
 def test_voronoi_splits_alone_lose_no_link_and_repeat_none(spark, monkeypatch):
     one_region = lambda self, sets: sets.selectExpr("set_id", "7L AS label")
     monkeypatch.setattr(neighbourhoods.Neighbourhoods, "labels", one_region)
