@@ -4,85 +4,130 @@ Unlabelled data is a mixture: a share ``prior`` of it is positive. The risk on i
 therefore the risk on all of it, less ``prior`` times that on the positives (du Plessis, Niu and
 Sugiyama, 2015). That estimate is unbiased, but an overfitted model drives it below zero, so it is
 kept non-negative (Kiryo et al., 2017).
+
+Examples are rows of features, of which the last is the constant 1.
 """
 
 from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
 _STEPS = 300
 _LEARNING_RATE = 0.05
 _FOLDS = 3
+_CUTS = 128
+# Passes over all unlabelled data, and how strongly the steps after each are held near its weights.
+_PASSES = 3
+_PROXIMITY = 0.01
+
+
+class Unlabelled(NamedTuple):
+    """Examples too many for one machine.
+
+    ``mean_of`` averages, over all of them, a function that gives each example a row of numbers.
+    ``sample`` is a few of them, on which steps are tried out.
+    """
+
+    mean_of: Callable[[Callable[[np.ndarray], np.ndarray]], np.ndarray]
+    sample: np.ndarray
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, penalty: np.ndarray) -> float:
+def estimate_prior(positive: np.ndarray, unlabelled: Unlabelled, penalty: np.ndarray) -> float:
     """The share of positives among the unlabelled, by best-bin estimation (Garg et al., 2021).
 
-    A classifier tells the two samples apart, and scores examples that it was not fitted on. Above a
-    cut that no negative passes, the unlabelled sample has ``prior`` times the positives' share. The
+    A classifier tells the two sides apart, and scores examples that it was not fitted on. Above a
+    cut that no negative passes, the unlabelled side has ``prior`` times the positives' share. The
     cut with the lowest upper confidence bound on that ratio gives the estimate.
     """
-    samples = (positive, unlabelled)
-    scores = [np.zeros(len(sample)) for sample in samples]
-    for fold in range(_FOLDS if min(map(len, samples)) >= _FOLDS else 0):
-        known = [np.delete(sample, np.s_[fold::_FOLDS], axis=0) for sample in samples]
-        weights = _tell_apart(*known, penalty)
-        for sample, scored in zip(samples, scores, strict=True):
-            scored[fold::_FOLDS] = sample[fold::_FOLDS] @ weights
-    cuts = np.sort(scores[0])
-    of_positive, of_unlabelled = (1 - np.searchsorted(np.sort(s), cuts) / len(s) for s in scores)
+    samples = (positive, unlabelled.sample)
+    by_fold = np.array(
+        [_tell_apart(*(s[_fold_of(s) != fold] for s in samples), penalty) for fold in range(_FOLDS)]
+    )
+
+    def scores(examples: np.ndarray) -> np.ndarray:
+        return (examples * by_fold[_fold_of(examples)]).sum(axis=1, keepdims=True)
+
+    cuts = np.quantile(scores(positive), np.arange(_CUTS) / _CUTS, method="lower")
+    of_positive = (scores(positive) >= cuts).mean(axis=0)
+    of_unlabelled = unlabelled.mean_of(lambda examples: scores(examples) >= cuts)
     slack = sum(np.sqrt(np.log(40) / (2 * len(sample))) for sample in samples)
     best = np.argmin((of_unlabelled + slack) / of_positive)
     return float(np.clip(of_unlabelled[best] / of_positive[best], 0.01, 0.99))
 
 
 def fit_non_negative(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float, penalty: np.ndarray
+    positive: np.ndarray, unlabelled: Unlabelled, prior: float, penalty: np.ndarray
 ) -> np.ndarray:
     """The weights that minimise the non-negative risk under the sigmoid loss.
 
     While the estimated risk on negatives is below zero, a step only raises it again. The loss is
-    not convex, so the descent starts from the classifier that tells the samples apart, shifted to
-    accept the share ``prior``. The last feature must be the constant 1.
+    not convex, so the descent starts from the classifier that tells the sides apart, shifted to
+    accept the share ``prior``. Steps are taken on the sample. Each pass measures how far its loss
+    and gradient are from those of all unlabelled data, and the next steps correct for that (Shamir,
+    Srebro and Zhang, 2014).
     """
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        on_positive, on_unlabelled = sigmoid(positive @ weights), sigmoid(unlabelled @ weights)
-        of_positive = prior * _mean_of(on_positive * (1 - on_positive), positive)
-        of_negative = _mean_of(on_unlabelled * (1 - on_unlabelled), unlabelled) - of_positive
-        negative_risk = on_unlabelled.mean() - prior * on_positive.mean()
-        return of_negative - of_positive if negative_risk >= 0 else -of_negative
+    def gradient(correction: np.ndarray | int, weights: np.ndarray) -> np.ndarray:
+        on_positive = prior * _mean_loss_terms(weights, positive)
+        on_negative = _mean_loss_terms(weights, unlabelled.sample) + correction - on_positive
+        return (on_negative - on_positive if on_negative[0] >= 0 else -on_negative)[1:]
+
+    weights = _tell_apart(positive, unlabelled.sample, penalty)
+    weights[-1] -= np.quantile(unlabelled.sample @ weights, 1 - prior)
+    weights = _descend(partial(gradient, 0), weights, penalty)
+    for _ in range(_PASSES):
+        overall = unlabelled.mean_of(partial(_loss_terms, weights)).astype(weights.dtype)
+        correction = overall - _mean_loss_terms(weights, unlabelled.sample)
+        weights = _descend(partial(gradient, correction), weights, penalty, _PROXIMITY)
+    return weights
+
+
+def _loss_terms(weights: np.ndarray, examples: np.ndarray) -> np.ndarray:
+    """For each example, its loss if it is negative, followed by the gradient of that."""
+    loss = sigmoid((examples * weights).sum(axis=1, keepdims=True))
+    return np.hstack([loss, loss * (1 - loss) * examples])
+
+
+def _mean_loss_terms(weights: np.ndarray, examples: np.ndarray) -> np.ndarray:
+    loss = sigmoid(examples @ weights)
+    return np.append(loss.mean(), _weighted_mean(loss * (1 - loss), examples))
+
 
-    start = _tell_apart(positive, unlabelled, penalty)
-    start[-1] -= np.quantile(unlabelled @ start, 1 - prior)
-    return _descend(gradient, start, penalty)
+def _fold_of(examples: np.ndarray) -> np.ndarray:
+    """A fold drawn from an example's own bytes, so that it is the same on both sides."""
+    return np.ascontiguousarray(examples).view(np.uint8).sum(axis=1, dtype=np.int64) % _FOLDS
 
 
 def _tell_apart(positive: np.ndarray, unlabelled: np.ndarray, penalty: np.ndarray) -> np.ndarray:
     """Logistic regression of one sample against the other, both with the same total weight."""
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        missed = _mean_of(sigmoid(positive @ -weights), positive)
-        return _mean_of(sigmoid(unlabelled @ weights), unlabelled) - missed
+        missed = _weighted_mean(sigmoid(positive @ -weights), positive)
+        return _weighted_mean(sigmoid(unlabelled @ weights), unlabelled) - missed
 
     return _descend(gradient, np.zeros_like(penalty), penalty)
 
 
-def _mean_of(factors: np.ndarray, examples: np.ndarray) -> np.ndarray:
-    return factors @ examples / len(examples)
+def _weighted_mean(factors: np.ndarray, examples: np.ndarray) -> np.ndarray:
+    return factors @ examples / max(1, len(examples))
 
 
 def _descend(
-    gradient: Callable[[np.ndarray], np.ndarray], weights: np.ndarray, penalty: np.ndarray
+    gradient: Callable[[np.ndarray], np.ndarray],
+    start: np.ndarray,
+    penalty: np.ndarray,
+    proximity: float = 0.0,
 ) -> np.ndarray:
-    """Adam with a falling learning rate and an L2 ``penalty`` for each weight."""
-    momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
+    """Adam with a falling learning rate, an L2 ``penalty`` per weight, and a pull to the start."""
+    weights, momentum, energy = start, np.zeros_like(start), np.zeros_like(start)
     for step in range(1, _STEPS + 1):
-        slope = gradient(weights) + penalty * weights
+        slope = gradient(weights) + penalty * weights + proximity * (weights - start)
         momentum, energy = 0.9 * momentum + 0.1 * slope, 0.99 * energy + 0.01 * slope**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
         weights = weights - _LEARNING_RATE * (1 - step / (_STEPS + 1)) * direction

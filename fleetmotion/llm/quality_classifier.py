@@ -1,9 +1,10 @@
 """A text quality classifier that needs no examples of bad text.
 
-It is fitted by positive-unlabelled learning on bounded samples of trusted texts and of the raw
-corpus, and then scores every document in one pass without a shuffle.
+It is fitted by positive-unlabelled learning, on a bounded sample of trusted texts against the whole
+raw corpus, and then scores any documents in one pass without a shuffle.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,16 +12,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetmotion.learning.statistics import matrix_of, sum_statistics
 from fleetmotion.llm.batches import slices
 from fleetmotion.llm.columns import Carried
-from fleetmotion.llm.pu_learning import estimate_prior, fit_non_negative, sigmoid
+from fleetmotion.llm.pu_learning import Unlabelled, estimate_prior, fit_non_negative, sigmoid
 from fleetmotion.llm.ragged import Ragged
 from fleetmotion.llm.staging import stage
 from fleetmotion.llm.text_features import N_FEATURES, N_STATISTICS, text_features
+from fleetmotion.workspace import passing_scratch
 
 # L2 penalties, to be divided by the number of positives. Single words need more evidence.
 _STATISTIC_PENALTY, _WORD_PENALTY = 0.1, 3.0
 _MIN_SCALE = 0.01
+# Terms of a sum are rounded to multiples of this, so that the order of adding does not matter.
+_GRID = 2.0**-20
 
 
 @dataclass(frozen=True)
@@ -53,21 +58,34 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn which ``text`` of the ``unlabelled`` corpus resembles the ``trusted`` ones.
 
-    Each side contributes at most ``max_examples`` distinct texts, drawn by a hash of the text. The
-    model is thus the same for any row order, and a text with many copies counts once. If either
+    At most ``max_examples`` trusted texts are used, drawn by a hash of the text. The class prior
+    and the unlabelled risk are measured on the whole corpus, with as many of its texts as a working
+    sample. A text with many copies counts once, and the order of rows does not matter. If either
     side is empty there is nothing to learn, and every score is 0.5.
     """
-    positive, mixed = (_sample_features(side, max_examples) for side in (trusted, unlabelled))
-    if not len(positive) or not len(mixed):
-        return QualityModel(np.zeros(N_FEATURES), 0.0, 0.5)
+    with passing_scratch():
+        corpus = stage(_described(_with_draw(unlabelled)))
+        chosen = _thinned(_with_draw(trusted), max_examples)
+        positive = _first(stage(_described(chosen)), max_examples)
+        sample = _first(_thinned(corpus, max_examples), max_examples)
+        if not len(positive) or not len(sample):
+            return QualityModel(np.zeros(N_FEATURES), 0.0, 0.5)
+        return _fit(positive, sample, corpus)
+
+
+def _fit(positive: np.ndarray, sample: np.ndarray, corpus: DataFrame) -> QualityModel:
     is_statistic = np.arange(N_FEATURES) < N_STATISTICS
-    centre = mixed.mean(axis=0)
-    scale = np.where(is_statistic, np.maximum(mixed.std(axis=0), _MIN_SCALE), 1)
-    samples = [np.insert((s - centre) / scale, N_FEATURES, 1, axis=1) for s in (positive, mixed)]
+    centre, squares = np.split(_corpus_mean(corpus, lambda rows: np.hstack([rows, rows**2])), 2)
+    scale = np.where(is_statistic, np.sqrt(np.maximum(squares - centre**2, _MIN_SCALE**2)), 1)
+
+    def standard(rows: np.ndarray) -> np.ndarray:
+        return np.insert((rows - centre) / scale, N_FEATURES, 1, axis=1).astype(np.float32)
+
+    mixed = Unlabelled(lambda of: _corpus_mean(corpus, lambda x: of(standard(x))), standard(sample))
     penalty = np.append(np.where(is_statistic, _STATISTIC_PENALTY, _WORD_PENALTY), 0)
     penalty = (penalty / len(positive)).astype(np.float32)
-    prior = estimate_prior(*samples, penalty)
-    fitted = fit_non_negative(*samples, prior, penalty).astype(np.float64)
+    prior = estimate_prior(standard(positive), mixed, penalty)
+    fitted = fit_non_negative(standard(positive), mixed, prior, penalty)
     weights = fitted[:-1] / scale
     return QualityModel(weights, float(fitted[-1] - centre @ weights), prior)
 
@@ -76,17 +94,37 @@ def _features(texts: pa.Array) -> np.ndarray:
     return np.concatenate([text_features(texts[rows]) for rows in slices(texts)])
 
 
-def _sample_features(docs: DataFrame, limit: int) -> np.ndarray:
+def _with_draw(docs: DataFrame) -> DataFrame:
+    """Each ``text`` with a ``draw`` from 0 to 1 that depends on nothing else."""
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
+    return docs.select(F.col("text").alias("text"), draw.alias("draw"))
+
+
+def _described(drawn: DataFrame) -> DataFrame:
     @F.arrow_udf("array<float>")
     def features(texts: pa.Array) -> pa.Array:
         return Ragged(_features(texts).ravel(), np.arange(len(texts) + 1) * N_FEATURES).to_arrow()
 
-    share = limit / max(1, docs.count())
-    drawn = (
-        docs.select(F.col("text").alias("text"), F.xxhash64("text").alias("draw"))
-        .where(F.shiftrightunsigned("draw", 11) < share * 2**53)
-        .dropDuplicates(["draw"])
-    )
-    described = stage(drawn.select("draw", features("text").alias("features")))
-    sample = described.orderBy("draw").limit(limit).toArrow()
-    return Ragged.from_arrow(sample["features"]).values.reshape(-1, N_FEATURES)
+    return drawn.select("draw", features("text").alias("features")).dropDuplicates(["draw"])
+
+
+def _thinned(drawn: DataFrame, limit: int) -> DataFrame:
+    """About ``limit`` rows, or all."""
+    return drawn.where(F.col("draw") * drawn.count() < limit)
+
+
+def _first(described: DataFrame, limit: int) -> np.ndarray:
+    rows = described.orderBy("draw").limit(limit).toArrow()
+    return matrix_of(rows["features"].combine_chunks(), N_FEATURES)
+
+
+def _corpus_mean(corpus: DataFrame, terms: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The mean over all texts of ``terms``, which maps rows of features to rows of numbers."""
+
+    def count_and_sums(batch: pa.RecordBatch) -> np.ndarray:
+        rounded = np.rint(terms(matrix_of(batch["features"], N_FEATURES)) / _GRID)
+        return np.append(len(batch), rounded.sum(axis=0, dtype=np.float64) * _GRID)
+
+    width = terms(np.zeros((1, N_FEATURES), np.float32)).size
+    totals = sum_statistics(corpus.select("features"), count_and_sums, (1 + width,))
+    return totals[1:] / totals[0]

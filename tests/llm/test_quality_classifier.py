@@ -5,7 +5,15 @@ import pytest
 
 from fleetmotion.llm import plans, pu_learning
 from fleetmotion.llm.quality_classifier import fit_quality_model
-from tests.llm.support import ODD_TEXTS, documents, prose, records, stored, with_extras, write_folder
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    records,
+    stored,
+    with_extras,
+    write_folder,
+)
 
 
 def junk(seed: int) -> str:
@@ -30,8 +38,12 @@ def test_the_prior_and_the_classes_of_a_mixture_are_recovered(prior):
         for shift in (np.ones(4_000), is_positive)
     )
     penalty = np.array([1e-4, 1e-4, 0])
-    estimate = pu_learning.estimate_prior(positive, mixed, penalty)
-    weights = pu_learning.fit_non_negative(positive, mixed, estimate, penalty)
+    # The working sample is skewed on purpose: the prior must follow all unlabelled examples.
+    skewed = np.vstack([mixed[is_positive][:300], mixed[~is_positive][:300]])
+    unlabelled = pu_learning.Unlabelled(lambda terms: terms(mixed).mean(axis=0), skewed)
+    estimate = pu_learning.estimate_prior(positive, unlabelled, penalty)
+    unlabelled = unlabelled._replace(sample=mixed[:1_000])
+    weights = pu_learning.fit_non_negative(positive, unlabelled, estimate, penalty)
     assert estimate == pytest.approx(prior, abs=0.04)
     assert np.mean((mixed @ weights >= 0) == is_positive) > 0.98
 
