@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmotion.llm.columns import Carried, let
-from fleetmotion.llm.staging import stage
+from fleetmotion.llm.staging import stage, stage_outcome
 
 
 def equal_shards(count: int) -> dict[int, float]:
@@ -17,7 +17,7 @@ def equal_shards(count: int) -> dict[int, float]:
 def rendezvous_shard(key: Column, weights: Mapping[int, float]) -> Column:
     """The shard that wins ``key``; each wins a share of all keys in proportion to its weight.
 
-    Every shard draws a uniform ``u`` from the key and its own number, and scores ``weight / -ln u``.
+    Each shard draws a uniform ``u`` from the key and its own number, and scores ``weight / -ln u``.
     No score depends on another shard. So a new shard only takes keys into itself, and removing one
     moves only its own keys. Keys are hashed as text, so their integer width does not matter; null
     is a key like any other. Equal scores go to the higher shard.
@@ -54,12 +54,14 @@ def assign_shards(
         tie=F.monotonically_increasing_id(),
     )
     order = ["shard", F.xxhash64("key"), "key", "tie"]
-    ranked = stage(
-        keyed.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
-        .drop("key", "tie")
-    )
+
+    def number() -> DataFrame:
+        # Stored first, so that a task that runs again breaks ties in the same way.
+        ordered = stage(keyed).repartitionByRange(*order).sortWithinPartitions(*order)
+        place = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+        return ordered.withColumns(place).drop("key", "tie")
+
+    ranked = stage_outcome(rows.sparkSession, number)
     before = F.sum("n_rows").over(Window.partitionBy("shard").orderBy("part")) - F.col("n_rows")
     shifts = (
         ranked.groupBy("shard", "part")
