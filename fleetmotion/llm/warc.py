@@ -50,6 +50,7 @@ _RECORD_SCHEMA = pa.schema(
     }
 )
 _INDEX_ROWS_PER_BATCH = 10_000
+_READ_BYTES_PER_TASK = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -163,9 +164,12 @@ class WarcArchive:
                         rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, _RECORD_SCHEMA)
 
+        # Spark would size the tasks by the index rows, not by the records that they stand for.
+        total = entries.agg(F.sum("length")).first()[0] or 0
+        tasks = max(self.spark.sparkContext.defaultParallelism, total // _READ_BYTES_PER_TASK)
         return (
             entries.select("url", *ByteRange._fields)
-            .repartitionByRange("file", "offset")
+            .repartitionByRange(tasks, "file", "offset")
             .sortWithinPartitions("file", "offset")
             .mapInArrow(fetch, from_arrow_schema(_RECORD_SCHEMA))
         )
