@@ -49,7 +49,7 @@ class Search:
 
     A window is ``window`` consecutive words of an item; a shorter item with any word is one window.
     A shard holds ``shard_bytes`` of text, or one longer document. The benchmark is broadcast in
-    blocks of about ``block_bytes``, and each block takes one pass over the corpus.
+    blocks of at most ``block_bytes`` and one more item; each block takes a pass over the corpus.
     """
 
     window: int = 10
@@ -124,8 +124,12 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
         F.col("item_id").cast("string").alias("item_id"), F.col("text").alias("text")
     ).distinct()
     size = F.zeroifnull(F.octet_length("text")) + F.zeroifnull(F.octet_length("item_id"))
-    n_blocks = 1 + (items.agg(F.sum(size)).first()[0] or 0) // block_bytes
-    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
+    n_blocks, excess = 1, 1
+    while excess:
+        block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
+        loads = items.groupBy(block_of).agg((F.sum(size) - F.max(size)).alias("load"))
+        excess = (loads.agg(F.max("load")).first()[0] or 0) // (block_bytes + 1)
+        n_blocks *= 1 + excess
     for number in range(n_blocks):
         block = items.where(block_of == number).toArrow().sort_by("item_id")
         words = split_words(block["text"].combine_chunks(), NOT_ALPHANUMERIC)
