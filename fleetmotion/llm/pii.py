@@ -70,7 +70,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         winners = stage(
             claims.unionByName(taken, allowMissingColumns=True)
             .groupBy("kind", "surrogate")
-            .agg(F.min("identity").alias("identity"), F.every(F.isnotnull("identity")).alias("free"))
+            .agg(F.min("identity").alias("identity"), F.expr("every(identity IS NOT NULL) AS free"))
             .where("free")
             .drop("free")
         )

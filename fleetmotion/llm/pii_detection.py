@@ -38,7 +38,7 @@ _PERSON = (
 )
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}+"
-_KEY_CHARACTER = "[A-Za-z0-9_+/-]"
+_KEY_CHAR = "[A-Za-z0-9_+/-]"
 
 
 class Shape(NamedTuple):
@@ -62,9 +62,9 @@ SHAPES = (
     Shape(
         "secret",
         r"""(?i:api[_-]?key|access[_-]?key|secret|token|passw(?:or)?d)["']? {0,3}[=:] {0,3}["']?""",
-        rf"(?={_KEY_CHARACTER}{{0,64}}\d){_KEY_CHARACTER}{{8,}}+(?:\.{_KEY_CHARACTER}{{8,}}+){{0,4}}",
+        rf"(?={_KEY_CHAR}{{0,64}}\d){_KEY_CHAR}{{8,}}+(?:\.{_KEY_CHAR}{{8,}}+){{0,4}}",
     ),
-    Shape("secret", "AKIA|gh[opsu]_|sk[-_]|xox[bp]-", f"{_KEY_CHARACTER}{{16,}}+"),
+    Shape("secret", "AKIA|gh[opsu]_|sk[-_]|xox[bp]-", f"{_KEY_CHAR}{{16,}}+"),
     Shape("iban", "", r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
     Shape("card", "", r"\d{15,19}+|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"),
     Shape("ipv4", "", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
@@ -89,9 +89,10 @@ def name_words(text: Column) -> Column:
 
 
 def mention_pattern(names: Column) -> Column:
-    """The pattern of all mentions in a text with these ``name_words``, also where they stand alone."""
+    """The pattern of all mentions in a text with these ``name_words``, which may stand alone."""
     shapes = "|".join(f"(?:{s.lead})(?:{s.body})(?:{s.tail})" for s in SHAPES)
-    return F.concat(F.lit(f"{_START}(?:"), F.concat_ws("|", F.lit(shapes), names), F.lit(f"){_END}"))
+    alternatives = F.concat_ws("|", F.lit(shapes), names)
+    return F.concat(F.lit(f"{_START}(?:"), alternatives, F.lit(f"){_END}"))
 
 
 def parse_mention(mention: Column) -> Column:
@@ -100,5 +101,6 @@ def parse_mention(mention: Column) -> Column:
     for shape in (*SHAPES, *NAME_SHAPES):
         whole = rf"\A({shape.lead})({shape.body})({shape.tail})\z"
         parts = [F.regexp_extract(mention, whole, n).alias(Shape._fields[n]) for n in (1, 2, 3)]
-        parsed.append(F.when(mention.rlike(whole), F.struct(F.lit(shape.kind).alias("kind"), *parts)))
+        kind = F.lit(shape.kind).alias("kind")
+        parsed.append(F.when(mention.rlike(whole), F.struct(kind, *parts)))
     return F.coalesce(*parsed)

@@ -73,7 +73,7 @@ def given_name_surrogate(name: Column, key: bytes) -> Column:
 
 
 def in_layout_of(body: Column, surrogate: Column) -> Column:
-    """``surrogate`` with the case and punctuation of ``body``; a surplus follows its last letter."""
+    """``surrogate`` with the case and punctuation of ``body``; any surplus comes last."""
 
     def pour(characters: Column) -> Column:
         places = F.filter(indexes(F.size(characters)), lambda i: characters[i].rlike(SIGNIFICANT))
@@ -106,7 +106,8 @@ def _characters(text: Column) -> Column:
 def _hmac_sha256(key: bytes, message: Column) -> Column:
     block = hashlib.sha256(key).digest().ljust(64, b"\0")
     inner, outer = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (0x36, 0x5C))
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
+    first = F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))
+    return F.sha2(F.concat(outer, first), 256)
 
 
 def _draw(seed: Column, place: Column, limit: Column) -> Column:

@@ -6,8 +6,8 @@ WITH payloads AS (
            sha256(coalesce(html, '')) AS payload_digest
     FROM pages),
 referring AS (
-    SELECT *, CASE WHEN payload_bytes >= 100
-                   THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS first
+    SELECT *, min(page_id) OVER (PARTITION BY payload_digest) AS least_id,
+           IF(payload_bytes >= 100, nullif(least_id, page_id), NULL) AS first
     FROM payloads)
 SELECT page_id, payload_bytes, payload_digest,
        IF(first IS NULL, 'response', 'revisit') AS record_type, first AS refers_to
@@ -37,10 +37,10 @@ WITH parsed AS MATERIALIZED (
     FROM documents),
 windows AS (
     SELECT row_no, unnest(range(1, len(words) - 6)) AS start,
-           unnest([array_to_string(words[i:i + 7], ' ') FOR i IN range(1, len(words) - 6)]) AS phrase
+           unnest([array_to_string(words[i:i + 7], ' ') FOR i IN range(1, len(words) - 6)]) AS run
     FROM parsed),
 repeated AS (
-    SELECT row_no, start FROM windows QUALIFY count(*) OVER (PARTITION BY row_no, phrase) > 1),
+    SELECT row_no, start FROM windows QUALIFY count(*) OVER (PARTITION BY row_no, run) > 1),
 covered AS (
     SELECT row_no, count(DISTINCT place) AS n
     FROM (SELECT row_no, unnest(range(start, start + 8)) AS place FROM repeated) GROUP BY row_no),
@@ -61,9 +61,8 @@ moments AS (
            avg(1 / n_docs) OVER () AS noise
     FROM hosts),
 shrunk AS (
-    SELECT source,
-           IF(spread = 0 OR noise = 1, 2, greatest(2,
-              1 / greatest((spread / (mean * (1 - mean)) - noise) / (1 - noise), 1 / 1001) - 1)) AS w,
+    SELECT source, (spread / (mean * (1 - mean)) - noise) / (1 - noise) AS excess,
+           IF(spread = 0 OR noise = 1, 2, greatest(2, 1 / greatest(excess, 1 / 1001) - 1)) AS w,
            (n_failed + mean * w) / (n_docs + w) AS host_failure_rate
     FROM moments)
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,

@@ -9,6 +9,7 @@ from urllib.parse import quote
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _BLANK_LINE = b"\r\n\r\n"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _GZIP = 16 + zlib.MAX_WBITS
 
 
@@ -26,8 +27,7 @@ def target_uri(url: str | None) -> str:
 
 def encode_record(fields: Mapping[str, object], payload: bytes, declared: int, level: int) -> bytes:
     """A compressed record of an HTML response of ``declared`` bytes. Null fields are left out."""
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {declared}"
-    block = http.encode() + _BLANK_LINE + payload
+    block = _HTTP_HEAD % declared + _BLANK_LINE + payload
     framing = {"Content-Type": "application/http;msgtype=response", "Content-Length": len(block)}
     named = [f"{name}: {text}" for name, text in {**fields, **framing}.items() if text is not None]
     header = "\r\n".join(["WARC/1.1", *named]).encode()

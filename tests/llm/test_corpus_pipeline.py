@@ -52,7 +52,8 @@ def test_every_stage_takes_effect_and_keeps_its_columns(spark, tmp_path):
 
 @pytest.mark.parametrize(("rows", "kept"), [(ROWS, {100, 104, 106, None}), ([], set())])
 def test_run_packs_what_all_stages_kept(spark, tmp_path, rows, kept):
-    packed = corpus_pipeline.run(spark, write_folder(tmp_path, documents=rows, benchmark=[(1, ITEM)]))
+    folder = write_folder(tmp_path, documents=rows, benchmark=[(1, ITEM)])
+    packed = corpus_pipeline.run(spark, folder)
     assert {row.doc_id for row in packed.select("doc_id").collect()} == kept
 
 

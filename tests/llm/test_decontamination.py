@@ -53,7 +53,7 @@ def brute_force(texts: list[str | None], items: list[tuple]) -> list[dict]:
         length, start, unnamed, item, _ = min(matches, default=[0] * 5)
         longest = {"start": start, "length": -length, "item_id": None if unnamed else item}
         ids = sorted({item for _, _, unnamed, item, _ in matches if not unnamed})
-        found.append({"words": words, "hit": hit, "items": ids, "longest": longest if hit else None})
+        found.append(dict(words=words, hit=hit, items=ids, longest=longest if hit else None))
     return found
 
 
@@ -84,7 +84,8 @@ def test_a_window_is_found_at_the_end_of_a_long_text_but_not_across_two(spark):
     item = prose(1, 3_000)
     halves = [" ".join(item.split()[start : start + 9]) for start in (0, 9)]
     rows = [(0, halves[0]), (1, halves[1]), *[(None, f"{prose(2, 900_000)} {item}")] * 2]
-    found = find_contamination(frame(spark, "documents", rows), frame(spark, "benchmark", [(1, item)]))
+    benchmark = frame(spark, "benchmark", [(1, item)])
+    found = find_contamination(frame(spark, "documents", rows), benchmark)
     expected = [(0, None), (0, None), (3_000, 900_000), (3_000, 900_000)]
     assert_same_rows(found.select("n_hit", "longest_match.start"), expected)
 
@@ -111,11 +112,12 @@ def test_empty_tables(spark):
 
 
 def test_plan_equals_brute_force(spark, sample_dir):
-    docs = stored(sample_dir, "documents")
+    ids, texts, *_ = zip(*stored(sample_dir, "documents"), strict=True)
     expected = []
-    for doc, f in zip(docs, brute_force([d[1] for d in docs], stored(sample_dir, "benchmark")), strict=True):
-        digest = hashlib.sha256(",".join(f["items"]).encode()).hexdigest()
-        expected.append((doc[0], len(f["words"]), len(f["hit"]), len(f["items"]), digest, bool(f["hit"])))
+    for doc, found in zip(ids, brute_force(texts, stored(sample_dir, "benchmark")), strict=True):
+        digest = hashlib.sha256(",".join(found["items"]).encode()).hexdigest()
+        sizes = [len(found[name]) for name in ("words", "hit", "items")]
+        expected.append((doc, *sizes, digest, bool(found["hit"])))
     result = plans.benchmark_contamination(spark, sample_dir)
     assert any(row[-1] for row in expected)
     assert_same_rows(result.select(result.columns[:6]), expected)

@@ -68,7 +68,7 @@ def families() -> list[str]:
 def test_odd_rows_equal_brute_force(spark):
     long_text = prose(1, 150_000)
     rows = [*enumerate([*ODD_TEXTS, *ODD_TEXTS, "TWO\nwords", long_text, edited(long_text, 1, 50)])]
-    rows += [rows[4], (None, "one"), (None, "alone"), (None, None), (4, "another text"), (-1, "ONE")]
+    rows += [rows[4], (None, "one"), (None, "alone"), (None, None), (4, "another"), (-1, "ONE")]
     docs = with_extras(frame(spark, "documents", rows), ["set_hash", "N_LINKS", "a.b", "a.b"])
     result = jaccard_components(docs, Similarity(4, 0.85))
     assert result.columns[5:] == ["set_hash", "a.b", "a.b", "n_shingles", "component_id", "n_links"]
@@ -102,18 +102,22 @@ def test_the_core_of_a_huge_family_is_not_compared_with_itself(spark, monkeypatc
 
     monkeypatch.setattr(jaccard_join, "_tiles", counting_tiles)
     texts = [f"{prose(1, 150)} {n}" for n in range(3_000)] + [edited(prose(1, 150), 1, 2)]
-    found = jaccard_components(documents(spark, texts), Similarity(4, 0.85, 50_000), count_links, [])
+    docs = documents(spark, texts)
+    found = jaccard_components(docs, Similarity(4, 0.85, 50_000), count_links, keep=[])
     assert_same_rows(found.drop("n_shingles"), [(0, 3_000)[: 1 + count_links]] * len(texts))
     assert sum(tiled) < 2 * len(texts)
 
 
 def test_voronoi_splits_alone_lose_no_link_and_repeat_none(spark, monkeypatch):
-    one_region = lambda self, sets: sets.selectExpr("set_id", "7L AS label")
+    def one_region(self, sets):
+        return sets.selectExpr("set_id", "7777L AS label")
+
     monkeypatch.setattr(neighbourhoods.Neighbourhoods, "labels", one_region)
     depths, cells = [], jaccard_join._cells
     monkeypatch.setattr(jaccard_join, "_cells", lambda m, d: depths.append(d) or cells(m, d))
     texts = [text for text in families() if len(text) > 100]
-    found = jaccard_components(documents(spark, texts), Similarity(4, 0.85, 15_000), keep=["doc_id"])
+    docs = documents(spark, texts)
+    found = jaccard_components(docs, Similarity(4, 0.85, 15_000), keep=["doc_id"])
     assert_same_rows(found, brute_force([*enumerate(texts)], 4, 85))
     assert len(depths) > 1
 

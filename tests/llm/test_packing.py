@@ -46,7 +46,8 @@ def sequence_sizes(pieces: list[dict]) -> list[int]:
 @settings(max_examples=500, deadline=None, database=None)
 @given(text=st.text() | st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"])).map("".join))
 def test_any_text_gets_the_ids_of_the_library(encoder, ids_of, text):
-    assert [row.tolist() for row in encoder.encode(pa.array([text] * 2)).rows()] == [ids_of(text)] * 2
+    encoded = encoder.encode(pa.array([text, text]))
+    assert [row.tolist() for row in encoded.rows()] == [ids_of(text)] * 2
 
 
 def test_best_fit_and_the_fullest_window_leaves_first():

@@ -90,12 +90,13 @@ def test_names_keep_gender_script_and_coreference(replaced):
 
 def test_clean_texts_are_left_alone(replaced):
     for text in CLEAN:
-        assert [replaced[text][name] for name in ("text", "n_mentions", "pii_kinds")] == [text, 0, []]
+        row = replaced[text]
+        assert (row["text"], row["n_mentions"], row["pii_kinds"]) == (text, 0, [])
 
 
 def test_a_crowded_format_still_gets_distinct_surrogates(spark):
     taken = [f"{number:02}" for number in range(60)]
-    entities = spark.createDataFrame([("phone", t) for t in taken * 2], "kind string, identity string")
+    entities = spark.createDataFrame([("phone", t) for t in taken * 2], ["kind", "identity"])
     granted = records(assign_surrogates(entities, KEY), "identity")
     assert [row["identity"] for row in granted] == taken
     assert len({row["surrogate"] for row in granted} - set(taken)) == 60

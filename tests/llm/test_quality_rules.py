@@ -76,8 +76,8 @@ def test_a_large_junk_host_goes_but_a_small_unlucky_one_stays(spark):
 def test_the_prior_is_recovered_from_hosts_of_all_sizes(spark):
     noise = np.random.default_rng(0)
     sizes = noise.integers(1, 60, 5_000)
-    counts = zip(sizes.tolist(), noise.binomial(sizes, noise.beta(3, 12, 5_000)).tolist(), strict=True)
-    hosts = spark.createDataFrame(list(counts), "n_docs long, n_failed long")
+    counts = np.column_stack([sizes, noise.binomial(sizes, noise.beta(3, 12, 5_000))])
+    hosts = spark.createDataFrame(counts.tolist(), "n_docs long, n_failed long")
     assert fit_beta_prior(hosts, QualityRules()) == pytest.approx((3, 12), rel=0.15)
 
 

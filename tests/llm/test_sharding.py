@@ -20,7 +20,8 @@ def assert_gapless(rows: list[dict]) -> None:
 def test_shares_follow_the_weights_and_changes_move_few_keys(spark):
     weights = {0: 1.0, 1: 1.0, 2: 2.0, 7: 4.0}
     variants = (weights, weights | {9: 2.0}, {0: 1.0, 2: 2.0, 7: 4.0})
-    rows = spark.range(20_000).select(*[rendezvous_shard(F.col("id"), w) for w in variants]).collect()
+    shards = [rendezvous_shard(F.col("id"), variant) for variant in variants]
+    rows = spark.range(20_000).select(*shards).collect()
     shares = Counter(before for before, _, _ in rows)
     assert shares == pytest.approx({shard: 2_500 * w for shard, w in weights.items()}, rel=0.06)
     moved = Counter(grown for before, grown, _ in rows if grown != before)
@@ -56,10 +57,11 @@ def test_impossible_weights_are_refused(spark, weights):
         rendezvous_shard(F.col("id"), weights)
 
 
-@pytest.mark.parametrize("texts", [[*ODD_TEXTS * 30, "long " * 1_000_000], []], ids=["odd", "empty"])
+@pytest.mark.parametrize("texts", [[*ODD_TEXTS * 30, "long " * 10**6], []], ids=["odd", "empty"])
 def test_plan_describes_every_row(spark, tmp_path, texts):
     rows = sorted([*enumerate(texts), *enumerate(texts[:9])], key=lambda row: row[0])
-    found = records(plans.shard_assignments(spark, write_folder(tmp_path, documents=rows)), "doc_id")
+    folder = write_folder(tmp_path, documents=rows)
+    found = records(plans.shard_assignments(spark, folder), "doc_id")
     encoded = [(doc, (text or "").encode()) for doc, text in rows]
     expected = [(doc, len(data) + 8, zlib.crc32(data), "key") for doc, data in encoded]
     assert [tuple(row.values())[:4] for row in found] == expected

@@ -60,7 +60,8 @@ def test_nested_rules_equal_brute_force(spark, ranges):
 
 
 def test_odd_rules_repeated_pages_and_clashing_columns(spark):
-    rules = [("allow", "A.com", None), ("block", "a.com", ""), ("allow", None, "/"), (None, "b", "")]
+    rules = [("allow", "A.com", None), ("block", "a.com", "")]
+    rules += [("allow", None, "/"), (None, "b", "")]
     rows = [(1, "x://a.com"), (1, "x://a.com"), (None, "x://b/")]
     pages = with_extras(frame(spark, "pages", rows), ["host", "entry", "key"])
     found = judge_urls(pages, rule_frame(spark, rules), default="review")
