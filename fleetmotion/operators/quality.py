@@ -15,19 +15,8 @@ from fleetmotion.schemas import CHANNELS, RECORDING, SERIES, TIME
 
 def summarise_recordings(readings: DataFrame, recordings: DataFrame) -> DataFrame:
     """One row per recording of either table: size, time span, sampling step and upload delay."""
-    incomplete = " OR ".join(f"{name} IS NULL" for name in ("label", TIME, *CHANNELS))
-    sizes = (
-        with_finite(readings)
-        .groupBy(RECORDING)
-        .agg(
-            F.count("*").alias("n_readings"),
-            F.count_if(F.expr(incomplete)).alias("n_incomplete"),
-            F.min(TIME).alias("first_us"),
-            F.max(TIME).alias("last_us"),
-        )
-    )
     return (
-        sizes.join(_median_steps(readings), RECORDING, "left")
+        _summarise_steps(readings)
         .join(recordings, RECORDING, "full")
         .select(
             RECORDING,
@@ -42,23 +31,30 @@ def summarise_recordings(readings: DataFrame, recordings: DataFrame) -> DataFram
     )
 
 
-def _median_steps(readings: DataFrame) -> DataFrame:
-    """The median gap between a recording's distinct times, from a histogram of the gaps.
+def _summarise_steps(readings: DataFrame) -> DataFrame:
+    """Each recording's size, span and median gap between distinct times, from a gap histogram.
 
     Distinct gaps add up to at most the recording's span, so there are under sqrt(2 * span).
     """
-    instants = timed(readings).select(RECORDING, TIME).distinct()
+    incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in ("label", TIME, *CHANNELS)))
+    instants = (
+        with_finite(readings)
+        .groupBy(RECORDING, TIME)
+        .agg(F.count("*").alias("n_readings"), F.count_if(incomplete).alias("n_incomplete"))
+        .withColumns(dict.fromkeys(("first_us", "last_us"), F.col(TIME)))
+    )
+    combine = {"n_readings": F.sum, "n_incomplete": F.sum, "first_us": F.min, "last_us": F.max}
+    totals = [function(name).alias(name) for name, function in combine.items()]
     in_order = Window.partitionBy(RECORDING).orderBy("step")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    median = F.expr("avg(step) FILTER (WHERE total BETWEEN 2 * (so_far - n) AND 2 * so_far)")
     return (
         RECORDING_SAMPLES.with_previous(instants, [TIME])
-        .where(F.isnotnull(f"last_{TIME}"))
         .groupBy(RECORDING, F.try_subtract(TIME, f"last_{TIME}").alias("step"))
-        .agg(F.count("*").alias("n"))
+        .agg(F.count(f"last_{TIME}").alias("n"), *totals)
         .withColumns({"so_far": F.sum("n").over(in_order), "total": F.sum("n").over(whole)})
-        .where("total BETWEEN 2 * (so_far - n) AND 2 * so_far")
         .groupBy(RECORDING)
-        .agg(F.avg("step").alias("median_step_us"))
+        .agg(*totals, median.alias("median_step_us"))
     )
 
 
