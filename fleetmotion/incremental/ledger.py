@@ -104,7 +104,8 @@ class BucketLedger:
         borders = join_on(stored.where("on_border"), stored.where(wanted), SERIES, "semi")
         inner = stored.where(wanted & ~F.col("opens"))
         if also is not None:
-            heads = borders.where("opens").select(*[F.col(c).alias(f"_{c}") for c in (*_CHUNK, "load_no")])
+            renamed = [f"{name} AS _{name}" for name in (*_CHUNK, "load_no")]
+            heads = borders.where("opens").selectExpr(*renamed)
             newer = [*(F.equal_null(c, f"_{c}") for c in _CHUNK), F.expr("load_no < _load_no")]
             inner = inner.join(heads, newer, "anti")
 

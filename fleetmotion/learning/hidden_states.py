@@ -2,8 +2,8 @@
 
 Recordings are cut into chunks of a few minutes that overlap a little, so no task holds a whole
 recording. Every training pass is one Spark aggregation of expected counts over all chunks. The
-path near a chunk's border is decided without what lies beyond the overlap, so on a signal that stays
-ambiguous for that long it can differ from the best path through the whole recording.
+path near a chunk's border is decided without what lies beyond the overlap, so on a signal that
+stays ambiguous for that long it can differ from the best path through the whole recording.
 """
 
 import logging

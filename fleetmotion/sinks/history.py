@@ -29,7 +29,7 @@ FOLDERS_PER_MERGE = 8
 class History:
     """Rows of series at ``path``, whose time is the expression ``time_us``.
 
-    They are partitioned by ``period_us`` and sorted by ``order`` and then by cell, so that Parquet's
+    They are partitioned by ``period_us`` and sorted by ``order``, then by cell, so that Parquet's
     statistics skip what a lookup does not need. A load writes only its own rows, and merging
     rewrites each row a logarithmic number of times. ``compact`` can drop outdated rows in a merge.
     """
@@ -49,7 +49,8 @@ class History:
         period = floor_div(F.shiftright(CELL, _HASH_BITS), period_us // chunk_us)
         self.period = F.pmod(period, F.lit(PERIOD_SLOTS))
         chunk = floor_div(F.coalesce(time_us, F.lit(-(2**63))), chunk_us)
-        self._cell = F.shiftleft(chunk, _HASH_BITS) + F.pmod(F.hash(*SERIES), F.lit(1 << _HASH_BITS))
+        series = F.pmod(F.xxhash64(*SERIES), F.lit(1 << _HASH_BITS))
+        self._cell = F.shiftleft(chunk, _HASH_BITS) + series
         self._spark, self._time, self._order, self._compact = spark, time_us, order, compact
         self._schema = extended(schema, **{CELL: LongType()}).toNullable()
 
@@ -121,11 +122,12 @@ class History:
             tiers = dict.fromkeys(base.folders, 0) | base.notes.get("tiers", {})
             for folder in (folder for folder in base.folders if tiers[folder] == tier):
                 peers[_period_of(folder)].append(folder)
-            crowded = [f for group in peers.values() if len(group) >= FOLDERS_PER_MERGE for f in group]
+            crowded = [f for some in peers.values() if len(some) >= FOLDERS_PER_MERGE for f in some]
             if not crowded:
                 return
             merged = self._write(self.clustered(self._compact(self.scan(crowded))))
-            tiers = {f: t for f, t in tiers.items() if f not in crowded} | dict.fromkeys(merged, tier + 1)
+            tiers = {folder: tiers[folder] for folder in base.folders if folder not in crowded}
+            tiers |= dict.fromkeys(merged, tier + 1)
             self.log.commit(base, list(tiers), base.notes | {"tiers": tiers})
 
 

@@ -81,7 +81,8 @@ def list_recordings(spark: SparkSession, folder: str, recursive: bool = True) ->
 def _without_by_products(entries: list[FileInfo]) -> list[FileInfo]:
     """Leave out Hadoop's checksums of the other entries, and what a lost task of ours left."""
     checksums = {f".{entry.base_name}.crc" for entry in entries}
-    return [e for e in entries if e.base_name not in checksums and not e.path.endswith(DRAFT_SUFFIX)]
+    finished = [entry for entry in entries if not entry.path.endswith(DRAFT_SUFFIX)]
+    return [entry for entry in finished if entry.base_name not in checksums]
 
 
 def _rows(entries: list[FileInfo], base: str) -> Iterator[pa.RecordBatch]:

@@ -54,9 +54,10 @@ class FileTree:
             for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
                 # File systems limit the length of each part of a path.
                 name = f"{base}/{'/'.join(textwrap.wrap(path.encode().hex(), 200))}.copy"
-                if not there.get_file_info(name).is_file:
-                    with here.open_input_file(f"{origin}/{path}") as old, replacing(there, name) as new:
-                        copyfileobj(old, new)
+                if there.get_file_info(name).is_file:
+                    continue
+                with here.open_input_file(f"{origin}/{path}") as old, replacing(there, name) as new:
+                    copyfileobj(old, new)
 
         wanted = files.where(needs_mirror(F.col("file_path")))
         if not wanted.isEmpty():
@@ -64,7 +65,7 @@ class FileTree:
             for_each_partition(wanted.repartition(tasks, "file_path"), copy)
 
     def scan(self, reader: NewReader) -> DataFrame:
-        """The rows of all files, with the ``url`` and ``file_size`` of theirs and their ``block``."""
+        """The rows of all files, each with its file's ``url`` and ``file_size`` and its block."""
         pattern = "*" + "".join(f"\\{c}" if c in "\\*?[]{}" else c for c in self._suffix)
         own = reader().load(self.root, pathGlobFilter=pattern, recursiveFileLookup=self._recursive)
         rows = self._located(own.where(~needs_mirror(relative_path(_URL, self.root))), False)

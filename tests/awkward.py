@@ -204,7 +204,8 @@ def write_awkward_tables(folder: Path) -> str:
 
 
 def _tame_readings() -> list[dict]:
-    return drive(1, SLICE, 200) + drive(2, SLICE, 61, label="1")[::2] + drive(3, SLICE, 30, label="1")
+    with_gaps = drive(2, SLICE, 61, label="1")[::2]
+    return drive(1, SLICE, 200) + with_gaps + drive(3, SLICE, 30, label="1")
 
 
 def write_tame_tables(folder: Path) -> str:

@@ -55,7 +55,7 @@ def test_a_late_reading_revises_only_its_bucket_and_the_successor(spark, tmp_pat
 
 @pytest.mark.parametrize("other_series", [2, 20])
 def test_what_a_late_load_writes_does_not_grow_with_other_series(spark, tmp_path, other_series):
-    fleet = [reading(s * SECOND_US, label=str(n)) for n in range(other_series + 1) for s in range(30)]
+    fleet = [reading(s * SECOND_US, label=str(n)) for n in range(other_series) for s in range(30)]
     table = RecordedTable()
     classifier = IncrementalClassifier(spark, str(tmp_path), table.upsert, 0.5)
     classifier.apply(readings_frame(spark, fleet), 0)

@@ -55,7 +55,8 @@ def forget_last_trigger(checkpoint: str) -> None:
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_an_unacknowledged_trigger_is_replayed_harmlessly(spark, data_dirs, tmp_path, kind, sql):
-    readings, uploads = (read(spark, data_dirs["awkward"]) for read in (read_readings, read_uploads))
+    data = data_dirs["awkward"]
+    readings, uploads = read_readings(spark, data), read_uploads(spark, data)
     if kind is BoundedLatenessStream:
         replay = Replay.in_upload_order(readings, uploads, kind.columns, loads=2)
     else:
@@ -66,7 +67,7 @@ def test_an_unacknowledged_trigger_is_replayed_harmlessly(spark, data_dirs, tmp_
         forget_last_trigger(crashed.checkpoint)
     resumed = kind(spark, str(tmp_path))
     resumed.run(replay.stream())
-    assert_same_rows(resumed.read(), run_sql(data_dirs["awkward"], sql))
+    assert_same_rows(resumed.read(), run_sql(data, sql))
 
 
 def test_a_running_stream_takes_late_files_and_reports_drifted_ones(spark, tmp_path):
@@ -114,7 +115,7 @@ def test_ingest_takes_each_file_once_and_never_rereads_finished_ones(spark, tmp_
 
 
 @pytest.mark.parametrize("whole_file_bytes", [300, 10_000])
-def test_unusual_files_are_taken_once_across_restarts(spark, tmp_path, monkeypatch, whole_file_bytes):
+def test_unusual_files_count_once_across_restarts(spark, tmp_path, monkeypatch, whole_file_bytes):
     monkeypatch.setattr(lines, "WHOLE_FILE_BYTES", whole_file_bytes)
     manifest = spark.sql("SELECT '' AS file_name, '' AS event_type")
     sizes = {path: n for n, path in enumerate([*UNUSUAL_PATHS, "plain [1].csv"], start=1)}
@@ -127,7 +128,8 @@ def test_unusual_files_are_taken_once_across_restarts(spark, tmp_path, monkeypat
 
 
 def test_a_running_stream_notices_a_file_with_an_unusual_name(spark, tmp_path):
-    job = RecordingIngest(spark, str(tmp_path / "state"), spark.sql("SELECT '' file_name, '' event_type"))
+    manifest = spark.sql("SELECT '' AS file_name, '' AS event_type")
+    job = RecordingIngest(spark, str(tmp_path / "state"), manifest)
     query = job.watch(write_files(tmp_path / "in", {}), Pace(interval="200 milliseconds"))
     try:
         write_files(tmp_path / "new", {"a_1.csv": csv_text(drive(1, 0, 3))})

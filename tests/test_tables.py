@@ -99,7 +99,7 @@ def test_database_settings_come_from_the_session(spark):
 
 def test_the_jdbc_class_can_be_named(spark):
     database = Database.from_session(spark)
-    embedded = replace(database, properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    embedded = replace(database, properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     table = DatabaseTable(spark, embedded, SCHEMA)
     table.append(labelled(spark, {"a": 1.0}))
     assert stored(table) == {"a": 1.0}

@@ -32,7 +32,8 @@ def run(spark, tmp_path_factory):
     ]
     rows.append(reading(START_US + SECOND_US, accel_x=5.0, recording_id=2))
     uploads = [(1, "a_1.csv", START_US + DAY_US), (2, "a_2.csv", START_US + 10 * DAY_US)]
-    folder = write_tables(tmp_path_factory.mktemp("worked"), {"readings": rows, "recordings": uploads})
+    tables = {"readings": rows, "recordings": uploads}
+    folder = write_tables(tmp_path_factory.mktemp("worked"), tables)
     return lambda name: PLANS[name](spark, folder)
 
 
@@ -43,7 +44,8 @@ def test_episodes(run):
 
 
 def test_transitions(run):
-    moves = [("steady", "accelerating", 1), ("accelerating", "braking", 1), ("braking", "braking", 2)]
+    moves = [("steady", "accelerating", 1), ("accelerating", "braking", 1)]
+    moves.append(("braking", "braking", 2))
     assert_same_rows(run("motion_state_transitions"), [("calm_stop", *move, 1.0) for move in moves])
 
 
@@ -65,7 +67,8 @@ def test_sessions(run):
 
 def test_dedupe(run):
     found = run("dedupe_readings").select("recording_id", "accel_x", "n_copies", "conflicting")
-    assert_same_rows(found, [(2, 5.0, 2, True), *((1, x, 1, False) for x in (0.0, 2.0, 1.0, 0.0, 0.0))])
+    single = [(1, x, 1, False) for x in (0.0, 2.0, 1.0, 0.0, 0.0)]
+    assert_same_rows(found, [(2, 5.0, 2, True), *single])
 
 
 def test_revisions(run):
