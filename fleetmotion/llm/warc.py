@@ -5,11 +5,12 @@ never scans an archive: it selects in the index, sorts the selection by position
 neighbouring records in one byte-range read.
 """
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import chain, groupby
+from itertools import batched, chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,11 +23,14 @@ from fleetmotion.llm.staging import summary_for_join
 from fleetmotion.llm.warc_records import (
     IDENTICAL_PAYLOAD,
     ByteRange,
+    Record,
     coalesce,
     decode_record,
     encode_record,
+    scan_records,
     target_uri,
 )
+from fleetmotion.sources.listing import list_files
 
 INDEX_SCHEMA = pa.schema(
     {
@@ -86,10 +90,8 @@ class WarcArchive:
         root, storage = shared.qualified, TaskStorage.of(pages.sparkSession)
         date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
-        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def write_files(rows: Iterator[dict]) -> Iterator[dict]:
             system, base = storage.open(root)
-            rows = (row for b in batches for s in slices(b["payload"]) for row in b[s].to_pylist())
-            entries = []
             for first in rows:
                 name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
                 with replacing(system, f"{base}/records/{name}") as stream:
@@ -97,21 +99,49 @@ class WarcArchive:
                         payload, fields = row.pop("payload") or b"", _fields(row, date)
                         member = encode_record(fields, payload, row["size"], compression_level)
                         stream.write(member)
-                        entries.append(row | ByteRange(name, offset, len(member))._asdict())
-                        if len(entries) == _INDEX_ROWS_PER_BATCH:
-                            yield pa.RecordBatch.from_pylist(entries, INDEX_SCHEMA)
-                            entries = []
+                        yield row | ByteRange(name, offset, len(member))._asdict()
                         if (offset := offset + len(member)) >= file_bytes:
                             break
-            yield pa.RecordBatch.from_pylist(entries, INDEX_SCHEMA)
+
+        def write_and_list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for b in batches for s in slices(b["payload"]) for row in b[s].to_pylist())
+            return _index_batches(write_files(rows))
 
         records = _plan_records(pages, min_revisit_bytes)
-        index = records.mapInArrow(write_files, from_arrow_schema(INDEX_SCHEMA))
+        index = records.mapInArrow(write_and_list, from_arrow_schema(INDEX_SCHEMA))
         index.write.parquet(f"{root}/index")
         return cls(pages.sparkSession, root)
 
+    @classmethod
+    def adopt(cls, spark: SparkSession, folder: str) -> "WarcArchive":
+        """Index the ``*.warc.gz`` files that someone else wrote to ``records`` below ``folder``.
+
+        Each file is scanned once, by one task. Only response and revisit records are listed.
+        """
+        root, storage = SharedPath(spark, folder).qualified, TaskStorage.of(spark)
+
+        def entries_of(name: str) -> Iterator[dict]:
+            system, base = storage.open(root)
+            with system.open_input_stream(f"{base}/records/{name}", None, 1 << 23) as stream:
+                for offset, length, record in scan_records(stream):
+                    if record.fields["WARC-Type"] in ("response", "revisit"):
+                        row = _record_row(record, record.fields["WARC-Target-URI"])
+                        yield row | ByteRange(name, offset, length)._asdict() | {"payload": None}
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            names = (name for batch in batches for name in batch["file_path"].to_pylist())
+            return _index_batches(chain.from_iterable(map(entries_of, names)))
+
+        files = list_files(spark, f"{root}/records").where("endswith(file_path, '.warc.gz')")
+        dealt = files.repartition(4 * spark.sparkContext.defaultParallelism, "file_path")
+        dealt.mapInArrow(scan, from_arrow_schema(INDEX_SCHEMA)).write.parquet(f"{root}/index")
+        return cls(spark, root)
+
     def index(self) -> DataFrame:
-        """One row of ``INDEX_SCHEMA`` per record; ``digest`` is the payload's SHA-256 in hex."""
+        """One row of ``INDEX_SCHEMA`` per record.
+
+        ``digest`` is the payload's SHA-256 in hexadecimal, or what an adopted record states.
+        """
         reader = self.spark.read.schema(from_arrow_schema(INDEX_SCHEMA))
         return reader.parquet(f"{self.folder}/index")
 
@@ -158,7 +188,7 @@ class WarcArchive:
                 wanted = map(ByteRange, *(batch[name].to_pylist() for name in ByteRange._fields))
                 rows, held = [], 0
                 for url, member in zip(batch["url"].to_pylist(), members(wanted), strict=True):
-                    rows.append(_record_row(member, url))
+                    rows.append(_record_row(decode_record(member), url))
                     if (held := held + len(rows[-1]["payload"])) >= SLICE_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, _RECORD_SCHEMA)
                         rows, held = [], 0
@@ -200,6 +230,11 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
 
 
+def _index_batches(entries: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    for some in batched(entries, _INDEX_ROWS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(some, INDEX_SCHEMA)
+
+
 def _fields(row: dict, date: str) -> dict[str, object]:
     fields = {
         "WARC-Type": row["record_type"],
@@ -219,15 +254,16 @@ def _fields(row: dict, date: str) -> dict[str, object]:
     return fields
 
 
-def _record_row(member: memoryview, url: str | None) -> dict:
+def _record_row(record: Record, url: str | None) -> dict:
     """The URL comes from the index, which keeps it exactly; all else comes from the record."""
-    fields, payload = decode_record(member)
+    fields, payload = record
+    digest = fields.get("WARC-Payload-Digest") or hashlib.sha256(payload).hexdigest()
     page_id, refers_to = (fields.get(name) for name in ("Page-ID", "Refers-To-Page-ID"))
     return {
         "page_id": page_id and int(page_id),
         "url": url,
         "record_type": fields["WARC-Type"],
         "refers_to": refers_to and int(refers_to),
-        "digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
+        "digest": digest.removeprefix("sha256:"),
         "payload": payload,
     }

@@ -2,7 +2,7 @@
 
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 # The profile by which the standard marks a revisit of an unchanged payload.
@@ -11,6 +11,7 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 _BLANK_LINE = b"\r\n\r\n"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _GZIP = 16 + zlib.MAX_WBITS
+_SCAN_BYTES = 1 << 16
 
 
 class Record(NamedTuple):
@@ -36,8 +37,27 @@ def encode_record(fields: Mapping[str, object], payload: bytes, declared: int, l
 
 def decode_record(member: bytes | memoryview) -> Record:
     """The record in one gzip member. Raises an error if the member is cut short or damaged."""
-    header, _, rest = zlib.decompress(member, _GZIP).partition(_BLANK_LINE)
-    version, *lines = header.decode().split("\r\n")
+    return _parse(zlib.decompress(member, _GZIP))
+
+
+def scan_records(stream: BinaryIO) -> Iterator[tuple[int, int, Record]]:
+    """The offset, the length and the content of every record in a file, one record at a time."""
+    offset, data = 0, stream.read(_SCAN_BYTES)
+    while data:
+        inflater, parts, length = zlib.decompressobj(_GZIP), [], 0
+        while not inflater.eof:
+            if not data:
+                raise ValueError(f"the file ends inside the record at offset {offset}")
+            parts.append(inflater.decompress(data))
+            length += len(data) - len(inflater.unused_data)
+            data = inflater.unused_data or stream.read(_SCAN_BYTES)
+        yield offset, length, _parse(b"".join(parts))
+        offset += length
+
+
+def _parse(record: bytes) -> Record:
+    header, _, rest = record.partition(_BLANK_LINE)
+    version, *lines = header.decode(errors="replace").split("\r\n")
     fields = {name: text.strip() for name, _, text in (line.partition(":") for line in lines)}
     size = len(rest) - len(_BLANK_LINE)
     if not version.startswith("WARC/") or fields.get("Content-Length") != str(size):

@@ -1,5 +1,7 @@
 import gzip
 import hashlib
+import io
+import shutil
 import zlib
 from pathlib import Path
 
@@ -7,7 +9,13 @@ import pytest
 
 from fleetmotion.llm import plans, plans_sql
 from fleetmotion.llm.warc import WarcArchive
-from fleetmotion.llm.warc_records import ByteRange, coalesce, decode_record, encode_record
+from fleetmotion.llm.warc_records import (
+    ByteRange,
+    coalesce,
+    decode_record,
+    encode_record,
+    scan_records,
+)
 from tests.llm.support import frame, prose, records, run_sql, with_extras, write_folder
 from tests.support import assert_same_rows
 
@@ -60,6 +68,16 @@ def test_the_index_tiles_the_files_with_standard_records(archive):
     assert ends == {path.name: path.stat().st_size for path in folder.iterdir()}
 
 
+def test_scanning_the_files_gives_the_same_index(spark, archive, tmp_path):
+    shutil.copytree(Path(archive.folder.removeprefix("file:"), "records"), tmp_path / "records")
+    info = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 4\r\n\r\na: b\r\n\r\n"
+    (tmp_path / "records" / "info.warc.gz").write_bytes(gzip.compress(info))
+    adopted = WarcArchive.adopt(spark, str(tmp_path))
+    assert_same_rows(adopted.index().drop("url"), archive.index().drop("url"))
+    found = adopted.read("url = 'https://a.example/5'").select("record_type", "payload")
+    assert_same_rows(found, [("revisit", COPIED.encode())])
+
+
 def test_files_of_a_lost_task_are_not_read(spark, tmp_path):
     written = WarcArchive.write(frame(spark, "pages", PAGES[:1]), str(tmp_path))
     (only,) = (tmp_path / "records").iterdir()
@@ -76,6 +94,8 @@ def test_neighbouring_ranges_share_a_read():
 def test_a_damaged_record_is_an_error():
     with pytest.raises(zlib.error):
         decode_record(encode_record({}, b"payload", 7, 1)[:-3])
+    with pytest.raises(ValueError, match="ends inside"):
+        list(scan_records(io.BytesIO(encode_record({}, b"payload", 7, 1)[:-3])))
     with pytest.raises(ValueError, match="WARC record"):
         decode_record(gzip.compress(b"WARC/1.1\r\nContent-Length: 9\r\n\r\nshort\r\n\r\n"))
 
