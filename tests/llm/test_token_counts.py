@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from fleetmotion.llm import plans
+from fleetmotion.llm.__main__ import main
 from fleetmotion.llm.batches import Memo
 from fleetmotion.llm.token_counts import MergeCounter, count_merges, with_token_counts
 from tests.llm.support import ODD_TEXTS, documents, frame, prose, stored, with_extras
@@ -51,7 +51,8 @@ def test_a_full_memo_forgets_but_stays_right():
         assert memo.look_up(pa.array([b"x" * n for n in range(70)])) == list(range(70))
 
 
-def test_plan_counts_as_the_library(spark, sample_dir, library):
+def test_plan_counts_as_the_library_from_the_shell(spark, sample_dir, library, tmp_path):
     counted = [(i, t, len(library.encode(t))) for i, t, *_ in stored(sample_dir, "documents")]
     expected = [(i, len(text.encode()), n, n > 4096) for i, text, n in counted]
-    assert_same_rows(plans.token_counts(spark, sample_dir), expected)
+    main(["token_counts", sample_dir, str(tmp_path / "counts")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "counts")), expected)
