@@ -138,6 +138,27 @@ def apply_quality_rules(
     the input columns to return; by default all.
     """
     carried = Carried(docs, [*MEASURES, *VERDICTS], keep)
+    measured = _with_outcomes(carried, host, rules)
+    judged = (
+        measured.join(judge_hosts(measured, rules), "host", "left")
+        .withColumn("host_rejected", F.coalesce("host_rejected", F.lit(False)))
+        .withColumn("kept", ~F.col("base_failed") & ~F.col("host_rejected"))
+    )
+    return carried.restore(judged)
+
+
+def drop_low_quality(
+    docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()
+) -> DataFrame:
+    """The rows of ``docs`` that ``apply_quality_rules`` keeps, unchanged."""
+    carried = Carried(docs, [])
+    measured = _with_outcomes(carried, host, rules)
+    rejected = stage(judge_hosts(measured, rules).where("host_rejected").select("host"))
+    return carried.restore(measured.where(~F.col("base_failed")).join(rejected, "host", "anti"))
+
+
+def _with_outcomes(carried: Carried, host: str, rules: QualityRules) -> DataFrame:
+    """The documents with their ``host``, their measures and how they fare by themselves."""
     n_words = F.col("n_words")
     base_failed = (n_words < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
@@ -148,23 +169,8 @@ def apply_quality_rules(
         | (F.col("n_dup_lines") > rules.max_dup_lines_per_word * n_words)
     )
     measures = text_measures(F.col("text"), rules.repeat_window)
-    measured = stage(
+    return stage(
         carried.beside(host=F.col(host), measures=measures)
         .select(*carried.names, "host", "measures.*")
         .withColumns({"base_failed": base_failed, "rule_failed": rule_failed})
     )
-    judged = (
-        measured.join(judge_hosts(measured, rules), "host", "left")
-        .withColumn("host_rejected", F.coalesce("host_rejected", F.lit(False)))
-        .withColumn("kept", ~F.col("base_failed") & ~F.col("host_rejected"))
-    )
-    return carried.restore(judged)
-
-
-def drop_low_quality(
-    docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()
-) -> DataFrame:
-    """The rows of ``docs`` that ``apply_quality_rules`` keeps, unchanged."""
-    carried = Carried(docs, [])
-    needed = carried.beside(text=F.col("text"), host=F.col(host))
-    return carried.restore(apply_quality_rules(needed, "host", rules, carried.names).where("kept"))
