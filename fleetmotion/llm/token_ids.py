@@ -1,18 +1,32 @@
 """Token ids of many texts under a byte-level byte-pair tokenizer."""
 
+import codecs
 import json
+import re
 import string
 from array import array
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from fleetmotion.llm.batches import WHITE_SPACE, Memo, split_between, utf8
 from fleetmotion.llm.ragged import Ragged
 
 ID_TYPE = np.dtype("<u4")
 _REMEMBERED_SEGMENTS = 650_000
+_WORDS_PER_CALL = 64
+
+# Latin or Cyrillic letters after at most one space: the pre-tokenizer leaves this in one piece.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+")
+# A byte-level vocabulary writes visible bytes as themselves, and the others from U+0100 on.
+_HIDDEN_BYTES = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
+_SPELLING = "".join(
+    chr(256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256)
+)
+_SPELLED_NUL = _SPELLING[0]
 
 
 class TokenEncoder:
@@ -20,12 +34,21 @@ class TokenEncoder:
 
     The byte-level pre-tokenizer always cuts between a letter and ASCII punctuation, and between a
     visible character and white space. Texts are cut at those places, unless an added token could
-    span them, and the library encodes each distinct segment once.
+    span them, and the library encodes each distinct segment once. Plain words go straight to its
+    byte-pair model, many in one call, kept apart by a byte that merges with nothing. With any other
+    kind of tokenizer, the library encodes whole texts.
     """
 
     def __init__(self, definition: bytes):
         self._tokenizer = Tokenizer.from_buffer(definition)
-        self._may_cut = _safe_cuts(json.loads(definition))
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        settings = json.loads(definition)
+        self._may_cut, self._divider = np.zeros((256, 256), bool), None
+        if _is_plain_byte_level(settings):
+            self._may_cut = _safe_cuts([token["content"] for token in settings["added_tokens"]])
+            if sum(_SPELLED_NUL in token for token in settings["model"]["vocab"]) == 1:
+                self._divider = self._tokenizer.token_to_id(_SPELLED_NUL)
         self._memo = Memo(self._encode_each, _REMEMBERED_SEGMENTS)
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -37,30 +60,48 @@ class TokenEncoder:
         return Ragged(packed.values.view(np.uint32).astype(ID_TYPE, copy=False), offsets)
 
     def _encode_each(self, segments: list[bytes]) -> list[bytes]:
-        encode = self._tokenizer.encode
-        return [
-            array("I", encode(segment.decode(), add_special_tokens=False).ids).tobytes()
-            for segment in segments
-        ]
+        if self._divider is None:
+            return list(map(self._encode_text, segments))
+        words = [segment for segment in segments if _PLAIN_WORD.fullmatch(segment.decode())]
+        known = dict(zip(words, self._encode_words(words), strict=True))
+        return [known.get(segment) or self._encode_text(segment) for segment in segments]
+
+    def _encode_text(self, text: bytes) -> bytes:
+        encoding = self._tokenizer.encode(text.decode(), add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        ids, tokenize = array("I"), self._tokenizer.model.tokenize
+        for some in batched(words, _WORDS_PER_CALL):
+            spelled, _ = codecs.charmap_decode(b"\0".join([*some, b""]), "strict", _SPELLING)
+            ids.extend([token.id for token in tokenize(spelled)])
+        ends = (np.flatnonzero(np.asarray(ids) == self._divider) * ids.itemsize).tolist()
+        packed, starts = ids.tobytes(), [0, *(end + ids.itemsize for end in ends)]
+        return [packed[start:end] for start, end in zip(starts, ends, strict=False)]
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    added = settings["added_tokens"]
+    unusual = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    return (
+        not settings["normalizer"]
+        and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and not any(map(model.get, unusual))
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(_PLAIN_WORD.fullmatch(token["content"]) for token in added)
+    )
 
 
-def _safe_cuts(definition: dict) -> np.ndarray:
-    """The byte pairs between which a text may be cut; none for other kinds of tokenizer."""
+def _safe_cuts(added_tokens: list[str]) -> np.ndarray:
+    """The byte pairs between which a text may be cut."""
     may_cut = np.zeros((256, 256), bool)
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    if (
-        definition["normalizer"]
-        or splitter.get("type") != "ByteLevel"
-        or splitter["add_prefix_space"]
-        or not splitter.get("use_regex", True)
-        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-    ):
-        return may_cut
     may_cut[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
     # The other non-ASCII bytes can end a space character, such as U+00A0 or U+2028.
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xA8), *range(0xAA, 0xAF), *range(0xB0, 0xC0)]
     may_cut[np.ix_(visible, list(WHITE_SPACE))] = True
-    for token in added:
-        spelled = list(token["content"].encode())
+    for spelled in map(list, map(str.encode, added_tokens)):
         may_cut[spelled[:-1], spelled[1:]] = False
     return may_cut

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from fleetmotion.llm import plans
 from fleetmotion.llm.packing import OpenWindows, Packing, Piece, assemble_sequences, pack_documents
 from fleetmotion.llm.token_ids import TokenEncoder
+from fleetmotion.llm.vocabularies import read_vocabulary
 from tests.llm.support import ODD_TEXTS, documents, frame, prose, records, stored, with_extras
 
 FRAGMENTS = ["a", "Th", "'s", "'", " ", "  ", "\n", "\u00a0", "\u2029", "é", "ü", "1", ".", "<|"]
@@ -50,6 +51,14 @@ def test_any_text_gets_the_ids_of_the_library(encoder, ids_of, text):
     assert [row.tolist() for row in encoded.rows()] == [ids_of(text)] * 2
 
 
+def test_another_kind_of_tokenizer_encodes_whole_texts():
+    definition = read_vocabulary("word_bpe_49k.json")
+    library, texts = Tokenizer.from_buffer(definition), ODD_TEXTS[1:]
+    expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
+    encoded = TokenEncoder(definition).encode(pa.array(texts))
+    assert [row.tolist() for row in encoded.rows()] == expected
+
+
 def test_best_fit_and_the_fullest_window_leaves_first():
     windows = OpenWindows(length=10, limit=2, max_padding=10)
     pieces = [Piece(doc, 0, n, bytes(4 * n)) for doc, n in enumerate([5, 7, 2, 6, 5])]
