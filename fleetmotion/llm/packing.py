@@ -44,7 +44,7 @@ class Packing:
     end_id: int = 0
     open_windows: int = 64
     max_padding: int = 8
-    fan_in: int = 256
+    fan_in: int = 16
 
     def __post_init__(self):
         if min(self.length, self.open_windows, self.fan_in - 1) < 1 or self.max_padding < 0:
