@@ -40,7 +40,7 @@ _PROFILE = pa.struct(
     dict.fromkeys(("set_hash", "set_check", "n_shingles", "n_rare"), pa.int64())
     | {"common_labels": pa.list_(pa.int64())}
 )
-_POSTINGS = pa.schema({"bucket": pa.int64(), "keys": pa.binary(), "set_hashes": pa.binary()})
+_POSTINGS = pa.schema({"bucket": pa.int32(), "keys": pa.binary(), "set_hashes": pa.binary()})
 _SHARED = pa.schema(dict.fromkeys(("set_hash", "rank", "label", "n_shared"), pa.int64()))
 
 
@@ -77,7 +77,7 @@ class Neighbourhoods:
         return profiles(text)
 
     def labels(self, sets: DataFrame) -> DataFrame:
-        """Distinct rows ``(set_id, label)`` for ``sets``, the distinct profiles with a ``set_id``."""
+        """Distinct rows ``(set_id, label)``; ``sets`` has each distinct profile and its id."""
         width, common, buckets = self._width, self._common, self._buckets
 
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,6 +87,7 @@ class Neighbourhoods:
 
         shared = (
             self._texts.mapInArrow(post, from_arrow_schema(_POSTINGS))
+            .repartitionById(buckets, "bucket")
             .groupBy("bucket")
             .applyInArrow(_shared_in_bucket, from_arrow_schema(_SHARED))
         )
@@ -162,7 +163,7 @@ def _posting_keys(shingles: np.ndarray) -> np.ndarray:
 
 
 def _postings(sets: Ragged, common: _Common, n_buckets: int) -> pa.RecordBatch:
-    """One row per bucket, packed with the rare shingles of the distinct ``sets`` that fall in it."""
+    """One row per bucket, packed with its share of the rare shingles of the distinct ``sets``."""
     set_hashes, distinct = np.unique(_fingerprints(sets)[:, 0], return_index=True)
     sets = sets.take(distinct)
     rare = sets.where(common.places(sets) < 0)
@@ -173,7 +174,7 @@ def _postings(sets: Ragged, common: _Common, n_buckets: int) -> pa.RecordBatch:
         [row.tobytes() for row in Ragged(values[order], np.append(starts, len(order))).rows()]
         for values in (_posting_keys(rare.values), set_hashes[rare.owners])
     ]
-    return pa.record_batch([buckets[order[starts]].astype(np.int64), *packed], schema=_POSTINGS)
+    return pa.record_batch([buckets[order[starts]].astype(np.int32), *packed], schema=_POSTINGS)
 
 
 def _shared_in_bucket(postings: pa.Table) -> pa.Table:
