@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetmotion.functions.csv_fields import field_texts
 from fleetmotion.functions.file_names import event_type_from_path, relative_path
 from fleetmotion.schemas import STANDARD_HEADER
-from fleetmotion.sources.tree import FileTree, needs_mirror
+from fleetmotion.sources.tree import FileTree
 from fleetmotion.workspace import materialise, scratch_folder
 
 # A file of up to this size is read as one value; a larger one is split among tasks.
@@ -36,14 +36,13 @@ def read_lines(
     Small files with ordinary names, the usual case, take one scan and no shuffle.
     """
     tree = FileTree(spark, folder, suffix, recursive)
-    is_large = F.col("size_bytes") > whole_file_bytes
-    unusual = tree.files().where(is_large | needs_mirror(F.col("file_path")))
-    if any_unusual := not unusual.isEmpty():
+    unusual = tree.unusual_files(larger_than=whole_file_bytes)
+    if unusual is not None:
         tree.mirror_to(scratch_folder(spark, "mirror"), unusual)
     is_small = F.col("file_size") <= whole_file_bytes
     contents = tree.scan(lambda: spark.read.format("binaryFile"))
     lines = of_whole_files(contents.where(is_small), tree.root)
-    if not any_unusual or unusual.where(is_large).isEmpty():
+    if unusual is None or unusual.where(F.col("size_bytes") > whole_file_bytes).isEmpty():
         return lines
     text = tree.scan(lambda: text_reader(spark))
     return lines.unionByName(of_split_files(text.where(~is_small), tree.root))

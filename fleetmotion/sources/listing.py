@@ -12,7 +12,7 @@ from itertools import batched
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -38,28 +38,26 @@ def list_files(
     spark: SparkSession, folder: str, recursive: bool = True, budget: int = ENTRIES_PER_TASK
 ) -> DataFrame:
     """One row per file: its ``file_path`` below the folder, ``size_bytes`` and ``modified_at``."""
-    root, storage = SharedPath(spark, folder).qualified, TaskStorage.of(spark)
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = storage.open(root)
-        spent = 0
-        for given in (path for batch in batches for path in batch["file_path"].to_pylist()):
-            pending = deque([FileInfo(f"{base}/{given}".rstrip("/"), FileType.Directory)])
-            while pending:
-                found = _without_by_products(system.get_file_info(FileSelector(pending.pop().path)))
-                yield from _rows([entry for entry in found if entry.is_file], base)
-                pending.extendleft(e for e in found if recursive and e.type == FileType.Directory)
-                if (spent := spent + _FOLDER_COST + len(found)) >= budget:
-                    break
-            yield from _rows(list(pending), base)
-
-    folders, passes = spark.sql("SELECT '' AS file_path"), []
+    unopened, passes = spark.sql("SELECT '' AS file_path"), []
     while True:
-        passes.append(materialise(folders.mapInArrow(walk, from_arrow_schema(_ENTRIES))))
-        unopened = passes[-1].where("is_folder")
-        if unopened.isEmpty():
+        passes.append(materialise(_walked(unopened, folder, recursive, budget)))
+        if passes[-1].where("is_folder").isEmpty():
             return reduce(DataFrame.union, passes).where("NOT is_folder").drop("is_folder")
-        folders = unopened.repartition(spark.sparkContext.defaultParallelism)
+        unopened = passes[-1].where("is_folder").repartition(spark.sparkContext.defaultParallelism)
+
+
+def find_rare_files(
+    spark: SparkSession, folder: str, condition: Column, recursive: bool = True
+) -> DataFrame | None:
+    """The rows of ``list_files`` that meet ``condition``; None if there are none.
+
+    For a small tree without such a file, that takes one task and stores nothing.
+    """
+    first_pass = _walked(spark.sql("SELECT '' AS file_path"), folder, recursive, ENTRIES_PER_TASK)
+    if first_pass.where(F.col("is_folder") | condition).isEmpty():
+        return None
+    found = list_files(spark, folder, recursive).where(condition)
+    return None if found.isEmpty() else found
 
 
 def list_recordings(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
@@ -78,6 +76,27 @@ def list_recordings(spark: SparkSession, folder: str, recursive: bool = True) ->
     )
 
 
+def _walked(folders: DataFrame, top: str, recursive: bool, budget: int) -> DataFrame:
+    """The files that tasks find in ``folders``, and the folders that they leave unopened."""
+    root = SharedPath(folders.sparkSession, top).qualified
+    storage = TaskStorage.of(folders.sparkSession)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = storage.open(root)
+        spent = 0
+        for given in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            pending = deque([FileInfo(f"{base}/{given}".rstrip("/"), FileType.Directory)])
+            while pending:
+                found = _without_by_products(system.get_file_info(FileSelector(pending.pop().path)))
+                yield from _rows([entry for entry in found if entry.is_file], base)
+                pending.extendleft(e for e in found if recursive and e.type == FileType.Directory)
+                if (spent := spent + _FOLDER_COST + len(found)) >= budget:
+                    break
+            yield from _rows(list(pending), base)
+
+    return folders.mapInArrow(walk, from_arrow_schema(_ENTRIES))
+
+
 def _without_by_products(entries: list[FileInfo]) -> list[FileInfo]:
     """Leave out Hadoop's checksums of the other entries, and what a lost task of ours left."""
     checksums = {f".{entry.base_name}.crc" for entry in entries}

@@ -5,6 +5,7 @@ such files to a *mirror*, under their path spelled in hexadecimal, and a scan co
 All files then go through the same parser, and a stream's log takes each exactly once.
 """
 
+import math
 import textwrap
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
@@ -17,14 +18,14 @@ from pyspark.sql.streaming import DataStreamReader
 
 from fleetmotion.filesystem import SharedPath, TaskStorage, for_each_partition, replacing
 from fleetmotion.functions.file_names import relative_path
-from fleetmotion.sources.listing import list_files
+from fleetmotion.sources.listing import find_rare_files
 
 NewReader = Callable[[], DataFrameReader | DataStreamReader]
 
 _URL = "_metadata.file_path"
 
 
-def needs_mirror(path: Column) -> Column:
+def _needs_mirror(path: Column) -> Column:
     """Whether Spark's readers would skip, or fail on, the file at a relative path."""
     return path.rlike(r"(\A|/)[._]|:|\._COPYING_(/|\z)")
 
@@ -37,12 +38,13 @@ class FileTree:
         self._suffix, self._recursive = suffix, recursive
         self._mirror: str | None = None
 
-    def files(self) -> DataFrame:
-        """The rows of ``list_files`` for this tree."""
-        listed = list_files(self.spark, self.root, self._recursive)
-        return listed.where(F.col("file_path").endswith(self._suffix))
+    def unusual_files(self, larger_than: float = math.inf) -> DataFrame | None:
+        """The rows of ``list_files`` for large files and those that need the mirror, if any."""
+        path, is_large = F.col("file_path"), F.col("size_bytes") > larger_than
+        wanted = path.endswith(self._suffix) & (_needs_mirror(path) | is_large)
+        return find_rare_files(self.spark, self.root, wanted, self._recursive)
 
-    def mirror_to(self, folder: str, files: DataFrame) -> None:
+    def mirror_to(self, folder: str, files: DataFrame | None) -> None:
         """Copy those of ``files`` that need it, unless they were copied before."""
         target = SharedPath(self.spark, folder)
         target.make_folder()
@@ -59,8 +61,8 @@ class FileTree:
                 with here.open_input_file(f"{origin}/{path}") as old, replacing(there, name) as new:
                     copyfileobj(old, new)
 
-        wanted = files.where(needs_mirror(F.col("file_path")))
-        if not wanted.isEmpty():
+        if files is not None:
+            wanted = files.where(_needs_mirror(F.col("file_path")))
             tasks = self.spark.sparkContext.defaultParallelism
             for_each_partition(wanted.repartition(tasks, "file_path"), copy)
 
@@ -68,7 +70,7 @@ class FileTree:
         """The rows of all files, each with its file's ``url`` and ``file_size`` and its block."""
         pattern = "*" + "".join(f"\\{c}" if c in "\\*?[]{}" else c for c in self._suffix)
         own = reader().load(self.root, pathGlobFilter=pattern, recursiveFileLookup=self._recursive)
-        rows = self._located(own.where(~needs_mirror(relative_path(_URL, self.root))), False)
+        rows = self._located(own.where(~_needs_mirror(relative_path(_URL, self.root))), False)
         if self._mirror is None:
             return rows
         copies = reader().load(self._mirror, recursiveFileLookup=True)

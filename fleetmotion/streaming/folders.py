@@ -30,7 +30,7 @@ def watch_lines(
 
     def update_mirror() -> None:
         with passing_scratch():
-            tree.mirror_to(f"{progress}/mirror", tree.files())
+            tree.mirror_to(f"{progress}/mirror", tree.unusual_files())
 
     def on_trigger(arrivals: DataFrame, batch_no: int) -> None:
         arrivals.persist()
