@@ -1,8 +1,10 @@
 """Spark settings that suit these jobs. No result depends on any of them."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -54,3 +56,12 @@ def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
         "spark.sql.files.openCostInBytes": 256 * 1024,
     }
     return unless_set(spark, settings)
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], None]) -> Iterator[None]:
+    """Run an independent ``action`` alongside the block, and wait for it at the end."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        outcome = pool.submit(inheritable_thread_target(spark)(action))
+        yield
+        outcome.result()

@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType
 
 from fleetmotion.functions.file_names import file_name
 from fleetmotion.schemas import CHANNELS, TIME, schema_of
+from fleetmotion.session import meanwhile
 from fleetmotion.sinks.file_table import FileTable
 from fleetmotion.sources.recordings import parse_lines
 from fleetmotion.sources.tree import FileTree
@@ -43,8 +44,9 @@ class LandingWatcher:
         """Watch ``landing``. After a restart, ``consume`` may see its last batch number again."""
 
         def on_trigger(lines: DataFrame, batch_no: int) -> None:
-            self.refused.append(lines.where("NOT is_standard AND line_no = 0"), batch_no)
-            consume(parse_lines(lines.where("is_standard")), batch_no)
+            drifted = lines.where("NOT is_standard AND line_no = 0")
+            with meanwhile(lines.sparkSession, lambda: self.refused.append(drifted, batch_no)):
+                consume(parse_lines(lines.where("is_standard")), batch_no)
 
         return watch_lines(FileTree(self._spark, landing, ".csv"), self._folder, pace, on_trigger)
 
