@@ -101,8 +101,13 @@ class BucketLedger:
         stored = self.history.scan(self.history.log.current().folders).drop("moments")
         revised = F.col("revised") & (F.col("load_no") == self.last_load)
         wanted = revised if also is None else revised | also
-        borders = join_on(stored.where("on_border"), stored.where(wanted), SERIES, "semi")
-        inner = stored.where(wanted & ~F.col("opens"))
+        # Either way Spark knows how few these are, and need not shuffle the other series' borders.
+        if also is None:
+            changed = self.history.last_written().drop("moments").where(revised)
+        else:
+            changed = materialise(stored.where(wanted))
+        borders = join_on(stored.where("on_border"), changed, SERIES, "semi")
+        inner = changed.where("NOT opens")
         if also is not None:
             renamed = [f"{name} AS _{name}" for name in (*_CHUNK, "load_no")]
             heads = borders.where("opens").selectExpr(*renamed)
