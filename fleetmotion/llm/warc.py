@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetmotion.filesystem import SharedPath, TaskStorage, replacing
 from fleetmotion.llm.batches import SLICE_BYTES, slices
-from fleetmotion.llm.staging import summary_for_join
+from fleetmotion.llm.staging import stage
 from fleetmotion.llm.warc_records import (
     IDENTICAL_PAYLOAD,
     ByteRange,
@@ -215,12 +215,14 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         F.length(payload).alias("size"),
         F.sha2(payload, 256).alias("digest"),
     )
-    repeated = summary_for_join(
-        digested.where(F.col("size") >= min_revisit_bytes),
-        ["digest"],
-        F.min(F.when(F.isnotnull("page_id"), F.struct("page_id", "url"))).alias("original"),
-        F.count("*").alias("copies"),
-    ).where("copies > 1")
+    first = F.min(F.when(F.isnotnull("page_id"), F.struct("page_id", "url"))).alias("original")
+    # Stored, so that Spark knows its size: while few payloads repeat, none is shuffled.
+    repeated = stage(
+        digested.where(F.col("size") >= min_revisit_bytes)
+        .groupBy("digest")
+        .agg(first, F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
     revisits = F.isnotnull("original") & ~F.col("original.page_id").eqNullSafe(F.col("page_id"))
     return digested.join(repeated, "digest", "left").withColumns(
         {
