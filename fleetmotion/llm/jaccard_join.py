@@ -46,12 +46,15 @@ _MEMBER = ("region", "load", "set_id", "copies", "weight", "marks", "shingles")
 class Similarity:
     """Documents link if their sets of ``width``-word shingles are at least ``threshold`` similar.
 
-    ``capacity`` is about the most shingles that one task holds; it does not affect the result.
+    ``capacity`` is about the most shingles that one task holds. Without ``prefilter``, the whole
+    corpus is the one starting region, which suits only a corpus of a few clusters. Neither setting
+    affects the result.
     """
 
     width: int = 5
     threshold: float = 0.8
     capacity: int = 1 << 21
+    prefilter: bool = True
 
     def __post_init__(self):
         if self.width < 1 or not 0 < self.threshold <= 1 or self.capacity < 4:
@@ -101,7 +104,9 @@ def jaccard_components(
     )
 
     def classify() -> DataFrame:
-        members = _starting_regions(texts, sets, stage(order.labels(sets)), similarity)
+        together = sets.selectExpr("set_id", "0L AS label")
+        labels = stage(order.labels(sets)) if similarity.prefilter else together
+        members = _starting_regions(texts, sets, labels, similarity)
         return _classes(sets, stage(_links(members, similarity, count_links)))
 
     classes = stage_outcome(docs.sparkSession, classify)

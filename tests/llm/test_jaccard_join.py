@@ -109,15 +109,11 @@ def test_the_core_of_a_huge_family_is_not_compared_with_itself(spark, monkeypatc
 
 
 def test_voronoi_splits_alone_lose_no_link_and_repeat_none(spark, monkeypatch):
-    def one_region(self, sets):
-        return sets.selectExpr("set_id", "7777L AS label")
-
-    monkeypatch.setattr(neighbourhoods.Neighbourhoods, "labels", one_region)
     depths, cells = [], jaccard_join._cells
     monkeypatch.setattr(jaccard_join, "_cells", lambda m, d: depths.append(d) or cells(m, d))
     texts = [text for text in families() if len(text) > 100]
     docs = documents(spark, texts)
-    found = jaccard_components(docs, Similarity(4, 0.85, 15_000), keep=["doc_id"])
+    found = jaccard_components(docs, Similarity(4, 0.85, 15_000, prefilter=False), keep=["doc_id"])
     assert_same_rows(found, brute_force([*enumerate(texts)], 4, 85))
     assert len(depths) > 1
 

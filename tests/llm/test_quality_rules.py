@@ -9,6 +9,7 @@ from fleetmotion.llm.quality_rules import (
     MEASURES,
     QualityRules,
     apply_quality_rules,
+    drop_low_quality,
     fit_beta_prior,
 )
 from tests.llm.support import (
@@ -65,8 +66,10 @@ def test_a_large_junk_host_goes_but_a_small_unlucky_one_stays(spark):
         for host, (failed, total) in failures.items()
         for n in range(total)
     ]
-    judged = records(apply_quality_rules(frame(spark, "documents", rows)), "source")
+    docs = frame(spark, "documents", rows)
+    judged = records(apply_quality_rules(docs), "source")
     kept = Counter(row["source"] for row in judged if row["kept"])
+    assert_same_rows(drop_low_quality(docs).groupBy("source").count(), kept.items())
     assert [kept[host] for host in ("junk", "unlucky", None, "host0")] == [0, 1, 1, 46]
     rates = {row["source"]: row["host_failure_rate"] for row in judged}
     assert 0.13 < rates["unlucky"] < 0.4 < 0.7 < rates["junk"] < 0.8
