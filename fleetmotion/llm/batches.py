@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 from fleetmotion.llm.ragged import Ragged, offsets_of
@@ -111,14 +112,19 @@ class Memo:
 
 
 class PerWorker[T]:
-    """An object built from a broadcast model file, once in each Python worker that asks for it."""
+    """An object built from broadcast bytes, once in each Python worker that asks for it."""
 
-    def __init__(self, spark: SparkSession, model: bytes, build: Callable[[bytes], T]):
-        self._shared = spark.sparkContext.broadcast({"model": model})
+    def __init__(self, spark: SparkSession, source: bytes, build: Callable[[bytes], T]):
+        self._shared = spark.sparkContext.broadcast({"source": source})
         self._build = build
 
+    @classmethod
+    def copy_of(cls, spark: SparkSession, value: T) -> "PerWorker[T]":
+        """Unlike a plain broadcast, this also carries the classes, which executors may lack."""
+        return cls(spark, cloudpickle.dumps(value), cloudpickle.loads)
+
     def get(self) -> T:
         held = self._shared.value
         if "built" not in held:
-            held["built"] = self._build(held["model"])
+            held["built"] = self._build(held["source"])
         return held["built"]

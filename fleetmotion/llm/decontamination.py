@@ -15,12 +15,11 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from fleetmotion.llm.batches import NOT_ALPHANUMERIC, CodedTexts, slices, split_words
+from fleetmotion.llm.batches import NOT_ALPHANUMERIC, CodedTexts, PerWorker, slices, split_words
 from fleetmotion.llm.columns import Carried
 from fleetmotion.llm.ragged import Ragged, ranges, run_heads
 from fleetmotion.llm.staging import stage
@@ -101,11 +100,11 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, search: Search = Sear
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
 
-    def best_of(block: Broadcast) -> DataFrame:
+    def best_of(block: PerWorker) -> DataFrame:
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows in slices(batch["text"], search.shard_bytes):
-                    yield _longest_in_shard(batch[rows], *block.value)
+                    yield _longest_in_shard(batch[rows], *block.get())
 
         return stage(_longest(texts.mapInArrow(match, from_arrow_schema(_MATCH))))
 
@@ -118,7 +117,7 @@ def _longest(matches: DataFrame) -> DataFrame:
     return matches.groupBy("item_id").agg(best).select("item_id", "best.*")
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[PerWorker]:
     """The benchmark in at least one block of item ids and words, collected one block at a time."""
     items = benchmark.select(
         F.col("item_id").cast("string").alias("item_id"), F.col("text").alias("text")
@@ -133,7 +132,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
     for number in range(n_blocks):
         block = items.where(block_of == number).toArrow().sort_by("item_id")
         words = split_words(block["text"].combine_chunks(), NOT_ALPHANUMERIC)
-        yield benchmark.sparkSession.sparkContext.broadcast((block["item_id"].to_pylist(), words))
+        yield PerWorker.copy_of(benchmark.sparkSession, (block["item_id"].to_pylist(), words))
 
 
 def _index_shard(texts: pa.Array, items: CodedTexts) -> tuple[SuffixArray, Ragged]:
@@ -144,14 +143,14 @@ def _index_shard(texts: pa.Array, items: CodedTexts) -> tuple[SuffixArray, Ragge
     return SuffixArray(shard.codes, len(shard.parts)), tests
 
 
-def _found_with(block: Broadcast, search: Search) -> Column:
+def _found_with(block: PerWorker, search: Search) -> Column:
     """The column ``found``, extended by what one more block of items finds in ``text``."""
 
     @F.arrow_udf(from_arrow_type(_FOUND))
     def extend(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         found = []
         for rows in slices(texts, search.shard_bytes):
-            found += _search_shard(texts[rows], *block.value, search.window)
+            found += _search_shard(texts[rows], *block.get(), search.window)
         return pa.array(list(map(_combined, found, earlier.to_pylist())), _FOUND)
 
     # Without the mark, Spark would search a second time for a filter on the result.

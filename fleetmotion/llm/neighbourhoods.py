@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from fleetmotion.llm.batches import slices, utf8
+from fleetmotion.llm.batches import PerWorker, slices, utf8
 from fleetmotion.llm.ragged import Ragged, run_heads
 from fleetmotion.llm.shingles import shingle_sets
 from fleetmotion.llm.staging import stage
@@ -62,7 +62,7 @@ class Neighbourhoods:
     def __init__(self, texts: DataFrame, width: int, threshold: Fraction):
         self._texts, self._width, self._threshold = texts, width, threshold
         common, n_postings = _sample_common(texts, width)
-        self._common = texts.sparkSession.sparkContext.broadcast(common)
+        self._common = PerWorker.copy_of(texts.sparkSession, common)
         self._buckets = max(_MIN_BUCKETS, n_postings // _BUCKET_POSTINGS)
 
     def profile(self, text: Column) -> Column:
@@ -72,7 +72,7 @@ class Neighbourhoods:
         @F.arrow_udf(from_arrow_type(_PROFILE))
         def profiles(texts: pa.Array) -> pa.Array:
             sets = (shingle_sets(texts[rows], width) for rows in slices(texts))
-            return pa.concat_arrays([_profile(some, common.value, threshold) for some in sets])
+            return pa.concat_arrays([_profile(some, common.get(), threshold) for some in sets])
 
         return profiles(text)
 
@@ -83,7 +83,7 @@ class Neighbourhoods:
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows in slices(batch["text"]):
-                    yield _postings(shingle_sets(batch["text"][rows], width), common.value, buckets)
+                    yield _postings(shingle_sets(batch["text"][rows], width), common.get(), buckets)
 
         shared = (
             self._texts.mapInArrow(post, from_arrow_schema(_POSTINGS))
