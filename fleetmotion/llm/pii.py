@@ -2,7 +2,8 @@
 
 The text stays natural: an e-mail address becomes another address, a Greek woman's name another
 Greek woman's name. Throughout the corpus, one entity has one surrogate, two entities never share
-one, and no generated surrogate is an entity that the corpus really holds.
+one, and no generated surrogate is an entity that the corpus really holds. Given names are not
+generated but swapped among themselves, so the corpus may hold their surrogates too.
 """
 
 from collections.abc import Collection
@@ -12,7 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmotion.llm.columns import Carried
-from fleetmotion.llm.pii_detection import mention_pattern, name_words, parse_mention
+from fleetmotion.llm.pii_detection import (
+    GIVEN_NAMES,
+    NameLists,
+    mention_pattern,
+    name_words,
+    parse_mention,
+)
 from fleetmotion.llm.pii_surrogates import (
     candidate,
     given_name_surrogate,
@@ -24,19 +31,25 @@ from fleetmotion.llm.staging import stage
 _MAX_ATTEMPTS = 64
 
 
-def replace_pii(docs: DataFrame, key: bytes, keep: Collection[str] | None = None) -> DataFrame:
+def replace_pii(
+    docs: DataFrame,
+    key: bytes,
+    keep: Collection[str] | None = None,
+    given_names: NameLists = GIVEN_NAMES,
+) -> DataFrame:
     """Rewrite each whole ``text``, and add ``n_mentions`` and the sorted ``pii_kinds`` replaced.
 
     The kinds are those of ``pii_detection``. Of mentions that overlap, the leftmost is replaced.
     A text without any, null or empty too, comes back unchanged and is not shuffled. Repeated rows
     are rewritten alike. The same ``key`` and corpus give the same result. Keep the key secret, and
     with it the query plans and event logs, which hold values derived from it. ``keep`` names the
-    input columns to return; by default all.
+    input columns to return; by default all. Persons are recognised by ``given_names``, which are
+    also each other's surrogates.
     """
     carried = Carried(docs, ["text", "n_mentions", "pii_kinds"], keep)
     pattern = mention_pattern(F.col("names"))
     scanned = stage(
-        carried.beside(text=F.col("text"), names=name_words(F.col("text")))
+        carried.beside(text=F.col("text"), names=name_words(F.col("text"), given_names))
         .withColumn("mentions", F.regexp_extract_all("text", pattern, 0))
         .withColumn("n_mentions", F.zeroifnull(F.array_size("mentions")).cast("long"))
         .withColumn("row_id", F.monotonically_increasing_id())
@@ -44,16 +57,17 @@ def replace_pii(docs: DataFrame, key: bytes, keep: Collection[str] | None = None
     clean = scanned.where("n_mentions = 0").withColumn("pii_kinds", F.array())
     affected = scanned.where("n_mentions > 0")
     pieces = F.zip_with(F.split("text", pattern), "written", lambda a, b: F.concat_ws("", a, b))
-    rewritten = affected.join(_replacements(affected, key), "row_id").withColumn(
+    rewritten = affected.join(_replacements(affected, key, given_names), "row_id").withColumn(
         "text", F.concat_ws("", pieces)
     )
     return carried.restore(rewritten.drop("written").unionByName(clean))
 
 
-def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
+def pseudonymise(docs: DataFrame, key: bytes, given_names: NameLists = GIVEN_NAMES) -> DataFrame:
     """``docs`` with the ``text`` of ``replace_pii``, and its columns otherwise as they are."""
     neutral = ["text" if name == "text" else f"_{at}" for at, name in enumerate(docs.columns)]
-    return replace_pii(docs.toDF(*neutral), key).select(*neutral).toDF(*docs.columns)
+    replaced = replace_pii(docs.toDF(*neutral), key, given_names=given_names)
+    return replaced.select(*neutral).toDF(*docs.columns)
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
@@ -82,17 +96,17 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     raise ValueError("the corpus holds so many entities of one kind that no surrogates are left")
 
 
-def _replacements(affected: DataFrame, key: bytes) -> DataFrame:
+def _replacements(affected: DataFrame, key: bytes, given_names: NameLists) -> DataFrame:
     """Per ``row_id``: what is ``written`` for each of its mentions in turn, and their kinds."""
     kind, body = F.col("kind"), F.col("body")
     mentions = stage(
         affected.select("row_id", F.posexplode("mentions").alias("place", "mention"))
-        .select("row_id", "place", F.inline(F.array(parse_mention(F.col("mention")))))
+        .select("row_id", "place", F.inline(F.array(parse_mention(F.col("mention"), given_names))))
         .withColumn("identity", identity_of(kind, body))
     )
     surrogates = assign_surrogates(mentions.where(kind != "given_name"), key)
     new_body = (
-        F.when(kind == "given_name", given_name_surrogate(body, key))
+        F.when(kind == "given_name", given_name_surrogate(body, key, given_names))
         .when(kind == "ipv4", F.col("surrogate"))
         .otherwise(in_layout_of(body, F.col("surrogate")))
     )

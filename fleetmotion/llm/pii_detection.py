@@ -1,12 +1,16 @@
 """Finding personal data and secrets in text, with built-in regular expressions only."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Common given names, by script and by the gender that they usually suggest.
-GIVEN_NAMES = {
+# Given names separated by spaces, by script and by the gender that they usually suggest.
+type NameLists = Mapping[tuple[str, str], str]
+
+# Common given names.
+GIVEN_NAMES: NameLists = {
     ("latin", "female"): "Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma "
     "Fatima Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Margaret Maria "
     "Marie Mary Monika Olivia Patricia Priya Sabine Sarah Sofia Sophie Susan Ursula",
@@ -22,6 +26,8 @@ GIVEN_NAMES = {
 }
 # Forms of address in English, German, French and Spanish.
 _TITLES = "Mr|Mrs|Ms|Miss|Mx|Dr|Prof|Herr|Frau|Madame|Mme|Monsieur|Señor|Señora|Sr|Sra"
+# Words in lower case that may stand before a surname.
+_PARTICLES = "bin|da|de|del|den|der|di|dos|du|ibn|la|le|van|von"
 # Surname endings that show gender in Russian and Greek.
 _GENDERED_ENDINGS = "ов|ова|ев|ева|ин|ина|ский|ская|ος|ου|ης|ας"
 
@@ -29,12 +35,10 @@ _GENDERED_ENDINGS = "ов|ова|ев|ева|ин|ина|ский|ская|ος|
 SIGNIFICANT = r"[\p{LC}0-9]"
 _START, _END = f"(?<!{SIGNIFICANT})", f"(?!{SIGNIFICANT})"
 
-_GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _NAME_WORD = r"(?:\p{Lu}\p{Ll}{1,30}+){1,2}"
-_INITIAL = r"(?:\p{Lu}\. )?"
-_PERSON = (
-    rf"{_START}(?=\p{{Lu}})(?:(?:{_TITLES})\.? |(?=(?:{_GIVEN}) {_INITIAL}\p{{Lu}}[\p{{Ll}}'’]))"
-    rf"((?:(?:{_GIVEN}) ){{0,3}}{_INITIAL}(?:\p{{Lu}}['’])?{_NAME_WORD}(?:-{_NAME_WORD})?){_END}"
+_NAME_PART = (
+    rf"(?:\p{{Lu}}\. )?(?:(?:{_PARTICLES}) ){{0,2}}(?:\p{{Lu}}['’])?"
+    rf"{_NAME_WORD}(?:-{_NAME_WORD})?{_END}"
 )
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}+"
@@ -64,7 +68,17 @@ SHAPES = (
         r"""(?i:api[_-]?key|access[_-]?key|secret|token|passw(?:or)?d)["']? {0,3}[=:] {0,3}["']?""",
         rf"(?={_KEY_CHAR}{{0,64}}\d){_KEY_CHAR}{{8,}}+(?:\.{_KEY_CHAR}{{8,}}+){{0,4}}",
     ),
-    Shape("secret", "AKIA|gh[opsu]_|sk[-_]|xox[bp]-", f"{_KEY_CHAR}{{16,}}+"),
+    Shape(
+        "secret",
+        "AKIA|gh[opsu]_|sk[-_]|xox[bp]-|eyJ",
+        rf"(?={_KEY_CHAR}{{0,64}}?\p{{Alnum}}{{12}})"
+        rf"{_KEY_CHAR}{{16,}}+(?:\.{_KEY_CHAR}{{16,}}+){{0,4}}",
+    ),
+    Shape(
+        "secret",
+        r"BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s++",
+        r"\p{Alnum}[\p{Alnum}+/=\s]{15,}+",
+    ),
     Shape("iban", "", r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
     Shape("card", "", r"\d{15,19}+|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"),
     Shape("ipv4", "", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
@@ -73,32 +87,50 @@ SHAPES = (
     Shape("phone", r"(?:\+?1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
     Shape("phone", r"\+(?:[17]|\d\d)", r"(?:[ ()-]{0,2}\d){7,12}"),
 )
-NAME_SHAPES = (
-    Shape("given_name", "", _GIVEN),
-    Shape("surname", "", r"\p{L}{2,}?", f"(?:{_GENDERED_ENDINGS})?"),
-)
 
 
-def name_words(text: Column) -> Column:
-    """The distinct words of the person names in a text.
+def name_words(text: Column, given_names: NameLists = GIVEN_NAMES) -> Column:
+    """The distinct words of the person names in a text, as they stand there and in capitals.
 
-    A name starts with a title or a known given name. Other capitalised words are left alone.
+    A name starts with titles or a known given name, and has up to two parts besides such names.
+    Other capitalised words are left alone.
     """
-    persons = F.concat_ws(" ", F.regexp_extract_all(text, F.lit(_PERSON), 1))
-    return F.array_distinct(F.regexp_extract_all(persons, F.lit(_NAME_WORD), 0))
+    given = _any_given_name(given_names)
+    opening = rf"(?:(?:(?:{_TITLES})\.? ){{1,4}}+|(?=(?:{given})[ -]{_NAME_PART}))"
+    name = rf"(?:(?:{given})[ -]){{0,3}}{_NAME_PART}(?: (?!{opening}){_NAME_PART})?"
+    persons = F.regexp_extract_all(text, F.lit(rf"(?=\p{{Lu}}){_START}{opening}({name})"), 1)
+    words = F.regexp_extract_all(F.concat_ws(" ", persons), F.lit(_NAME_WORD), 0)
+    spellings = F.transform(words, lambda word: F.array(word, F.upper(word)))
+    return F.array_distinct(F.flatten(spellings))
+
+
+def _any_given_name(given_names: NameLists) -> str:
+    lists = [names.split() for names in given_names.values()]
+    names = [name for listed in lists for name in listed]
+    if min(map(len, lists), default=0) < 2 or len(set(names)) < len(names):
+        raise ValueError("given names must be distinct, and each list must have two or more")
+    if not all(name.isalpha() and name.istitle() and len(name) > 1 for name in names):
+        raise ValueError("given names must be single capitalised words")
+    return "|".join(names)
 
 
 def mention_pattern(names: Column) -> Column:
     """The pattern of all mentions in a text with these ``name_words``, which may stand alone."""
     shapes = "|".join(f"(?:{s.lead})(?:{s.body})(?:{s.tail})" for s in SHAPES)
-    alternatives = F.concat_ws("|", F.lit(shapes), names)
+    any_name = F.concat(F.lit(r"(?=\p{Lu})(?:"), F.concat_ws("|", names), F.lit(")"))
+    alternatives = F.concat_ws("|", F.lit(shapes), F.when(F.size(names) > 0, any_name))
     return F.concat(F.lit(f"{_START}(?:"), alternatives, F.lit(f"){_END}"))
 
 
-def parse_mention(mention: Column) -> Column:
+def parse_mention(mention: Column, given_names: NameLists = GIVEN_NAMES) -> Column:
     """A struct of the ``kind``, ``lead``, ``body`` and ``tail`` of a match of the pattern."""
+    given = _any_given_name(given_names)
+    name_shapes = (
+        Shape("given_name", "", f"{given}|{given.upper()}"),
+        Shape("surname", "", r"[\p{L}\p{M}]{2,}?", f"(?iu:{_GENDERED_ENDINGS})?"),
+    )
     parsed = []
-    for shape in (*SHAPES, *NAME_SHAPES):
+    for shape in (*SHAPES, *name_shapes):
         whole = rf"\A({shape.lead})({shape.body})({shape.tail})\z"
         parts = [F.regexp_extract(mention, whole, n).alias(Shape._fields[n]) for n in (1, 2, 3)]
         kind = F.lit(shape.kind).alias("kind")

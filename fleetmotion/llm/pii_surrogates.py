@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleetmotion.llm.columns import indexes, let
-from fleetmotion.llm.pii_detection import GIVEN_NAMES, SIGNIFICANT
+from fleetmotion.llm.pii_detection import GIVEN_NAMES, SIGNIFICANT, NameLists
 
 # A character that matches a pattern is replaced from its alphabet; the first match counts. Vowels
 # stay vowels, so that surrogate names can be pronounced.
@@ -23,6 +23,10 @@ _ALPHABETS = (
     (r"\p{IsCyrillic}", "бвгдзклмнпрстф"),
     ("[αεηιουωάέήίόύώ]", "αεηιουω"),
     (r"\p{IsGreek}", "βγδζθκλμνπρτφχ"),
+    ("[աեէըիոօ]", "աեիո"),
+    (r"\p{IsArmenian}", "բգդզլկհմնպսվտր"),
+    ("[აეიოუ]", "აეიოუ"),
+    (r"\p{IsGeorgian}", "ბგდვზკლმნპრსტ"),
     ("[aeiouà-æè-ïò-öø-ü]", "aeiou"),
     (".", "bcdfghjklmnprstvwz"),
 )
@@ -59,17 +63,18 @@ def candidate(kind: Column, identity: Column, key: bytes, attempt: int) -> Colum
     return let(_hmac_sha256(key, message), from_seed)
 
 
-def given_name_surrogate(name: Column, key: bytes) -> Column:
-    """Another known given name of the same script and gender.
+def given_name_surrogate(name: Column, key: bytes, given_names: NameLists = GIVEN_NAMES) -> Column:
+    """Another known given name of the same script and gender, in capitals if ``name`` is.
 
     The key orders each list into a ring, and a name becomes the next one. So no two names share a
     surrogate, and none is its own.
     """
     pairs = []
-    for names in GIVEN_NAMES.values():
+    for names in given_names.values():
         ring = sorted(names.split(), key=lambda given: hmac.digest(key, given.encode(), "sha256"))
         pairs += [f"{ring[place - 1]}:{given}" for place, given in enumerate(ring)]
-    return F.try_element_at(F.str_to_map(F.lit(",".join(pairs))), name)
+    spelled = ",".join([*pairs, *map(str.upper, pairs)])
+    return F.try_element_at(F.str_to_map(F.lit(spelled)), name)
 
 
 def in_layout_of(body: Column, surrogate: Column) -> Column:

@@ -5,6 +5,7 @@ The folder holds the Parquet tables ``documents`` (doc_id, text, lang, source, n
 one operator to a whole table and reports on every row, with digests in place of bulky contents.
 """
 
+import warnings
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -45,7 +46,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def pii_key(spark: SparkSession) -> bytes:
-    return spark.conf.get(PII_KEY_SETTING, _TRIAL_PII_KEY).encode()
+    """The session's key for surrogates, or with a warning the public trial key."""
+    if not (key := spark.conf.get(PII_KEY_SETTING, None)):
+        warnings.warn(f"{PII_KEY_SETTING} is unset, so surrogates use a public key", stacklevel=2)
+    return (key or _TRIAL_PII_KEY).encode()
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

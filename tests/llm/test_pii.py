@@ -1,6 +1,7 @@
 """Every name, address, number and credential here is made up for the tests."""
 
 import ipaddress
+import random
 import re
 
 import pytest
@@ -28,6 +29,11 @@ MENTIONS = {
     'token = "00dbebab91ab85687d33': ("secret", r'token = "[0-9a-f]{20}'),
     'TOKEN = "00DBEBAB91AB85687D33': ("secret", r'TOKEN = "[0-9A-F]{20}'),
     "sk-notARealKey0000000000": ("secret", r"sk-[a-z]{3}[A-Z]{2}[a-z]{3}[A-Z][a-z]{2}\d{10}"),
+    "eyJnotARealHeader00.eyJnotARealClaim0": ("secret", r"eyJ\w{16}\.(?!eyJnot)\w{17}"),
+    "-----BEGIN RSA PRIVATE KEY-----\nnotARealKey+\n00000==\n-----END": (
+        "secret",
+        r"-----BEGIN RSA PRIVATE KEY-----\n\w{11}\+\n\d{5}==\n-----END",
+    ),
 }
 STORIES = [
     "Maria Lopez met John McAdam-Smith. Later Ms. Lopez thanked John.",
@@ -121,3 +127,63 @@ def test_plan_removes_every_value_and_changes_nothing_else(spark, sample_dir):
         assert not set(value.findall(text)) & set(value.findall(row["text"]))
         assert value.sub("#", text) == value.sub("#", row["text"])
     assert sum(row["n_mentions"] for row in result) > 20
+
+
+def rewritten(spark, texts: list[str], **options) -> list[str]:
+    result = replace_pii(documents(spark, texts), KEY, **options)
+    return [row["text"] for row in records(result, "doc_id")]
+
+
+def test_every_word_of_a_longer_name_is_replaced(spark):
+    expected = {
+        "Mrs. Gertrude Stone": r"Mrs\. \w{8} \w{5}",
+        "Herr Prof. Dr. Schmidt": r"Herr Prof\. Dr\. \w{7}",
+        "Maria Garcia Lopez": r"\w+ \w{6} \w{5}",
+        "Carmen de la Cruz": r"\w+ de la \w{4}",
+        "Marie-Claire Dupont": r"\w+-\w+ \w{6}",
+        "Mr. Smith Mrs. Jones John Miller": r"Mr\. \w{5} Mrs\. \w{5} \w+ \w{6}",
+        "Maria Lopez, or MARIA LOPEZ": r"(\w+ \w{5}), or (?=[^a-z]+$)(?i:\1)",
+        "Иван Иванов, ИВАНОВ": r"\w+ (\w{4})ов, (?i:\1)ОВ",
+        "Dr. Պետրոսյան": r"Dr\. [Ա-Ֆ][ա-ֆ]{8}",
+    }
+    for (old, pattern), new in zip(expected.items(), rewritten(spark, [*expected]), strict=True):
+        assert re.fullmatch(pattern, new)
+        words = zip(re.findall(r"\w+", old), re.findall(r"\w+", new), strict=True)
+        survivors = {before for before, after in words if before == after}
+        assert survivors <= {"Mr", "Mrs", "Herr", "Prof", "Dr", "de", "la", "or"}
+
+
+def test_blanks_and_phrases_that_start_like_a_key_are_left_alone(spark):
+    texts = ["sk_" + "_" * 30, "sk-" + "-" * 30, "sk-learn-is-one-of-many-tools"]
+    assert rewritten(spark, texts) == texts
+
+
+def test_a_caller_can_bring_other_given_names(spark):
+    lists = {("latin", "female"): "Aino Helmi", ("latin", "male"): "Eero Väinö"}
+    (text,) = rewritten(spark, ["Aino Virtanen, Eero Virtanen, Maria Lopez"], given_names=lists)
+    assert re.fullmatch(r"Helmi (?!Virtanen)(\w{8}), Väinö \1, Maria Lopez", text)
+
+
+@pytest.mark.parametrize("names", ["Aino", "Aino Aino", "Aino helmi", "Aino He.mi"])
+def test_name_lists_that_cannot_give_distinct_surrogates_are_refused(spark, names):
+    with pytest.raises(ValueError, match="given names"):
+        replace_pii(documents(spark, []), KEY, given_names={("latin", "female"): names})
+
+
+def test_jumbled_fragments_keep_their_punctuation(spark):
+    draw = random.Random(0)
+    fragments = [*MENTIONS, *STORIES, *"-_.:@+/=( \n", "sk-", "token=", "_" * 20, "1" * 9, "İ𝒳"]
+
+    def fragment() -> str:
+        whole = draw.choice(fragments)
+        cut = draw.randrange(len(whole))
+        return draw.choice([whole, whole[:cut], whole[cut:]])
+
+    texts = ["".join(fragment() for _ in range(6)) for _ in range(1_500)]
+    for old, new in zip(texts, rewritten(spark, texts), strict=True):
+        assert re.sub(r"[^\W_]+", "#", old) == re.sub(r"[^\W_]+", "#", new)
+
+
+def test_the_public_trial_key_comes_with_a_warning(spark):
+    with pytest.warns(UserWarning, match=plans.PII_KEY_SETTING):
+        plans.pii_key(spark)
