@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmotion.llm.staging import stage, summary_for_join
+from fleetmotion.llm.staging import restage, summary_for_join
+from fleetmotion.workspace import Relay
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -12,11 +13,11 @@ def component_roots(edges: DataFrame) -> DataFrame:
     The number of passes grows with the logarithm of the largest component. Each is made of partial
     aggregations and splittable joins, so no task ever gathers a component or a node's neighbours.
     """
-    ends = edges.columns
+    ends, relay = edges.columns, Relay()
     pointing_down = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = stage(pointing_down.where("node <> root").distinct())
+    edges = restage(relay, pointing_down.where("node <> root").distinct())
     while not _are_stars(edges):
-        edges = stage(_small_star(_large_star(edges)))
+        edges = restage(relay, _small_star(_large_star(edges)))
     return edges
 
 

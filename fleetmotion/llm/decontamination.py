@@ -22,8 +22,9 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from fleetmotion.llm.batches import NOT_ALPHANUMERIC, CodedTexts, PerWorker, slices, split_words
 from fleetmotion.llm.columns import Carried
 from fleetmotion.llm.ragged import Ragged, ranges, run_heads
-from fleetmotion.llm.staging import stage
+from fleetmotion.llm.staging import restage, stage
 from fleetmotion.llm.suffix_array import Matches, SuffixArray
+from fleetmotion.workspace import Relay
 
 FINDINGS = ("n_words", "n_hit", "contaminated", "items", "spans", "longest_match")
 
@@ -73,10 +74,10 @@ def find_contamination(
     Repeated documents each get their row, and repeated items change nothing. ``keep`` names the
     input columns to return; by default all.
     """
-    carried = Carried(docs, FINDINGS, keep)
+    carried, relay = Carried(docs, FINDINGS, keep), Relay()
     searched = carried.beside(text=F.col("text"), found=F.lit(None).cast(from_arrow_type(_FOUND)))
     for number, block in enumerate(_blocks(benchmark, search.block_bytes)):
-        searched = stage(searched) if number else searched
+        searched = restage(relay, searched) if number else searched
         searched = searched.withColumn("found", _found_with(block, search))
     n_hit = F.aggregate("spans.length", F.lit(0).cast("long"), lambda total, more: total + more)
     found = searched.select(*carried.names, "found.*")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmotion.session import unless_set
-from fleetmotion.workspace import distil, materialise
+from fleetmotion.workspace import Relay, distil, materialise
 
 _SPARE_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
@@ -23,6 +23,12 @@ def stage(rows: DataFrame) -> DataFrame:
         return materialise(rows)
 
 
+def restage(relay: Relay, rows: DataFrame) -> DataFrame:
+    """``stage(rows)`` for one pass of a loop, which frees the table of the pass before."""
+    with unless_set(rows.sparkSession, _SPARE_DISK):
+        return relay.replace(rows)
+
+
 def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """``stage(compute())``, which then frees the tables that were staged on the way."""
     with unless_set(spark, _SPARE_DISK):

@@ -1,5 +1,6 @@
 import hashlib
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -80,6 +81,15 @@ def test_findings_equal_brute_force_for_any_shards_and_blocks(spark, search):
         assert (row["contaminated"], row["found"]) == (bool(spanned), "found")
 
 
+def test_many_blocks_leave_one_copy_of_the_corpus(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    benchmark = frame(spark, "benchmark", ITEMS)
+    found = find_contamination(documents(spark, TEXTS), benchmark, Search(block_bytes=120))
+    assert len(set(shared.iterdir()) - before) == 1
+    assert found.count() == len(TEXTS)
+
+
 def test_a_window_is_found_at_the_end_of_a_long_text_but_not_across_two(spark):
     item = prose(1, 3_000)
     halves = [" ".join(item.split()[start : start + 9]) for start in (0, 9)]
