@@ -35,6 +35,8 @@ _MAX_COMMON_SHINGLES = 1 << 18
 # All other shingles are counted over the whole corpus, in hash buckets of about this size.
 _BUCKET_POSTINGS = 2_000_000
 _MIN_BUCKETS = 64
+# Beyond this many buckets, or the session's shuffle partitions, a task takes several in turn.
+_MAX_TASKS = 4_096
 
 _PROFILE = pa.struct(
     dict.fromkeys(("set_hash", "set_check", "n_shingles", "n_rare"), pa.int64())
@@ -85,9 +87,10 @@ class Neighbourhoods:
                 for rows in slices(batch["text"]):
                     yield _postings(shingle_sets(batch["text"][rows], width), common.get(), buckets)
 
+        partitions = int(self._texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         shared = (
             self._texts.mapInArrow(post, from_arrow_schema(_POSTINGS))
-            .repartitionById(buckets, "bucket")
+            .repartitionById(min(buckets, max(_MAX_TASKS, partitions)), "bucket")
             .groupBy("bucket")
             .applyInArrow(_shared_in_bucket, from_arrow_schema(_SHARED))
         )

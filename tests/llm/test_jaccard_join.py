@@ -83,6 +83,13 @@ def test_a_similarity_exactly_at_the_threshold_links(spark):
     assert_same_rows(found, [(20, 0, 1), (17, 0, 1), (21, 2, 0), (17, 3, 0)])
 
 
+def test_buckets_that_share_a_task_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(neighbourhoods, "_MAX_TASKS", 5)
+    texts = families()
+    found = jaccard_components(documents(spark, texts), Similarity(4, 0.85), keep=["doc_id"])
+    assert_same_rows(found, brute_force([*enumerate(texts)], 4, 85))
+
+
 @pytest.mark.parametrize("count_links", [True, False])
 def test_regions_beyond_the_capacity_equal_brute_force(spark, monkeypatch, count_links):
     monkeypatch.setattr(neighbourhoods, "_SAMPLE_SHARE", 0.15)
