@@ -7,12 +7,15 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+# Settings that a running session can still take.
+_TUNING = {
     # One hot key costs more than the extra shuffle that splitting it can take.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Readings compress so well that the default of 4 MB is too coarse a smallest task.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
+}
+DEFAULTS = _TUNING | {
+    "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A stream runs the same few hundred generated classes on every trigger.
@@ -31,6 +34,17 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def tune_session(spark: SparkSession) -> SparkSession:
+    """Make a session that was built elsewhere split hot keys and scan in small tasks.
+
+    Whatever its owner has set stays as it is.
+    """
+    for name, value in _TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 @contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Within the block, apply those of ``settings`` that the session has left at their default."""

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from fleetmotion.plans.catalog import PLANS
+from fleetmotion.session import tune_session
 from fleetmotion.sources.recordings import read_recordings
 from fleetmotion.sources.unpack import unpacked_folder
 from fleetmotion.workspace import scratch_folder, shared_root
@@ -23,6 +24,15 @@ def plan_of(spark, data_dirs):
     return lambda name: executed_plan(PLANS[name](session, data_dirs["sf0.01"]))
 
 
+def test_a_tuned_session_splits_hot_keys_and_keeps_its_own_settings(spark):
+    skew, cost = "spark.sql.adaptive.forceOptimizeSkewedJoin", "spark.sql.files.openCostInBytes"
+    session = spark.newSession()
+    session.conf.unset(skew)
+    session.conf.set(cost, "123")
+    tune_session(session)
+    assert (session.conf.get(skew), session.conf.get(cost)) == ("true", "123")
+
+
 def test_jerk_takes_one_shuffle_and_no_python(plan_of):
     plan = plan_of("jerk_table")
     assert re.findall(r"Exchange hashpartitioning\(\w+#\d+, \w+#\d+, (\w+)", plan) == ["_slice"]
