@@ -10,7 +10,8 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import batched, chain, groupby
+from functools import partial
+from itertools import batched, chain, groupby, repeat
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetmotion.filesystem import SharedPath, TaskStorage, replacing
 from fleetmotion.llm.batches import SLICE_BYTES, slices
-from fleetmotion.llm.staging import stage
+from fleetmotion.llm.staging import stage, summary_for_join
 from fleetmotion.llm.warc_records import (
     IDENTICAL_PAYLOAD,
     ByteRange,
@@ -125,7 +126,7 @@ class WarcArchive:
             with system.open_input_stream(f"{base}/records/{name}", None, 1 << 23) as stream:
                 for offset, length, record in scan_records(stream):
                     if record.fields["WARC-Type"] in ("response", "revisit"):
-                        row = _record_row(record, record.fields["WARC-Target-URI"])
+                        row = _record_row(record)
                         yield row | ByteRange(name, offset, length)._asdict() | {"payload": None}
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,45 +152,56 @@ class WarcArchive:
         """The records whose index row meets ``where``, each with its full ``payload``.
 
         Also returns ``page_id``, ``url``, ``record_type``, ``digest``, and for revisits the page id
-        of the response in ``refers_to``. That response is fetched once, selected or not. Records
-        up to ``max_gap`` bytes apart share a read of up to ``max_read`` bytes.
+        of the response in ``refers_to``. A revisit takes its payload from the byte range of that
+        response, selected or not, or has a null payload if the archive lacks it. So no payload is
+        shuffled, and one with very many revisits spreads over tasks. Records up to ``max_gap``
+        bytes apart share a read of up to ``max_read`` bytes.
         """
-        selected = self.index().where(where)
+        fetch = partial(self._fetch, max_gap=max_gap, max_read=max_read)
+        selected, place = self.index().where(where), ByteRange._fields
         is_revisit = F.col("record_type") == "revisit"
-        referred = (
-            self.index()
-            .where(~is_revisit)
-            .join(selected.where(is_revisit).select("digest").distinct(), "digest", "semi")
-            .dropDuplicates(["digest"])
+        responses = fetch(selected.where(~is_revisit).select("url", *place))
+        revisits = fetch(selected.where(is_revisit).select("url", *place)).drop("payload")
+
+        wanted = selected.where(is_revisit).select("digest").distinct()
+        referred = self.index().where(~is_revisit).join(wanted, "digest", "semi")
+        originals = summary_for_join(referred, ["digest"], F.min(F.struct(*place)).alias("place"))
+        # Stored, so that a task that runs again finds the same ties between repeated rows.
+        resolved = stage(
+            revisits.join(originals, "digest", "left").select(
+                F.monotonically_increasing_id().alias("tie"), *revisits.columns, "place.*"
+            )
         )
-        responses, revisits, originals = (
-            self._fetch(entries, max_gap, max_read)
-            for entries in (selected.where(~is_revisit), selected.where(is_revisit), referred)
-        )
-        # The index says nothing about how large payloads are, so they must not be broadcast.
-        payloads = originals.select("digest", "payload").hint("merge")
-        return responses.unionByName(revisits.drop("payload").join(payloads, "digest", "left"))
+        completed = fetch(resolved.where(F.isnotnull("file")))
+        dangling = resolved.where(F.isnull("file")).select(*revisits.columns)
+        return responses.union(completed).unionByName(dangling, allowMissingColumns=True)
 
     def _fetch(self, entries: DataFrame, max_gap: int, max_read: int) -> DataFrame:
-        """The stored records behind index rows; each task reads one stretch of the archive."""
+        """The record at each entry's byte range; each task reads one stretch of the archive.
+
+        The other columns of an entry replace those of the record, and part equal ranges.
+        """
         root, storage = SharedPath(self.spark, self.folder).qualified, TaskStorage.of(self.spark)
+        others = [name for name in entries.columns if name not in ByteRange._fields]
 
-        def members(wanted: Iterator[ByteRange]) -> Iterator[memoryview]:
+        def stored_at(wanted: Iterator[ByteRange]) -> Iterator[dict]:
             system, base = storage.open(root)
             for name, reads in groupby(coalesce(wanted, max_gap, max_read), lambda r: r[0].file):
                 with system.open_input_file(f"{base}/records/{name}") as file:
                     for read in reads:
                         start = read[0].offset
                         data = memoryview(file.read_at(read[-1].end - start, start))
-                        yield from (data[span.offset - start : span.end - start] for span in read)
+                        for span, repeats in groupby(read):
+                            member = data[span.offset - start : span.end - start]
+                            yield from repeat(_record_row(decode_record(member)), len([*repeats]))
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 wanted = map(ByteRange, *(batch[name].to_pylist() for name in ByteRange._fields))
-                rows, held = [], 0
-                for url, member in zip(batch["url"].to_pylist(), members(wanted), strict=True):
-                    rows.append(_record_row(decode_record(member), url))
-                    if (held := held + len(rows[-1]["payload"])) >= SLICE_BYTES:
+                rows, held, known = [], 0, batch.select(others).to_pylist()
+                for entry, stored in zip(known, stored_at(wanted), strict=True):
+                    rows.append(stored | entry)
+                    if (held := held + len(stored["payload"])) >= SLICE_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, _RECORD_SCHEMA)
                         rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, _RECORD_SCHEMA)
@@ -198,8 +210,7 @@ class WarcArchive:
         total = entries.agg(F.sum("length")).first()[0] or 0
         tasks = max(self.spark.sparkContext.defaultParallelism, total // _READ_BYTES_PER_TASK)
         return (
-            entries.select("url", *ByteRange._fields)
-            .repartitionByRange(tasks, "file", "offset")
+            entries.repartitionByRange(tasks, "file", "offset", F.xxhash64(*others))
             .sortWithinPartitions("file", "offset")
             .mapInArrow(fetch, from_arrow_schema(_RECORD_SCHEMA))
         )
@@ -256,14 +267,14 @@ def _fields(row: dict, date: str) -> dict[str, object]:
     return fields
 
 
-def _record_row(record: Record, url: str | None) -> dict:
-    """The URL comes from the index, which keeps it exactly; all else comes from the record."""
+def _record_row(record: Record) -> dict:
+    """What a record says of itself. Its URL is percent-encoded; only the index keeps it exactly."""
     fields, payload = record
     digest = fields.get("WARC-Payload-Digest") or hashlib.sha256(payload).hexdigest()
     page_id, refers_to = (fields.get(name) for name in ("Page-ID", "Refers-To-Page-ID"))
     return {
         "page_id": page_id and int(page_id),
-        "url": url,
+        "url": fields["WARC-Target-URI"],
         "record_type": fields["WARC-Type"],
         "refers_to": refers_to and int(refers_to),
         "digest": digest.removeprefix("sha256:"),

@@ -6,6 +6,7 @@ import zlib
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetmotion.llm import plans, plans_sql
 from fleetmotion.llm.warc import WarcArchive
@@ -52,6 +53,24 @@ def test_a_revisit_can_be_read_without_selecting_its_response(archive):
     assert_same_rows(found, [(3, COPIED.encode())] * 2)
 
 
+def test_the_revisits_of_one_payload_are_shared_among_tasks(spark, tmp_path):
+    pages = frame(spark, "pages", [(0, "first", COPIED), *[(1, "again", COPIED)] * 3_000])
+    found = WarcArchive.write(pages, str(tmp_path)).read("record_type = 'revisit'")
+    tasks = found.groupBy(F.spark_partition_id(), "url", "refers_to", "payload").count().collect()
+    assert {row[1:4] for row in tasks} == {("again", 0, COPIED.encode())}
+    loads = [row["count"] for row in tasks]
+    assert sum(loads) == 3_000
+    assert max(loads) <= 2 * 3_000 / spark.sparkContext.defaultParallelism
+
+
+def test_a_revisit_of_a_page_outside_the_archive_has_no_payload(spark, tmp_path):
+    fields = {"WARC-Type": "revisit", "WARC-Target-URI": "u", "WARC-Payload-Digest": "sha1:A"}
+    (tmp_path / "records").mkdir()
+    (tmp_path / "records" / "one.warc.gz").write_bytes(encode_record(fields, b"", 7, 1))
+    found = WarcArchive.adopt(spark, str(tmp_path)).read().select("url", "record_type", "payload")
+    assert_same_rows(found, [("u", "revisit", None)])
+
+
 def test_the_index_tiles_the_files_with_standard_records(archive):
     folder, ends = Path(archive.folder.removeprefix("file:"), "records"), {}
     for entry in records(archive.index(), "file", "offset"):
