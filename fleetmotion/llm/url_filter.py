@@ -30,6 +30,11 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _ADDRESS, 2)
 
 
+def bare_host(host: Column) -> Column:
+    """A host without user information, port and closing dot, none of which changes the site."""
+    return F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(?::\d*+)?\z", "")
+
+
 def host_key(host: Column) -> Column:
     """The labels of a host from last to first, each followed by a dot, as bytes."""
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit(".")).cast("binary")
@@ -41,6 +46,7 @@ def judge_urls(
     default: str = "allow",
     keep: Collection[str] | None = None,
     ranges: int | None = None,
+    normalise: bool = False,
 ) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, its deciding ``rule`` and the ``verdict``.
 
@@ -51,9 +57,15 @@ def judge_urls(
     ``default``. A URL that is null or lacks ``://`` has an empty host and path. Each distinct
     address is judged once, and a hot host spreads over the sweep's ``ranges`` by its paths.
     ``keep`` names the input columns to return; by default all.
+
+    Hosts and paths count as they are written. For raw URLs, ``normalise`` takes the ``bare_host``
+    and reads an empty path as ``/``, so that a port or a closing dot cannot evade a rule.
     """
     carried = Carried(pages, ["host", "path", "rule", "verdict"], keep)
-    parsed = carried.beside(host=url_host(F.col("url")), path=url_path(F.col("url")))
+    host, path = url_host(F.col("url")), url_path(F.col("url"))
+    if normalise:
+        host, path = bare_host(host), F.when((path == "") & (host != ""), "/").otherwise(path)
+    parsed = carried.beside(host=host, path=path)
     addresses = stage(parsed.select("host", "path").distinct())
     canonical = stage(_canonical_rules(rules))
 

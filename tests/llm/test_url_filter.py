@@ -74,3 +74,18 @@ def test_odd_rules_repeated_pages_and_clashing_columns(spark):
 def test_plan_equals_its_sql(spark, tmp_path, sample_dir, urls):
     folder = sample_dir if urls is None else write_folder(tmp_path, pages=enumerate(urls))
     assert_same_rows(plans.url_verdicts(spark, folder), run_sql(folder, plans_sql.URL_VERDICTS))
+
+
+def test_normalised_spellings_of_a_host_cannot_evade_its_rule(spark):
+    # The user name and password are made up for the test.
+    expected = {
+        "http://Bad.example:8080/a": ("bad.example", "/a", "block"),
+        "http://www.bad.example./": ("www.bad.example", "/", "block"),
+        "http://name:word@bad.example.:?q": ("bad.example", "/", "block"),
+        "http://bad.example@good.example/": ("good.example", "/", "allow"),
+        "http://[::1]:80": ("[::1]", "/", "allow"),
+        None: ("", "", "allow"),
+    }
+    rules = spark.sql("SELECT 'block' AS verdict, 'bad.example' AS host, '/' AS path")
+    judged = judge_urls(frame(spark, "pages", enumerate(expected)), rules, normalise=True)
+    assert {row.url: (row.host, row.path, row.verdict) for row in judged.collect()} == expected
