@@ -85,10 +85,23 @@ def _n_repeat_words(words: Column, width: int) -> Column:
         added = F.transform(found, lambda at, i: F.least(at - F.get(found, i - 1), F.lit(width)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
     entries = F.transform(starts, lambda at: F.struct(window(at).alias("words"), at.alias("start")))
     exact = let(let(F.sort_array(entries), repeated_starts), covered)
-    return F.when(let(hashes, _n_repeats) > 0, exact).otherwise(0)
+    return F.when(let(_window_hashes(words, width), _n_repeats) > 0, exact).otherwise(0)
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of every ``width`` consecutive words, mixed from those of the window's two halves."""
+    if width <= 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    half, step = (width + 1) // 2, width // 2
+
+    def paired(halves: Column) -> Column:
+        n_windows = F.greatest(F.size(halves) - step, F.lit(0))
+        heads, tails = (F.slice(halves, first, n_windows) for first in (1, 1 + step))
+        return F.zip_with(heads, tails, lambda head, tail: head.bitwiseXOR(F.shiftleft(tail, half)))
+
+    return let(_window_hashes(words, half), paired)
 
 
 def fit_beta_prior(hosts: DataFrame, rules: QualityRules) -> tuple[float, float]:

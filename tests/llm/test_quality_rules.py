@@ -11,6 +11,7 @@ from fleetmotion.llm.quality_rules import (
     apply_quality_rules,
     drop_low_quality,
     fit_beta_prior,
+    text_measures,
 )
 from tests.llm.support import (
     ODD_TEXTS,
@@ -33,13 +34,13 @@ TEXTS = [
 ]
 
 
-def brute_force(text: str | None) -> tuple[int, ...]:
+def brute_force(text: str | None, width: int = 8) -> tuple[int, ...]:
     word = re.compile(r"[^\x20\x09-\x0D]+")
     words = word.findall(text or "")
     lines = [line for line in (text or "").split("\n") if word.search(line)]
-    windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
+    windows = [tuple(words[start : start + width]) for start in range(len(words) - width + 1)]
     counts = Counter(windows)
-    repeated = {at + i for at, window in enumerate(windows) if counts[window] > 1 for i in range(8)}
+    repeated = {at + i for at, seen in enumerate(windows) if counts[seen] > 1 for i in range(width)}
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -51,6 +52,13 @@ def test_measures_equal_brute_force(spark):
     assert_same_rows(found, [(n, "host", *brute_force(text)) for n, text in enumerate(texts)])
 
 
+@pytest.mark.parametrize("width", [1, 2, 3, 5, 13])
+def test_windows_of_any_width_equal_brute_force(spark, width):
+    docs = documents(spark, TEXTS)
+    found = docs.select("doc_id", text_measures(docs["text"], width)["n_repeat_words"])
+    assert_same_rows(found, [(n, brute_force(text, width)[-1]) for n, text in enumerate(TEXTS)])
+
+
 def test_values_at_a_limit_pass(spark):
     twice = f"{prose(1, 15)} and {prose(1, 15)}"
     texts = [prose(1, 19), prose(1, 20), f"{twice} {prose(2, 68)}", f"{twice} {prose(2, 69)}"]
