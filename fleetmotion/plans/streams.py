@@ -81,7 +81,7 @@ def rebuild_classified_table(
     def stored_counts(stage: str) -> DataFrame:
         return materialise(stream.store.counts().select(F.lit(stage).alias("stage"), "*"))
 
-    with Replay(readings, stream.columns, load_no, loads=2) as replay:
+    with Replay.computed_once(readings, stream.columns, load_no, loads=2) as replay:
         replay.deliver_next()
         stream.run(replay.stream())
         loaded = stored_counts("loaded")

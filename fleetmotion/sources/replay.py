@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from fleetmotion.filesystem import SharedPath
 from fleetmotion.operators.uploads import with_upload_time
 from fleetmotion.schemas import RECORDING
-from fleetmotion.workspace import scratch_folder
+from fleetmotion.workspace import materialised, scratch_folder
 
 DEFAULT_LOADS = 3
 
 
 class Replay:
-    """The ``columns`` of all ``rows``, staged as ``loads`` numbered loads in one pass."""
+    """The ``columns`` of all ``rows``, staged as ``loads`` numbered loads.
+
+    Each load takes a pass over ``rows``: a partitioned write would sort all that a task reads.
+    """
 
     def __init__(self, rows: DataFrame, columns: Sequence[str], load_no: Column, loads: int):
         self.loads = loads
@@ -22,11 +25,21 @@ class Replay:
         self._schema = rows.select(*columns).schema
         self._folder = scratch_folder(self._spark, "replay")
         self._delivered = 0
-        numbered = rows.select(*columns, load_no.alias("load"))
-        numbered.write.partitionBy("load").parquet(f"{self._folder}/staged")
+        for number in range(loads):
+            load = rows.where(load_no == number).select(*columns)
+            if not load.isEmpty():
+                load.write.parquet(self._staged(number))
         for path in (self._inbox, *map(self._staged, range(loads))):
             SharedPath(self._spark, path).make_folder()
 
+    @classmethod
+    def computed_once(
+        cls, rows: DataFrame, columns: Sequence[str], load_no: Column, loads: int
+    ) -> "Replay":
+        """A replay of ``rows`` that are too costly to compute for every load, such as a join's."""
+        with materialised(rows.select(*columns, load_no.alias("load"))) as numbered:
+            return cls(numbered, columns, F.col("load"), loads)
+
     @classmethod
     def scattered(
         cls, readings: DataFrame, columns: Sequence[str], loads: int = DEFAULT_LOADS
@@ -48,7 +61,7 @@ class Replay:
         ends = recordings.agg(F.percentile_approx(uploaded, shares)).first()[0] or []
         earliest_fit = [F.when(uploaded <= end, load) for load, end in enumerate(ends)]
         load_no = F.coalesce(*earliest_fit, F.lit(loads - 1))
-        return cls(with_upload_time(readings, recordings), columns, load_no, loads)
+        return cls.computed_once(with_upload_time(readings, recordings), columns, load_no, loads)
 
     def __enter__(self) -> "Replay":
         return self

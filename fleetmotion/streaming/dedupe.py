@@ -6,6 +6,7 @@ from pyspark.sql.types import LongType
 
 from fleetmotion.functions.clock import MINUTE_US
 from fleetmotion.operators.buckets import bucket_totals, means_from_totals, timed, with_finite
+from fleetmotion.operators.spreading import spread
 from fleetmotion.schemas import READING_SCHEMA, TIME, TOTALS_SCHEMA, extended
 from fleetmotion.sinks.file_table import FileTable
 from fleetmotion.sinks.history import CELL, History
@@ -17,7 +18,7 @@ class DedupedMeansStream(BatchwiseJob):
 
     ``dropDuplicates`` would keep the whole history in the state store and send all copies of a
     reading to one task. Here a trigger looks up only the minutes of the series that it has readings
-    for, and copies collapse before the shuffle.
+    for, and compares them in as many tasks as their number calls for.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -31,7 +32,7 @@ class DedupedMeansStream(BatchwiseJob):
             *READING_SCHEMA.names, CELL, F.lit(batch_no).cast("long").alias("batch_no")
         )
         new = (
-            arrived.unionByName(self._seen.look_up(arrived))
+            spread(arrived.unionByName(self._seen.look_up(arrived)), CELL, TIME)
             .groupBy(CELL, *READING_SCHEMA.names)
             .agg(F.min("batch_no").alias("batch_no"))
             .where(F.col("batch_no") == batch_no)
