@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fleetmotion.functions.clock import HOUR_SECONDS, MINUTE_US, epoch_second, second_start
 from fleetmotion.functions.values import finite
+from fleetmotion.operators.spreading import spread
 from fleetmotion.operators.timeline import Timeline
 from fleetmotion.schemas import (
     BUCKET_KEY,
@@ -89,11 +90,16 @@ def with_epoch_second(buckets: DataFrame) -> DataFrame:
     return buckets.withColumn("second", F.unix_seconds(SECOND))
 
 
+def by_instant(readings: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """The timed readings, grouped by key and time. Runs a job that sizes the grouping's tasks."""
+    return spread(timed(readings), *keys, TIME).groupBy(*keys, TIME)
+
+
 def instant_means(
     readings: DataFrame, channels: Sequence[str] = CHANNELS, keys: Sequence[str] = (RECORDING,)
 ) -> DataFrame:
     """One row per key and distinct time, with the channel means. By default these are samples."""
-    return timed(readings).groupBy(*keys, TIME).agg(*channel_means(channels))
+    return by_instant(readings, keys).agg(*channel_means(channels))
 
 
 def recording_seconds(readings: DataFrame, channels: Sequence[str]) -> DataFrame:

@@ -50,7 +50,8 @@ def despike(readings: DataFrame, reach: int = 2, channels: Sequence[str] = CHANN
 
     samples = instant_means(readings, channels)
     return (
-        RECORDING_SAMPLES.with_neighbours(samples, neighbourhoods, reach, reach)
+        RECORDING_SAMPLES.sized_for(readings)
+        .with_neighbours(samples, neighbourhoods, reach, reach)
         .withColumns({name: F.sort_array(f"around_{name}") for name in channels})
         .select(RECORDING, TIME, *[median_of(name).alias(name) for name in channels])
     )

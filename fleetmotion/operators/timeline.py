@@ -11,12 +11,13 @@ Either way the result equals that of one window over the whole timeline.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetmotion.functions.clock import floor_div
+from fleetmotion.operators.spreading import task_count
 
 CHUNK = "_chunk"
 OWN = "_own"
@@ -25,11 +26,19 @@ OFFSET = "_time_in_chunk"
 
 @dataclass(frozen=True)
 class Timeline:
-    """The timelines of ``keys``, along the integer column ``time``, in chunks of ``width``."""
+    """The timelines of ``keys``, along the integer column ``time``, in chunks of ``width``.
+
+    ``with_halo`` and ``with_neighbours`` deal the chunks out to ``tasks``, or leave that to Spark.
+    """
 
     keys: Sequence[str]
     time: str
     width: int
+    tasks: int | None = None
+
+    def sized_for(self, rows: DataFrame) -> "Timeline":
+        """These timelines, with enough tasks for as many rows as ``rows`` has."""
+        return replace(self, tasks=task_count(rows))
 
     @property
     def in_chunk(self) -> WindowSpec:
@@ -61,7 +70,7 @@ class Timeline:
         offset = F.pmod(self.time, F.lit(self.width))
         first = F.when(offset < after, -1).otherwise(0)
         last = F.when(offset >= self.width - before, 1).otherwise(0)
-        return (
+        return self._dealt(
             self.chunked(rows)
             .withColumn("_shift", F.explode(F.sequence(first, last)))
             .withColumns(
@@ -92,7 +101,7 @@ class Timeline:
             return first & F.lead(F.lit(True), ahead, False).over(self.in_chunk)
 
         reach = before + after
-        marked = self.chunked(rows).withColumns(
+        marked = self._dealt(self.chunked(rows)).withColumns(
             {"_finished": surrounded(before, after), "_core": surrounded(reach, reach)}
         )
         inner = marked.withColumns(columns(self.in_chunk)).where("_finished")
@@ -156,6 +165,9 @@ class Timeline:
             .select(*rows.columns, "stretch", F.expr("_offset + _index - stretch AS position"))
         )
 
+    def _dealt(self, chunked: DataFrame) -> DataFrame:
+        return chunked.repartition(self.tasks, CHUNK, *self.keys) if self.tasks else chunked
+
     def _joinable(self, chunked: DataFrame) -> DataFrame:
         """State the null checks that a join would add to one side, so that both share one scan."""
         return chunked.where(" AND ".join(f"{name} IS NOT NULL" for name in (CHUNK, *self.keys)))

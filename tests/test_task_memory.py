@@ -12,7 +12,7 @@ import pytest
 
 from fleetmotion.functions.clock import SECOND_US
 from fleetmotion.operators import spreading
-from fleetmotion.plans import streams, streams_sql
+from fleetmotion.plans import signals, signals_sql, streams, streams_sql
 from fleetmotion.sources.archive import read_readings
 from fleetmotion.sources.replay import Replay
 from tests.awkward import write_empty_tables
@@ -120,3 +120,15 @@ def test_groups_of_any_size_are_shared_among_small_tasks(spark, key):
     sizes = dealt.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(size for _, size in rows_of(sizes)) < 4 * ROWS_PER_TASK
     assert_same_rows(dealt.groupBy("key").count(), rows.groupBy("key").count())
+
+
+def held_by_the_scan(tasks: list[Task]) -> list[int]:
+    """The bytes held by each task that passed all readings from the file to a shuffle."""
+    return [task.held for task in tasks if task.scanned == task.shuffled == ROWS]
+
+
+def test_despiking_holds_readings_only_in_small_tasks(tasks_of):
+    tasks = tasks_of(signals.despike_readings, signals_sql.DESPIKE_READINGS)
+    assert held_by_the_scan(tasks) == [0]
+    # The rims, which are 8 of each chunk's 30 rows here, may meet in one task.
+    assert max(task.fetched for task in tasks) < ROWS / 3
