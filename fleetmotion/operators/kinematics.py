@@ -25,8 +25,9 @@ def sample_steps(readings: DataFrame, channels: Sequence[str], longest_us: int)
 
     ``step_us`` is null, and the previous values meaningless, if that is over ``longest_us`` ago.
     """
-    samples = RECORDING_SAMPLES.with_halo(instant_means(readings, channels), before=longest_us)
-    linked = own_rows(samples.withColumns(lags([TIME, *channels], RECORDING_SAMPLES.in_chunk)))
+    timeline = RECORDING_SAMPLES.sized_for(readings)
+    samples = timeline.with_halo(instant_means(readings, channels), before=longest_us)
+    linked = own_rows(samples.withColumns(lags([TIME, *channels], timeline.in_chunk)))
     step = F.expr(f"{TIME} - last_{TIME}")
     return linked.withColumn("step_us", F.when(step <= longest_us, step))
 

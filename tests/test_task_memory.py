@@ -132,3 +132,9 @@ def test_despiking_holds_readings_only_in_small_tasks(tasks_of):
     assert held_by_the_scan(tasks) == [0]
     # The rims, which are 8 of each chunk's 30 rows here, may meet in one task.
     assert max(task.fetched for task in tasks) < ROWS / 3
+
+
+def test_resampling_holds_readings_only_in_small_tasks(tasks_of):
+    tasks = tasks_of(signals.resample_uniform, signals_sql.RESAMPLE_UNIFORM)
+    assert held_by_the_scan(tasks) == [0]
+    assert max(task.fetched for task in tasks) < 3 * ROWS_PER_TASK
