@@ -10,9 +10,9 @@ from fleetmotion.functions.clock import SECOND_US, second_start
 from fleetmotion.functions.values import median_of
 from fleetmotion.operators.buckets import (
     RECORDING_SAMPLES,
+    by_instant,
     channel_totals,
     instant_means,
-    timed,
     with_means,
 )
 from fleetmotion.operators.classify import (
@@ -67,12 +67,11 @@ def lowpass_buckets(
     window touches one, and is the sum of two running sums that lead away from that anchor.
     """
     width = 2 * reach_us + 1
-    timeline = Timeline(SERIES, TIME, max(40 * reach_us, SECOND_US))
-    instants = timed(readings).groupBy(*SERIES, TIME).agg(*channel_totals(channels))
+    timeline = Timeline(SERIES, TIME, max(40 * reach_us, SECOND_US)).sized_for(readings)
+    instants = by_instant(readings, SERIES).agg(*channel_totals(channels))
     past_anchor, lead = F.pmod(OFFSET, F.lit(width)), F.col("lead")
     anchored = (
         timeline.with_halo(instants, reach_us, reach_us)
-        .repartition(CHUNK, *SERIES)
         .withColumn("lead", F.explode(F.array(past_anchor, past_anchor - width)))
         .withColumn("anchor", F.col(OFFSET) - lead)
     )

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetmotion.functions.clock import SECOND_US
-from fleetmotion.operators import spreading
+from fleetmotion.operators import filters, spreading
 from fleetmotion.plans import signals, signals_sql, streams, streams_sql
 from fleetmotion.sources.archive import read_readings
 from fleetmotion.sources.replay import Replay
@@ -138,3 +138,12 @@ def test_resampling_holds_readings_only_in_small_tasks(tasks_of):
     tasks = tasks_of(signals.resample_uniform, signals_sql.RESAMPLE_UNIFORM)
     assert held_by_the_scan(tasks) == [0]
     assert max(task.fetched for task in tasks) < 3 * ROWS_PER_TASK
+
+
+def test_the_low_pass_filter_holds_readings_only_in_small_tasks(spark, archive, tmp_path):
+    with logged_tasks(spark, tmp_path) as tasks:
+        buckets = filters.lowpass_buckets(read_readings(spark, archive))
+        found = rows_of(buckets.selectExpr("unix_seconds(date_timestamp)", "accel_x", "gyro_yaw"))
+    assert_same_rows(found, [(2 * n, n % 7.0, n % 5 - 2.0) for n in range(ROWS)])
+    assert held_by_the_scan(tasks) == [0]
+    assert max(task.fetched for task in tasks if task.shuffled) < 3 * ROWS_PER_TASK
