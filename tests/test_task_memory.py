@@ -147,3 +147,8 @@ def test_the_low_pass_filter_holds_readings_only_in_small_tasks(spark, archive,
     assert_same_rows(found, [(2 * n, n % 7.0, n % 5 - 2.0) for n in range(ROWS)])
     assert held_by_the_scan(tasks) == [0]
     assert max(task.fetched for task in tasks if task.shuffled) < 3 * ROWS_PER_TASK
+
+
+def test_the_stream_of_means_does_not_hold_the_archive_in_its_scan(tasks_of):
+    tasks = tasks_of(streams.stream_bucket_means, streams_sql.STREAM_BUCKET_MEANS)
+    assert [task.held for task in tasks if task.scanned == ROWS and task.stored] == [0] * 3
