@@ -21,6 +21,11 @@ def task_count(rows: DataFrame) -> int:
     return _whole_tasks(rows.sparkSession, rows.count() / ROWS_PER_TASK)
 
 
+def tasks_filled_by(rows: int) -> int:
+    """The tasks that so many ``rows`` need, whatever the number of cores."""
+    return min(math.ceil(rows / ROWS_PER_TASK), MOST_TASKS)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out all ``rows`` for a grouping by at least ``keys`` in which most groups are tiny.
 

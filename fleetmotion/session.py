@@ -58,6 +58,20 @@ def unless_set(spark: SparkSession, settings: Mapping[str, str | int | bool]) ->
             spark.conf.unset(name)
 
 
+@contextmanager
+def overridden(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
+    """Within the block, a setting has ``value``, even if the session has chosen another."""
+    chosen = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, chosen)
+
+
 def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for a block that reads many recordings.
 

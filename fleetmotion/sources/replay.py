@@ -78,9 +78,11 @@ class Replay:
         return f"{self._folder}/staged/load={load_no}"
 
     def batches(self) -> Iterator[DataFrame]:
-        """Each load as a static frame."""
+        """Each load as a static frame, whether or not it has been delivered."""
         for load_no in range(self.loads):
-            yield self._spark.read.schema(self._schema).parquet(self._staged(load_no))
+            delivered = load_no < self._delivered
+            path = f"{self._inbox}/{load_no}" if delivered else self._staged(load_no)
+            yield self._spark.read.schema(self._schema).parquet(path)
 
     def stream(self) -> DataFrame:
         """The loads delivered so far and from now on, as a stream."""

@@ -1,6 +1,8 @@
 """Streams that are one stateful aggregation: means, roughness and sessions."""
 
+from dataclasses import replace
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +14,18 @@ from fleetmotion.functions.clock import MINUTE_US, SECOND_US, second_start
 from fleetmotion.functions.values import finite
 from fleetmotion.operators.buckets import bucket_means, channel_totals, with_means
 from fleetmotion.operators.sessions import activity_cells, combined_extent, with_session_no
+from fleetmotion.operators.spreading import tasks_filled_by
 from fleetmotion.schemas import BUCKET_KEY, BUCKET_SCHEMA, SECOND, TIME, schema_of, total_fields
-from fleetmotion.session import unless_set
+from fleetmotion.session import overridden, unless_set
 from fleetmotion.sinks.file_table import FileTable
+from fleetmotion.sources.replay import Replay
 from fleetmotion.streaming.job import DRAIN, Pace, StreamJob
 from fleetmotion.workspace import empty_frame
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+# A starting query must not take another's passing settings for those of the session.
+_STARTING = Lock()
 
 ROUGHNESS_SCHEMA = schema_of(
     (["event_type"], StringType()),
@@ -34,20 +41,26 @@ SESSION_SCHEMA = schema_of(
 )
 
 
-def _start_stateful(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+def _start_stateful(spark: SparkSession, writer: DataStreamWriter, pace: Pace) -> StreamingQuery:
     """Start a query with state-store settings of its own, where the session has chosen none.
 
     State is kept off the heap, and gets one partition per core: unlike a batch shuffle it is never
     coalesced, so Spark's default of 200 suits neither a laptop nor a large cluster.
+
+    A task holds all groups that a trigger brings to its partition, so large triggers get as many
+    partitions as they fill, also beyond the session's number. A core then has several stores. These
+    share one memory budget and keep no changelog, so that each frees its buffer when it commits.
     """
     store = "spark.sql.streaming.stateStore"
-    defaults = {
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
-        f"{store}.providerClass": _ROCKSDB,
-        f"{store}.rocksdb.changelogCheckpointing.enabled": True,
-    }
-    with unless_set(spark, defaults):
-        return writer.start()
+    changelog = f"{store}.rocksdb.changelogCheckpointing.enabled"
+    cores, needed = spark.sparkContext.defaultParallelism, tasks_filled_by(pace.expected_rows)
+    with _STARTING:
+        partitions = max(int(spark.conf.get(_PARTITIONS, None) or cores), needed)
+        defaults = {f"{store}.providerClass": _ROCKSDB, changelog: True}
+        if needed > cores and spark.conf.get(changelog, "false").lower() == "false":
+            defaults |= {changelog: False, f"{store}.rocksdb.boundedMemoryUsage": True}
+        with unless_set(spark, defaults), overridden(spark, _PARTITIONS, partitions):
+            return writer.start()
 
 
 def _upsert_changes(
@@ -56,10 +69,18 @@ def _upsert_changes(
     """Write only the groups that a trigger changed. Replaying an upsert is harmless."""
     writer = pace.writer(aggregated, checkpoint).outputMode("update")
     upserting = writer.foreachBatch(lambda changed, _: table.upsert(changed))
-    return _start_stateful(aggregated.sparkSession, upserting)
+    return _start_stateful(aggregated.sparkSession, upserting, pace)
+
+
+class StatefulJob(StreamJob):
+    """A job that keeps its groups in Spark's state store, which a backfill sizes by its loads."""
+
+    def backfill(self, replay: Replay, pace: Pace = DRAIN) -> DataFrame:
+        largest = max([pace.expected_rows, *(load.count() for load in replay.batches())])
+        return super().backfill(replay, replace(pace, expected_rows=largest))
 
 
-class BucketMeansStream(StreamJob):
+class BucketMeansStream(StatefulJob):
     """One-second means per series. There is no watermark: a reading of any age counts."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -73,7 +94,7 @@ class BucketMeansStream(StreamJob):
         return self._table.read()
 
 
-class RoughnessStream(StreamJob):
+class RoughnessStream(StatefulJob):
     """The spread of vertical acceleration per event type, over sliding periods.
 
     A broken clock can be so early that a period would start before the first 64-bit time, where
@@ -113,7 +134,7 @@ class RoughnessStream(StreamJob):
         return self._table.read()
 
 
-class SessionStream(StreamJob):
+class SessionStream(StatefulJob):
     """Stretches of continuous driving per event type; a late reading may extend or join them.
 
     Spark's ``session_window`` would send all readings of an event type to one task. Here the
@@ -131,7 +152,7 @@ class SessionStream(StreamJob):
         yaw = F.max(F.abs(finite("gyro_yaw"))).alias("max_abs_yaw")
         cells = activity_cells(readings, ["event_type"], self._gap_us, yaw)
         writer = pace.writer(cells, self.checkpoint).outputMode("complete")
-        return _start_stateful(self.spark, writer.foreachBatch(self._publish))
+        return _start_stateful(self.spark, writer.foreachBatch(self._publish), pace)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -144,7 +165,7 @@ class SessionStream(StreamJob):
         )
 
 
-class BoundedLatenessStream(StreamJob):
+class BoundedLatenessStream(StatefulJob):
     """One-second means that become final after ``lateness``, so that state stays bounded.
 
     Readings must carry ``uploaded_at`` and arrive in its order. One is on time if it was uploaded
@@ -175,7 +196,7 @@ class BoundedLatenessStream(StreamJob):
         )
         # open_buckets relies on the state holding the totals in the order that they are written.
         writer = pace.writer(with_means(totals), self.checkpoint).format("parquet")
-        return _start_stateful(self.spark, writer.option("path", self._final))
+        return _start_stateful(self.spark, writer.option("path", self._final), pace)
 
     def start_set_aside(self, readings: DataFrame, pace: Pace) -> StreamingQuery:
         writer = pace.writer(readings.where(~self._on_time()), f"{self.checkpoint}_set_aside")

@@ -19,12 +19,16 @@ class Pace:
     It fires every ``interval`` until it is stopped or, with ``drain``, works off the backlog and
     ends. ``max_file_age`` is a century because Spark would otherwise skip, without a word, any
     file that is stamped a week before the newest; shorten it to bound the list of files seen.
+
+    ``expected_rows``, the readings of the largest trigger, limits nothing. It sizes a stream's
+    state store at the first start; the checkpoint then keeps that number of partitions.
     """
 
     interval: str = "10 seconds"
     files_per_trigger: int = 10_000
     drain: bool = False
     max_file_age: str = "36500d"
+    expected_rows: int = 0
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         return spark.readStream.options(
@@ -65,10 +69,10 @@ class StreamJob(ABC):
         """Start, and wait for the stream to end."""
         self.start(readings, pace).awaitTermination()
 
-    def backfill(self, replay: Replay) -> DataFrame:
+    def backfill(self, replay: Replay, pace: Pace = DRAIN) -> DataFrame:
         """Take in a replay load by load, stopping and resuming in between; return the result."""
         while replay.deliver_next():
-            self.run(replay.stream())
+            self.run(replay.stream(), pace)
         return self.read()
 
 

@@ -15,6 +15,12 @@ from fleetmotion.operators import filters, spreading
 from fleetmotion.plans import signals, signals_sql, streams, streams_sql
 from fleetmotion.sources.archive import read_readings
 from fleetmotion.sources.replay import Replay
+from fleetmotion.streaming.aggregates import (
+    BoundedLatenessStream,
+    BucketMeansStream,
+    RoughnessStream,
+    SessionStream,
+)
 from tests.awkward import write_empty_tables
 from tests.support import READINGS, assert_same_rows, reading, rows_of, run_sql
 
@@ -152,3 +158,53 @@ def test_the_low_pass_filter_holds_readings_only_in_small_tasks(spark, archive,
 def test_the_stream_of_means_does_not_hold_the_archive_in_its_scan(tasks_of):
     tasks = tasks_of(streams.stream_bucket_means, streams_sql.STREAM_BUCKET_MEANS)
     assert [task.held for task in tasks if task.scanned == ROWS and task.stored] == [0] * 3
+
+
+def test_the_stream_of_means_updates_its_state_in_small_tasks(tasks_of):
+    tasks = tasks_of(streams.stream_bucket_means, streams_sql.STREAM_BUCKET_MEANS)
+    updated = [task.fetched for task in tasks if task.fetched and task.stored]
+    assert sum(updated) == ROWS
+    assert max(updated) < 1.5 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize(
+    ("kind", "chosen"),
+    [
+        (BucketMeansStream, None),
+        (RoughnessStream, "2"),
+        (SessionStream, "2"),
+        (BoundedLatenessStream, "2"),
+    ],
+)
+def test_state_is_sized_by_a_backfill_and_resumes_at_any_pace(
+    spark, tmp_path, monkeypatch, kind, chosen
+):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 10)
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.conf.unset(setting)
+    if chosen:
+        session.conf.set(setting, chosen)
+    settings, needed = session.conf.getAll, spark.sparkContext.defaultParallelism + 2
+    rows = [reading(n * SECOND_US, accel_z=n % 7) for n in range(1, 10 * needed + 1)]
+
+    def replay_of(owner, loads: int) -> Replay:
+        uploaded = "timestamp_micros(timestamp_us) AS uploaded_at"
+        readings = owner.createDataFrame(pa.Table.from_pylist(rows, READINGS))
+        repeated = readings.selectExpr("*", uploaded).crossJoin(owner.range(2))
+        return Replay(repeated, kind.columns, repeated["id"] % loads, loads)
+
+    job, replay = kind(session, str(tmp_path / "sized")), replay_of(session, 2)
+    first_only = iter([replay.deliver_next(), False])
+    with monkeypatch.context() as patch:
+        patch.setattr(replay, "deliver_next", lambda: next(first_only))
+        job.backfill(replay)
+    assert len(list(Path(job.checkpoint).glob("state/0/[0-9]*"))) == needed
+    assert not list(Path(job.checkpoint).rglob("*.changelog"))
+    assert session.conf.getAll == settings
+
+    replay.deliver_next()
+    job.run(replay.stream())
+    plain, whole = kind(spark, str(tmp_path / "plain")), replay_of(spark, 1)
+    whole.deliver_next()
+    plain.run(whole.stream())
+    assert_same_rows(job.read(), plain.read())
